@@ -1,0 +1,45 @@
+"""Choosing one row per key by an explicit order, stacking tables, and spreading rows over tasks."""
+
+import functools
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _pick(rows: DataFrame, keys: str | Sequence[str], order: str, extreme: str) -> DataFrame:
+    # One aggregate per column lets Spark drop those that nobody reads, all the way down to the scan.
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    picked = [
+        f"{extreme}(`{name}`) AS `{name}`" if name == order else f"{extreme}_by(`{name}`, `{order}`) AS `{name}`"
+        for name in rows.columns
+        if name not in keys
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, picked))
+
+
+def first_per_key(rows: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:
+    """The row with the lowest ``order`` for each key. See ``last_per_key``."""
+    return _pick(rows, keys, order, "min")
+
+
+def last_per_key(rows: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:
+    """The row with the highest ``order`` for each key, nulls and all. Null is a key like any other.
+
+    ``order`` must not be null, and rows of one key may share it only if they are equal. Each task sends one row per
+    key into the shuffle, so a key with a third of all rows costs no more than any other.
+    """
+    return _pick(rows, keys, order, "max")
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``tables``, matched by column name. A column that a table lacks is null in its rows."""
+    return functools.reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` hashed by ``keys`` over all shuffle partitions.
+
+    Adaptive execution sizes tasks by bytes. Use this for small rows that each stand for much work or output.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

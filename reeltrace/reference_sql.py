@@ -1,0 +1,17 @@
+"""Plain SQL statements of what the queries return, for checking them with DuckDB.
+
+Each statement is a file in the ``sql`` folder beside the code that it describes, and reads the fleet's tables as
+views of the same name. ``${other}`` in a statement stands for the statement ``other.sql`` as a subquery.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+_SUBQUERY = re.compile(r"\$\{(\w+)\}")
+
+
+def reference_sql(name: str) -> str:
+    """The self-contained statement that computes ``name``."""
+    text = _FILES[name].read_text(encoding="utf-8")
+    return _SUBQUERY.sub(lambda match: f"(\n{reference_sql(match[1])})", text)
