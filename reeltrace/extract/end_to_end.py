@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.dumps.audit import audit_dump_files
 from reeltrace.extract.lines import render_records
-from reeltrace.extract.snapshots import count_rows
-from reeltrace.extract.store import DUMP_KEY, PART_LINES, write_unl_files
+from reeltrace.extract.store import DUMP_KEY, PART_LINES, measure_files, write_unl_files
 from reeltrace.functions.unl import dump_name, parse_dump_name
 from reeltrace.jobs.reports import require_inputs
 from reeltrace.sources.dump_files import scan_dump_folder
@@ -40,7 +39,7 @@ def audit_through_dumps(records: Records, output: str, part_lines: int = PART_LI
 def _export(records: Records, folder: str, part_lines: int) -> None:
     lines = render_records(records)
     path = F.format_string("%s/unl/%s.unl", dump_name(F.col("server_id"), F.col("dump_date")), "table_name")
-    write_unl_files(lines, count_rows(lines).withColumn("path", path), folder, part_lines)
+    write_unl_files(lines, measure_files(lines).withColumn("path", path), folder, part_lines)
 
 
 def _with_origin(files: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def estimate_frequent_names(files: DataFrame, share: float) -> DataFrame:
         names.selectExpr("name", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
+        # Combining no sketches at all is an error, so this is a group that exists only if there are names.
+        .groupBy(F.lit("fleet"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (clean_name, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))
     )

@@ -7,11 +7,11 @@ views of the same name. ``${other}`` in a statement stands for the statement ``o
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 _SUBQUERY = re.compile(r"\$\{(\w+)\}")
 
 
 def reference_sql(name: str) -> str:
     """The self-contained statement that computes ``name``."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = STATEMENTS[name].read_text(encoding="utf-8")
     return _SUBQUERY.sub(lambda match: f"(\n{reference_sql(match[1])})", text)

@@ -1,10 +1,16 @@
 """Helpers that the tests share."""
 
+import io
 import math
+import re
+import warnings
+import zipfile
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from reeltrace.reference_sql import reference_sql
@@ -20,6 +26,67 @@ _SPARK_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "decimal(5,2)": pa.decimal128(5, 2),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+class Stop(Exception):
+    """Stands for a crash of the application."""
+
+
+def stop(*_args, **_kwargs):
+    """Crash; for putting in the place of a step."""
+    raise Stop
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows``, except that computing them fails in a task."""
+    return rows.where("raise_error(concat('made to fail ', xxhash64(*))) IS NULL")
+
+
+def local(uri: str) -> Path:
+    """The path of a file URI."""
+    return Path("/", uri.removeprefix("file:").lstrip("/"))
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]], part: str = "rows") -> str:
+    """Add one file named ``part`` to each table of a data folder. A column that a row leaves out is null."""
+    for name, rows in tables.items():
+        columns = re.findall(r"(\w+) (\S+?)(?:, |$)", SCHEMAS[name])
+        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of one table of a data folder."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    """Write each file at its relative path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def zipped(entries: Iterable[tuple[str, bytes]], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A ZIP of the given names and contents; a name may occur twice."""
+    content = io.BytesIO()
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(content, "w") as archive:
+        for name, data in entries:
+            archive.writestr(zipfile.ZipInfo(name), data, compression)
+    return content.getvalue()
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
