@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.functions.unl import decode, parse_dump_name, split_lines, without_byte_order_mark
+from reeltrace.functions.unl import parse_dump_name
 from reeltrace.operators.joins import lookup
 from reeltrace.session import run_concurrently
-from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles
+from reeltrace.sources.dump_files import WHOLE_FILE_BYTES
 from reeltrace.sources.tables import Fleet
 from reeltrace.sources.zips import unpack_archives, verify_archives
 from reeltrace.storage.scratch import materialize, scratch_folder
@@ -22,7 +22,10 @@ _INSPECTED_SCHEMA = (
     "archive_id bigint, archive_name string, received_at timestamp_ntz, entry_count int, largest_entry bigint, "
     "client_name string, dump_date date, fault string"
 )
-_UNPACKED_SCHEMA = "file_path string, archive_id bigint, piece int, file_bytes binary, byte_count bigint, sha256 string"
+_UNPACKED_SCHEMA = (
+    "file_path string, archive_id bigint, piece int, is_last boolean, file_bytes binary, byte_count bigint, "
+    "sha256 string"
+)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -62,24 +65,6 @@ def unpack_current(archives: DataFrame, register: DataFrame, piece_bytes: int =
     )
 
 
-def as_dump_files(unpacked: DataFrame, *described: str) -> DumpFiles:
-    """A written table of unpacked files, as input for the dump reader; ``described`` are columns to carry along."""
-    is_whole = "piece = 0 AND sha256 IS NOT NULL"
-    whole = unpacked.where(is_whole).select("file_path", *described, "file_bytes")
-    if unpacked.where("piece > 0").isEmpty():
-        return DumpFiles(whole)
-    content = F.when(F.col("piece") == 0, without_byte_order_mark("file_bytes")).otherwise(F.col("file_bytes"))
-    # Every piece but the last ends in a line end, which does not open another line.
-    lines = "if(sha256 IS NULL, slice(lines, 1, array_size(lines) - 1), lines)"
-    parts = (
-        unpacked.where(f"NOT ({is_whole})")
-        .withColumn("lines", split_lines(decode(content)))
-        .selectExpr("file_path", *described, "piece AS part", f"posexplode_outer({lines}) AS (position, line)")
-        .selectExpr("*", "line IS NOT NULL AS valid")
-    )
-    return DumpFiles(whole, parts)
-
-
 class ArchiveStore:
     """What has been made of all archives delivered so far, in which a newer archive replaces all of its dump.
 
@@ -136,4 +121,4 @@ def archive_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_unpack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the fleet's current archives into one store of dump files, and list them with size and checksum."""
     files = store_unpacked(Fleet(spark, data_dir).table("dump_archives"), output or scratch_folder(spark, "unpacked"))
-    return files.where("sha256 IS NOT NULL").select("file_path", "archive_id", "byte_count", "sha256")
+    return files.where("is_last").select("file_path", "archive_id", "byte_count", "sha256")

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.dumps.archives import BAD_ARCHIVES, as_dump_files, inspect_archives, unpack_current, with_state
+from reeltrace.dumps.archives import BAD_ARCHIVES, inspect_archives, unpack_current, with_state
 from reeltrace.dumps.lines import delivered_files
 from reeltrace.dumps.loading import QUARANTINE, load_dumps
 from reeltrace.jobs.reports import publish_report
@@ -33,7 +33,7 @@ def audit_archives(archives: DataFrame, output: str) -> DataFrame:
     unpacked = unpack_current(archives, with_state(inspected)).where("endswith(file_path, '.unl')")
     quarantine = partial(publish, inspected.where("fault IS NOT NULL"), f"{output}/{BAD_ARCHIVES}")
     _, unpacked = run_concurrently(archives.sparkSession, [quarantine, partial(materialize, unpacked)])
-    return audit_dump_files(as_dump_files(unpacked), output)
+    return audit_dump_files(DumpFiles.from_pieces(unpacked), output)
 
 
 def dump_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

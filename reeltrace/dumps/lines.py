@@ -16,10 +16,10 @@ from reeltrace.functions.unl import (
     split_lines,
     without_byte_order_mark,
 )
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.tables import Fleet
-from reeltrace.storage.scratch import scratch_folder
+from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import publish
 
 TOO_WIDE = "too_wide"
@@ -94,20 +94,20 @@ def _lines_of_parts(parts: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("file_path").orderBy("part")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shapes = _with_shape(
-        summaries.withColumns(
-            {
-                "lines_before": F.sum("lines").over(so_far) - F.col("lines"),
-                "fault": F.when(~F.bool_and("valid").over(whole_file), "bad_encoding"),
-                "head": F.first("head", ignorenulls=True).over(whole_file),
-            }
-        )
+    heads = summaries.withColumns(
+        {
+            "lines_before": F.sum("lines").over(so_far) - F.col("lines"),
+            "fault": F.when(~F.bool_and("valid").over(whole_file), "bad_encoding"),
+            "head": F.first("head", ignorenulls=True).over(whole_file),
+        }
     )
+    shapes = materialize(_with_shape(heads).select(*described, "part", "lines_before", "first_position", *_SHAPE))
     skipped = shapes.where("skipped IS NOT NULL AND lines_before = 0").selectExpr(*described, *_SHAPE, "0L AS line_no")
     lines = (
         parts.where(filled)
         .select("file_path", "part", "position", "line")
-        .join(shapes.where("skipped IS NULL"), ["file_path", "part"])
+        .join(shapes, ["file_path", "part"], "left")
+        .where("skipped IS NULL")
         .selectExpr(*described, *_SHAPE, "lines_before + position - first_position + 1 AS line_no", "line AS raw_line")
     )
     return stack([lines, skipped])

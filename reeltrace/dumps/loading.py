@@ -10,7 +10,7 @@ from reeltrace.dumps.lines import REJECT_COLUMNS, delivered_files, read_lines
 from reeltrace.dumps.schemas import DUMP_NAME, DUMPED_TABLE, parse_schemas
 from reeltrace.functions.unl import null_if_missing
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.layouts import BOUND_COLUMNS, LAYOUTS
 from reeltrace.sources.tables import Records

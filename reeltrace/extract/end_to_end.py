@@ -1,6 +1,6 @@
 """Extract, transform and load in one run: dump the tables as text, read those files back and report on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltrace.dumps.audit import audit_dump_files
@@ -8,9 +8,9 @@ from reeltrace.extract.lines import render_records
 from reeltrace.extract.store import DUMP_KEY, PART_LINES, measure_files, write_unl_files
 from reeltrace.functions.unl import dump_name, parse_dump_name
 from reeltrace.jobs.reports import require_inputs
-from reeltrace.sources.dump_files import scan_dump_folder
+from reeltrace.sources.dump_files import DumpFiles, fetch_files
 from reeltrace.sources.tables import Fleet, Records
-from reeltrace.storage.scratch import scratch_folder
+from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import Versions
 
 _AUDITED = "_AUDITED"
@@ -30,8 +30,7 @@ def audit_through_dumps(records: Records, output: str, part_lines: int = PART_LI
             _export(records, folder, part_lines)
 
     export = exports.latest()
-    files = scan_dump_folder(spark, export.uri).transform(_with_origin)
-    report = audit_dump_files(files, output, file_order=tuple(DUMP_KEY))
+    report = audit_dump_files(_read_back(spark, export.uri), output, file_order=tuple(DUMP_KEY))
     exports.folder.touch(f"{export.name}/{_AUDITED}")
     return report
 
@@ -39,12 +38,23 @@ def audit_through_dumps(records: Records, output: str, part_lines: int = PART_LI
 def _export(records: Records, folder: str, part_lines: int) -> None:
     lines = render_records(records)
     path = F.format_string("%s/unl/%s.unl", dump_name(F.col("server_id"), F.col("dump_date")), "table_name")
-    write_unl_files(lines, measure_files(lines).withColumn("path", path), folder, part_lines)
+    files = materialize(measure_files(lines).withColumn("path", path))
+    write_unl_files(lines, files, folder, part_lines).write.parquet(f"{folder}/manifest")
 
 
-def _with_origin(files: DataFrame) -> DataFrame:
+def _read_back(spark: SparkSession, folder: str) -> DumpFiles:
+    """The files that the export's manifest names. The window sees one row per written part of a file."""
+    parts = Window.partitionBy("file_path").orderBy("path")
     dump = parse_dump_name(F.substring_index("file_path", "/", 1))
-    return files.withColumns({"server_id": dump["client_name"].cast("long"), "dump_date": dump["dump_date"]})
+    written = spark.read.parquet(f"{folder}/manifest").select(
+        "file_path",
+        dump["client_name"].cast("long").alias("server_id"),
+        dump["dump_date"].alias("dump_date"),
+        (F.row_number().over(parts) - 1).alias("piece"),
+        F.lead("path").over(parts).isNull().alias("is_last"),
+        F.concat(F.lit(f"{folder}/"), "path").alias("uri"),
+    )
+    return DumpFiles.from_pieces(materialize(fetch_files(written)), *DUMP_KEY)
 
 
 def export_and_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

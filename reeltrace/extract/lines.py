@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reeltrace.functions.unl import SEPARATOR, null_if_missing, on_one_line, unl_line
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import computed_once, stack
 from reeltrace.sources.tables import ORIGIN_COLUMNS, Fleet, Records
 
 
@@ -41,6 +41,7 @@ def find_export_losses(records: Records) -> DataFrame:
         .where("value IS NOT NULL")
         .withColumn("written", on_one_line("value"))
         .select("table_name", "row_seq", "column_name", loss.alias("loss"))
+        .transform(computed_once, "loss")
         .where("loss IS NOT NULL")
     )
 

@@ -14,8 +14,7 @@ MAX_SECONDS = 8.64e13
 
 # Spark's cast also accepts "7d", "NaN" and "0x1p3", so text is held against this pattern first.
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PART = f"[{WHITE_SPACE}]*+{_DECIMAL}[{WHITE_SPACE}]*+"
-_PLANNED_TIMECODE = rf"\A{_PART}(?:[:;]{_PART}){{2,3}}\z"
+_PLANNED_TIMECODE = rf"\A *+{_DECIMAL}(?: *+[:;] *+{_DECIMAL}){{2,3}} *+\z"
 _DOTTED_SECONDS = r"\A((?:[^:;]*+[:;]){2}[^:;.]*+)\.([^:;.]*+)[^:;]*+\z"
 _CLOCK_TIMECODE = r"\A[0-9]{2}(?:[:;][0-9]{2}){3}\z"
 
@@ -47,8 +46,8 @@ def timecode_seconds(timecode: Column) -> Column:
     ``;`` may stand for ``:``, and parts have no upper limit. The fourth part counts hundredths whatever the frame
     rate. A dot in the last of three parts is read as one more separator, so ``00:00:01.5`` is 1.05 seconds.
     """
-    valid = F.regexp_extract(F.regexp_replace(timecode, _DOTTED_SECONDS, "$1:$2"), _PLANNED_TIMECODE, 0)
-    seconds = _sum_of_parts(F.translate(valid, WHITE_SPACE, ""))
+    spaced = F.translate(timecode, WHITE_SPACE, " " * len(WHITE_SPACE))
+    seconds = _sum_of_parts(F.regexp_extract(F.regexp_replace(spaced, _DOTTED_SECONDS, "$1:$2"), _PLANNED_TIMECODE, 0))
     return F.when(F.abs(seconds) < MAX_SECONDS, F.bround(seconds, 6)).otherwise(0.0)
 
 

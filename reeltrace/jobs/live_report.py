@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches
 from reeltrace.operators.joins import having_key_in
-from reeltrace.operators.picks import first_per_key, stack
+from reeltrace.operators.rows import first_per_key, stack
 from reeltrace.plans.matching import attach_status, attach_task, first_recordings, keyed_jobs, task_offers
 from reeltrace.plans.report import (
     REPORT_COLUMNS,

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.storage.scratch import materialize
 from reeltrace.storage.versions import Versions
 

@@ -1,14 +1,18 @@
 """Connected components of a graph of any size and diameter."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.operators.joins import lookup
 from reeltrace.storage.scratch import materialize
 
+# Once contraction has left no more edges than this, further passes would be all overhead.
+FINISH_EDGES = 100_000
+
 
 def star_edges(members: DataFrame, groups: Sequence[str], node: str) -> DataFrame:
     """Edges ``(node, other)`` that connect the members of each group: one per member, to the group's least node."""
@@ -21,14 +25,13 @@ def star_edges(members: DataFrame, groups: Sequence[str], node: str) -> DataFram
     return lookup(members, hubs, groups, "inner").selectExpr(f"{node} AS node", "other").where("node != other")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that an edge ``(node, other)`` ties to another. A component is named
-    after one of its nodes.
+def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+    """Each ``node`` that an edge ``(node, other)`` ties to another, with one node of its ``component`` as the label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In
     each pass a node joins whichever of itself and its neighbours has the least hash. That removes a steady share of
     the nodes, so even a long chain takes a logarithmic number of ever smaller passes. A node's neighbours are only
-    ever reduced by ``min``, never gathered.
+    ever reduced by ``min``, never gathered. A remainder counted at ``finish_edges`` or fewer is merged in one step.
     """
     merges = []
     for seed in itertools.count():
@@ -37,14 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
             .distinct()
         )
-        if merges and edges.isEmpty():
+        if merges and edges.count() <= finish_edges:
             break
         merged_into = materialize(_least_hashed_neighbour(edges, seed))
         merges.append(merged_into)
         edges = _relabel(_relabel(edges, "node", merged_into), "other", merged_into)
 
     # Composed from the last pass backwards, each join is only as large as its own pass.
-    components = merges.pop()
+    components = materialize(edges.coalesce(1).mapInArrow(_merge_remainder, merges[0].schema))
     for merged_into in reversed(merges):
         components = _relabel(merged_into, "component", components)
     return components
@@ -61,6 +64,23 @@ def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        kind = batch["node"].type
+        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
+            parents[root(node)] = root(other)
+    if parents:
+        yield pa.record_batch({"node": pa.array(list(parents), kind), "component": pa.array(map(root, parents), kind)})
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), column)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.ordered import running_total
-from reeltrace.operators.picks import spread
+from reeltrace.operators.rows import spread
 from reeltrace.storage.scratch import materialize
 
 # An interval's partners are handed out to tasks in batches of this many.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltrace.operators.joins import null_safe_lookup
+from reeltrace.operators.rows import shuffle_partitions
 from reeltrace.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -21,7 +22,8 @@ class _Slices:
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
         # Range bounds come from a sample, so the slices are written down to keep every later step on the same ones.
-        self.rows = materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+        self._stored = materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+        self.rows = self._stored.repartitionById(shuffle_partitions(rows), _SLICE)
         self.keys = [*groups, _SLICE]
         self._groups = groups
         self._order = order
@@ -33,7 +35,7 @@ class _Slices:
         return Window.partitionBy(*self._groups).orderBy(F.desc(_SLICE) if backwards else _SLICE)
 
     def summary(self, *aggregates: Column) -> DataFrame:
-        return self.rows.groupBy(*self.keys).agg(*aggregates)
+        return self._stored.groupBy(*self.keys).agg(*aggregates)
 
     def carry(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
         return null_safe_lookup(rows, F.broadcast(carried), self.keys)

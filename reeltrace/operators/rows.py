@@ -1,4 +1,4 @@
-"""Choosing one row per key by an explicit order, stacking tables, and spreading rows over tasks."""
+"""Choosing one row per key by an explicit order, and small steps that shape how rows are computed."""
 
 import functools
 from collections.abc import Iterable, Sequence
@@ -37,9 +37,25 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles start out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` hashed by ``keys`` over all shuffle partitions.
 
     Adaptive execution sizes tasks by bytes. Use this for small rows that each stand for much work or output.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows`` unchanged, except that later filters take the columns ``names`` as they are.
+
+    Spark moves a filter below the projection that it reads by copying the expression into each mention of the column,
+    and does not share those copies. For parsed text that multiplies the cost of a scan. Filters on other columns still
+    pass, and reach the files.
+    """
+    fenced = rows.selectExpr(f"* EXCEPT ({', '.join(names)})", f"inline_outer(array(struct({', '.join(names)})))")
+    return fenced.selectExpr(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.operators.components import star_edges
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.picks import spread, stack
+from reeltrace.operators.rows import spread, stack
 from reeltrace.storage.scratch import materialize
 
 SEGMENTS = 5

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reeltrace.functions.paths import location_class
 from reeltrace.functions.quantities import size_bytes
 from reeltrace.functions.text import normalize_key
-from reeltrace.operators.picks import last_per_key
+from reeltrace.operators.rows import computed_once, last_per_key
 
 COPY_KEY = ("file_key", "location_path")
 
@@ -35,3 +35,8 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
 def current_copies(locations: DataFrame) -> DataFrame:
     """Every copy as last reported, whether or not its file is known."""
     return last_sightings(copy_sightings(locations))
+
+
+def sized_copies(locations: DataFrame) -> DataFrame:
+    """The current copies whose size is above 0."""
+    return computed_once(current_copies(locations), "size_bytes").where("size_bytes > 0")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reeltrace.functions.paths import HIGH, is_temporary, location_class, whole_word_class
 from reeltrace.operators.joins import lookup, null_safe_lookup
 from reeltrace.operators.ordered import exact_median
-from reeltrace.plans.copies import COPY_KEY, copy_sightings, current_copies, last_sightings
+from reeltrace.operators.rows import computed_once
+from reeltrace.plans.copies import COPY_KEY, copy_sightings, last_sightings, sized_copies
 from reeltrace.plans.matching import COMPLETED, current_jobs, guid_matches, match_recordings
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.scratch import materialize
@@ -20,6 +21,7 @@ def find_leftover_temp_files(records: Records) -> DataFrame:
     temporary = last_sightings(sightings.where(is_temporary("location_path")))
     finals = (
         last_sightings(sightings.where(~is_temporary("location_path")))
+        .transform(computed_once, "location_class")
         .where(f"location_class = '{HIGH}'")
         .groupBy("file_key")
         .agg(F.max("size_bytes").alias("final_bytes"))
@@ -36,8 +38,8 @@ def find_leftover_temp_files(records: Records) -> DataFrame:
 
 def measured_copies(locations: DataFrame, matches: DataFrame, *task_columns: str) -> DataFrame:
     """The copies of ``matches`` whose size and planned length are both above 0, with their ``byte_rate``."""
-    planned = matches.where("duration_seconds > 0").select("file_key", "duration_seconds", *task_columns)
-    copies = lookup(current_copies(locations).where("size_bytes > 0"), planned, "file_key", "inner")
+    planned = computed_once(matches, "duration_seconds").where("duration_seconds > 0")
+    copies = lookup(sized_copies(locations), planned.select("file_key", "duration_seconds", *task_columns), "file_key", "inner")
     return copies.withColumn("byte_rate", F.try_divide("size_bytes", "duration_seconds"))
 
 
@@ -63,7 +65,7 @@ def review_class_keywords(locations: DataFrame) -> DataFrame:
         location_class("location_path").alias("location_class"),
         whole_word_class("location_path").alias("word_class"),
     )
-    return classes.where("word_class != location_class").distinct()
+    return computed_once(classes, "location_class", "word_class").where("word_class != location_class").distinct()
 
 
 def leftover_temp_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reeltrace.functions.paths import codec
 from reeltrace.functions.text import clean_name
+from reeltrace.operators.rows import computed_once
 from reeltrace.plans.capacity import attach_site
-from reeltrace.plans.copies import current_copies, keyed_locations
+from reeltrace.plans.copies import keyed_locations, sized_copies
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import scratch_folder
 from reeltrace.storage.versions import publish
@@ -59,8 +60,7 @@ def estimate_size_quantiles(locations: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the positive copy sizes of each codec and class."""
     quantiles = F.percentile_approx("size_bytes", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        current_copies(locations)
-        .where("size_bytes > 0")
+        sized_copies(locations)
         .groupBy(codec("location_path").alias("codec"), "location_class")
         .agg(F.count("*").alias("copies"), quantiles.alias("quantiles"))
         .selectExpr("*", "quantiles[0] AS p50_bytes", "quantiles[1] AS p90_bytes", "quantiles[2] AS p99_bytes")
@@ -75,7 +75,7 @@ def estimate_frequent_names(files: DataFrame, share: float) -> DataFrame:
     three quarters of ``share`` therefore misses no name above ``share`` and admits none below half of it.
     """
     tracked = round(10 / share)
-    names = files.select(clean_name("file_name").alias("name")).where("name != ''")
+    names = computed_once(files.withColumn("name", clean_name("file_name")), "name").where("name != ''")
     return (
         names.selectExpr("name", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")

@@ -7,7 +7,7 @@ from reeltrace.functions.paths import path_key
 from reeltrace.functions.quantities import size_bytes
 from reeltrace.functions.text import clean_name, embedded_guid, normalize_key
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import computed_once, stack
 from reeltrace.plans.copies import keyed_locations
 from reeltrace.plans.report import known_file_keys
 from reeltrace.sources.tables import Fleet, Records
@@ -95,7 +95,7 @@ def find_file_id_conflicts(files: DataFrame) -> DataFrame:
 def path_claims(locations: DataFrame) -> DataFrame:
     """The location rows with a file and a place on storage, with their ``file_key`` and ``path_key``."""
     keyed = keyed_locations(locations.where("file_id IS NOT NULL"))
-    return keyed.withColumn("path_key", path_key("location_path")).where("path_key != ''")
+    return computed_once(keyed.withColumn("path_key", path_key("location_path")), "path_key").where("path_key != ''")
 
 
 def find_path_collisions(locations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltrace.functions.quantities import timecode_seconds
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.ordered import neighbours
-from reeltrace.operators.picks import last_per_key
+from reeltrace.operators.rows import last_per_key
 from reeltrace.plans.matching import (
     attach_job,
     attach_status,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltrace.functions.quantities import timecode_seconds
 from reeltrace.functions.text import clean_name, embedded_guid, normalize_key
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.picks import first_per_key, last_per_key
+from reeltrace.operators.rows import computed_once, first_per_key, last_per_key
 from reeltrace.sources.tables import Fleet, Records
 
 FINISHED, PENDING, UNKNOWN = "FINALIZADO", "PENDENTE", "DESCONHECIDO"
@@ -34,14 +34,18 @@ def keyed_tasks(tasks: DataFrame) -> DataFrame:
     ).drop("task_id", "job_id")
 
 
+def _last_task_per(key: str, tasks: DataFrame) -> DataFrame:
+    return last_per_key(computed_once(keyed_tasks(tasks), key).where(f"{key} != ''"), key, "row_seq")
+
+
 def current_tasks(tasks: DataFrame) -> DataFrame:
     """The last row of each task that has an id."""
-    return last_per_key(keyed_tasks(tasks).where("task_key != ''"), "task_key", "row_seq")
+    return _last_task_per("task_key", tasks)
 
 
 def title_winners(tasks: DataFrame) -> DataFrame:
     """The last task row with each non-empty title, even where a later row of that task has another title."""
-    return last_per_key(keyed_tasks(tasks).where("title_key != ''"), "title_key", "row_seq")
+    return _last_task_per("title_key", tasks)
 
 
 def keyed_jobs(jobs: DataFrame) -> DataFrame:

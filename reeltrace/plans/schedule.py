@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltrace.functions.quantities import SECONDS_PER_DAY, clock_seconds, epoch_seconds, timecode_seconds
 from reeltrace.operators.intervals import overlapping_pairs
 from reeltrace.operators.joins import lookup
+from reeltrace.operators.rows import computed_once
 from reeltrace.plans.matching import current_jobs, current_tasks
 from reeltrace.sources.tables import Fleet
 
@@ -15,6 +16,7 @@ def find_schedule_overlaps(tasks: DataFrame) -> DataFrame:
         current_tasks(tasks)
         .where("channel_no IS NOT NULL AND planned_start IS NOT NULL")
         .withColumns({"start": epoch_seconds("planned_start"), "seconds": timecode_seconds("duration_tc")})
+        .transform(computed_once, "seconds")
         .where("seconds > 0")
     )
     # Decimal seconds are exact to the microsecond, and hold ends far beyond the range of a timestamp.
@@ -39,8 +41,9 @@ def find_schedule_overlaps(tasks: DataFrame) -> DataFrame:
 def compare_durations(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Planned against recorded seconds for each current task whose job has a valid start and stop timecode."""
     spans = current_jobs(jobs).withColumn("span", clock_seconds("stop_timecode") - clock_seconds("start_timecode"))
+    spans = computed_once(spans, "span").where("span IS NOT NULL")
     # Timecodes are times of day, so a stop before the start means that the recording passed midnight.
-    recorded = spans.where("span IS NOT NULL").selectExpr(
+    recorded = spans.selectExpr(
         "job_key", "job_status", f"if(span < 0, span + {SECONDS_PER_DAY}, span) AS actual_seconds"
     )
     planned = current_tasks(tasks).withColumn("planned_seconds", timecode_seconds("duration_tc"))

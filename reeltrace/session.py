@@ -10,6 +10,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_EVERYWHERE = {
+    # Split a join partition from twice the median size, even if the next step has to shuffle again because of it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most dump files have a few kilobytes. By default each counts as 4 MB, which makes a task of every 32 files.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# With only a handful of cores, a hot partition holds up its stage long before it reaches Spark's default of 256 MB.
+_ON_ONE_MACHINE = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
     """Apply those of ``settings`` that the session leaves unset."""
@@ -20,12 +34,10 @@ def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
 
 def tune(spark: SparkSession) -> None:
     """Apply the settings that the plans count on, unless the session has its own."""
-    # Split a skewed join even when the next step has to shuffle again because of it.
-    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    prefer(spark, _EVERYWHERE)
     context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    prefer(spark, settings)
+    if context.master.startswith("local"):
+        prefer(spark, _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, 8))})
 
 
 def build_session(app_name: str = "reeltrace") -> SparkSession:

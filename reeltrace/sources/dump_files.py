@@ -1,22 +1,26 @@
 """Delivered dump files, from a table that holds their bytes or from a folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltrace.errors import MissingInputError
-from reeltrace.storage.filesystem import Folder
+from reeltrace.functions.unl import decode, split_lines, without_byte_order_mark
+from reeltrace.operators.rows import spread
+from reeltrace.session import tune
+from reeltrace.storage.filesystem import Folder, open_in_task
 from reeltrace.storage.scratch import materialize
 
 # A data file up to this size is handled as one value, which takes no shuffle. A larger one is spread over tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 # A large export is a folder TABLE.unl of part files, which together count as one file.
-_PART_SUFFIX = r"(?<=\.unl)/part-[^/]*\z"
+PART_SUFFIX = r"(?<=\.unl)/part-[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,28 @@ class DumpFiles:
         """The files of a table with one row per file."""
         return cls(dump_files.select("file_path", "file_bytes"))
 
+    @classmethod
+    def from_pieces(cls, pieces: DataFrame, *described: str) -> "DumpFiles":
+        """The files of a written table that holds them in pieces cut at line ends.
+
+        ``piece`` sorts the pieces of a file and is 0 for the first, and ``is_last`` marks the last. ``described`` names
+        the columns to carry along.
+        """
+        whole = pieces.where("piece = 0 AND is_last").select("file_path", *described, "file_bytes")
+        cut = pieces.where("piece > 0 OR NOT is_last")
+        if cut.isEmpty():
+            return cls(whole)
+        content = F.when(F.col("piece") == 0, without_byte_order_mark("file_bytes")).otherwise(F.col("file_bytes"))
+        # Every piece but the last ends in a line end, which does not open another line.
+        lines = "if(is_last, lines, slice(lines, 1, array_size(lines) - 1))"
+        parts = (
+            spread(cut, "file_path", "piece")
+            .withColumn("lines", split_lines(decode(content)))
+            .selectExpr("file_path", *described, "piece AS part", f"posexplode_outer({lines}) AS (position, line)")
+            .selectExpr("*", "line IS NOT NULL AS valid")
+        )
+        return cls(whole, materialize(parts))
+
     def paths(self) -> DataFrame:
         """One row per file, with its ``file_path``."""
         paths = self.whole.select("file_path")
@@ -46,31 +72,40 @@ class DumpFiles:
         return DumpFiles(step(self.whole), None if self.parts is None else step(self.parts))
 
 
-def scan_dump_folder(
-    spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES, glob: str = "*", lenient: bool = False
-) -> DumpFiles:
-    """The non-empty files named like ``glob`` at any depth of ``folder``, with paths relative to it.
+def fetch_files(listed: DataFrame) -> DataFrame:
+    """Add the ``file_bytes`` at each row's ``uri``, for files whose paths and bounded sizes are known already.
 
-    ``lenient`` leaves out small files that cannot be read. A read error in a large file always fails the job, because
-    going on would pass off a part of the file as the whole.
+    Spark's file sources would first list them all in one process, which takes longer than reading them.
     """
-    root = _existing(spark, folder)
-    path = _relative_path(root)
-    large = (path.endswith(".unl") & (F.col("_metadata.file_size") > whole_up_to)) | path.rlike(_PART_SUFFIX)
 
-    def reader() -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob)
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for end, uri in enumerate(batch["uri"].to_pylist(), start=1):
+                filesystem, path = open_in_task(uri)
+                with filesystem.open_input_file(path) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= WHOLE_FILE_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    return spread(listed, "uri").mapInArrow(fetch, StructType(list(listed.schema)).add("file_bytes", "binary"))
 
-    files = reader().options(ignoreCorruptFiles=lenient, ignoreMissingFiles=lenient).format("binaryFile").load(root)
+
+def _scan_folder(spark: SparkSession, folder: str, whole_up_to: int) -> DumpFiles:
+    root = _existing(spark, folder)
+    path = _relative_path(root)
+    large = (path.endswith(".unl") & (F.col("_metadata.file_size") > whole_up_to)) | path.rlike(PART_SUFFIX)
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
     whole = files.where(~large).select(path.alias("file_path"), F.col("content").alias("file_bytes"))
     if files.where(large).isEmpty():
         return DumpFiles(whole)
     lines = (
-        reader()
-        .text(root)
+        spark.read.text(root, recursiveFileLookup=True)
         .where(large)
         .select(
-            F.regexp_replace(path, _PART_SUFFIX, "").alias("file_path"),
+            F.regexp_replace(path, PART_SUFFIX, "").alias("file_path"),
             F.struct("_metadata.file_name", "_metadata.file_block_start").alias("part"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -81,11 +116,15 @@ def scan_dump_folder(
 
 
 def read_dump_folder(spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES) -> DumpFiles:
-    """Every file under ``folder``, including the empty and unreadable ones that Spark's readers pass over."""
-    scanned = scan_dump_folder(spark, folder, whole_up_to, lenient=True)
+    """Every file under ``folder``, including the empty and unreadable ones that Spark's readers pass over.
+
+    Paths are relative to the folder. A read error in a large file fails the job, because going on would pass off a
+    part of that file as the whole.
+    """
+    scanned = _scan_folder(spark, folder, whole_up_to)
     read = DumpFiles(materialize(scanned.whole), scanned.parts)
     missed = list_folder(spark, folder).join(read.paths(), "file_path", "left_anti")
-    missed = missed.where(~F.col("file_path").rlike(_PART_SUFFIX))
+    missed = missed.where(~F.col("file_path").rlike(PART_SUFFIX))
     return DumpFiles(read.whole.union(missed.selectExpr("file_path", "if(length = 0, X'', NULL)")), read.parts)
 
 
@@ -107,6 +146,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _existing(spark: SparkSession, folder: str) -> str:
+    tune(spark)
     root = Folder(spark, folder)
     if not root.has(""):
         raise MissingInputError(f"there is no folder {root.uri}")

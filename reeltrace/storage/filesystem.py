@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[tuple[str, str], tuple[arrow_fs.FileSystem, str]] = {}
+
 
 class Folder:
     """A folder on any file system that the session is configured for. It need not exist yet."""
@@ -68,5 +70,8 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     authority = urlsplit(uri).netloc
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    if (scheme, authority) not in _connections:
+        address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        _connections[scheme, authority] = arrow_fs.FileSystem.from_uri(address)
+    filesystem, root = _connections[scheme, authority]
     return filesystem, root.rstrip("/") + rest.removeprefix(f"//{authority}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltrace.operators.joins import having_key_in
-from reeltrace.operators.picks import last_per_key
+from reeltrace.operators.rows import last_per_key
 from reeltrace.storage.versions import Version, Versions, read_folders
 
 # Up to this share of a table, it pays to find out what a batch touches; beyond it, redoing everything is cheaper.

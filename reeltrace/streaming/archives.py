@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.dumps.archives import IS_CURRENT, ArchiveStore, as_dump_files
+from reeltrace.dumps.archives import IS_CURRENT, ArchiveStore
 from reeltrace.dumps.loading import QUARANTINE, load_dumps
 from reeltrace.functions.unl import parse_dump_name
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.session import run_concurrently
+from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.layouts import LAYOUTS
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 from reeltrace.streaming.feeds import replay, run_stream
@@ -41,7 +42,7 @@ def _write_tables(unpacked: DataFrame, folder: str) -> None:
     """
     dump = parse_dump_name(F.substring_index("file_path", "/", 1))
     files = materialize(unpacked.where("endswith(file_path, '.unl')").withColumns({name: dump[name] for name in _DUMP}))
-    loaded = load_dumps(as_dump_files(files, *_DUMP, "archive_id"))
+    loaded = load_dumps(DumpFiles.from_pieces(files, *_DUMP, "archive_id"))
     writes = [
         partial(rows.sortWithinPartitions(*_DUMP).write.parquet, f"{folder}/{name}")
         for name, rows in loaded.outputs().items()

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltrace.operators.rows import shuffle_partitions
 from reeltrace.session import prefer, run_concurrently, tune
 from reeltrace.sources.tables import SCHEMAS, Fleet
 from reeltrace.storage.filesystem import Folder
@@ -14,7 +15,7 @@ from reeltrace.storage.scratch import scratch_folder
 FILES_PER_INCREMENT = 1000
 REPLAY_INCREMENTS = 3
 
-_REPLAY_FILE_BYTES = 32 * 1024 * 1024
+_SMALLEST_FILE_BYTES = 1024 * 1024
 
 # State is never expired, so it is kept off the heap and only its changes are saved with each increment.
 _STATE_SETTINGS = {
@@ -39,8 +40,8 @@ def replay(spark: SparkSession, data_dir: str, *tables: str, increments: int = R
 
     def land(table: str) -> DataFrame:
         rows = fleet.table(table)
-        size = Folder(spark, fleet.path(table)).size_of("")
-        files = math.ceil(size / increments / _REPLAY_FILE_BYTES) or 1
+        files = math.ceil(Folder(spark, fleet.path(table)).size_of("") / increments / _SMALLEST_FILE_BYTES)
+        files = min(files, shuffle_partitions(rows)) or 1
         rows.repartition(files * increments, rows.columns[0]).write.parquet(f"{landing_dir}/{table}.parquet")
         return watch(spark, landing_dir, table, files)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.operators.joins import having_key_in
-from reeltrace.operators.picks import last_per_key
+from reeltrace.operators.rows import last_per_key
 from reeltrace.plans.matching import keyed_jobs
 from reeltrace.storage.merged import SMALL_BATCH_SHARE, MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.functions.paths import LOW, location_class, workflow
 from reeltrace.functions.text import normalize_key
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.plans.copies import COPY_KEY, with_class_and_size
 from reeltrace.plans.routing import misrouted_sightings
 from reeltrace.sources.tables import Fleet

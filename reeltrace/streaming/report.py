@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.jobs.live_report import LiveReport
-from reeltrace.operators.picks import stack
+from reeltrace.operators.rows import stack
 from reeltrace.plans.report import REPORT_COLUMNS
 from reeltrace.sources.layouts import LAYOUTS
 from reeltrace.sources.tables import RECORD_TABLES, Records

@@ -6,17 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from reeltrace.dumps.archives import (
-    ArchiveStore,
-    archive_register,
-    archive_unpack,
-    as_dump_files,
-    register_archives,
-    unpack_current,
-)
+from reeltrace.dumps.archives import ArchiveStore, archive_register, archive_unpack, register_archives, unpack_current
 from reeltrace.dumps.audit import archive_audit
 from reeltrace.dumps.coverage import FIRST_WEEK, WEEKS, missing_dumps
 from reeltrace.dumps.lines import list_rejects, parse_rows
+from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.tables import Fleet
 from reeltrace.sources.zips import read_archive_folder
 from reeltrace.storage.scratch import materialize
@@ -67,9 +61,9 @@ def test_entries_cut_into_pieces_read_like_whole_ones(spark, odd_data, tmp_path,
     table = write_tables(tmp_path, {"dump_files": expected})
     archives = Fleet(spark, odd_data).table("dump_archives")
     pieces = materialize(unpack_current(archives, register_archives(archives), piece_bytes))
-    last_pieces = pieces.where("sha256 IS NOT NULL").select("file_path", "archive_id", "byte_count", "sha256")
+    last_pieces = pieces.where("is_last").select("file_path", "archive_id", "byte_count", "sha256")
     assert_same_rows(last_pieces, described(expected))
-    files = as_dump_files(pieces)
+    files = DumpFiles.from_pieces(pieces)
     assert_same_rows(parse_rows(files), sql_rows(table, "dump_rows"))
     assert_same_rows(list_rejects(files), sql_rows(table, "dump_rejects"))
 

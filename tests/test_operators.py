@@ -12,7 +12,7 @@ from reeltrace.operators.components import connected_components
 from reeltrace.operators.intervals import overlapping_pairs
 from reeltrace.operators.joins import lookup, null_safe_lookup, with_details
 from reeltrace.operators.ordered import exact_median, neighbours, row_numbers, runs
-from reeltrace.operators.picks import first_per_key, last_per_key, stack
+from reeltrace.operators.rows import first_per_key, last_per_key, stack
 from reeltrace.operators.similarity import one_edit_edges, within_two_edits
 from tests.brute_force import edit_distance, groups_linked_by
 from tests.support import assert_same_rows
@@ -115,12 +115,13 @@ def test_overlapping_pairs(spark, dice):
     assert_same_rows(pairs.select("first.id", "second.id"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, dice, settings):
+@pytest.mark.parametrize("finish_edges", [0, 1000], ids=["contracted to the end", "finished in one step"])
+def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, dice, settings, finish_edges):
     settings({"spark.sql.shuffle.partitions": "3"})
     edges = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1200)]
     edges += [tuple(dice.sample(range(2000, 2200), 2)) for _ in range(120)]
-    components = connected_components(spark.createDataFrame(edges + edges[:9] + [(5000, 5000)], "node long, other long"))
-    assert partition_of(components) == groups_linked_by(edges)
+    table = spark.createDataFrame(edges + edges[:9] + [(5000, 5000)], "node long, other long")
+    assert partition_of(connected_components(table, finish_edges)) == groups_linked_by(edges)
 
 
 def test_components_of_no_edges(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.dumps.lines import dump_rows
 from reeltrace.operators.joins import lookup, null_safe_lookup
-from reeltrace.operators.picks import last_per_key
+from reeltrace.operators.rows import last_per_key
 from reeltrace.plans.capacity import largest_recordings
 from reeltrace.plans.report import build_report
 from reeltrace.sources.tables import Fleet
