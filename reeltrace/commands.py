@@ -1,4 +1,4 @@
-"""Everything that the command line offers, by topic, and the entry points that take folders other than a data folder."""
+"""Everything that the command line offers, by topic, and the entry points whose input is not a data folder."""
 
 from collections.abc import Callable
 from datetime import date, datetime
@@ -28,6 +28,7 @@ from reeltrace.plans import (
 from reeltrace.sources.dump_files import read_dump_folder
 from reeltrace.sources.tables import RECORD_TABLES, Fleet, Records
 from reeltrace.sources.zips import read_archive_folder
+from reeltrace.storage.versions import Versions
 from reeltrace.streaming import archives as archive_stream
 from reeltrace.streaming import job_board, monitors
 from reeltrace.streaming import report as report_stream
@@ -77,6 +78,14 @@ def score_bookings(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return task_failure.score_bookings(Fleet(spark, data_dir).tasks, model)
 
 
+def list_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which numbered folders of a stored table are live, and which are superseded and may be cleared away."""
+    versions = Versions(spark, folder)
+    states = [(version.name, "live") for version in versions.live()]
+    states += [(name, "superseded") for name in versions.superseded()]
+    return spark.createDataFrame(states, "version string, state string")
+
+
 def watch_report(spark: SparkSession, landing_dir: str, output: str, every: str | None = None) -> DataFrame:
     """Keep the main report current as files land in the four record tables."""
     streams = Records.from_tables({name: watch(spark, landing_dir, table) for name, table in RECORD_TABLES.items()})
@@ -117,10 +126,12 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     "The main report": (
         reports.recording_audit,
         reports.report_export,
+        reports.report_workbooks,
         report_version,
         reports.report_versions,
         audit.dump_audit,
         audit.archive_audit,
+        audit.fleet_audit,
         audit_folder,
         audit_zips,
         end_to_end.export_and_audit,
@@ -143,7 +154,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         export_lines,
         export_losses,
         catalog.catalog_inventory,
-        catalog.schema_ddl,
+        snapshots.schema_ddl,
         catalog.schema_drift,
         catalog.position_check,
     ),
@@ -154,6 +165,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         loading.dump_load,
         loading.dump_load_by_name,
         load_folder,
+        audit.misread_recordings,
         schemas.dump_schemas,
         checks.dump_input_check,
         checks.dump_width_check,
@@ -232,4 +244,5 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         copies.copy_class_model,
         linking.learned_task_linking,
     ),
+    "Housekeeping": (list_versions,),
 }

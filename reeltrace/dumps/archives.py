@@ -19,8 +19,8 @@ IS_CURRENT = "state = 'current'"
 BAD_ARCHIVES = "bad_archives"
 
 _INSPECTED_SCHEMA = (
-    "archive_id bigint, archive_name string, received_at timestamp_ntz, entry_count int, largest_entry bigint, "
-    "client_name string, dump_date date, fault string"
+    "archive_id bigint, archive_name string, received_at timestamp_ntz, entry_count int, client_name string, "
+    "dump_date date, fault string"
 )
 _UNPACKED_SCHEMA = (
     "file_path string, archive_id bigint, piece int, is_last boolean, file_bytes binary, byte_count bigint, "

@@ -7,33 +7,75 @@ All dumps are pooled, and first and last mean by file path and then by line. Eac
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltrace.dumps.archives import BAD_ARCHIVES, inspect_archives, unpack_current, with_state
 from reeltrace.dumps.lines import delivered_files
 from reeltrace.dumps.loading import QUARANTINE, load_dumps
 from reeltrace.jobs.reports import publish_report
+from reeltrace.operators.rows import stack
+from reeltrace.plans.report import build_report, compare_reports
 from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.tables import Fleet
+from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import publish
 
 
+def _publish(records: Records, rejects: DataFrame, output: str) -> DataFrame:
+    quarantine = partial(publish, rejects, f"{output}/{QUARANTINE}")
+    _, report = run_concurrently(
+        rejects.sparkSession, [quarantine, partial(publish_report, records, f"{output}/report")]
+    )
+    return report
+
+
 def audit_dump_files(files: DumpFiles, output: str, file_order: tuple[str, ...] = ("file_path",)) -> DataFrame:
     """Report on ``files``. Job and task files may be absent; without file or location rows the job stops."""
     loaded = load_dumps(files)
-    quarantine = partial(publish, loaded.rejects(), f"{output}/{QUARANTINE}")
-    report = partial(publish_report, loaded.records(file_order), f"{output}/report")
-    return run_concurrently(files.whole.sparkSession, [quarantine, report])[-1]
+    return _publish(loaded.records(file_order), loaded.rejects(), output)
 
 
-def audit_archives(archives: DataFrame, output: str) -> DataFrame:
-    """Report on the current ones among ``archives``, and publish the corrupt and misnamed as ``bad_archives``."""
+def open_archives(archives: DataFrame, output: str) -> DumpFiles:
+    """The data files of the current ``archives``. The corrupt and misnamed ones are published as ``bad_archives``."""
     inspected = materialize(inspect_archives(archives))
     unpacked = unpack_current(archives, with_state(inspected)).where("endswith(file_path, '.unl')")
     quarantine = partial(publish, inspected.where("fault IS NOT NULL"), f"{output}/{BAD_ARCHIVES}")
-    _, unpacked = run_concurrently(archives.sparkSession, [quarantine, partial(materialize, unpacked)])
-    return audit_dump_files(DumpFiles.from_pieces(unpacked), output)
+    _, pieces = run_concurrently(archives.sparkSession, [quarantine, partial(materialize, unpacked)])
+    return DumpFiles.from_pieces(pieces)
+
+
+def audit_archives(archives: DataFrame, output: str) -> DataFrame:
+    """Report on the current ones among ``archives``."""
+    return audit_dump_files(open_archives(archives, output), output)
+
+
+def audit_all_routes(records: Records, files: DumpFiles, archives: DataFrame, output: str) -> DataFrame:
+    """One report over rows, loose files and archives, which count as loaded in that order."""
+    loads = [partial(load_dumps, files), lambda: load_dumps(open_archives(archives, output))]
+    loaded = dict(zip(("folder", "archive"), run_concurrently(archives.sparkSession, loads), strict=True))
+
+    def ordered(rows: DataFrame, route: int, file: str, line: str) -> DataFrame:
+        return rows.withColumn("row_seq", F.expr(f"named_struct('route', {route}, 'file', {file}, 'line', {line})"))
+
+    pooled = {}
+    for name, rows in records.tables().items():
+        dumped = [
+            ordered(dumps.table(name), route, "file_path", "line_no") for route, dumps in enumerate(loaded.values())
+        ]
+        pooled[name] = stack([ordered(rows, -1, "''", "row_seq"), *dumped])
+    rejects = stack(dumps.rejects().withColumn("delivery", F.lit(route)) for route, dumps in loaded.items())
+    return _publish(Records.from_tables(pooled), rejects, output)
+
+
+def compare_bindings(files: DumpFiles) -> DataFrame:
+    """The report rows that come out otherwise when ``files`` are read by their schema texts and not by position."""
+    loads = run_concurrently(
+        files.whole.sparkSession, [partial(load_dumps, files, by_name) for by_name in (False, True)]
+    )
+    return compare_reports(*[build_report(loaded.records()) for loaded in loads]).selectExpr(
+        "id", "nome_do_arquivo", "changed_columns", "old.status AS status_by_position", "status AS status_by_name"
+    )
 
 
 def dump_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,3 +87,15 @@ def archive_audit(spark: SparkSession, data_dir: str, output: str | None = None)
     """The main report from the zipped dumps of many servers, with no unpacking by hand."""
     archives = Fleet(spark, data_dir).table("dump_archives")
     return audit_archives(archives, output or scratch_folder(spark, "archive-audit"))
+
+
+def fleet_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main report for the whole fleet, whether a server delivers rows, loose files or archives."""
+    fleet = Fleet(spark, data_dir)
+    files, archives = delivered_files(spark, data_dir), fleet.table("dump_archives")
+    return audit_all_routes(fleet.records, files, archives, output or scratch_folder(spark, "fleet-audit"))
+
+
+def misread_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that reading by position gets wrong, because a server's columns have moved."""
+    return compare_bindings(delivered_files(spark, data_dir))

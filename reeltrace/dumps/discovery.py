@@ -46,8 +46,9 @@ def discover(files: DumpFiles) -> DumpFiles:
 
 def rank_for_loading(paths: DataFrame) -> DataFrame:
     """The discovered files with their ``load_rank``: each table's files in path order, over all folders."""
-    found = _candidates(paths).join(_shadowed(paths), "file_path", "left_anti")
-    return row_numbers(found.selectExpr("*", f"{_BY_FALLBACK} AS by_fallback"), ["table_name"], ["file_path"], "load_rank")
+    candidates = _candidates(paths).selectExpr("*", f"{_BY_FALLBACK} AS by_fallback")
+    found = candidates.join(_shadowed(paths), "file_path", "left_anti")
+    return row_numbers(found, ["table_name"], ["file_path"], "load_rank")
 
 
 def dump_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,17 @@ def _declared_positions(files: DumpFiles) -> DataFrame:
             if binding.name == name
         )
         positions.append(f"min(field_position) FILTER (WHERE {is_source})")
-    return parse_schemas(files).groupBy(*DUMPED_TABLE).agg(F.expr(f"array({', '.join(positions)}) AS positions"))
+    return parse_schemas(files).groupBy(*DUMPED_TABLE).agg(F.expr(f"array({', '.join(positions)}) AS declared"))
+
+
+def _with_positions(files: DataFrame, declared: DataFrame | None) -> DataFrame:
+    if declared is None:
+        return files.selectExpr("*", f"{_standard_positions()} AS positions")
+    return lookup(files.selectExpr("*", DUMP_NAME), declared, DUMPED_TABLE).selectExpr(
+        *files.columns,
+        "nvl2(declared, 'name', 'position') AS bound_by",
+        f"coalesce(declared, {_standard_positions()}) AS positions",
+    )
 
 
 def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
@@ -76,19 +86,10 @@ def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
     is bound by that text instead, and the column ``bound_by`` tells which way was used.
     """
     origin = (*files.whole.drop("file_bytes").columns, "line_no")
-    found = discover(files)
+    declared = _declared_positions(files) if by_name else None
     if by_name:
-        declared = _declared_positions(files)
-        lines = read_lines(found.transform(lambda rows: lookup(rows.selectExpr("*", DUMP_NAME), declared, DUMPED_TABLE)))
-        lines = lines.selectExpr(
-            "* EXCEPT (positions)",
-            "nvl2(positions, 'name', 'position') AS bound_by",
-            f"coalesce(positions, {_standard_positions()}) AS positions",
-        )
         origin += ("bound_by",)
-    else:
-        lines = read_lines(found.transform(lambda rows: rows.selectExpr("*", f"{_standard_positions()} AS positions")))
-
+    lines = read_lines(discover(files).transform(lambda found: _with_positions(found, declared)))
     bound = lines.selectExpr(
         *origin,
         *[

@@ -1,5 +1,6 @@
 """The main report, kept current batch by batch without reading earlier batches again."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -24,6 +25,8 @@ from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.merged import SMALL_BATCH_SHARE, MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 _TASK_KEY = ["lookup_kind", "lookup_key"]
 _WANTED_TASKS = "stack(2, 'id', file_guid, 'title', clean_name) AS (lookup_kind, lookup_key)"
 
@@ -77,6 +80,7 @@ class LiveReport:
     def apply(self, batch: Records, number: int) -> None:
         """Bring the report up to date with ``batch``. Numbers count up from 1; one already applied is skipped."""
         if number <= self.last_batch():
+            log.warning("batch %d is not newer than the stored report, and is skipped", number)
             return
         merges = run_concurrently(
             self._spark,

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.errors import ConfigurationError, MissingInputError
+from reeltrace.operators.ordered import row_numbers
 from reeltrace.plans.losses import explain_losses
 from reeltrace.plans.report import HEADERS, REPORT_SCHEMA, audit, build_report, format_report
 from reeltrace.plans.routing import find_misrouted
 from reeltrace.session import run_concurrently
 from reeltrace.sinks.csv import read_ordered_csv, write_ordered_csv
+from reeltrace.sinks.workbooks import WORKBOOK_ROWS, write_workbooks
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.scratch import materialize, scratch_folder
@@ -52,6 +54,13 @@ def export_report(records: Records, output: str) -> DataFrame:
     return read_ordered_csv(spark, folder, REPORT_SCHEMA, "report_row")
 
 
+def export_workbooks(records: Records, output: str, workbook_rows: int = WORKBOOK_ROWS) -> DataFrame:
+    """Publish the report as workbooks at ``output``, in place of the last ones, and list them with their rows."""
+    numbered = row_numbers(report_in_order(records), [], ["row_seq"], "report_row")
+    with Versions(numbered.sparkSession, output).replacement() as folder:
+        return write_workbooks(numbered, "report_row", HEADERS, folder, workbook_rows)
+
+
 def store_report_version(records: Records, run_time: datetime, output: str) -> int | None:
     """Store the report under its ``run_id``, the run's time in epoch seconds, and return that id.
 
@@ -69,7 +78,8 @@ def store_report_version(records: Records, run_time: datetime, output: str) -> i
 def read_report_versions(spark: SparkSession, output: str) -> DataFrame:
     """Every report stored at ``output``, with its ``run_id``."""
     runs = [Versions(spark, f"{output}/{name}") for name in Folder(spark, output).glob("run-*")]
-    return read_folders(spark, f"run_id bigint, {REPORT_SCHEMA}", [version.uri for run in runs for version in run.live()])
+    folders = [version.uri for run in runs for version in run.live()]
+    return read_folders(spark, f"run_id bigint, {REPORT_SCHEMA}", folders)
 
 
 def recording_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,6 +92,11 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
     return export_report(Fleet(spark, data_dir).records, output or scratch_folder(spark, "report-csv"))
 
 
+def report_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The main report as ``.xlsx`` workbooks, in order of first appearance and with every cell as plain text."""
+    return export_workbooks(Fleet(spark, data_dir).records, output or scratch_folder(spark, "report-workbooks"))
+
+
 def report_versions(
     spark: SparkSession, data_dir: str, output: str | None = None, run_times: tuple[datetime, ...] = RUN_TIMES
 ) -> DataFrame:

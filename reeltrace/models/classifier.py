@@ -55,7 +55,7 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str, o
         regParam=1e-4,
         standardization=False,
         maxIter=60,
-        tol=1e-5,
+        tol=1e-3,
     )
     model = regression.fit(_hashed(cells, features))
     with Versions(spark, output).replacement() as folder:

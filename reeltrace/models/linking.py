@@ -1,8 +1,9 @@
 """Proposing a task for the recordings whose name gives the report nothing to match.
 
 Recordings matched by GUID are the examples, with the GUID hidden. A recording's candidates are the tasks planned just
-before and just after its start in each block that it belongs to: its server, and each word of its name, both on its
-server and across the fleet. That is an as-of join, so a busy server or a common word costs a sort and no more.
+before and just after its start in each block that it belongs to: its server, its container type on that server, and
+each word of its name, on that server and across the fleet. As in the report's own lookups, the task loaded last holds
+a key that several share. This is an as-of join, so a busy server or a common word costs a sort and no more.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from reeltrace.functions.text import GUID
 from reeltrace.models.classifier import log_bin, score, train_classifier
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.ordered import neighbours
+from reeltrace.operators.rows import last_per_key
 from reeltrace.plans.matching import current_tasks, match_tasks
 from reeltrace.plans.report import attach_locations, combine_locations, location_facts
 from reeltrace.session import run_concurrently
@@ -36,9 +38,9 @@ def _words(name: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{M}]{2,}"), 0))
 
 
-def _blocks(server: str, words: str) -> str:
+def _blocks(server: str, container: str, words: str) -> str:
     per_word = f"flatten(transform({words}, word -> array(xxhash64(word), xxhash64({server}, word))))"
-    return f"explode(array_append({per_word}, xxhash64({server}))) AS block"
+    return f"explode(array_union({per_word}, array(xxhash64({server}), xxhash64({server}, {container})))) AS block"
 
 
 def describe_recordings(files: DataFrame, locations: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -77,18 +79,15 @@ def describe_tasks(tasks: DataFrame) -> DataFrame:
 
 def candidate_pairs(recordings: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each recording with each of its candidate tasks, and the features of the pair."""
-    starts = (
-        tasks.selectExpr(_blocks("task_server", "task_words"), "planned_start AS moment", "task")
-        .groupBy("block", "moment")
-        .agg(F.min("task").alias("first_booked"), F.max("task").alias("last_booked"))
-    )
+    # Presets are named after their container, as in MXF_HD50.
+    blocks = _blocks("task_server", "lower(substring_index(profile_name, '_', 1))", "task_words")
+    starts = last_per_key(tasks.selectExpr(blocks, "planned_start AS moment", "task"), ["block", "moment"], "task")
     blocked = recordings.where("created_at IS NOT NULL").selectExpr(
-        _blocks("server_id", "words"), "created_at AS moment", "recording"
+        _blocks("server_id", "container", "words"), "created_at AS moment", "recording"
     )
-    nearby = "array(before.first_booked, before.last_booked, after.first_booked, after.last_booked)"
     pairs = (
         neighbours(blocked, starts, ["block"], "moment", "recording")
-        .selectExpr("recording", f"explode(array_compact({nearby})) AS task")
+        .selectExpr("recording", "explode(array_compact(array(before.task, after.task))) AS task")
         .distinct()
     )
     return (

@@ -24,25 +24,37 @@ _EDITED = [
 ]
 
 
-def one_edit_edges(texts: DataFrame) -> DataFrame:
+def one_edit_edges(texts: DataFrame, block: int = 256) -> DataFrame:
     """Edges ``(node, other)`` between the ``id`` values of distinct, non-empty ``text`` values one edit apart.
 
     Each text is written once per position with that position cut out. Two texts differ by a substitution if they
     agree on such a variant and its position, and by an insertion if one is a variant of the other. Texts that differ
     at the same position are all neighbours, so a star stands in for their pairs and connects them just as well.
+
+    A variant is known by a 128-bit digest. What lies before and after a ``block`` of positions is hashed once for all
+    of them, so a long text is not read in full for each of its positions.
     """
 
-    def digest(text: str) -> list[str]:
-        return [f"xxhash64(1, {text}) AS high", f"xxhash64(2, {text}) AS low"]
+    def blocks(last_start: str, width: int) -> DataFrame:
+        around = f"left(text, start - 1), substr(text, start + {width})"
+        return (
+            spread(texts, "id")
+            .selectExpr("id", "text", f"explode(sequence(1, {last_start}, {block})) AS start")
+            .selectExpr("id", f"xxhash64(1, {around})", f"xxhash64(2, {around})", f"substr(text, start, {width})")
+            .toDF("id", "high", "low", "inside")
+        )
+
+    def digest(inside: str) -> list[str]:
+        return [f"xxhash64(high, {inside}) AS high", f"xxhash64(low, {inside}) AS low"]
 
     variants = materialize(
-        spread(texts, "text")
-        .selectExpr("id", "text", "explode(sequence(1, length(text))) AS position")
-        .selectExpr("id", "position", *digest("overlay(text PLACING '' FROM position FOR 1)"))
+        blocks("length(text)", block)
+        .selectExpr("*", "explode(sequence(1, length(inside))) AS position")
+        .selectExpr("id", "position", *digest("overlay(inside PLACING '' FROM position FOR 1)"))
     )
-    substitutions = star_edges(variants, ["high", "low", "position"], "id")
-    insertions = lookup(variants, texts.selectExpr("id AS other", *digest("text")), ["high", "low"], "inner")
-    return substitutions.union(insertions.selectExpr("id AS node", "other"))
+    originals = blocks("length(text) + 1", block - 1).selectExpr("id AS other", *digest("inside"))
+    insertions = lookup(variants, originals, ["high", "low"], "inner").selectExpr("id AS node", "other")
+    return star_edges(variants, ["high", "low", "position"], "id").union(insertions)
 
 
 def within_two_edits(probes: DataFrame, targets: DataFrame, pairs_per_row: float = 2.0) -> DataFrame:

@@ -11,7 +11,7 @@ STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/s
 _SUBQUERY = re.compile(r"\$\{(\w+)\}")
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The self-contained statement that computes ``name``."""
     text = STATEMENTS[name].read_text(encoding="utf-8")
-    return _SUBQUERY.sub(lambda match: f"(\n{reference_sql(match[1])})", text)
+    return _SUBQUERY.sub(lambda match: f"(\n{plain_sql(match[1])})", text)

@@ -38,8 +38,8 @@ def find_leftover_temp_files(records: Records) -> DataFrame:
 
 def measured_copies(locations: DataFrame, matches: DataFrame, *task_columns: str) -> DataFrame:
     """The copies of ``matches`` whose size and planned length are both above 0, with their ``byte_rate``."""
-    planned = computed_once(matches, "duration_seconds").where("duration_seconds > 0")
-    copies = lookup(sized_copies(locations), planned.select("file_key", "duration_seconds", *task_columns), "file_key", "inner")
+    planned = computed_once(matches.select("file_key", "duration_seconds", *task_columns), "duration_seconds")
+    copies = lookup(sized_copies(locations), planned.where("duration_seconds > 0"), "file_key", "inner")
     return copies.withColumn("byte_rate", F.try_divide("size_bytes", "duration_seconds"))
 
 

@@ -93,7 +93,7 @@ def match_nearest_tasks(files: DataFrame, jobs: DataFrame, tasks: DataFrame, wit
         gap = f"abs({side}.moment - moment)"
         return f"if({gap} <= INTERVAL {within_hours} HOURS, struct({gap}, -{side}.row_seq, {side} AS task), NULL)"
 
-    nearest = around.selectExpr("file_key", "report_status", f"least({ranked('before')}, {ranked('after')}).task AS task")
+    nearest = around.selectExpr("*", f"least({ranked('before')}, {ranked('after')}).task AS task")
     return attach_job(nearest.select("file_key", "report_status", "task.*"), current, "file_key").select(
         "file_key",
         "task_key",

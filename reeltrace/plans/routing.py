@@ -10,6 +10,9 @@ from reeltrace.plans.matching import guid_matches
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import materialize
 
+# Up to this many rules go to every task. More are joined by shuffle, with the hot codecs split as in any lookup.
+MAX_BROADCAST_RULES = 10_000
+
 
 def judge_routing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Hold the ``location_path`` of batch or streaming ``rows`` against the routing ``rules``.
@@ -20,6 +23,8 @@ def judge_routing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule = F.struct("rule_id", "allowed_dir", fold_path("allowed_dir").alias("folded"))
     by_codec = rules.groupBy("codec").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    if len(rules.select("rule_id").take(MAX_BROADCAST_RULES + 1)) <= MAX_BROADCAST_RULES:
+        by_codec = F.broadcast(by_codec)
     tagged = rows.withColumns({"codec": codec("location_path"), "folded_path": fold_path("location_path")})
     return lookup(tagged, by_codec, "codec").selectExpr(
         "*",
@@ -35,11 +40,9 @@ def misrouted_sightings(locations: DataFrame, rules: DataFrame) -> DataFrame:
 
 def find_misrouted(locations: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per misrouted copy, with the directories in which its codec belongs."""
-    copies = last_sightings(misrouted_sightings(locations, rules).drop("rules"))
-    expected = rules.groupBy("codec").agg(F.sort_array(F.collect_set("allowed_dir")).alias("expected_dirs"))
-    return lookup(copies, expected, "codec").select(
-        *COPY_KEY, "server_id", "codec", workflow("location_path").alias("workflow"), "expected_dirs"
-    )
+    expected = F.sort_array(F.array_distinct("rules.allowed_dir"))
+    copies = last_sightings(misrouted_sightings(locations, rules).withColumn("expected_dirs", expected))
+    return copies.select(*COPY_KEY, "server_id", "codec", workflow("location_path").alias("workflow"), "expected_dirs")
 
 
 def plan_relocations(locations: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,16 +1,3 @@
-WITH cutoff AS (SELECT DATE '2025-03-31')
-SELECT n.id,
-       if(o.status IS NULL, 'added', 'changed') AS change_kind,
-       [name FOR name IN [
-           if(o.nome_do_arquivo IS DISTINCT FROM n.nome_do_arquivo, 'nome_do_arquivo', NULL),
-           if(o.local_alta_qualidade IS DISTINCT FROM n.local_alta_qualidade, 'local_alta_qualidade', NULL),
-           if(o.local_baixa_qualidade IS DISTINCT FROM n.local_baixa_qualidade, 'local_baixa_qualidade', NULL),
-           if(o.tamanho <> n.tamanho, 'tamanho', NULL),
-           if(o.duracao <> n.duracao, 'duracao', NULL),
-           if(o.status <> n.status, 'status', NULL)
-       ] IF name IS NOT NULL AND o.status IS NOT NULL] AS changed_columns,
-       o.status AS old_status,
-       n.status AS new_status
-FROM ${recording_audit} n
-LEFT JOIN ${report_before_cutoff} o ON o.id IS NOT DISTINCT FROM n.id
-WHERE o.status IS NULL OR len(changed_columns) > 0
+WITH cutoff AS (SELECT DATE '2025-03-31'), old_report AS ${report_before_cutoff}, new_report AS ${recording_audit}
+SELECT id, if(old_status IS NULL, 'added', 'changed') AS change_kind, changed_columns, old_status, new_status
+FROM ${report_differences}

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltrace.operators.rows import shuffle_partitions
 from reeltrace.storage.scratch import materialize
 
 # A spreadsheet opens a file of up to this many rows besides the header.
 SHEET_ROWS = 1_048_575
 
+# Part numbers have five digits; with more parts, name order would no longer be row order.
+_MAX_PARTS = 100_000
+
 # Spark's defaults trim values, escape quotes with a backslash and rewrite line breaks inside values.
 _DIALECT = {
     "header": True,
@@ -21,7 +25,10 @@ _DIALECT = {
 
 def write_ordered_csv(rows: DataFrame, order: str, headers: dict[str, str], folder: str) -> None:
     """Write the columns of ``headers`` so that the files, taken in name order, list the rows by ``order``."""
-    ordered = rows.orderBy(order).select(*headers).toDF(*headers.values())
+    ranges = rows.repartitionByRange(order)
+    if shuffle_partitions(rows) > _MAX_PARTS:
+        ranges = rows.repartitionByRange(_MAX_PARTS, order)
+    ordered = ranges.sortWithinPartitions(order).select(*headers).toDF(*headers.values())
     ordered.write.options(quoteAll=True, maxRecordsPerFile=SHEET_ROWS, **_DIALECT).csv(folder)
 
 

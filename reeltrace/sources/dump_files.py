@@ -97,7 +97,8 @@ def _scan_folder(spark: SparkSession, folder: str, whole_up_to: int) -> DumpFile
     root = _existing(spark, folder)
     path = _relative_path(root)
     large = (path.endswith(".unl") & (F.col("_metadata.file_size") > whole_up_to)) | path.rlike(PART_SUFFIX)
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    files = lenient.load(root, "binaryFile", recursiveFileLookup=True)
     whole = files.where(~large).select(path.alias("file_path"), F.col("content").alias("file_bytes"))
     if files.where(large).isEmpty():
         return DumpFiles(whole)

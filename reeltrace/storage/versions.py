@@ -8,7 +8,7 @@ involved, so this holds on object stores too.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,7 +50,7 @@ class Versions:
         yield f"{self.folder.uri}/{name}"
         self.folder.touch(f"{name}/{_MARKER}{number if replaces_from is None else replaces_from}")
 
-    def replacement(self):
+    def replacement(self) -> AbstractContextManager[str]:
         """A draft that takes the place of everything written before."""
         return self.draft(replaces_from=0)
 
@@ -75,8 +75,7 @@ class Versions:
         """The replaced and abandoned folders, which a retention policy may remove once their readers are done."""
         live = {version.name: version.number for version in self.live()}
         newest = max(live.values(), default=0)
-        stale = [name for name, number in self._numbered().items() if name not in live and number < newest]
-        return [f"{self.folder.uri}/{name}" for name in stale]
+        return [name for name, number in self._numbered().items() if name not in live and number < newest]
 
     def _numbered(self) -> dict[str, int]:
         return {name: int(match[1]) for name in self.folder.glob("v*") if (match := _FOLDER.fullmatch(name))}

@@ -29,7 +29,9 @@ def maintain_report(streams: Records, output: str, every: str | None = None) ->
         finally:
             increment.unpersist()
 
-    tagged = stack(rows.selectExpr(f"'{name}' AS table_name", *_COLUMNS[name]) for name, rows in streams.tables().items())
+    tagged = stack(
+        rows.selectExpr(f"'{name}' AS table_name", *_COLUMNS[name]) for name, rows in streams.tables().items()
+    )
     run_stream(spark, tagged.writeStream.foreachBatch(apply), output, every)
     return report.read().select(*REPORT_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""A small fleet in which nearly every row is odd in some way. All of it, the corrupted files too, is made up for tests."""
+"""A small fleet in which nearly every row is odd. All of it, the corrupted files too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -11,19 +11,58 @@ BOM = "\N{BYTE ORDER MARK}"
 NBSP = "\N{NO-BREAK SPACE}"
 
 SERVERS = [-3, 1, 1, 1, 2, 10, 5_000_000_000]
-DUMP_DATES = [date(2025, 3, 9), date(2025, 3, 23), date(2025, 3, 24), date(2025, 3, 31), date(2025, 4, 7), date(2025, 5, 1)]
+DUMP_DATES = [
+    date(2025, 3, 9),
+    date(2025, 3, 23),
+    date(2025, 3, 24),
+    date(2025, 3, 31),
+    date(2025, 4, 7),
+    date(2025, 5, 1),
+]
 TITLES = [
     *["Novo clipe"] * 6,
     *["NOVO CLIPE.mxf", "Novo clip", "Nuvo clipe 2", "Taça Velmorim final", "TAÇA VELMORIM", "taça  velmorim"],
     *["Tac\N{COMBINING CEDILLA}a Velmorim", "Jornal 🎥 da noite", "Jornal 🎬 da noite", "my.movie", "a.m.mxfp4"],
-    *["NA", "", " ", ".mp4", None, 'um, "dois"\\', "a|b", "linha\r\nquebrada", "só\rretorno", "#N/A\nN/A", f"{BOM}marca"],
+    *[
+        "NA",
+        "",
+        " ",
+        ".mp4",
+        None,
+        'um, "dois"\\',
+        "a|b",
+        "linha\r\nquebrada",
+        "só\rretorno",
+        "#N/A\nN/A",
+        f"{BOM}marca",
+    ],
     *[f"Série episódio {number}" for number in range(8, 24)],
 ]
 DURATIONS = [
     *["00:10:00:00", "01:00:00;50", "00:00:59.50", "00:59:59:50", "2:00:00", "00:00:02.50", "00:30:00"] * 4,
-    *["00:00:01.5", "00:00:01.", "00:00:.5", "0:0:1.2.x", "1.5:0:0", "1e1:0:0", "0:0:1e1.5e1", "0:0:1 . 5", "0:0:1.5:2.5"],
+    *[
+        "00:00:01.5",
+        "00:00:01.",
+        "00:00:.5",
+        "0:0:1.2.x",
+        "1.5:0:0",
+        "1e1:0:0",
+        "0:0:1e1.5e1",
+        "0:0:1 . 5",
+        "0:0:1.5:2.5",
+    ],
     *[f"{NBSP}1: 2\t:3 ", "-0:00:05", "-1:30:00", "+1:+1:+1", "10:30", "1:2:3:4:5", "1:2:3:", "1d:0:0", "nan:0:0"],
-    *["1e999:0:0", "1e999:-1e999:0", "23999999999:0:0", "24000000000:0:0", "0:0:0:0.0001", "1 1:0:0", "١:0:0", "", None],
+    *[
+        "1e999:0:0",
+        "1e999:-1e999:0",
+        "23999999999:0:0",
+        "24000000000:0:0",
+        "0:0:0:0.0001",
+        "1 1:0:0",
+        "١:0:0",
+        "",
+        None,
+    ],
 ]
 SIZES = [
     *["134217728", "402653184", "1073741824", "80745385165", "5000000", "7000000", "1.2e+09"] * 3,
@@ -36,8 +75,27 @@ FOLDERS = [
     *[" clip\\", "\\\\nas3\\100%_a\\", "\\\\nas3\\100xya\\", "\\\\nas3\\mamãe\\", "\\\\nas3" + "\\fundo" * 30 + "\\"],
 ]
 ENDINGS = [".mxf", ".mxf", ".mp4", ".mp4", ".MP4 ", ".mov", ".mxf.riptmp", ".RIPTMP\t", ""]
-STATUSES = ["Completed"] * 8 + ["Running", "Running", "Scheduled", "Failed", "Aborted", "completed", "Completed ", "", None]
-CLOCKS = ["10:00:00:00", "10:30:00;12", "23:59:59:99", "00:00:01:00", "99:99:99:99", "1:00:00:00", "10:00:00:00\n", None]
+STATUSES = ["Completed"] * 8 + [
+    "Running",
+    "Running",
+    "Scheduled",
+    "Failed",
+    "Aborted",
+    "completed",
+    "Completed ",
+    "",
+    None,
+]
+CLOCKS = [
+    "10:00:00:00",
+    "10:30:00;12",
+    "23:59:59:99",
+    "00:00:01:00",
+    "99:99:99:99",
+    "1:00:00:00",
+    "10:00:00:00\n",
+    None,
+]
 
 
 def _guid(kind: int, number: int) -> str:
@@ -136,13 +194,24 @@ def _data_file(dice: _Dice, table: str) -> bytes | None:
     }
     lines = []
     for _ in range(dice.randrange(3, 12)):
-        fields = [pick(["", "x", "NULL", '"', "a\x85b\N{LINE SEPARATOR}c\fd"]) for _ in range(LAYOUTS[table][-1].position + 1)]
+        fields = [
+            pick(["", "x", "NULL", '"', "a\x85b\N{LINE SEPARATOR}c\fd"]) for _ in range(LAYOUTS[table][-1].position + 1)
+        ]
         for position, _, name in LAYOUTS[table]:
             fields[position] = values.get(name, lambda: pick(CLOCKS))() or ""
         line = "|".join(fields)
-        lines.append(pick([line + "|"] * 12 + [line, line + "|NA", line + "|a||b|", line[:9], "", " \t", NBSP, "NA", "|"]))
+        lines.append(
+            pick([line + "|"] * 12 + [line, line + "|NA", line + "|a||b|", line[:9], "", " \t", NBSP, "NA", "|"])
+        )
     text = pick([BOM, BOM, "", BOM * 2]) + "".join(line + pick(["\r\n"] * 4 + ["\n", "\r"]) for line in lines)
-    spoilt = [text.rstrip().encode(), text.encode("utf-16"), text.encode() + b"\xc3", BOM.encode() + b" \r\n", b"", None]
+    spoilt = [
+        text.rstrip().encode(),
+        text.encode("utf-16"),
+        text.encode() + b"\xc3",
+        BOM.encode() + b" \r\n",
+        b"",
+        None,
+    ]
     return pick([text.encode()] * 18 + spoilt)
 
 
@@ -170,11 +239,22 @@ def _dump(dice: _Dice) -> dict[str, bytes | None]:
 def _deliveries(dice: _Dice) -> dict[str, list[dict]]:
     dumps = ["cap-1-2025-03-09", "cap-1-2025-03-16", "cap-1-2025-02-30", "São 2-2025-04-20", "a/b-2025-03-17", "solto"]
     files = {f"{dump}/{name}": content for dump in dumps for name, content in _dump(dice).items()}
-    files |= {"jobs.unl": _data_file(dice, "Jobs"), "leia-me": b"", "vazio/unl/Jobs.unl": b"", "vazio/unl/jobs.unl": b"1|"}
+    files |= {
+        "jobs.unl": _data_file(dice, "Jobs"),
+        "leia-me": b"",
+        "vazio/unl/Jobs.unl": b"",
+        "vazio/unl/jobs.unl": b"1|",
+    }
 
     def archive(compression: int = 8) -> bytes:
         entries = [(name.replace("/", dice.choice("/\\")), content or b"") for name, content in _dump(dice).items()]
-        strays = [("unl/", b""), ("tables\\", b""), ("/etc/Jobs.unl", b"1|"), ("unl\\..\\Jobs.unl", b"1|"), ("a..b", b"")]
+        strays = [
+            ("unl/", b""),
+            ("tables\\", b""),
+            ("/etc/Jobs.unl", b"1|"),
+            ("unl\\..\\Jobs.unl", b"1|"),
+            ("a..b", b""),
+        ]
         return zipped([("unl\\Channels.unl", b"superseded"), *entries, *strays], compression)
 
     names_and_bytes = [
@@ -192,10 +272,19 @@ def _deliveries(dice: _Dice) -> dict[str, list[dict]]:
     ids = dice.sample(range(100), len(names_and_bytes))
     return {
         "dump_files": [
-            {"file_path": path, "received_at": datetime(2025, 4, 1), "file_bytes": content} for path, content in files.items()
+            {
+                "file_path": path,
+                "received_at": datetime(2025, 4, 1),
+                "file_bytes": content,
+            } for path, content in files.items()
         ],
         "dump_archives": [
-            {"archive_id": number, "archive_name": name, "received_at": datetime(2025, 4, 1 + index // 2), "zip_bytes": content}
+            {
+                "archive_id": number,
+                "archive_name": name,
+                "received_at": datetime(2025, 4, 1 + index // 2),
+                "zip_bytes": content,
+            }
             for index, (number, (name, content)) in enumerate(zip(ids, names_and_bytes, strict=True))
         ],
     }
@@ -213,7 +302,13 @@ def _catalog(dice: _Dice) -> dict[str, list[dict]]:
             names = dice.choice([names] * 3 + [["ID", *names, "Id"], names[::-1], names[:-1], []])
             for position, name in enumerate(names):
                 data_type, length = dice.choice(
-                    [("nvarchar", 64)] * 40 + [(None, None), (None, 5), ("image", 2**31), ("ntext", 2**31 - 1), ("x", -1)]
+                    [("nvarchar", 64)] * 40 + [
+                        (None, None),
+                        (None, 5),
+                        ("image", 2**31),
+                        ("ntext", 2**31 - 1),
+                        ("x", -1),
+                    ]
                 )
                 column = {"ordinal_position": 3 * position + 1, "column_name": name}
                 columns.append(key | column | {"data_type": data_type, "max_length": length})
@@ -225,7 +320,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All of the fleet's tables, as rows."""
     dice = _Dice(seed)
     servers = [(1, "cap-1", "norte"), (2, "São 2", "norte"), (-3, "10", None), (77, "a/b", "sul"), (78, "mudo", "sul")]
-    rules = [("MXF", "\\Ingest\\Master\\"), ("MXF", "/100%_a/"), ("MP4", "\\live\\"), ("MP4", "\\mam\\"), ("MP4", "\\mam\\")]
+    rules = [
+        ("MXF", "\\Ingest\\Master\\"),
+        ("MXF", "/100%_a/"),
+        ("MP4", "\\live\\"),
+        ("MP4", "\\mam\\"),
+        ("MP4", "\\mam\\"),
+    ]
     return {
         **_records(dice),
         **_deliveries(dice),

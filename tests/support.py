@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from reeltrace.reference_sql import reference_sql
+from reeltrace.plain_sql import plain_sql
 from reeltrace.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -100,9 +100,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, statement: str, columns: str = "*", where: str = "true") -> list[tuple]:
-    """Rows of one of the reference statements."""
+    """Rows of one of the plain SQL statements."""
     with connect(data_dir) as connection:
-        return connection.sql(f"SELECT {columns} FROM ({reference_sql(statement)}) WHERE {where}").fetchall()
+        return connection.sql(f"SELECT {columns} FROM ({plain_sql(statement)}) WHERE {where}").fetchall()
 
 
 def rows_of(rows: DataFrame | Iterable, *columns: str) -> list[tuple]:
@@ -136,5 +136,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as ``sql`` gives over ``data_dir``."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(result, expected.fetchall())

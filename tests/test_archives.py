@@ -7,11 +7,12 @@ from datetime import timedelta
 import pytest
 
 from reeltrace.dumps.archives import ArchiveStore, archive_register, archive_unpack, register_archives, unpack_current
-from reeltrace.dumps.audit import archive_audit
+from reeltrace.dumps.audit import archive_audit, fleet_audit
 from reeltrace.dumps.coverage import FIRST_WEEK, WEEKS, missing_dumps
 from reeltrace.dumps.lines import list_rejects, parse_rows
 from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.tables import Fleet
+from reeltrace.sources.layouts import BOUND_COLUMNS
+from reeltrace.sources.tables import RECORD_TABLES, Fleet
 from reeltrace.sources.zips import read_archive_folder
 from reeltrace.storage.scratch import materialize
 from reeltrace.storage.versions import read_published
@@ -27,7 +28,9 @@ def described(files):
 
 
 def bad_ones(archives):
-    return [(row["archive_id"], row["state"]) for row in judge_archives(archives) if row["state"] in ("corrupt", "misnamed")]
+    return [
+        (row["archive_id"], row["state"]) for row in judge_archives(archives) if row["state"] in ("corrupt", "misnamed")
+    ]
 
 
 def test_register(spark, any_data):
@@ -55,6 +58,17 @@ def test_audit_equals_that_of_the_unpacked_files(spark, any_data, tmp_path, outp
     assert_same_rows(read_published(spark, f"{output}/bad_archives").select("archive_id", "fault"), bad_ones(archives))
 
 
+def test_fleet_audit_equals_the_audit_of_all_routes_appended(spark, any_data, tmp_path):
+    archives = read_rows(any_data, "dump_archives")
+    unpacked = write_tables(tmp_path / "unpacked", {"dump_files": unpacked_files(archives)})
+    tables = {table: read_rows(any_data, table) for table in RECORD_TABLES.values()}
+    loaded = sorted(sql_rows(any_data, "dump_load")) + sorted(sql_rows(unpacked, "dump_load"))
+    for row_seq, (_, _, table, *values) in enumerate(loaded, start=2**60):
+        tables[RECORD_TABLES[table]].append(dict(zip(BOUND_COLUMNS, values, strict=True), row_seq=row_seq))
+    pooled = write_tables(tmp_path / "pooled", tables)
+    assert_same_rows(fleet_audit(spark, any_data), sql_rows(pooled, "recording_audit"))
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 200])
 def test_entries_cut_into_pieces_read_like_whole_ones(spark, odd_data, tmp_path, piece_bytes):
     expected = unpacked_files(read_rows(odd_data, "dump_archives"))
@@ -85,11 +99,15 @@ def test_missing_dumps(spark, any_data):
     expected = []
     for server in read_rows(any_data, "capture_servers"):
         client = server["client_name"]
-        days = {row["dump_date"] for row in read_rows(any_data, "result_files") if row["server_id"] == server["server_id"]}
+        days = {
+            row["dump_date"] for row in read_rows(any_data, "result_files") if row["server_id"] == server["server_id"]
+        }
         days |= {row["dump_date"] for row in archives if row["client_name"] == client}
         rests = [path.removeprefix(f"{client}-") for path in paths if path.startswith(f"{client}-")]
         days |= {real_date(rest[:10]) for rest in rests if rest[10:11] == "/"} - {None}
         for monday in (FIRST_WEEK + timedelta(weeks=week) for week in range(WEEKS)):
             if not any(0 <= (day - monday).days < 7 for day in days):
-                expected.append((server["server_id"], monday, client, max((d for d in days if d < monday), default=None)))
+                expected.append(
+                    (server["server_id"], monday, client, max((d for d in days if d < monday), default=None))
+                )
     assert_same_rows(missing_dumps(spark, any_data), expected)

@@ -15,7 +15,9 @@ def test_options_follow_the_parameters():
     parse = build_parser().parse_args
     export = parse("snapshot-export --data-dir d --output o --day 2025-03-10 --resume".split())
     assert (export.client, export.day, export.resume) == (None, date(2025, 3, 10), True)
-    assert parse("audit-upsert --data-dir d --output o --batch-starts 2025-01-02".split()).batch_starts == [date(2025, 1, 2)]
+    assert parse(
+        "audit-upsert --data-dir d --output o --batch-starts 2025-01-02".split()
+    ).batch_starts == [date(2025, 1, 2)]
     with pytest.raises(SystemExit):
         parse("recording-audit --data-dir d".split())
 

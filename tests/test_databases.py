@@ -44,7 +44,9 @@ def test_embedded_databases(spark, tmp_path, output):
             """
         )
         rows = [(number**3 - 50, f"job\r\n{number}", number % 2, b"\xff", None) for number in range(25)]
-        connection.executemany('INSERT INTO Jobs (rowid, Id, "Is Manual", Preview, Untyped) VALUES (?, ?, ?, ?, ?)', rows)
+        connection.executemany(
+            'INSERT INTO Jobs (rowid, Id, "Is Manual", Preview, Untyped) VALUES (?, ?, ?, ?, ?)', rows
+        )
     (tmp_path / "corrupt.db").write_bytes(b"not a database" * 99)
     servers = [(1, "good", "good #1.db"), (2, "corrupt", "corrupt.db"), (3, "gone", "gone.db")]
     databases = spark.createDataFrame(
@@ -81,7 +83,9 @@ def test_jdbc_and_catalog_databases(spark, output):
     spark.sql(f"INSERT INTO {name}.channels VALUES ('one', true)")
     spark.sql(f"CREATE VIEW {name}.live_channels AS SELECT * FROM {name}.channels")
     databases = [
-        JdbcDatabase(1, "jdbc", url, catalog_query=DERBY_CATALOG, split_columns={"Jobs": "Id", "Presets": "NoSuchColumn"}),
+        JdbcDatabase(
+            1, "jdbc", url, catalog_query=DERBY_CATALOG, split_columns={"Jobs": "Id", "Presets": "NoSuchColumn"}
+        ),
         JdbcDatabase(2, "gone", f"{url}_gone"),
         CatalogDatabase(3, "mirror", name),
     ]

@@ -41,7 +41,15 @@ WORKED_DUMP = {
     ],
 }
 WORKED_REPORT = [
-    ("f1", f"REC_{TASK.upper()}1.mxf", r"\ilhas\MXF\a.mxf", r"\mam\proxy\a.mp4", "2,00 GB", "1 hora e 2 min", "FINALIZADO"),
+    (
+        "f1",
+        f"REC_{TASK.upper()}1.mxf",
+        r"\ilhas\MXF\a.mxf",
+        r"\mam\proxy\a.mp4",
+        "2,00 GB",
+        "1 hora e 2 min",
+        "FINALIZADO",
+    ),
     ("f2", "Jornal.MP4", r"\live\b.mp4", None, "0,12 GB", "5 min", "PENDENTE"),
     ("f3", f"{TASK}2.mov", None, r"\workflow\c.mxf", "0 GB", "0 seg", "PENDENTE"),
     ("f4", "avulso.avi", None, None, "0 GB", "0 seg", "DESCONHECIDO"),
@@ -60,14 +68,19 @@ def test_worked_dump_gives_its_report_and_keeps_it_when_a_later_run_stops(spark,
     assert_same_rows(audit_dump_files(worked_dump(spark), output), WORKED_REPORT)
     assert_same_rows(
         read_published(spark, f"{output}/quarantine"),
-        [("JobResultFiles_2.unl", 3, "too_wide", 4, 3, "F6|a|b|"), ("JobResultFiles_3.unl", 0, "bad_encoding", None, None, None)],
+        [
+            ("JobResultFiles_2.unl", 3, "too_wide", 4, 3, "F6|a|b|"),
+            ("JobResultFiles_3.unl", 0, "bad_encoding", None, None, None),
+        ],
     )
     with pytest.raises(MissingInputError, match="locations"):
         audit_dump_files(worked_dump(spark, without="JobResultFileLocations.unl"), output)
     assert_same_rows(read_published(spark, f"{output}/report"), WORKED_REPORT)
 
 
-@pytest.mark.parametrize(("absent", "statuses"), [("jobs.unl", {"PENDENTE", "DESCONHECIDO"}), ("PlannedTasks.unl", {"DESCONHECIDO"})])
+@pytest.mark.parametrize(
+    ("absent", "statuses"), [("jobs.unl", {"PENDENTE", "DESCONHECIDO"}), ("PlannedTasks.unl", {"DESCONHECIDO"})]
+)
 def test_audit_runs_on_without_optional_tables(spark, output, absent, statuses):
     assert {row.status for row in audit_dump_files(worked_dump(spark, without=absent), output).collect()} == statuses
 

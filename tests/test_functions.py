@@ -24,7 +24,12 @@ CASES = {
         ".mp4": "",
         None: "",
     },
-    text.embedded_guid: {f"REC_{{{GUID.upper()}}}.mxf": GUID, f"ff{GUID}ff": GUID, GUID.replace("-", ""): None, None: None},
+    text.embedded_guid: {
+        f"REC_{{{GUID.upper()}}}.mxf": GUID,
+        f"ff{GUID}ff": GUID,
+        GUID.replace("-", ""): None,
+        None: None,
+    },
     quantities.timecode_seconds: {
         "01:02:03:50": 3723.5,
         "01;02;03;25": 3723.25,
@@ -38,7 +43,9 @@ CASES = {
         "00:00:01.2.3": 1.02,
         "00:99:99": 6039,
         "-1:30:00": -1800,
-        **dict.fromkeys(["00:00:01.", "10:30", "36000000000", "aa:00:00", "1d:00:00", "nan:00:00", "3e10:0:0", None], 0),
+        **dict.fromkeys(
+            ["00:00:01.", "10:30", "36000000000", "aa:00:00", "1d:00:00", "nan:00:00", "3e10:0:0", None], 0
+        ),
     },
     quantities.clock_seconds: {"01:02:03;50": 3723.5, "1:02:03:50": None, "01:02:03": None, "01:02:03:50\n": None},
     quantities.duration_label: {
@@ -85,7 +92,14 @@ CASES = {
     },
     paths.whole_word_class: {"\\workflow\\a.mxf": "ALTA", "\\x\\mamãe.mov": "BAIXA", "\\clip\\falta.mov": "OUTRA"},
     paths.workflow: {"/n/LIVE/clip/a": "Live", " clip\\a": "Clip", "\\clipes\\ingest": "OUTRA", None: "OUTRA"},
-    paths.codec: {"a.MXF ": "MXF", ".mp4": "MP4", "mp4": "OUTRA", "a.mxf.riptmp": "OUTRA", "a.mp4\\": "OUTRA", None: "OUTRA"},
+    paths.codec: {
+        "a.MXF ": "MXF",
+        ".mp4": "MP4",
+        "mp4": "OUTRA",
+        "a.mxf.riptmp": "OUTRA",
+        "a.mp4\\": "OUTRA",
+        None: "OUTRA",
+    },
     paths.directories: {"\\\\NAS\\a//b \\c.mxf": ["nas", "a", "b "], "c.mxf": [], "a\\": ["a"], "": []},
     unl.split_lines: {"a\r\nb\nc\r\r\nd\x85e": ["a", "b", "c", "", "d\x85e"], "a\n": ["a", ""]},
 }

@@ -1,14 +1,22 @@
 """What the publishing and incremental jobs promise about reruns, stops and missing input."""
 
 import csv
+import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
 from reeltrace.errors import MissingInputError
 from reeltrace.jobs.live_report import LiveReport
-from reeltrace.jobs.reports import export_report, read_report_versions, recording_audit, store_report_version
+from reeltrace.jobs.reports import (
+    export_report,
+    export_workbooks,
+    read_report_versions,
+    recording_audit,
+    store_report_version,
+)
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches, merge_copies, merge_job_statuses
 from reeltrace.plans.report import HEADERS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
@@ -28,7 +36,9 @@ def test_audit_stops_without_locations_and_writes_nothing(spark, tmp_path, outpu
 
 def test_audit_runs_on_without_jobs_and_tasks(spark, tmp_path):
     data = write_tables(tmp_path, {"result_files": ONE_FILE, "result_locations": ONE_LOCATION})
-    assert_same_rows(recording_audit(spark, data), [("f", "Jornal.mxf", "a.mxf", None, "0 GB", "0 seg", "DESCONHECIDO")])
+    assert_same_rows(
+        recording_audit(spark, data), [("f", "Jornal.mxf", "a.mxf", None, "0 GB", "0 seg", "DESCONHECIDO")]
+    )
 
 
 def test_any_csv_reader_gets_the_latest_export_in_order(spark, small_data, odd_data, output, many_partitions):
@@ -47,13 +57,45 @@ def test_any_csv_reader_gets_the_latest_export_in_order(spark, small_data, odd_d
     assert read == [[value or "" for value in row[1:]] for row in expected]
 
 
+def sheet_rows(workbook: Path) -> list[list[str]]:
+    with zipfile.ZipFile(workbook) as parts:
+        parsed = {name: ElementTree.fromstring(parts.read(name)) for name in parts.namelist()}
+    return [["".join(cell.itertext()) for cell in row] for row in parsed["xl/worksheets/sheet1.xml"][0]]
+
+
+def test_workbooks_hold_the_report_in_order(spark, odd_data, output, many_partitions):
+    listed = export_workbooks(Fleet(spark, odd_data).records, output, workbook_rows=40)
+    expected = [[value or "" for value in row[1:]] for row in sorted(sql_rows(odd_data, "report_export"))]
+    folder = local(Versions(spark, output).latest().uri)
+    read = []
+    for name, first_row, last_row in sorted(listed.collect()):
+        header, *rows = sheet_rows(folder / name)
+        assert (header, first_row, last_row) == (list(HEADERS.values()), len(read) + 1, len(read + rows))
+        assert len(rows) <= 40
+        read += rows
+    assert read == expected
+
+
+def test_workbook_cells_take_markup_and_control_codes(spark, tmp_path, output):
+    files = [ONE_FILE[0] | {"file_name": "<a> & _x0041_ \x01"}]
+    data = write_tables(tmp_path, {"result_files": files, "result_locations": ONE_LOCATION})
+    export_workbooks(Fleet(spark, data).records, output)
+    (workbook,) = Path(output).rglob("*.xlsx")
+    assert sheet_rows(workbook)[1][1] == "<a> & _x005F_x0041_ \N{REPLACEMENT CHARACTER}"
+
+
 def test_repeated_run_replaces_its_own_version_only(spark, tmp_path, output):
     def run(second: int, name: str, locations: list[dict]) -> int | None:
         tables = {"result_files": [ONE_FILE[0] | {"file_name": name}], "result_locations": locations}
         records = Fleet(spark, write_tables(tmp_path / name, tables)).records
         return store_report_version(records, datetime.fromtimestamp(second, UTC), output)
 
-    assert [run(1, "a", ONE_LOCATION), run(2, "b", ONE_LOCATION), run(1, "c", ONE_LOCATION), run(3, "d", [])] == [1, 2, 1, None]
+    assert [
+        run(1, "a", ONE_LOCATION),
+        run(2, "b", ONE_LOCATION),
+        run(1, "c", ONE_LOCATION),
+        run(3, "d", []),
+    ] == [1, 2, 1, None]
     assert_same_rows(read_report_versions(spark, output).select("run_id", "nome_do_arquivo"), [(1, "c"), (2, "b")])
 
 

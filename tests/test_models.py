@@ -56,14 +56,20 @@ def test_later_outcomes_and_partitioning_do_not_change_the_risks(spark, output):
 def test_sizes_of_later_copies(spark, medium_data):
     rows = copy_size_model(spark, medium_data).collect()
     columns = "file_key, location_path, size_bytes"
-    assert_same_rows([row[:3] for row in rows], sql_rows(medium_data, "measured_copies", columns, f"status = 'FINALIZADO' AND {LATER}"))
+    assert_same_rows(
+        [row[:3] for row in rows],
+        sql_rows(medium_data, "measured_copies", columns, f"status = 'FINALIZADO' AND {LATER}"),
+    )
     assert mean(abs(row.predicted_bytes - row.size_bytes) <= 0.25 * row.size_bytes for row in rows) >= 0.5
 
 
 def test_classes_of_later_copies(spark, medium_data):
     rows = copy_class_model(spark, medium_data).collect()
     scored = f"registered_at IS NOT NULL AND (location_class = 'OUTRA' OR {LATER})"
-    assert_same_rows([row[:3] for row in rows], sql_rows(medium_data, "measured_copies", "file_key, location_path, location_class", scored))
+    assert_same_rows(
+        [row[:3] for row in rows],
+        sql_rows(medium_data, "measured_copies", "file_key, location_path, location_class", scored),
+    )
     assert mean(row.predicted_class == row.location_class for row in rows if row.location_class != "OUTRA") >= 0.8
 
 

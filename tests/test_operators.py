@@ -1,4 +1,4 @@
-"""The relational operators against brute force, with tables cut into many partitions and one group over most of them."""
+"""The relational operators against brute force, with one group spread over most of many partitions."""
 
 import itertools
 import random
@@ -6,7 +6,6 @@ import statistics
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from reeltrace.operators.components import connected_components
 from reeltrace.operators.intervals import overlapping_pairs
@@ -35,11 +34,15 @@ def by_group(rows):
 
 
 def partition_of(components):
-    return {frozenset(node for (node,) in nodes) for _, nodes in by_group(components.select("component", "node").collect())}
+    return {
+        frozenset(node for (node,) in nodes) for _, nodes in by_group(components.select("component", "node").collect())
+    }
 
 
 def test_picks_take_whole_rows_nulls_included(spark):
-    rows = spark.createDataFrame([("k", 1, "a", None), ("k", 2, None, "b"), (None, 3, "c", "d")], ["key", "seq", "x", "y"])
+    rows = spark.createDataFrame(
+        [("k", 1, "a", None), ("k", 2, None, "b"), (None, 3, "c", "d")], ["key", "seq", "x", "y"]
+    )
     assert_same_rows(first_per_key(rows, "key", "seq"), [("k", 1, "a", None), (None, 3, "c", "d")])
     assert_same_rows(last_per_key(rows, "key", "seq"), [("k", 2, None, "b"), (None, 3, "c", "d")])
 
@@ -52,7 +55,9 @@ def test_stack_pads_narrower_tables(spark):
 def test_joins_differ_only_in_what_null_matches(spark):
     rows = spark.createDataFrame([("k", 1), (None, 2), ("stray", 3)], ["key", "n"])
     table = spark.createDataFrame([("k", "x"), (None, "y"), ("unused", "z")], ["key", "value"])
-    assert_same_rows(lookup(rows, table, "key", salt_nulls_by="n"), [("k", 1, "x"), (None, 2, None), ("stray", 3, None)])
+    assert_same_rows(
+        lookup(rows, table, "key", salt_nulls_by="n"), [("k", 1, "x"), (None, 2, None), ("stray", 3, None)]
+    )
     assert_same_rows(null_safe_lookup(rows, table, "key"), [("k", 1, "x"), (None, 2, "y"), ("stray", 3, None)])
     assert_same_rows(with_details(table, rows, "key"), [("k", 1, "x"), (None, 2, "y"), ("unused", None, "z")])
 
@@ -77,7 +82,9 @@ def test_neighbours(spark, dice, mark_count):
     rows = [(dice.choice(GROUPS), dice.choice([50, dice.randrange(100)]), row_id) for row_id in range(300)]
     marks = list({(dice.choice(GROUPS), dice.randrange(100)) for _ in range(mark_count)})
     found = neighbours(
-        spark.createDataFrame(rows, "g string, t int, id int"), spark.createDataFrame(marks, "g string, t int"), ["g"], "t", "id"
+        spark.createDataFrame(
+            rows, "g string, t int, id int"
+        ), spark.createDataFrame(marks, "g string, t int"), ["g"], "t", "id"
     )
     expected = [
         (
@@ -107,10 +114,15 @@ def test_runs(spark, dice, chance_of_change):
 
 def test_overlapping_pairs(spark, dice):
     starts = [dice.randrange(200) for _ in range(150)]
-    rows = [(dice.choice("aaab"), n, start, start + dice.choice([1, 1, 2, 10, 10**12])) for n, start in enumerate(starts)]
+    rows = [
+        (dice.choice("aaab"), n, start, start + dice.choice([1, 1, 2, 10, 10**12])) for n, start in enumerate(starts)
+    ]
     pairs = overlapping_pairs(spark.createDataFrame(rows, "g string, id int, start long, end long"), ["g"], batch=7)
     expected = [
-        (a[1], b[1]) for a, b in itertools.permutations(rows, 2) if a[0] == b[0] and (a[2], a[1]) < (b[2], b[1]) and b[2] < a[3]
+        (
+            a[1],
+            b[1],
+        ) for a, b in itertools.permutations(rows, 2) if a[0] == b[0] and (a[2], a[1]) < (b[2], b[1]) and b[2] < a[3]
     ]
     assert_same_rows(pairs.select("first.id", "second.id"), expected)
 
@@ -139,10 +151,13 @@ def misspellings(dice, count):
     return sorted(texts)
 
 
-def test_one_edit_edges_link_exactly_the_chains_of_single_edits(spark, dice):
+@pytest.mark.parametrize("block", [256, 5])
+def test_one_edit_edges_link_exactly_the_chains_of_single_edits(spark, dice, block):
     texts = misspellings(dice, 200)
-    edges = one_edit_edges(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
-    close = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if edit_distance(texts[a], texts[b], 1) == 1]
+    edges = one_edit_edges(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), block).collect()
+    close = [
+        (a, b) for a, b in itertools.combinations(range(len(texts)), 2) if edit_distance(texts[a], texts[b], 1) == 1
+    ]
     assert {tuple(sorted(edge)) for edge in edges} <= set(close)
     assert groups_linked_by(edges) == groups_linked_by(close)
 

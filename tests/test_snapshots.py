@@ -28,7 +28,9 @@ def little_fleet(folder: Path, name: str) -> str:
         "result_locations": [origins[0] | {"file_id": "f", "location_path": "a.mxf"}],
         "capture_jobs": [],
         "capture_servers": [{"server_id": 1, "client_name": "one"}],
-        "source_tables": [{"server_id": server, "table_name": table, "table_type": "TABLE"} for server, table in listed],
+        "source_tables": [
+            {"server_id": server, "table_name": table, "table_type": "TABLE"} for server, table in listed
+        ],
         "source_columns": [],
     }
     return write_tables(folder / name, tables)
@@ -44,7 +46,11 @@ def test_files_and_archives_hold_the_exact_bytes_even_when_written_in_parts(spar
     assert_same_rows(manifest.select(*MANIFEST_COLUMNS), sql_rows(odd_data, "snapshot_export"))
     assert any(Path(output).rglob("*.unl/part-*"))
     written = [
-        (row.server_id, row.dump_date, *[stored_text(f"{row.dump_uri}/{entry}") for entry in (row.schema_entry, row.data_entry)])
+        (
+            row.server_id,
+            row.dump_date,
+            *[stored_text(f"{row.dump_uri}/{entry}") for entry in (row.schema_entry, row.data_entry)],
+        )
         for row in manifest.where("outcome = 'exported'").collect()
     ]
     texts = "server_id, dump_date, chr(65279) || schema_text, chr(65279) || text"

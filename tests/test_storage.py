@@ -44,7 +44,13 @@ def test_merged_table_through_folds_repeats_and_a_stop(spark, output):
     schema = "key string, seq bigint, value string"
     table = MergedTable.keeping_last(spark, output, schema, ["key"], "seq", fold_at=3)
     assert table.read().isEmpty()
-    batches = [[("a", 5, "x"), (None, 1, "n")], [("a", 2, "late")], [("b", 3, "y")], [(None, 9, None)], [("a", 2, "late")]]
+    batches = [
+        [("a", 5, "x"), (None, 1, "n")],
+        [("a", 2, "late")],
+        [("b", 3, "y")],
+        [(None, 9, None)],
+        [("a", 2, "late")],
+    ]
     for batch in batches + [[]]:
         table.merge(spark.createDataFrame(batch, schema))
     with pytest.raises(Exception, match="made to fail"):

@@ -1,4 +1,4 @@
-"""Each stream is stopped, made to repeat its last increment, and fed the rest. It must end as the batch version does."""
+"""Each stream is stopped, made to repeat its last increment, and fed the rest. It must end as a batch would."""
 
 from pathlib import Path
 
@@ -43,7 +43,9 @@ def test_restarted_stream(interrupted, odd_data, command, tables, statement):
 
 
 def assert_one_alert_per_misrouted_copy(alerts, data_dir):
-    assert_same_rows(alerts.drop("alert_seq"), sql_rows(data_dir, "routing_audit", "file_key, location_path, codec, workflow"))
+    assert_same_rows(
+        alerts.drop("alert_seq"), sql_rows(data_dir, "routing_audit", "file_key, location_path, codec, workflow")
+    )
     sightings = sql_rows(data_dir, "keyed_locations", "file_key, location_path, row_seq")
     assert set(rows_of(alerts, "file_key", "location_path", "alert_seq")) <= set(sightings)
 
@@ -53,7 +55,9 @@ def test_replayed_alerts(spark, small_data):
 
 
 def test_no_alert_is_repeated_after_a_restart(interrupted, odd_data):
-    assert_one_alert_per_misrouted_copy(interrupted(commands.watch_routing, ["result_locations"], data_dir=odd_data), odd_data)
+    assert_one_alert_per_misrouted_copy(
+        interrupted(commands.watch_routing, ["result_locations"], data_dir=odd_data), odd_data
+    )
 
 
 def expected_ingest(data_dir, folder):
