@@ -25,9 +25,8 @@ from reeltrace.plans import (
     routing,
     schedule,
 )
-from reeltrace.sources.dump_files import read_dump_folder
+from reeltrace.sources.folders import read_archive_folder, read_dump_folder
 from reeltrace.sources.tables import RECORD_TABLES, Fleet, Records
-from reeltrace.sources.zips import read_archive_folder
 from reeltrace.storage.versions import Versions
 from reeltrace.streaming import archives as archive_stream
 from reeltrace.streaming import job_board, monitors

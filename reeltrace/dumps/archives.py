@@ -12,6 +12,7 @@ from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import WHOLE_FILE_BYTES
 from reeltrace.sources.tables import Fleet
 from reeltrace.sources.zips import unpack_archives, verify_archives
+from reeltrace.storage.filesystem import parquet_writer
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import Versions, read_folders
 
@@ -108,7 +109,7 @@ class ArchiveStore:
 def store_unpacked(archives: DataFrame, output: str) -> DataFrame:
     """Unpack ``archives`` into the store at ``output``, and return all its files; see ``unpack_archives``."""
     store = ArchiveStore(archives.sparkSession, output)
-    store.add(archives, lambda files, folder: files.write.parquet(f"{folder}/files"))
+    store.add(archives, lambda files, folder: parquet_writer(files).parquet(f"{folder}/files"))
     return store.table("files", _UNPACKED_SCHEMA)
 
 

@@ -24,10 +24,8 @@ from reeltrace.storage.versions import publish
 
 def _publish(records: Records, rejects: DataFrame, output: str) -> DataFrame:
     quarantine = partial(publish, rejects, f"{output}/{QUARANTINE}")
-    _, report = run_concurrently(
-        rejects.sparkSession, [quarantine, partial(publish_report, records, f"{output}/report")]
-    )
-    return report
+    report = partial(publish_report, records, f"{output}/report")
+    return run_concurrently(rejects.sparkSession, [report, quarantine])[0]
 
 
 def audit_dump_files(files: DumpFiles, output: str, file_order: tuple[str, ...] = ("file_path",)) -> DataFrame:
@@ -50,30 +48,26 @@ def audit_archives(archives: DataFrame, output: str) -> DataFrame:
     return audit_dump_files(open_archives(archives, output), output)
 
 
+def _in_order(rows: DataFrame, route: int, file: str = "file_path", line: str = "line_no") -> DataFrame:
+    return rows.withColumn("row_seq", F.expr(f"named_struct('route', {route}, 'file', {file}, 'line', {line})"))
+
+
 def audit_all_routes(records: Records, files: DumpFiles, archives: DataFrame, output: str) -> DataFrame:
     """One report over rows, loose files and archives, which count as loaded in that order."""
     loads = [partial(load_dumps, files), lambda: load_dumps(open_archives(archives, output))]
-    loaded = dict(zip(("folder", "archive"), run_concurrently(archives.sparkSession, loads), strict=True))
-
-    def ordered(rows: DataFrame, route: int, file: str, line: str) -> DataFrame:
-        return rows.withColumn("row_seq", F.expr(f"named_struct('route', {route}, 'file', {file}, 'line', {line})"))
-
+    loose, zipped = run_concurrently(archives.sparkSession, loads)
     pooled = {}
     for name, rows in records.tables().items():
-        dumped = [
-            ordered(dumps.table(name), route, "file_path", "line_no") for route, dumps in enumerate(loaded.values())
-        ]
-        pooled[name] = stack([ordered(rows, -1, "''", "row_seq"), *dumped])
-    rejects = stack(dumps.rejects().withColumn("delivery", F.lit(route)) for route, dumps in loaded.items())
-    return _publish(Records.from_tables(pooled), rejects, output)
+        direct = _in_order(rows, 1, file="''", line="row_seq")
+        pooled[name] = stack([direct, _in_order(loose.table(name), 2), _in_order(zipped.table(name), 3)])
+    return _publish(Records.from_tables(pooled), stack([loose.rejects(), zipped.rejects()]), output)
 
 
 def compare_bindings(files: DumpFiles) -> DataFrame:
     """The report rows that come out otherwise when ``files`` are read by their schema texts and not by position."""
-    loads = run_concurrently(
-        files.whole.sparkSession, [partial(load_dumps, files, by_name) for by_name in (False, True)]
-    )
-    return compare_reports(*[build_report(loaded.records()) for loaded in loads]).selectExpr(
+    loads = [partial(load_dumps, files), partial(load_dumps, files, by_name=True)]
+    by_position, by_name = run_concurrently(files.whole.sparkSession, loads)
+    return compare_reports(build_report(by_position.records()), build_report(by_name.records())).selectExpr(
         "id", "nome_do_arquivo", "changed_columns", "old.status AS status_by_position", "status AS status_by_name"
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.dumps.archives import inspect_archives
-from reeltrace.dumps.lines import delivered_files
 from reeltrace.functions.unl import parse_dump_name
 from reeltrace.sources.tables import Fleet
 
@@ -14,10 +13,10 @@ FIRST_WEEK = date(2025, 3, 10)
 WEEKS = 6
 
 
-def delivered_dumps(servers: DataFrame, files: DataFrame, paths: DataFrame, archives: DataFrame) -> DataFrame:
+def delivered_dumps(servers: DataFrame, files: DataFrame, dump_files: DataFrame, archives: DataFrame) -> DataFrame:
     """The ``server_id`` and ``dump_date`` of what arrived as file rows, as loose files or as a usable archive."""
     # Nothing keeps a slash out of a client's name, so every leading run of folders may be a dump's name.
-    folders = paths.select(F.regexp_replace("file_path", r"[^/]*+\z", "").alias("folder")).distinct()
+    folders = dump_files.select(F.regexp_replace("file_path", r"[^/]*+\z", "").alias("folder")).distinct()
     leading = folders.selectExpr("folder", "posexplode(regexp_extract_all(folder, '/', 0)) AS (depth, slash)")
     loose = leading.select(parse_dump_name(F.expr("substring_index(folder, '/', depth + 1)")).alias("dump"))
     zipped = inspect_archives(archives).where("fault IS NULL").select("client_name", "dump_date")
@@ -41,6 +40,5 @@ def find_missing_weeks(servers: DataFrame, dumps: DataFrame, first_week: date, w
 def missing_dumps(spark: SparkSession, data_dir: str, first_week: date = FIRST_WEEK, weeks: int = WEEKS) -> DataFrame:
     """The weeks, counted from the Monday ``first_week``, in which a server delivered no dump by any route."""
     fleet = Fleet(spark, data_dir)
-    paths = delivered_files(spark, data_dir).paths()
-    dumps = delivered_dumps(fleet.servers, fleet.files, paths, fleet.table("dump_archives"))
+    dumps = delivered_dumps(fleet.servers, fleet.files, fleet.table("dump_files"), fleet.table("dump_archives"))
     return find_missing_weeks(fleet.servers, dumps, first_week, weeks)

@@ -6,11 +6,11 @@ such file, the table's name in lower case is tried instead. Content plays no par
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.dumps.lines import delivered_files
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.ordered import row_numbers
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.layouts import LAYOUTS
+from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import materialize
 
 _NAME = "substring_index(file_path, '/', -1)"
@@ -53,4 +53,4 @@ def rank_for_loading(paths: DataFrame) -> DataFrame:
 
 def dump_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that the audit loads, the table of each, and the order that decides first and last."""
-    return rank_for_loading(delivered_files(spark, data_dir).paths())
+    return rank_for_loading(Fleet(spark, data_dir).table("dump_files").select("file_path"))

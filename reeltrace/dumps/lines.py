@@ -27,10 +27,17 @@ REJECT_COLUMNS = ("reason", "field_count", "file_width", "raw_line")
 
 _SHAPE = ("skipped", "file_width", "kept_fields")
 
+# A value has at most 2 GB. In a table beyond this size no single file can hold up a job, so none is looked for.
+_HUGE_TABLE_BYTES = 2**40
+
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DumpFiles:
     """The loose dump files of a data folder."""
-    return DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files"))
+    fleet = Fleet(spark, data_dir)
+    files = fleet.table("dump_files")
+    if fleet.size_of("dump_files") > _HUGE_TABLE_BYTES:
+        return DumpFiles.from_table(files, whole_up_to=None)
+    return DumpFiles.from_table(files)
 
 
 def read_lines(files: DumpFiles) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.dumps.lines import delivered_files
 from reeltrace.functions.unl import decode, is_blank, split_lines, without_byte_order_mark
 from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.sources.tables import Fleet
 
 DUMP_NAME = "substring_index(file_path, '/', 1) AS dump_name"
 DUMPED_TABLE = ["dump_name", "table_name"]
@@ -40,4 +40,4 @@ def parse_schemas(files: DumpFiles) -> DataFrame:
 
 def dump_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each delivered dump declares for each of its tables."""
-    return parse_schemas(delivered_files(spark, data_dir))
+    return parse_schemas(DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files"), whole_up_to=None))

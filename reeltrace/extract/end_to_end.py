@@ -8,7 +8,8 @@ from reeltrace.extract.lines import render_records
 from reeltrace.extract.store import DUMP_KEY, PART_LINES, measure_files, write_unl_files
 from reeltrace.functions.unl import dump_name, parse_dump_name
 from reeltrace.jobs.reports import require_inputs
-from reeltrace.sources.dump_files import DumpFiles, fetch_files
+from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.sources.folders import fetch_files
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import Versions

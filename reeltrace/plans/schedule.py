@@ -44,7 +44,7 @@ def compare_durations(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     spans = computed_once(spans, "span").where("span IS NOT NULL")
     # Timecodes are times of day, so a stop before the start means that the recording passed midnight.
     recorded = spans.selectExpr(
-        "job_key", "job_status", f"if(span < 0, span + {SECONDS_PER_DAY}, span) AS actual_seconds"
+        "job_key", "job_status", f"round(if(span < 0, span + {SECONDS_PER_DAY}, span), 2) AS actual_seconds"
     )
     planned = current_tasks(tasks).withColumn("planned_seconds", timecode_seconds("duration_tc"))
     return lookup(planned, recorded, "job_key", "inner").selectExpr(

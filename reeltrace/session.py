@@ -16,12 +16,15 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most dump files have a few kilobytes. By default each counts as 4 MB, which makes a task of every 32 files.
     "spark.sql.files.openCostInBytes": "512k",
+    # Parsed dump lines go to five partitions. With a writer open for each, they need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
-# With only a handful of cores, a hot partition holds up its stage long before it reaches Spark's default of 256 MB.
+# Spark's default sizes suit a cluster. On a handful of cores, a few megabytes of text are already worth splitting.
 _ON_ONE_MACHINE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -46,6 +49,8 @@ def build_session(app_name: str = "reeltrace") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One report compiles more classes than the default cache of 100 holds, and each increment needs them again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     tune(spark)

@@ -1,27 +1,20 @@
-"""Delivered dump files, from a table that holds their bytes or from a folder."""
+"""Delivered dump files in the one shape that the dump reader takes, wherever they came from."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reeltrace.errors import MissingInputError
 from reeltrace.functions.unl import decode, split_lines, without_byte_order_mark
 from reeltrace.operators.rows import spread
-from reeltrace.session import tune
-from reeltrace.storage.filesystem import Folder, open_in_task
 from reeltrace.storage.scratch import materialize
 
 # A data file up to this size is handled as one value, which takes no shuffle. A larger one is spread over tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# A large export is a folder TABLE.unl of part files, which together count as one file.
-PART_SUFFIX = r"(?<=\.unl)/part-[^/]*\z"
-
 
 @dataclass(frozen=True)
 class DumpFiles:
@@ -36,9 +29,18 @@ class DumpFiles:
     parts: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, dump_files: DataFrame) -> "DumpFiles":
-        """The files of a table with one row per file."""
-        return cls(dump_files.select("file_path", "file_bytes"))
+    def from_table(cls, dump_files: DataFrame, whole_up_to: int | None = WHOLE_FILE_BYTES) -> "DumpFiles":
+        """The files of a table with one row per file.
+
+        Data files beyond ``whole_up_to`` bytes are cut up, so that many tasks parse them. Finding them takes a scan of
+        its own, which None saves.
+        """
+        files = dump_files.select("file_path", "file_bytes")
+        is_large = f"(endswith(file_path, '.unl') AND length(file_bytes) > {whole_up_to}) IS TRUE"
+        if whole_up_to is None or files.where(is_large).isEmpty():
+            return cls(files)
+        large = cls.from_pieces(materialize(_cut_files(files.where(is_large), whole_up_to)))
+        return cls(files.where(f"NOT {is_large}").union(large.whole), large.parts)
 
     @classmethod
     def from_pieces(cls, pieces: DataFrame, *described: str) -> "DumpFiles":
@@ -72,88 +74,25 @@ class DumpFiles:
         return DumpFiles(step(self.whole), None if self.parts is None else step(self.parts))
 
 
-def fetch_files(listed: DataFrame) -> DataFrame:
-    """Add the ``file_bytes`` at each row's ``uri``, for files whose paths and bounded sizes are known already.
+def cut_at_line_ends(content: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, bool]]:
+    """``content`` in pieces of about ``piece_bytes`` that hold whole lines, each with whether it is the last."""
+    pending = content.read(piece_bytes)
+    while block := content.read(piece_bytes):
+        # A CR at the very end may be the first half of a CRLF.
+        cut = max(pending.rfind(b"\n"), pending.rfind(b"\r", 0, -1)) + 1
+        if cut:
+            yield pending[:cut], False
+        pending = pending[cut:] + block
+    yield pending, True
 
-    Spark's file sources would first list them all in one process, which takes longer than reading them.
-    """
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_files(files: DataFrame, piece_bytes: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, held = [], 0
-            for end, uri in enumerate(batch["uri"].to_pylist(), start=1):
-                filesystem, path = open_in_task(uri)
-                with filesystem.open_input_file(path) as file:
-                    contents.append(file.read())
-                held += len(contents[-1])
-                if held >= WHOLE_FILE_BYTES or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    return spread(listed, "uri").mapInArrow(fetch, StructType(list(listed.schema)).add("file_bytes", "binary"))
-
-
-def _scan_folder(spark: SparkSession, folder: str, whole_up_to: int) -> DumpFiles:
-    root = _existing(spark, folder)
-    path = _relative_path(root)
-    large = (path.endswith(".unl") & (F.col("_metadata.file_size") > whole_up_to)) | path.rlike(PART_SUFFIX)
-    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    files = lenient.load(root, "binaryFile", recursiveFileLookup=True)
-    whole = files.where(~large).select(path.alias("file_path"), F.col("content").alias("file_bytes"))
-    if files.where(large).isEmpty():
-        return DumpFiles(whole)
-    lines = (
-        spark.read.text(root, recursiveFileLookup=True)
-        .where(large)
-        .select(
-            F.regexp_replace(path, PART_SUFFIX, "").alias("file_path"),
-            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("part"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            F.is_valid_utf8("value").alias("valid"),
-        )
-    )
-    return DumpFiles(whole, materialize(lines))
-
+            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
+                pieces = cut_at_line_ends(pa.BufferReader(content.as_buffer()), piece_bytes)
+                for number, (piece, is_last) in enumerate(pieces):
+                    row = {"file_path": path, "piece": number, "is_last": is_last, "file_bytes": piece}
+                    yield pa.RecordBatch.from_pylist([row])
 
-def read_dump_folder(spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES) -> DumpFiles:
-    """Every file under ``folder``, including the empty and unreadable ones that Spark's readers pass over.
-
-    Paths are relative to the folder. A read error in a large file fails the job, because going on would pass off a
-    part of that file as the whole.
-    """
-    scanned = _scan_folder(spark, folder, whole_up_to)
-    read = DumpFiles(materialize(scanned.whole), scanned.parts)
-    missed = list_folder(spark, folder).join(read.paths(), "file_path", "left_anti")
-    missed = missed.where(~F.col("file_path").rlike(PART_SUFFIX))
-    return DumpFiles(read.whole.union(missed.selectExpr("file_path", "if(length = 0, X'', NULL)")), read.parts)
-
-
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``uri``, ``length`` and ``modified_at`` of every file under ``folder``; no file is opened.
-
-    Scans skip files of zero bytes, so these are taken from Spark's file index, and their ``modified_at`` is null.
-    """
-    root = _existing(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    indexed = indexed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
-    return indexed.join(files.selectExpr("path AS uri", "length", "modificationTime"), "uri", "left").selectExpr(
-        f"substr(uri, {len(root) + 2}) AS file_path",
-        "uri",
-        "coalesce(length, 0) AS length",
-        "modificationTime AS modified_at",
-    )
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
-    tune(spark)
-    root = Folder(spark, folder)
-    if not root.has(""):
-        raise MissingInputError(f"there is no folder {root.uri}")
-    return root.uri
-
-
-def _relative_path(root: str) -> Column:
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(uri, F.lit(len(root) + 2))
+    return files.mapInArrow(cut, "file_path string, piece bigint, is_last boolean, file_bytes binary")

@@ -6,11 +6,17 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LARGE_VALUE_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
+
 _connections: dict[tuple[str, str], tuple[arrow_fs.FileSystem, str]] = {}
 
 
@@ -64,6 +70,15 @@ class Folder:
         return created
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for ``rows`` that is safe when they hold whole files.
+
+    Parquet looks at the size of its buffers only every 100 to 10,000 rows, which for such rows is many gigabytes.
+    """
+    holds_files = any(kind == "binary" for _, kind in rows.dtypes)
+    return rows.write.options(**_LARGE_VALUE_OPTIONS) if holds_files else rows.write
+
+
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path behind a ``Folder.uri``. Python tasks cannot reach Hadoop's."""
     scheme, _, rest = uri.partition(":")

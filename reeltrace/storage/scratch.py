@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.errors import ConfigurationError
-from reeltrace.storage.filesystem import Folder
+from reeltrace.storage.filesystem import Folder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,5 +61,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    parquet_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reeltrace.operators.rows import shuffle_partitions
 from reeltrace.session import prefer, run_concurrently, tune
 from reeltrace.sources.tables import SCHEMAS, Fleet
-from reeltrace.storage.filesystem import Folder
+from reeltrace.storage.filesystem import parquet_writer
 from reeltrace.storage.scratch import scratch_folder
 
 FILES_PER_INCREMENT = 1000
@@ -40,9 +40,9 @@ def replay(spark: SparkSession, data_dir: str, *tables: str, increments: int = R
 
     def land(table: str) -> DataFrame:
         rows = fleet.table(table)
-        files = math.ceil(Folder(spark, fleet.path(table)).size_of("") / increments / _SMALLEST_FILE_BYTES)
+        files = math.ceil(fleet.size_of(table) / increments / _SMALLEST_FILE_BYTES)
         files = min(files, shuffle_partitions(rows)) or 1
-        rows.repartition(files * increments, rows.columns[0]).write.parquet(f"{landing_dir}/{table}.parquet")
+        parquet_writer(rows.repartition(files * increments, rows.columns[0])).parquet(f"{landing_dir}/{table}.parquet")
         return watch(spark, landing_dir, table, files)
 
     return run_concurrently(spark, [partial(land, table) for table in tables])

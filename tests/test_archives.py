@@ -11,9 +11,9 @@ from reeltrace.dumps.audit import archive_audit, fleet_audit
 from reeltrace.dumps.coverage import FIRST_WEEK, WEEKS, missing_dumps
 from reeltrace.dumps.lines import list_rejects, parse_rows
 from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.sources.folders import read_archive_folder
 from reeltrace.sources.layouts import BOUND_COLUMNS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
-from reeltrace.sources.zips import read_archive_folder
 from reeltrace.storage.scratch import materialize
 from reeltrace.storage.versions import read_published
 from tests.brute_force import judge_archives, real_date, unpacked_files

@@ -3,10 +3,13 @@
 import pytest
 
 from reeltrace.dumps.audit import audit_dump_files
+from reeltrace.dumps.checks import check_inputs, check_widths, repair_lines
 from reeltrace.dumps.lines import list_rejects, parse_rows
 from reeltrace.dumps.loading import load_dumps, publish_tables
 from reeltrace.errors import MissingInputError
-from reeltrace.sources.dump_files import DumpFiles, read_dump_folder
+from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.sources.folders import read_dump_folder
+from reeltrace.sources.tables import Fleet
 from reeltrace.storage.versions import read_published
 from tests.support import assert_same_rows, read_rows, sql_rows, write_files, write_tables
 
@@ -108,6 +111,15 @@ def test_folder_reads_like_the_table(spark, odd_data, tmp_path, settings, whole_
     assert_same_rows(loaded, sql_rows(table, "dump_load_by_name"))
 
 
+def test_large_values_of_the_table_read_the_same_when_cut_up(spark, odd_data):
+    files = DumpFiles.from_table(Fleet(spark, odd_data).table("dump_files"), whole_up_to=150)
+    assert files.parts is not None
+    assert_same_rows(parse_rows(files), sql_rows(odd_data, "dump_rows"))
+    assert_same_rows(check_inputs(files), sql_rows(odd_data, "dump_input_check"))
+    assert_same_rows(check_widths(files), sql_rows(odd_data, "dump_width_check"))
+    assert_same_rows(repair_lines(files), sql_rows(odd_data, "dump_line_repair"))
+
+
 def test_file_that_cannot_be_read_is_quarantined(spark, tmp_path):
     # A checksum file that disagrees with the data makes the local file system fail the read.
     bad_checksum = b"crc\0" + (512).to_bytes(4) + b"\0\0\0\0"
