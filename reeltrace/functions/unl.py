@@ -12,11 +12,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Fields that are read as null: empty text, and the words that spreadsheets and CSV tools write for a missing value.
 NULL_WORDS = (
-    "",
-    *("NA", "N/A", "n/a", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A"),
-    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 MAX_DECLARED_LENGTH = 2**31 - 1

@@ -16,8 +16,6 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most dump files have a few kilobytes. By default each counts as 4 MB, which makes a task of every 32 files.
     "spark.sql.files.openCostInBytes": "512k",
-    # Parsed dump lines go to five partitions. With a writer open for each, they need not be sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 # Spark's default sizes suit a cluster. On a handful of cores, a few megabytes of text are already worth splitting.
