@@ -91,7 +91,7 @@ def split_lines(text: Column) -> Column:
 @column_function
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 @column_function

@@ -22,8 +22,8 @@ class _Slices:
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
         # Range bounds come from a sample, so the slices are written down to keep every later step on the same ones.
-        self._stored = materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
-        self.rows = self._stored.repartitionById(shuffle_partitions(rows), _SLICE)
+        self.stored = materialize(rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+        self.rows = self.stored.repartitionById(shuffle_partitions(rows), _SLICE)
         self.keys = [*groups, _SLICE]
         self._groups = groups
         self._order = order
@@ -35,7 +35,7 @@ class _Slices:
         return Window.partitionBy(*self._groups).orderBy(F.desc(_SLICE) if backwards else _SLICE)
 
     def summary(self, *aggregates: Column) -> DataFrame:
-        return self._stored.groupBy(*self.keys).agg(*aggregates)
+        return self.stored.groupBy(*self.keys).agg(*aggregates)
 
     def carry(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
         return null_safe_lookup(rows, F.broadcast(carried), self.keys)
@@ -68,11 +68,24 @@ def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str], na
 
 def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the median of its non-null ``value``. Spark's own keeps a whole group in memory."""
-    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("_rows")))
-    sizes = counts.groupBy(*groups).agg(F.sum("_rows").alias("_size"))
-    ranked = running_total(counts, groups, [value], F.col("_rows"), "_upto")
-    middle = null_safe_lookup(ranked, sizes, groups, "inner").where("_size BETWEEN 2 * (_upto - _rows) AND 2 * _upto")
-    return middle.groupBy(*groups).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    counts = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("_rows"))
+    slices = _Slices(counts, groups, [value])
+    total = F.sum("_rows")
+    holds_the_middle = "_size BETWEEN 2 * (_upto - _rows) AND 2 * _upto"
+    # The summaries tell which slice holds the middle of each group, and only that slice is looked into.
+    central = materialize(
+        slices.summary(total.alias("_rows"))
+        .withColumns({"_upto": total.over(_so_far(slices.across())), "_size": total.over(Window.partitionBy(*groups))})
+        .where(holds_the_middle)
+        .selectExpr(*slices.keys, "_size", "_upto - _rows AS _carried")
+    )
+    return (
+        null_safe_lookup(slices.stored, central, slices.keys, "inner")
+        .withColumn("_upto", F.col("_carried") + total.over(_so_far(slices.inside())))
+        .where(holds_the_middle)
+        .groupBy(*groups)
+        .agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    )
 
 
 def neighbours(rows: DataFrame, marks: DataFrame, groups: Sequence[str], at: str, row_id: str) -> DataFrame:

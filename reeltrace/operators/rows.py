@@ -3,8 +3,9 @@
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _pick(rows: DataFrame, keys: str | Sequence[str], order: str, extreme: str) -> DataFrame:
@@ -37,6 +38,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimiser so, and joins with it are then dropped from the plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles start out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -54,7 +54,7 @@ def find_undersized_copies(records: Records, below: float) -> DataFrame:
     """The finished copies whose bytes per second are ``below`` that share of the median for their preset and class."""
     peers = ["profile_name", "location_class"]
     copies = materialize(finished_copies(records, "profile_name").select(*COPY_KEY, *peers, "byte_rate"))
-    medians = exact_median(copies, peers, "byte_rate", "median_rate")
+    medians = materialize(exact_median(copies, peers, "byte_rate", "median_rate"))
     return null_safe_lookup(copies, medians, peers).where(F.col("byte_rate") < F.col("median_rate") * below)
 
 

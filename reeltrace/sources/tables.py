@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reeltrace.errors import MissingInputError
+from reeltrace.operators.rows import no_rows
 from reeltrace.session import tune
 from reeltrace.sources.layouts import FILES, JOBS, LOCATIONS, TASKS
 from reeltrace.storage.filesystem import Folder
@@ -96,11 +97,10 @@ class Fleet:
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
         """The table ``name``. An ``optional`` one that is absent reads as empty."""
-        reader = self.spark.read.schema(SCHEMAS[name])
         if self.has(name):
-            return reader.parquet(self.path(name))
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if optional:
-            return reader.parquet()
+            return no_rows(self.spark, SCHEMAS[name])
         raise MissingInputError(f"there is no table {self.path(name)}")
 
     @cached_property

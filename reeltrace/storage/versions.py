@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltrace.errors import MissingInputError
+from reeltrace.operators.rows import no_rows
 from reeltrace.session import run_concurrently
 from reeltrace.storage.filesystem import Folder
 
@@ -83,7 +84,7 @@ class Versions:
 
 def read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
     """The Parquet rows in ``folders``; a table without rows if there is no folder."""
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
 def publish(rows: DataFrame, root: str) -> DataFrame:

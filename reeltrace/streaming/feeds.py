@@ -29,8 +29,10 @@ _STATE_SETTINGS = {
 def watch(spark: SparkSession, landing_dir: str, table: str, files: int = FILES_PER_INCREMENT) -> DataFrame:
     """The Parquet files that land in ``landing_dir/TABLE.parquet`` as a stream, at most ``files`` per increment."""
     tune(spark)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files)
-    return reader.parquet(f"{landing_dir}/{table}.parquet")
+    # By default Spark ignores a file whose modification time is a week behind the newest, as a late delivery's may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files, maxFileAge="36500d")
+    # The braces make the path a pattern, so the folder need not exist before its first file does.
+    return reader.parquet(f"{landing_dir}/{{{table}}}.parquet")
 
 
 def replay(spark: SparkSession, data_dir: str, *tables: str, increments: int = REPLAY_INCREMENTS) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """The command line, from its arguments to what it publishes."""
 
+import re
 from datetime import date
 
 import pytest
@@ -36,6 +37,14 @@ def test_audit_of_a_folder(spark, tmp_path, output, command, files):
     assert_same_rows(read_published(spark, f"{output}/report").select("id", "tamanho"), [("f", "1,00 GB")])
 
 
+def test_batch_is_merged_into_all_stored_tables(spark, odd_data, output, capsys):
+    assert main(["merge-batch", "--data-dir", odd_data, "--number", "1", "--output", output], spark) == 0
+    assert_same_rows(read_published(spark, f"{output}/copies"), sql_rows(odd_data, "copy_inventory"))
+    assert_same_rows(read_published(spark, f"{output}/job_statuses"), sql_rows(odd_data, "job_status_upsert"))
+    assert main(["list-versions", "--folder", f"{output}/audit/report"], spark) == 0
+    assert re.search(r"v00000001-\w+\| *live", capsys.readouterr().out)
+
+
 def test_missing_input_is_an_error_message(spark, tmp_path, output, capsys):
     assert main(["recording-audit", "--data-dir", str(tmp_path), "--output", output], spark) == 1
     assert "there is no table" in capsys.readouterr().err

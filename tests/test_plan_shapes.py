@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from reeltrace.dumps.lines import dump_rows
 from reeltrace.operators.joins import lookup, null_safe_lookup
 from reeltrace.operators.rows import last_per_key
+from reeltrace.plans import routing
 from reeltrace.plans.capacity import largest_recordings
 from reeltrace.plans.report import build_report
 from reeltrace.sources.tables import Fleet
+from tests.support import assert_same_rows, sql_rows
 
 
 def plan_of(rows, mode="simple") -> str:
@@ -58,3 +60,12 @@ def test_key_with_a_third_of_the_rows_is_split_over_tasks(spark, settings, many_
     per_task = joined.group_by("task").aggregate([("seq", "count")])["seq_count"].to_pylist()
     assert sum(per_task) == 90_000
     assert max(per_task) < 9_000
+
+
+def test_rules_are_broadcast_only_up_to_their_bound(spark, odd_data, many_partitions, monkeypatch):
+    fleet = Fleet(spark, odd_data)
+    assert "Broadcast" in plan_of(routing.find_misrouted(fleet.locations, fleet.rules))
+    monkeypatch.setattr(routing, "MAX_BROADCAST_RULES", 2)
+    misrouted = routing.find_misrouted(fleet.locations, fleet.rules)
+    assert "Broadcast" not in plan_of(misrouted)
+    assert_same_rows(misrouted, sql_rows(odd_data, "routing_audit"))

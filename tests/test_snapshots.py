@@ -8,7 +8,7 @@ import pytest
 
 from reeltrace.errors import MissingInputError
 from reeltrace.extract import end_to_end
-from reeltrace.extract.snapshots import export_snapshot, package_dumps, snapshot_archives, snapshot_export
+from reeltrace.extract.snapshots import export_snapshot, package_dumps, schema_ddl, snapshot_archives, snapshot_export
 from reeltrace.extract.store import MANIFEST_COLUMNS, SnapshotStore
 from reeltrace.sinks.files import new_file
 from reeltrace.sources.tables import Fleet
@@ -63,6 +63,13 @@ def test_files_and_archives_hold_the_exact_bytes_even_when_written_in_parts(spar
     assert_same_rows(packed, sql_rows(odd_data, "snapshot_archives", "server_id, dump_date, entry_name, byte_count"))
 
 
+def test_schema_texts_are_written_by_server_and_table_and_stay_in_their_folder(spark, odd_data, output):
+    texts = schema_ddl(spark, odd_data, output).collect()
+    files = local(Versions(spark, output).latest().uri).glob("*/*.txt")
+    written = [(int(file.parent.name), file.read_bytes().decode("utf-8-sig")) for file in files]
+    assert_same_rows(written, [(row.server_id, row.schema_text) for row in texts])
+
+
 def test_rerun_for_one_client_and_day_replaces_that_dump_and_its_zip_only(spark, tmp_path, output):
     snapshot_archives(spark, little_fleet(tmp_path, "old"), output)
     snapshot_archives(spark, little_fleet(tmp_path, "newer"), output, client="one", day=MONDAY)

@@ -1,5 +1,7 @@
 """Each stream is stopped, made to repeat its last increment, and fed the rest. It must end as a batch would."""
 
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,8 @@ from reeltrace.streaming.monitors import stream_routing_alerts
 from tests.brute_force import judge_archives, unpacked_files
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_tables
 
+LONG_AGO = 1_000_000_000
+
 
 @pytest.fixture
 def interrupted(spark, odd_data, tmp_path, output):
@@ -24,6 +28,8 @@ def interrupted(spark, odd_data, tmp_path, output):
         for record in Path(output, "checkpoint", "commits").iterdir():
             record.unlink()
         write_tables(tmp_path / "landing", {table: rows[table][1::2] for table in tables}, part="late")
+        for late_file in Path(landing).glob("*/late.parquet"):
+            os.utime(late_file, (LONG_AGO, LONG_AGO))
         return command(spark, landing, output=output, **options)
 
     return run
@@ -42,6 +48,20 @@ def test_restarted_stream(interrupted, odd_data, command, tables, statement):
     assert_same_rows(interrupted(command, tables), sql_rows(odd_data, statement))
 
 
+def test_tables_that_have_not_begun_to_land_are_no_error(spark, tmp_path, output):
+    landing = write_tables(tmp_path / "landing", {"result_files": [{"row_seq": 1, "file_id": "F"}]})
+    assert_same_rows(commands.watch_report(spark, landing, output).select("id", "status"), [("f", "DESCONHECIDO")])
+
+
+def test_timely_copy_that_arrives_late_withdraws_the_finding(spark, tmp_path, output):
+    started = datetime(2025, 3, 10, 8)
+    landing = write_tables(tmp_path / "landing", {"result_files": [{"file_id": "F", "created_at": started}]})
+    assert_same_rows(commands.watch_proxies(spark, landing, output), [("f", started, None, "missing")])
+    proxy = {"file_id": "f ", "location_path": "proxy", "registered_at": started + timedelta(hours=6)}
+    write_tables(tmp_path / "landing", {"result_locations": [proxy]})
+    assert commands.watch_proxies(spark, landing, output).isEmpty()
+
+
 def assert_one_alert_per_misrouted_copy(alerts, data_dir):
     assert_same_rows(
         alerts.drop("alert_seq"), sql_rows(data_dir, "routing_audit", "file_key, location_path, codec, workflow")
