@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.discovery.dump_discovery returns.
 WITH candidates AS (
     SELECT file_path, table_name, NOT starts_with(name, table_name) AS by_fallback
     FROM (SELECT file_path, string_split(file_path, '/')[-1] AS name FROM dump_files WHERE file_path LIKE '%.unl')

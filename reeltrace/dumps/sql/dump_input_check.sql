@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.checks.dump_input_check returns.
 WITH items AS (
     SELECT file_path, table_name AS kind FROM ${dump_load}
     UNION ALL SELECT file_path, if(line_no = 0, 'file', 'line') FROM ${dump_rejects} SEMI JOIN ${dump_discovery} USING (file_path)

@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.checks.dump_line_repair returns.
 SELECT file_path, line_no, table_name, surplus::INTEGER AS surplus,
        [if(list_contains(null_words, field), NULL, field) FOR field IN repaired[:kept]] AS fields
 FROM (

@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.loading.dump_load returns.
 SELECT file_path, line_no, table_name,
        CASE table_name WHEN 'JobResultFiles' THEN fields[1] WHEN 'JobResultFileLocations' THEN fields[3] END AS file_id,
        CASE table_name WHEN 'JobResultFiles' THEN fields[2] END AS file_name,

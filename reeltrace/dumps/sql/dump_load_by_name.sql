@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.loading.dump_load_by_name returns.
 WITH declared AS (
     SELECT dump_name, table_name, list(column_name ORDER BY field_position) AS names FROM ${dump_schemas} GROUP BY ALL
 ),

@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.lines.dump_rejects returns.
 WITH lines AS (FROM ${filled_lines} WHERE file_path LIKE '%.unl')
 SELECT file_path, line_no, 'too_wide' AS reason, len(raw)::INTEGER AS field_count, width::INTEGER AS file_width,
        line AS raw_line

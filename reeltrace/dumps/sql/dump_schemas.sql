@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.schemas.dump_schemas returns.
 WITH lines AS (
     SELECT *, regexp_extract(line, '^  (.+) ([^ ]+),$', ['name', 'type']) AS found
     FROM ${filled_lines}

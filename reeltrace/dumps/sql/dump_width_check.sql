@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.checks.dump_width_check returns.
 SELECT file_path, count(*) AS line_count, declared_columns,
        sum((len(raw) - 1 > declared_columns)::INTEGER)::BIGINT AS wide_lines,
        sum((len(raw) - 1 < declared_columns)::INTEGER)::BIGINT AS short_lines,

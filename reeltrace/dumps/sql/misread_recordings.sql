@@ -1,3 +1,4 @@
+-- What reeltrace.dumps.audit.misread_recordings returns.
 WITH old_report AS ${dump_audit},
 new_report AS (
     WITH loaded AS (SELECT *, row_number() OVER (ORDER BY file_path, line_no) AS row_seq FROM ${dump_load_by_name})

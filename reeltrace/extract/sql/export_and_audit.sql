@@ -1,3 +1,4 @@
+-- What reeltrace.extract.end_to_end.export_and_audit returns.
 WITH dump_files AS (
     SELECT server_id, dump_date, concat(server_id, '-', dump_date, '/', table_name, '.unl') AS file_path,
            encode(chr(65279) || string_agg(line || e'\r\n', '' ORDER BY row_seq)) AS file_bytes

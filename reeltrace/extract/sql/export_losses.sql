@@ -1,3 +1,4 @@
+-- What reeltrace.extract.lines.export_losses returns.
 WITH texts AS (
     SELECT 'JobResultFiles' AS table_name, row_seq, column_name, value
     FROM result_files UNPIVOT (value FOR column_name IN (file_id, file_name))

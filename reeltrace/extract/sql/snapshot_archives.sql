@@ -1,3 +1,4 @@
+-- What reeltrace.extract.snapshots.snapshot_archives returns.
 SELECT server_id, dump_date, entry_name, dump_name || '.zip' AS archive_name, strlen(content) AS byte_count,
        sha256(content) AS sha256
 FROM (

@@ -102,7 +102,7 @@ class LiveReport:
     def _touched_files(self, files: DataFrame, locations: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:
         """The files whose report row the merged rows may change, directly or by way of a task or its job."""
         tasks_of_jobs = having_key_in(self._tasks.unfolded(), jobs.select("job_key"))
-        touched_tasks = tasks.union(tasks_of_jobs.select(*tasks.columns)).select(*_TASK_KEY)
+        touched_tasks = materialize(stack([tasks, tasks_of_jobs]).select(*_TASK_KEY))
         dependent = having_key_in(self._recordings.unfolded().selectExpr("file_key", _WANTED_TASKS), touched_tasks)
         return materialize(stack(rows.select("file_key") for rows in (files, locations, dependent)).distinct())
 

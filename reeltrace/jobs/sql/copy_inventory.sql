@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.upserts.copy_inventory returns.
 SELECT file_key, location_path, row_seq, server_id, registered_at, size_bytes, location_class, first_dump, last_dump
 FROM ${current_copies}
 JOIN (

@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.upserts.job_status_history returns.
 WITH sightings AS (
     SELECT *, row_number() OVER (PARTITION BY job_key ORDER BY dump_date, row_seq) AS place,
            row_number() OVER (PARTITION BY job_key, job_status ORDER BY dump_date, row_seq) AS place_in_status

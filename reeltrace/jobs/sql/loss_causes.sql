@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.reports.loss_causes returns.
 WITH matches AS ${matched_recordings},
 found AS (
     SELECT m.task.task_key AS task_key, count(DISTINCT m.row_seq) AS recordings, count(c.file_key) AS copies,

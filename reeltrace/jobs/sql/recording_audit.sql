@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.reports.recording_audit returns.
 WITH quantities AS (
     SELECT m.file_key, file_name, alta_path, baixa_path, max_bytes AS size_bytes, duration_seconds, status
     FROM ${matched_recordings} m

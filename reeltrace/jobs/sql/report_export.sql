@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.reports.report_export returns.
 SELECT row_number() OVER (ORDER BY first_seq) AS report_row,
        r.* REPLACE (nullif(id, '') AS id, nullif(nome_do_arquivo, '') AS nome_do_arquivo)
 FROM ${recording_audit} r

@@ -1,3 +1,4 @@
+-- What reeltrace.jobs.reports.report_versions returns.
 (WITH cutoff AS (SELECT DATE '2025-03-24') FROM ${report_of_run})
 UNION ALL
 (WITH cutoff AS (SELECT DATE '2025-04-07') FROM ${report_of_run})

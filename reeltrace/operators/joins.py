@@ -39,7 +39,10 @@ def null_safe_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str],
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``keys`` in all of its columns, null included."""
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns, null included.
+
+    Pass ``keys`` as a written table: knowing its size, Spark can broadcast it without first shuffling ``rows``.
+    """
     return null_safe_lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 

@@ -1,4 +1,4 @@
-"""Broken references and contested keys, which the report passes over in silence."""
+"""Broken links and contested keys, which the report passes over in silence."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +122,7 @@ def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many references between files, locations, tasks and jobs lead nowhere, per server."""
+    """How many links between files, locations, tasks and jobs lead nowhere, per server."""
     return score_links(Fleet(spark, data_dir).records)
 
 

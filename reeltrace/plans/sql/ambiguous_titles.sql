@@ -1,3 +1,4 @@
+-- What reeltrace.plans.match_review.ambiguous_titles returns.
 SELECT t.*, coalesce(recordings, 0) AS recordings
 FROM (
     SELECT title_key, count(DISTINCT nullif(task_key, '')) AS tasks, count(DISTINCT server_id) AS servers,

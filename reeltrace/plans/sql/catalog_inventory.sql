@@ -1,3 +1,4 @@
+-- What reeltrace.plans.catalog.catalog_inventory returns.
 SELECT server_id, table_name,
        if(column_name IS NULL, NULL, row_number() OVER (PARTITION BY server_id, table_name ORDER BY ordinal_position) - 1)::INTEGER
            AS field_position,

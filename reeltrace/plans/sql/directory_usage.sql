@@ -1,3 +1,4 @@
+-- What reeltrace.plans.capacity.directory_usage returns.
 SELECT array_to_string(pieces[:depth], '/') AS dir_path, depth::INTEGER AS depth, count(*) AS copies,
        count(*) FILTER (depth = len(pieces)) AS direct_copies, count(DISTINCT file_key) AS files,
        sum(size_bytes) AS total_bytes

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.schedule.duration_variance returns.
 SELECT task_key, job_key, job_status, duration_seconds AS planned_seconds,
        if(hundredths < 0, hundredths + 8640000, hundredths) / 100 AS actual_seconds,
        if(duration_seconds > 0, actual_seconds / duration_seconds, NULL) AS recorded_share

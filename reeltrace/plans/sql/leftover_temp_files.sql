@@ -1,3 +1,4 @@
+-- What reeltrace.plans.copy_health.leftover_temp_files returns.
 WITH copies AS (SELECT *, path_key LIKE '%.riptmp' AS is_temporary FROM ${current_copies})
 SELECT c.file_key, location_path, c.server_id, size_bytes, status,
        EXISTS (FROM copies o WHERE o.file_key = c.file_key AND NOT o.is_temporary AND o.location_class = 'ALTA'

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.integrity.link_integrity returns.
 WITH files AS ${keyed_files}, locations AS ${keyed_locations}, jobs AS ${keyed_jobs}, tasks AS ${keyed_tasks},
 probes(server_id, link_name, id, found) AS (
     SELECT server_id, 'file_to_location', file_key, file_key IN (SELECT file_key FROM locations) FROM files

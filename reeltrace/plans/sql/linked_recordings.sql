@@ -1,3 +1,4 @@
+-- What reeltrace.plans.kinship.linked_recordings returns.
 WITH RECURSIVE recordings AS (FROM ${matched_recordings} WHERE file_key IS NOT NULL),
 ties AS (
     SELECT file_key, 'task ' || task_seq AS tie FROM recordings WHERE task_seq IS NOT NULL

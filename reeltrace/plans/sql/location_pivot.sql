@@ -1,3 +1,4 @@
+-- What reeltrace.plans.report.location_pivot returns.
 SELECT f.file_key,
        first(location_path ORDER BY row_seq) FILTER (location_class = 'ALTA') AS alta_path,
        first(location_path ORDER BY row_seq) FILTER (location_class = 'BAIXA') AS baixa_path,

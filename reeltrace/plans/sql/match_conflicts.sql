@@ -1,3 +1,4 @@
+-- What reeltrace.plans.match_review.match_conflicts returns.
 SELECT file_key, file_name, file_guid AS guid_task, rival.task_key AS title_task, status AS guid_status,
        if(j.job_status = 'Completed', 'FINALIZADO', 'PENDENTE') AS title_status
 FROM ${matched_recordings} m

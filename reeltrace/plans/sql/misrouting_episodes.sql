@@ -1,3 +1,4 @@
+-- What reeltrace.plans.routing.misrouting_episodes returns.
 WITH copies AS (SELECT *, registered_at::DATE AS day FROM ${judged_copies} WHERE judged AND registered_at IS NOT NULL),
 bad_days AS (SELECT DISTINCT server_id, day FROM copies WHERE misrouted),
 starts AS (FROM bad_days d WHERE NOT EXISTS (FROM bad_days e WHERE e.server_id = d.server_id AND e.day = d.day - 1))

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.routing.misrouting_sources returns.
 SELECT *, misrouted_copies / judged_copies AS misrouted_share,
        misrouted_share / nullif(sum(misrouted_copies) OVER () / sum(judged_copies) OVER (), 0) AS lift
 FROM (

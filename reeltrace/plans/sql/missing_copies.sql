@@ -1,3 +1,4 @@
+-- What reeltrace.plans.losses.missing_copies returns.
 SELECT file_key, server_id, file_name,
        CASE WHEN alta_copies + baixa_copies = 0 THEN 'both' WHEN alta_copies = 0 THEN 'ALTA' ELSE 'BAIXA' END AS lacking,
        alta_copies, baixa_copies, other_copies

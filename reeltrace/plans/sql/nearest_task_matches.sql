@@ -1,3 +1,4 @@
+-- What reeltrace.plans.match_review.nearest_task_matches returns.
 SELECT file_key, t.task_key, t.planned_start,
        CASE WHEN t.task_key IS NULL THEN 'DESCONHECIDO'
             WHEN j.job_status = 'Completed' THEN 'FINALIZADO' ELSE 'PENDENTE' END AS nearest_status,

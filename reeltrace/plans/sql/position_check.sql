@@ -1,3 +1,4 @@
+-- What reeltrace.plans.catalog.position_check returns.
 WITH listed AS ${catalog_inventory}
 SELECT *, CASE WHEN actual_position IS NULL THEN 'absent' WHEN actual_position = expected_position THEN 'ok' ELSE 'shifted' END
               AS verdict

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.routing.relocation_plan returns.
 WITH copies AS ${judged_copies},
 targets AS (
     SELECT server_id, c.codec, allowed_dir

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.schedule.schedule_overlaps returns.
 WITH bookings AS (
     SELECT *, epoch_us(planned_start)::HUGEINT AS starts, starts + printf('%.6f', duration_seconds).replace('.', '')::HUGEINT AS ends
     FROM ${current_tasks} WHERE duration_seconds > 0

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.catalog.schema_drift returns.
 WITH listed AS (FROM ${catalog_inventory} WHERE column_name IS NOT NULL),
 layouts AS (
     SELECT server_id, table_name, list([column_name, type_label] ORDER BY field_position) AS layout FROM listed GROUP BY ALL

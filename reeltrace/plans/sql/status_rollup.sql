@@ -1,3 +1,4 @@
+-- What reeltrace.plans.capacity.status_rollup returns.
 SELECT CASE grouping(site_name, server_id, recorded_on)
             WHEN 0 THEN 'day' WHEN 1 THEN 'server' WHEN 3 THEN 'site' ELSE 'fleet' END AS grain,
        site_name, server_id, recorded_on, count(*) AS recordings,

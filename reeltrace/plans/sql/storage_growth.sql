@@ -1,3 +1,4 @@
+-- What reeltrace.plans.capacity.storage_growth returns.
 SELECT site_name, registered_at::DATE AS registered_on, count(*) AS copies, sum(size_bytes) AS added_bytes,
        sum(added_bytes) OVER (PARTITION BY site_name ORDER BY registered_on RANGE INTERVAL 6 DAYS PRECEDING) AS week_bytes,
        sum(added_bytes) OVER (PARTITION BY site_name ORDER BY registered_on) AS running_bytes

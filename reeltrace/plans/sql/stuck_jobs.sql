@@ -1,3 +1,4 @@
+-- What reeltrace.plans.losses.stuck_jobs returns.
 SELECT job_key, server_id, job_status, (horizon - coalesce(updated_at, created_at)::DATE)::INTEGER AS idle_days,
        coalesce(recordings, 0) AS recordings
 FROM ${current_jobs}

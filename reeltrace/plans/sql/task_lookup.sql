@@ -1,3 +1,4 @@
+-- What reeltrace.plans.matching.task_lookup returns.
 WITH tasks AS ${keyed_tasks}
 SELECT lookup_kind, lookup_key, row_seq AS task_seq, job_key, duration_tc,
        count(*) OVER (PARTITION BY lookup_kind, lookup_key) AS row_count

@@ -1,3 +1,4 @@
+-- What reeltrace.plans.losses.unrecorded_tasks returns.
 WITH files AS ${keyed_files}
 SELECT task_key, t.server_id, planned_start, title, job_status
 FROM ${current_tasks} t LEFT JOIN ${current_jobs} j USING (job_key)

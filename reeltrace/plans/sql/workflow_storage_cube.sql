@@ -1,3 +1,4 @@
+-- What reeltrace.plans.capacity.workflow_storage_cube returns.
 SELECT coalesce(c.workflow, 'ALL') AS workflow, coalesce(c.codec, 'ALL') AS codec,
        coalesce(c.location_class, 'ALL') AS location_class, count(*) AS copies,
        count(*) FILTER (misrouted) AS misrouted_copies, count(DISTINCT file_key) AS files, sum(size_bytes) AS total_bytes

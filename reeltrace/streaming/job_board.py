@@ -42,7 +42,7 @@ class JobBoard:
             return
         with scratch_scope(self._spark):
             servers = materialize(having_key_in(known, merge.rows.select("job_key")).select("server_id").distinct())
-            their_jobs = having_key_in(known, having_key_in(known, servers).select("job_key"))
+            their_jobs = having_key_in(known, materialize(having_key_in(known, servers).select("job_key")))
             untouched = self.read().join(servers, "server_id", "left_anti")
             publish(untouched.unionByName(having_key_in(_count(their_jobs), servers)), self._board)
 

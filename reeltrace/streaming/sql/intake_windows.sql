@@ -1,3 +1,4 @@
+-- What reeltrace.streaming.monitors.stream_intake_windows returns.
 SELECT server_id, window_start, location_class, count(*) AS locations, sum(largest) AS total_bytes
 FROM (
     SELECT server_id, window_start, location_class, location_key, max(size_bytes) AS largest

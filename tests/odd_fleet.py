@@ -293,7 +293,7 @@ def _deliveries(dice: _Dice) -> dict[str, list[dict]]:
 def _catalog(dice: _Dice) -> dict[str, list[dict]]:
     tables, columns = [], []
     for server in [-3, 1, 2, 5_000_000_000, 77, 78]:
-        for table in [*LAYOUTS, "jobs", "Presets", "../100% fora"]:
+        for table in [*LAYOUTS, "jobs", "Presets", "../100% fora" + "a" * 300]:
             key = {"server_id": server, "table_name": table}
             if dice.random() < 0.9:
                 tables.append(key | {"table_type": dice.choice(["TABLE"] * 10 + ["VIEW", "table"])})
