@@ -1,6 +1,7 @@
 """Loading all servers' dump files into the four named tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,11 @@ def _declared_positions(files: DumpFiles) -> DataFrame:
     return parse_schemas(files).groupBy(*DUMPED_TABLE).agg(F.expr(f"array({', '.join(positions)}) AS declared"))
 
 
-def _with_positions(files: DataFrame, declared: DataFrame | None) -> DataFrame:
-    if declared is None:
-        return files.selectExpr("*", f"{_standard_positions()} AS positions")
+def _by_position(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", f"{_standard_positions()} AS positions")
+
+
+def _by_name(files: DataFrame, declared: DataFrame) -> DataFrame:
     return lookup(files.selectExpr("*", DUMP_NAME), declared, DUMPED_TABLE).selectExpr(
         *files.columns,
         "nvl2(declared, 'name', 'position') AS bound_by",
@@ -79,6 +82,10 @@ def _with_positions(files: DataFrame, declared: DataFrame | None) -> DataFrame:
     )
 
 
+def _field_at(position: str) -> str:
+    return f"if(reason IS NULL AND {position} < kept_fields, get(raw_fields, {position}), NULL)"
+
+
 def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
     """Find, parse and bind the files of the four tables. Values stay as written, and repeats are kept.
 
@@ -86,16 +93,13 @@ def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
     is bound by that text instead, and the column ``bound_by`` tells which way was used.
     """
     origin = (*files.whole.drop("file_bytes").columns, "line_no")
-    declared = _declared_positions(files) if by_name else None
+    add_positions = _by_position
     if by_name:
         origin += ("bound_by",)
-    lines = read_lines(discover(files).transform(lambda found: _with_positions(found, declared)))
-    bound = lines.selectExpr(
+        add_positions = partial(_by_name, declared=_declared_positions(files))
+    bound = read_lines(discover(files).transform(add_positions)).selectExpr(
         *origin,
-        *[
-            f"if(reason IS NULL AND positions[{index}] < kept_fields, get(raw_fields, positions[{index}]), NULL) {name}"
-            for index, name in enumerate(BOUND_COLUMNS)
-        ],
+        *[f"{_field_at(f'positions[{index}]')} AS {name}" for index, name in enumerate(BOUND_COLUMNS)],
         *[f"nvl2(reason, {name}, NULL) AS {name}" for name in REJECT_COLUMNS],
         f"nvl2(reason, '{QUARANTINE}', table_name) AS destination",
     )

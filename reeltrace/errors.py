@@ -11,3 +11,7 @@ class MissingInputError(ReeltraceError):
 
 class ConfigurationError(ReeltraceError):
     """The session or the arguments lack a setting that the job needs."""
+
+
+class ConcurrentWriteError(ReeltraceError):
+    """Another run published to the same output in the meantime, so this one did not."""

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reeltrace.errors import MissingInputError
+from reeltrace.errors import ConcurrentWriteError, MissingInputError
 from reeltrace.operators.rows import no_rows
 from reeltrace.session import run_concurrently
 from reeltrace.storage.filesystem import Folder
@@ -35,7 +35,7 @@ class Version:
 
 
 class Versions:
-    """The numbered writes under one output folder. One run at a time may write to it."""
+    """The numbered writes under one output folder. One run at a time may write; one that is overtaken fails."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.folder = Folder(spark, root)
@@ -46,9 +46,12 @@ class Versions:
 
         It adds to the live versions, or takes the place of those numbered ``replaces_from`` and higher.
         """
+        before = self.live()
         number = 1 + max(self._numbered().values(), default=0)
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder.uri}/{name}"
+        if self.live() != before:
+            raise ConcurrentWriteError(f"another run has written to {self.folder.uri}; run this one again")
         self.folder.touch(f"{name}/{_MARKER}{number if replaces_from is None else replaces_from}")
 
     def replacement(self) -> AbstractContextManager[str]:

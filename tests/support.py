@@ -62,8 +62,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], part: str = "rows"
     for name, rows in tables.items():
         columns = re.findall(r"(\w+) (\S+?)(?:, |$)", SCHEMAS[name])
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet" / f"{part}.parquet")
+        # A running stream must not see a file before it is complete.
+        hidden = folder / f"{name}.parquet" / f".{part}"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
     return str(folder)
 
 

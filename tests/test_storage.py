@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reeltrace.errors import ConfigurationError, MissingInputError
+from reeltrace.errors import ConcurrentWriteError, ConfigurationError, MissingInputError
 from reeltrace.session import run_concurrently
 from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
@@ -33,6 +33,13 @@ def test_tables_published_together_change_together(spark, output):
     assert read_published(spark, output, "a").count() == 1
 
 
+def test_run_that_is_overtaken_by_another_does_not_commit(spark, output):
+    with pytest.raises(ConcurrentWriteError), Versions(spark, output).replacement() as folder:
+        spark.range(5).write.parquet(folder)
+        publish(spark.range(1), output)
+    assert read_published(spark, output).count() == 1
+
+
 def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "various.txt").write_text("keep")
     for _ in range(2):

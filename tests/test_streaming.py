@@ -1,6 +1,8 @@
 """Each stream is stopped, made to repeat its last increment, and fed the rest. It must end as a batch would."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -62,6 +64,25 @@ def test_timely_copy_that_arrives_late_withdraws_the_finding(spark, tmp_path, ou
     assert commands.watch_proxies(spark, landing, output).isEmpty()
 
 
+def test_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path, output):
+    def land(row_seq: int, status: str) -> str:
+        job = {"row_seq": row_seq, "server_id": 1, "job_id": "j", "job_status": status}
+        return write_tables(tmp_path / "landing", {"capture_jobs": [job]}, part=status)
+
+    with ThreadPoolExecutor(1) as pool:
+        board = pool.submit(commands.watch_jobs, spark, land(1, "Running"), output, every="1 second")
+        while not (spark.streams.active or board.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(2, "Completed")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(board.result(), [(1, "Completed", 1, None)])
+
+
 def assert_one_alert_per_misrouted_copy(alerts, data_dir):
     assert_same_rows(
         alerts.drop("alert_seq"), sql_rows(data_dir, "routing_audit", "file_key, location_path, codec, workflow")
