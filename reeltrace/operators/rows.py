@@ -59,9 +59,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` unchanged, except that later filters take the columns ``names`` as they are.
 
-    Spark moves a filter below the projection that it reads by copying the expression into each mention of the column,
-    and does not share those copies. For parsed text that multiplies the cost of a scan. Filters on other columns still
-    pass, and reach the files.
+    Spark moves a filter, or the null check that a join implies, below a projection by copying the expression into each
+    mention of the column, and does not share those copies. For parsed text that multiplies the cost of a scan. Filters
+    on other columns still pass, and reach the files.
     """
     fenced = rows.selectExpr(f"* EXCEPT ({', '.join(names)})", f"inline_outer(array(struct({', '.join(names)})))")
     return fenced.selectExpr(*rows.columns)

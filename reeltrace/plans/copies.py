@@ -12,7 +12,7 @@ COPY_KEY = ("file_key", "location_path")
 
 def keyed_locations(locations: DataFrame) -> DataFrame:
     """Every location row with its ``file_key``."""
-    return locations.withColumn("file_key", normalize_key("file_id")).drop("file_id")
+    return computed_once(locations.withColumn("file_key", normalize_key("file_id")).drop("file_id"), "file_key")
 
 
 def with_class_and_size(locations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from reeltrace.operators.joins import lookup
 from reeltrace.operators.similarity import one_edit_edges, within_two_edits
 from reeltrace.plans.integrity import path_claims
 from reeltrace.plans.match_review import without_guid_match
-from reeltrace.plans.matching import keyed_tasks, match_tasks
+from reeltrace.plans.matching import match_tasks, tasks_having
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import materialize
 
@@ -18,7 +18,7 @@ MIN_FUZZY_LENGTH = 8
 
 def distinct_titles(tasks: DataFrame) -> DataFrame:
     """Each non-empty cleaned title with its number of task rows and ``task_seq``, the last of them."""
-    titled = keyed_tasks(tasks).where("title_key != ''")
+    titled = tasks_having(tasks, "title_key")
     return titled.groupBy("title_key").agg(F.count("*").alias("row_count"), F.max("row_seq").alias("task_seq"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltrace.functions.paths import HIGH, LOW, OTHER
 from reeltrace.functions.text import clean_name, embedded_guid
 from reeltrace.operators.joins import lookup, with_details
+from reeltrace.operators.rows import computed_once
 from reeltrace.plans.copies import COPY_KEY, copy_sightings, current_copies, last_sightings
 from reeltrace.plans.matching import (
     COMPLETED,
@@ -107,9 +108,10 @@ def find_missing_copies(records: Records) -> DataFrame:
 
 def find_unrecorded_tasks(files: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """The current tasks whose id and title are in no file row's name, on any server."""
-    guids = files.select(embedded_guid("file_name").alias("task_key")).distinct()
-    names = files.select(clean_name("file_name").alias("title_key")).distinct().where("title_key != ''")
-    unnamed = lookup(current_tasks(tasks).join(guids, "task_key", "left_anti"), names, "title_key", "left_anti")
+    guids = computed_once(files.select(embedded_guid("file_name").alias("task_key")), "task_key").distinct()
+    names = computed_once(files.select(clean_name("file_name").alias("title_key")), "title_key").distinct()
+    unnamed = current_tasks(tasks).join(guids, "task_key", "left_anti")
+    unnamed = lookup(unnamed, names.where("title_key != ''"), "title_key", "left_anti")
     return attach_job(unnamed, current_jobs(jobs), "task_key").select(
         "task_key", "server_id", "planned_start", "title", "job_status"
     )

@@ -14,9 +14,9 @@ from reeltrace.plans.matching import (
     current_tasks,
     first_recordings,
     guid_matches,
-    keyed_tasks,
     match_tasks,
     recording_status,
+    tasks_having,
     title_winners,
 )
 from reeltrace.sources.tables import Fleet
@@ -26,15 +26,14 @@ NEAREST_WITHIN_HOURS = 24
 
 def without_guid_match(files: DataFrame, tasks: DataFrame) -> DataFrame:
     """The recordings whose name holds no task's GUID, and which only a title can match."""
-    ids = keyed_tasks(tasks).selectExpr("task_key AS file_guid").distinct()
+    ids = tasks_having(tasks, "task_key").selectExpr("task_key AS file_guid").distinct()
     return lookup(first_recordings(files), ids, "file_guid", "left_anti", salt_nulls_by="file_key")
 
 
 def find_ambiguous_titles(files: DataFrame, tasks: DataFrame) -> DataFrame:
     """The titles of two or more tasks, the range of their lengths, and how many recordings depend on each."""
     titles = (
-        keyed_tasks(tasks)
-        .where("title_key != ''")
+        tasks_having(tasks, "title_key")
         .withColumn("seconds", timecode_seconds("duration_tc"))
         .groupBy("title_key")
         .agg(

@@ -34,23 +34,25 @@ def keyed_tasks(tasks: DataFrame) -> DataFrame:
     ).drop("task_id", "job_id")
 
 
-def _last_task_per(key: str, tasks: DataFrame) -> DataFrame:
-    return last_per_key(computed_once(keyed_tasks(tasks), key).where(f"{key} != ''"), key, "row_seq")
+def tasks_having(tasks: DataFrame, key: str) -> DataFrame:
+    """The ``keyed_tasks`` whose ``key`` is neither null nor empty."""
+    return computed_once(keyed_tasks(tasks), key).where(f"{key} != ''")
 
 
 def current_tasks(tasks: DataFrame) -> DataFrame:
     """The last row of each task that has an id."""
-    return _last_task_per("task_key", tasks)
+    return last_per_key(tasks_having(tasks, "task_key"), "task_key", "row_seq")
 
 
 def title_winners(tasks: DataFrame) -> DataFrame:
     """The last task row with each non-empty title, even where a later row of that task has another title."""
-    return _last_task_per("title_key", tasks)
+    return last_per_key(tasks_having(tasks, "title_key"), "title_key", "row_seq")
 
 
 def keyed_jobs(jobs: DataFrame) -> DataFrame:
     """The job rows that have an id, with their ``job_key``."""
-    return jobs.where("job_id IS NOT NULL").withColumn("job_key", normalize_key("job_id")).drop("job_id")
+    keyed = jobs.where("job_id IS NOT NULL").withColumn("job_key", normalize_key("job_id"))
+    return computed_once(keyed.drop("job_id"), "job_key")
 
 
 def current_jobs(jobs: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def match_tasks(files: DataFrame, tasks: DataFrame, *task_columns: str) -> DataF
 def guid_matches(files: DataFrame, tasks: DataFrame, *task_columns: str) -> DataFrame:
     """Only the recordings that name their task by GUID, the matches sure enough to learn from or to blame."""
     by_id = current_tasks(tasks).selectExpr("task_key AS file_guid", "job_key", "duration_tc", *task_columns)
-    matched = lookup(first_recordings(files), by_id, "file_guid", "inner")
+    matched = lookup(computed_once(first_recordings(files), "file_guid"), by_id, "file_guid", "inner")
     return matched.withColumn("duration_seconds", timecode_seconds("duration_tc"))
 
 

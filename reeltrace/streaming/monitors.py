@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.functions.paths import LOW, location_class, workflow
 from reeltrace.functions.text import normalize_key
-from reeltrace.operators.rows import stack
+from reeltrace.operators.rows import computed_once, stack
 from reeltrace.plans.copies import COPY_KEY, with_class_and_size
 from reeltrace.plans.routing import misrouted_sightings
 from reeltrace.sources.tables import Fleet
@@ -93,7 +93,8 @@ def watch_proxy_deadline(
         started = touched.where("started_at IS NOT NULL")
         findings.merge(started.selectExpr("*", f"{verdict} AS verdict", f"{index}L AS increment"))
 
-    proxies = locations.where(location_class("location_path") == LOW)
+    classified = locations.withColumn("is_proxy", location_class("location_path") == LOW)
+    proxies = computed_once(classified, "is_proxy").where("is_proxy")
     earliest = (
         stack([files.select("file_id", "created_at"), proxies.select("file_id", "registered_at")])
         .where("file_id IS NOT NULL")
