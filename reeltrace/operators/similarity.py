@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reeltrace.operators.components import star_edges
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.rows import spread, stack
+from reeltrace.operators.rows import computed_once, spread, stack
 from reeltrace.storage.scratch import materialize
 
 SEGMENTS = 5
+_LONG_TEXT = 500
 
 # The ways in which two edits can fall on a text's segments: (one segment, a later one, growth of each).
 _UNEDITED = [(low, high, 0, 0) for low, high in itertools.combinations(range(SEGMENTS), 2)]
@@ -86,8 +87,10 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, pairs_per_row: float
         comparisons.append(_compare(shared.where("NOT crowded")))
         texts = shared.where("crowded").drop("crowded")
         if texts.isEmpty():
-            return stack(comparisons).distinct()
+            break
         texts = texts.distinct()
+    measured = stack(comparisons).distinct().withColumn("distance", F.levenshtein("probe", "target", 2))
+    return computed_once(measured, "distance").where("distance >= 0")
 
 
 def _narrow(texts: DataFrame) -> DataFrame:
@@ -125,7 +128,8 @@ def _narrow(texts: DataFrame) -> DataFrame:
 
 
 def _compare(bucketed: DataFrame) -> DataFrame:
+    """The close pairs of each bucket. Two texts meet in several buckets, so long ones are measured later, once."""
     probes = bucketed.where("is_probe").selectExpr("bucket", "text AS probe")
     targets = bucketed.where("NOT is_probe").selectExpr("bucket", "text AS target")
-    distance = F.levenshtein("probe", "target", 2).alias("distance")
-    return probes.join(targets, "bucket").select("probe", "target", distance).where("distance >= 0")
+    may_be_close = f"length(probe) > {_LONG_TEXT} OR levenshtein(probe, target, 2) >= 0"
+    return probes.join(targets, "bucket").where(may_be_close).select("probe", "target")

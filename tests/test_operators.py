@@ -168,3 +168,12 @@ def test_within_two_edits_finds_every_pair(spark, dice, pairs_per_row):
     probe_rows, target_rows = (spark.createDataFrame(list(zip(texts)), "text string") for texts in (probes, targets))
     expected = [(a, b, distance) for a in probes for b in targets if (distance := edit_distance(a, b, 2)) <= 2]
     assert_same_rows(within_two_edits(probe_rows, target_rows, pairs_per_row), expected)
+
+
+def test_edits_are_found_anywhere_in_long_texts(spark, dice):
+    text = "".join(dice.choices("abcdé ", k=3000))
+    one, two, three = text[:-1], text[:1500] + "x" + text[1501:-1], text[:-3] + "xyz"
+    texts = spark.createDataFrame(list(enumerate([text, one, two, three])), "id long, text string")
+    found = within_two_edits(texts.where("id = 0").select("text"), texts.select("text"))
+    assert_same_rows(found.select("target", "distance"), [(text, 0), (one, 1), (two, 2)])
+    assert groups_linked_by(one_edit_edges(texts).collect()) == {frozenset([0, 1, 2])}
