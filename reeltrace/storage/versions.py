@@ -90,11 +90,11 @@ def read_folders(spark: SparkSession, schema: StructType | str, folders: list[st
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-def publish(rows: DataFrame, root: str) -> DataFrame:
+def publish(rows: DataFrame, root: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the table at ``root``, in place of the last one, and return it as read back."""
     spark = rows.sparkSession
     with Versions(spark, root).replacement() as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
