@@ -34,6 +34,9 @@ POOLING = 0.05
 DIAGONAL = 0.1
 THRESHOLD = 0.3
 
+# A few words say little, so every text is blended with this many words of ordinary prose.
+_PRIOR_WORDS = 20
+
 _VARIANCE_FLOOR = 1e-3
 _LOWER, _CAPITAL, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 _IN_WORD = word_bytes(r"[^\x20\x09-\x0D]+")
@@ -42,7 +45,7 @@ _IN_LINE = word_bytes(r"[^\n\r]+")
 
 @dataclass(frozen=True)
 class Gaussian:
-    """One class. The inverse of its covariance's Cholesky factor is worked out once, and whitens rows in one product."""
+    """One class. It caches the inverse of its covariance's Cholesky factor, which whitens rows in one product."""
 
     mean: np.ndarray
     whitening: np.ndarray
@@ -67,17 +70,18 @@ class QualityModel:
     good: Gaussian
 
     def score(self, statistics: Column) -> Column:
-        """The probability that a document with these ``text_statistics`` is good."""
+        """The probability that a document with these ``text_statistics`` is good; 0 if it has no words."""
 
         def posterior(values: pa.Array) -> pa.Array:
             rows = _matrix(values)
-            return pa.array(0.5 + 0.5 * np.tanh((self.good.log_density(rows) - self.poor.log_density(rows)) / 2))
+            log_odds = self.good.log_density(rows) - self.poor.log_density(rows)
+            return pa.array((0.5 + 0.5 * np.tanh(log_odds / 2)).round(9) * (rows[:, STATISTICS.index("words")] > 0))
 
         return F.arrow_udf(posterior, "double")(statistics)
 
 
 def text_statistics(text: Column) -> Column:
-    """The ``STATISTICS`` of the whole ``text``, as an array. Null counts as empty, for which all are 0.
+    """The ``STATISTICS`` of the whole ``text``, as an array. Null counts as empty.
 
     Counts and lengths enter by their logarithm and shares by the arcsine of their root, which evens out variances.
     """
@@ -120,7 +124,7 @@ def fit_quality_model(examples: DataFrame, pooling: float = POOLING, diagonal: f
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels(doc_id, label)`` and give each row of ``docs(doc_id, text)`` its ``score``.
 
-    Only the text enters a score. Null and empty texts get the same one, and texts of any length count whole. Rows with
+    Only the text enters a score. Null and blank texts get 0, and texts of any length count whole. Rows with
     a null or repeated id are scored like any other. Null labels are ignored, and 1 wins where labels disagree. Other
     columns are ignored, and no rows give no rows.
     """
@@ -180,20 +184,24 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     distinct_pairs, _ = _variety(owners[follows], first * len(words.vocabulary) + second, count)
     distinct_lines, _ = _variety(owners_of(lines.bounds), lines.codes, count)
 
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.arcsin(np.sqrt(part / (whole + 1)))
+    def ratio(part: np.ndarray, whole: np.ndarray, usual: float) -> np.ndarray:
+        trust = n_words / (n_words + _PRIOR_WORDS)
+        return trust * part / np.maximum(whole, 1) + (1 - trust) * usual
+
+    def share(part: np.ndarray, whole: np.ndarray, usual: float = 0.0) -> np.ndarray:
+        return np.arcsin(np.sqrt(ratio(part, whole, usual)))
 
     columns = {
-        "words": np.log1p(n_words),
-        "word_length": np.log1p(visible / np.maximum(n_words, 1)),
-        "line_length": np.log1p(n_words / np.maximum(n_lines, 1)),
-        "capitals": share(tally[_CAPITAL], visible),
+        "words": np.log1p(n_words / _PRIOR_WORDS),
+        "word_length": np.log(ratio(visible, n_words, 5)),
+        "line_length": np.log(ratio(n_words, n_lines, 40)),
+        "capitals": share(tally[_CAPITAL], visible, 0.02),
         "digits": share(tally[_DIGIT], visible),
         "symbols": share(tally[_SYMBOL], visible),
-        "punctuation": share(tally[_PUNCTUATION], visible),
-        "short_words": share(np.bincount(owners, _is_short(words), count), n_words),
-        "distinct_words": share(distinct_words, n_words),
-        "commonest_word": share(np.maximum(commonest - 1, 0), n_words),
+        "punctuation": share(tally[_PUNCTUATION], visible, 0.03),
+        "short_words": share(np.bincount(owners, _is_short(words), count), n_words, 0.35),
+        "distinct_words": share(distinct_words, n_words, 0.85),
+        "commonest_word": share(np.maximum(commonest - 1, 0), n_words, 0.05),
         "doubled_words": share(np.bincount(owners[follows], first == second, count), n_pairs),
         "repeated_word_pairs": share(n_pairs - distinct_pairs, n_pairs),
         "repeated_lines": share(n_lines - distinct_lines, n_lines),

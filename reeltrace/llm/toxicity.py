@@ -3,6 +3,7 @@
 import math
 import re
 import unicodedata
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -35,7 +36,9 @@ _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!]{1,2}[^\W_]+)*")
 
 _COUNTING_BYTES = 8 * 1024 * 1024
 _COUNTING_ROWS = 8192
-_PRIOR_OCCURRENCES = 0.2
+_SURE_SHARE = 0.3
+_SURE_WEIGHT = 1.5
+_PRIOR_OCCURRENCES = 0.5
 _NEGLIGIBLE_WEIGHT = 0.02
 _FITTING_STEPS = 400
 
@@ -74,15 +77,17 @@ class Lexicon:
             matcher = _Matcher(self)
             kind = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "counts": pa.list_(pa.float64())})
             for texts in batches:
-                yield pa.array([matcher.assess(text) for piece in pieces(texts) for text in decoded(texts[piece])], kind)
+                assessed = [matcher.assess(text) for piece in pieces(texts) for text in decoded(texts[piece])]
+                yield pa.array(assessed, kind)
 
         return F.arrow_udf(assess_batches, "score double, terms array<string>, counts array<double>")(text)
 
 
 # Common English abuse, to start from. One strong term makes a short text toxic, and it takes two mild ones.
+_STRONG = ("asshole", "bastard", "bitch", "fuck you", "idiot", "imbecile", "kill yourself", "moron", "scum")
+_MILD = ("dumb", "jerk", "loser", "pathetic", "shut up", "stupid", "trash", "ugly", "worthless")
 STARTER_LEXICON = Lexicon(
-    dict.fromkeys(("asshole", "bastard", "bitch", "fuck you", "idiot", "imbecile", "kill yourself", "moron", "scum"), 2.0)
-    | dict.fromkeys(("dumb", "jerk", "loser", "pathetic", "shut up", "stupid", "trash", "ugly", "worthless"), 0.8),
+    dict.fromkeys(_STRONG, 2.0) | dict.fromkeys(_MILD, 0.8),
     ("idiot proof", "idiot savant", "jerk chicken", "knee jerk", "pond scum", "soap scum", "trash bag", "trash can"),
 )
 
@@ -104,8 +109,9 @@ def learn_lexicon(
     labels = join_side(binary_labels(labels))
     texts = docs.select("doc_id", "text")
     known = {" ".join(fold(term)) for term in starter.weights}
-    learned = [word for word in _suspect_words(texts.join(labels, "doc_id"), max_terms) if word not in known]
-    trial = replace(starter, weights=dict.fromkeys(learned, 0.0) | dict(starter.weights))
+    suspects = _suspect_words(texts.join(labels, "doc_id"), max_terms)
+    learned = {word: weight for word, weight in suspects.items() if word not in known}
+    trial = replace(starter, weights=learned | dict(starter.weights))
 
     sample = texts.join(join_side(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)), "doc_id")
     found = sample.select("doc_id", "label", trial.assess(F.col("text")).alias("found"))
@@ -163,29 +169,35 @@ class _Matcher:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each label a word occurs, summed over several megabytes at a time."""
+    """In how many documents a word is ``seen`` and how many are ``toxic``, summed over several megabytes at a time.
+
+    Each toxic document also sets one bit of ``contexts``, by the word that precedes this one. Its copies set the same.
+    """
     for batch in batches:
         for piece in pieces(batch["text"], _COUNTING_BYTES, _COUNTING_ROWS):
-            counts = (Counter(), Counter())
+            seen, toxic, contexts = Counter(), Counter(), Counter()
             for label, text in zip(batch["label"][piece].to_pylist(), decoded(batch["text"][piece]), strict=True):
-                counts[label].update(set(fold(text)))
-            for label, counted in enumerate(counts):
-                yield pa.record_batch(
-                    {
-                        "word": pa.array(counted, pa.string()),
-                        "label": np.full(len(counted), label),
-                        "documents": pa.array(counted.values(), pa.int64()),
-                    }
-                )
-
-
-def _suspect_words(labelled: DataFrame, limit: int) -> list[str]:
-    """The words that are mostly found in toxic documents, ranked by how surely: the Wilson bound of that share."""
-    counts = labelled.select("label", "text").mapInArrow(_count_words, "word string, label long, documents long")
-    totals = counts.groupBy("word").agg(F.expr("sum(label * documents) AS toxic"), F.expr("sum(documents) AS seen"))
-    surely = F.expr("(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / seen) + 1)) / (seen + 4)")
-    suspects = totals.where("toxic >= 2 AND 2 * toxic > seen").orderBy(surely.desc(), "word").limit(limit)
-    return [row.word for row in suspects.collect()]
+                words = fold(text)
+                seen.update(set(words))
+                for word, before in dict(zip(words, ["", *words], strict=False)).items() if label else ():
+                    toxic[word] += 1
+                    contexts[word] |= 1 << zlib.crc32(before.encode()) % 63
+            counts = [pa.array([counter[word] for word in seen], pa.int64()) for counter in (seen, toxic, contexts)]
+            yield pa.record_batch([pa.array(seen, pa.string()), *counts], ["word", "seen", "toxic", "contexts"])
+
+
+def _suspect_words(labelled: DataFrame, limit: int) -> dict[str, float]:
+    """The words that most surely lean to toxic documents, by the Wilson bound of that share, with prior weights.
+
+    The number of different contexts is the size of the sample, so many copies of one rant do not make its words sure.
+    """
+    schema = "word string, seen long, toxic long, contexts long"
+    totals = labelled.select("label", "text").mapInArrow(_count_words, schema).groupBy("word")
+    totals = totals.agg(F.expr("sum(toxic) / sum(seen) AS share"), F.expr("bit_count(bit_or(contexts)) AS uses"))
+    at_least = "(uses + 4.5 - 3 * sqrt(uses * (1 - share) + 2.25)) / (uses / share + 9) AS at_least"
+    suspects = totals.where("uses >= 2 AND share > 0.5").selectExpr("word", at_least)
+    suspects = suspects.orderBy(F.desc("at_least"), "word").limit(limit)
+    return {word: _SURE_WEIGHT if at_least >= _SURE_SHARE else 0.0 for word, at_least in suspects.collect()}
 
 
 def _fit_weights(priors: Mapping[str, float], examples: list) -> dict[str, float]:
