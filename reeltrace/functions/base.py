@@ -46,3 +46,19 @@ def first_that_holds(cases: Iterable[tuple[Column, object]], otherwise: object =
     for condition, value in others:
         chain = chain.when(condition, value)
     return chain.otherwise(otherwise)
+
+
+def interleave(gaps: Column, fillings: Column) -> Column:
+    """The strings of two arrays joined in turns, starting with ``gaps``."""
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+
+
+def rewrite_matches(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """``text`` with ``rewrite(match)`` in the place of each match of ``pattern``."""
+    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite)
+    return F.when(text.rlike(pattern), interleave(F.split(text, pattern), matches)).otherwise(text)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is mentioned. Lambdas share no subexpressions."""
+    return F.get(F.transform(F.array(value), use), 0)
