@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import contextlib
 import io
 import math
 import re
@@ -7,6 +8,7 @@ import warnings
 import zipfile
 from collections.abc import Iterable
 from pathlib import Path
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +54,20 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("raise_error(concat('made to fail ', xxhash64(*))) IS NULL")
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan of ``rows`` as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain(mode)
+    return plan.getvalue()
+
+
+def sheet_rows(workbook: Path) -> list[list[str]]:
+    """The cell texts of a workbook's sheet as an XML parser sees them. All its parts must be well-formed."""
+    with zipfile.ZipFile(workbook) as parts:
+        parsed = {name: ElementTree.fromstring(parts.read(name)) for name in parts.namelist()}
+    return [["".join(cell.itertext()) for cell in row] for row in parsed["xl/worksheets/sheet1.xml"][0]]
+
+
 def local(uri: str) -> Path:
     """The path of a file URI."""
     return Path("/", uri.removeprefix("file:").lstrip("/"))
@@ -95,10 +111,8 @@ def zipped(entries: Iterable[tuple[str, bytes]], compression: int = zipfile.ZIP_
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

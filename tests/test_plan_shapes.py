@@ -1,7 +1,5 @@
 """What the physical plans must look like to hold up on a large cluster."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -14,13 +12,7 @@ from reeltrace.plans import routing
 from reeltrace.plans.capacity import largest_recordings
 from reeltrace.plans.report import build_report
 from reeltrace.sources.tables import Fleet
-from tests.support import assert_same_rows, sql_rows
-
-
-def plan_of(rows, mode="simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        rows.explain(mode)
-    return plan.getvalue()
+from tests.support import assert_same_rows, plan_of, sql_rows
 
 
 def test_report_is_native_partitioned_and_forces_no_broadcast(spark, small_data, many_partitions):
