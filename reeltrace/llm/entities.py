@@ -5,16 +5,18 @@ A *mention* is a stretch of text that one of the patterns matches. It divides in
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltrace.functions.base import any_of
+
 # Common given names by script and gender. A name is only ever replaced by another of its own list.
 GIVEN_NAMES = {
-    "latin female": "Alice Ana Anna Carmen Claire Elena Emma Isabel Jane Julia Laura Maria Marie Mary Sarah Sophie".split(),
-    "latin male": "Carlos Daniel David Hans James João John José Juan Luis Michael Paul Peter Pierre Robert Thomas".split(),
+    "latin female": "Alice Ana Anna Carmen Claire Elena Emma Isabel Jane Julia Maria Marie Mary Sarah Sophie".split(),
+    "latin male": "Carlos Daniel David Hans James João John José Juan Michael Paul Peter Pierre Robert Thomas".split(),
     "cyrillic female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "cyrillic male": "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     "greek female": "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
@@ -23,6 +25,7 @@ GIVEN_NAMES = {
 TITLES = ("Dr", "Frau", "Herr", "Miss", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 SECRET_LABELS = ("api_key", "apikey", "passwd", "password", "secret", "token")
 
+_KEY_PREFIXES = ("AKIA", "ASIA")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++){0,3}"
 _WORD_START = r"(?<![\p{L}\p{N}])"
@@ -32,7 +35,7 @@ _WORD_END = r"(?![\p{L}\p{N}])"
 _FORMATS = (
     ("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     ("secret", rf"(?i:{'|'.join(SECRET_LABELS)})[\"']? ?[=:] ?[\"']?", r"(?=[^\s\"',;]{0,64}\d)[^\s\"',;]{5,}[\w=]"),
-    ("secret", "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-", r"[A-Za-z0-9_-]{16,}"),
+    ("secret", "|".join([*_KEY_PREFIXES, "gh[pousr]_", "sk-", "xox[abp]-"]), r"[A-Za-z0-9_-]{16,}"),
     ("ip", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     ("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     ("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}"),
@@ -41,16 +44,6 @@ _FORMATS = (
 )
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is mentioned. Lambdas share no subexpressions."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def interleave(gaps: Column, fillings: Column) -> Column:
-    """The strings of two arrays joined in turns, starting with ``gaps``."""
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
-
-
 @dataclass(frozen=True)
 class Detector:
     """Finds e-mail addresses, credentials, IPv4 addresses, card, national id and phone numbers, and people.
@@ -65,12 +58,18 @@ class Detector:
     def pattern(self) -> str:
         """The regular expression of a mention."""
         formats = "|".join(f"(?:{context})(?:{value})" for _, context, value in _FORMATS)
-        # Most words are plain and in lower case. Passing over them at once saves trying every format on each.
-        return rf"(?![a-z]{{1,64}}+(?:[,.]?\s(?![=:])|$)|\s){_WORD_START}(?:{formats}|{self._person}){_WORD_END}"
+        # Most places lie in or before a plain lower-case word. Ruling those out first saves trying every format there.
+        return rf"(?<![a-z])(?![a-z]++[,.]?\s(?![=:])|\s){_WORD_START}(?:{formats}|{self._person}){_WORD_END}"
+
+    def finds_any(self, text: Column) -> Column:
+        """Whether ``text`` has a mention. Without a digit, a sign or a key's prefix, that can only be a person."""
+        may_have_format = any_of([text.rlike("[0-9@_-]"), *map(text.contains, _KEY_PREFIXES)])
+        found = F.when(may_have_format, text.rlike(self.pattern)).otherwise(text.rlike(self._person + _WORD_END))
+        return F.coalesce(found, F.lit(False))
 
     def pattern_for(self, text: Column) -> Column:
         """``pattern``, widened by the surnames that ``text`` introduces."""
-        people = F.regexp_extract_all(text, F.lit(_WORD_START + self._person + _WORD_END), 0)
+        people = F.regexp_extract_all(text, F.lit(self._person + _WORD_END), 0)
         words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_CAPITALISED), 0)
         surnames = F.array_except(words, F.lit([*self._names, *TITLES]))
         # The last choice never matches. It keeps the group from being empty.
@@ -105,4 +104,5 @@ class Detector:
     @property
     def _person(self) -> str:
         names = "|".join([*map(re.escape, self._names), "(?!)"])
-        return rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? {_CAPITALISED}|(?:{names}){_WORD_END})(?: {_CAPITALISED}){{0,2}}"
+        titled = rf"(?:{'|'.join(TITLES)})\.? {_CAPITALISED}"
+        return rf"(?=\p{{Lu}}){_WORD_START}(?:{titled}|(?:{names}){_WORD_END})(?: {_CAPITALISED}){{0,2}}"

@@ -28,7 +28,7 @@ DEFAULT_TOPIC = "general"
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-9
 
-# Where a target cannot be met, a factor would grow or shrink without end.
+# Where a target cannot be met, a factor would grow without end.
 _FACTOR_LIMIT = 1e12
 _POOLED = 0
 
@@ -193,7 +193,7 @@ def _rake(
         for column, marginal in enumerate(wanted):
             reached = expected(column)
             ratio = np.divide(marginal, reached, out=np.ones(len(marginal)), where=reached > 0)
-            factors[column] = np.clip(factors[column] * ratio, (ratio > 0) / _FACTOR_LIMIT * (reached > 0), _FACTOR_LIMIT)
+            factors[column] = np.minimum(factors[column] * ratio, _FACTOR_LIMIT)
         if np.abs(rates() - before).max(initial=0) < TOLERANCE:
             break
     return factors, [expected(column) for column in range(len(wanted))]

@@ -158,7 +158,7 @@ def _unsettled_tiles(candidates: DataFrame, cell_bytes: int) -> DataFrame:
     # Strays get cells of their own, so a large group is sent to few tiles when few documents lie outside it.
     placed = materialize(_in_cells(involved, ["pivot", "stray"], cell_bytes))
     placed = placed.select("doc_id", "group", "cell", F.inline("roles"))
-    partners = materialize(placed.groupBy("bucket", F.col("cell").alias("partner")).agg(F.max("outside").alias("mixed")))
+    partners = materialize(placed.groupBy("bucket", F.expr("cell AS partner")).agg(F.max("outside").alias("mixed")))
     meetings = placed.where("outside").join(partners, "bucket")
     meetings = meetings.unionByName(placed.where("NOT outside").join(partners.where("mixed"), "bucket"))
     tile = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))

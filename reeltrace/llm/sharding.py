@@ -184,17 +184,19 @@ def _level(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
         put(slot, shard)
         heapq.heapreplace(by_load, (loads[shard], len(held[shard]), shard))
 
-    allowed = TOLERANCE * sum(sizes) / shards
+    mean = sum(sizes) / shards
     while True:
         emptiest, *others = sorted(range(shards), key=loads.__getitem__)
         for donor in reversed(others):
             gap = loads[donor] - loads[emptiest]
             movable = [slot for slot in held[donor] if 0 < sizes[slot] < gap]
-            if movable and gap > allowed:
+            if movable and gap > TOLERANCE * mean:
                 break
         else:
             return shard_of
-        slot = min(movable, key=lambda slot: (abs(gap - 2 * sizes[slot]), slot))
+        # Aiming at the mean keeps a donor from giving away what it would have to get back.
+        wanted = min(loads[donor] - mean, mean - loads[emptiest])
+        slot = min(movable, key=lambda slot: (abs(sizes[slot] - wanted), slot))
         held[donor].remove(slot)
         loads[donor] -= sizes[slot]
         put(slot, emptiest)

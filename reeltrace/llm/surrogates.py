@@ -13,16 +13,18 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.functions.base import interleave, with_value
 from reeltrace.llm.corpus import constant, read_table
-from reeltrace.llm.entities import Detector, interleave, with_value
+from reeltrace.llm.entities import Detector
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.rows import computed_once, first_per_key, stack
+from reeltrace.operators.rows import first_per_key, stack
 from reeltrace.storage.scratch import materialize
 
 KEY_SETTING = "spark.reeltrace.surrogates.secret"
 
 # A character is replaced within the first alphabet that has it, which keeps script, case and a pronounceable shape.
-_SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâãäéèêíóôõöúü", "аеиоуыэюя", "бвгдзклмнпрстфхцчш", "αεηιουω", "βγδθκλμνπρστφχ")
+_VOWELS = ("aeiou", "áàâãäéèêíóôõöúü", "аеиоуыэюя", "αεηιουω")
+_SOUNDS = (*_VOWELS, "bcdfghjklmnpqrstvwxyz", "бвгдзклмнпрстфхцчш", "βγδθκλμνπρστφχ")
 _ALPHABETS = (string.digits, *_SOUNDS, *(letters.upper() for letters in _SOUNDS))
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
@@ -49,8 +51,8 @@ def replace_entities(docs: DataFrame, key: bytes, detector: Detector = Detector(
     rows give no rows.
     """
     texts = docs.select("doc_id", "text")
-    affected = F.coalesce(F.col("text").rlike(detector.pattern), F.lit(False))
-    searched = computed_once(texts.where(affected).withColumn("pattern", detector.pattern_for(F.col("text"))), "pattern")
+    affected = detector.finds_any(F.col("text"))
+    searched = texts.where(affected).withColumn("pattern", detector.pattern_for(F.col("text")))
     cut = materialize(
         searched.select(
             F.monotonically_increasing_id().alias("row"),
