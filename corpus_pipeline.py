@@ -12,34 +12,40 @@ from reeltrace.llm.language import keep_identified, train_language_model
 from reeltrace.llm.mixing import sample_mixture
 from reeltrace.llm.near_duplicates import drop_near_duplicates
 from reeltrace.llm.sharding import assign_shards
+from reeltrace.session import tune
 from reeltrace.storage.scratch import materialize, scratch_folder
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    tune(spark)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, those without letters and those whose language is a toss-up. Fill in a missing ``lang``."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(spark, docs)
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, once. Blank texts and rows without an id all stay."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(spark, docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark. Null and empty texts stay."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_documents(docs.select(*DOCUMENT_COLUMNS), found.where("contaminated"))
+    return without_documents(_documents(spark, docs), found.where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to flatter shares of sources, languages and topics. Null is a value like any other."""
-    return sample_mixture(docs.select(*DOCUMENT_COLUMNS))
+    return sample_mixture(_documents(spark, docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its shard and its position there."""
-    placed = assign_shards(docs, scratch_folder(spark, "slot-map"))
+    placed = assign_shards(_documents(spark, docs), scratch_folder(spark, "slot-map"))
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
 
 
