@@ -2,7 +2,7 @@
 
 
 class ReeltraceError(Exception):
-    """A job refused to run; whatever it had published before is untouched."""
+    """A job refused to run or to finish; the tables that it had published before are untouched."""
 
 
 class MissingInputError(ReeltraceError):
@@ -15,3 +15,7 @@ class ConfigurationError(ReeltraceError):
 
 class ConcurrentWriteError(ReeltraceError):
     """Another run published to the same output in the meantime, so this one did not."""
+
+
+class UnwritableOutputError(ReeltraceError):
+    """A file could not be put under its name, as when another program holds the one that is there."""

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches
-from reeltrace.operators.joins import having_key_in
 from reeltrace.operators.rows import first_per_key, stack
 from reeltrace.plans.matching import attach_status, attach_task, first_recordings, keyed_jobs, task_offers
 from reeltrace.plans.report import (
@@ -21,8 +20,8 @@ from reeltrace.plans.report import (
 )
 from reeltrace.session import run_concurrently
 from reeltrace.sources.tables import Fleet, Records
-from reeltrace.storage.filesystem import Folder
-from reeltrace.storage.merged import SMALL_BATCH_SHARE, MergedTable
+from reeltrace.storage.journal import Journal
+from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -30,6 +29,10 @@ log = logging.getLogger(__name__)
 _TASK_KEY = ["lookup_kind", "lookup_key"]
 _WANTED_TASKS = "stack(2, 'id', file_guid, 'title', clean_name) AS (lookup_kind, lookup_key)"
 
+_JOBS_SCHEMA = "job_key string, row_seq bigint, job_status string"
+_DEPENDENTS_SCHEMA = "lookup_kind string, lookup_key string, dependent_kind string, dependent_key string"
+_STORED_REPORT_SCHEMA = f"{REPORT_SCHEMA}, added_in int, changed_in int"
+
 
 class LiveReport:
     """A stored report, and the four reduced tables from which any of its rows can be made again.
@@ -37,23 +40,27 @@ class LiveReport:
     A new row can change an old recording: a job row its status, a task row its match, a late file row its name. So
     beside the report lie the first row per file, the last task per id and title, the last status per job, and each
     file's combined locations. Merging into these is repeatable, which makes a batch safe to apply again after a stop.
+
+    A fifth table leads back from a job to its tasks, and from a task's id or title to the files that name it. With it
+    every lookup is by the key that a table is bucketed on, so a batch opens only the buckets of what it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_batch_share: float = SMALL_BATCH_SHARE):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._small_batch_share = small_batch_share
-        self._applied = Folder(spark, f"{root}/applied")
+        self._applied = Journal(spark, f"{root}/applied")
         self._recordings = MergedTable(
             spark,
             f"{root}/recordings",
             "file_key string, row_seq bigint, file_name string, clean_name string, file_guid string",
             lambda rows: first_per_key(rows, "file_key", "row_seq"),
+            bucket_by=["file_key"],
         )
         self._locations = MergedTable(
             spark,
             f"{root}/locations",
             "file_key string, alta_seq bigint, alta_path string, baixa_seq bigint, baixa_path string, max_bytes double",
             combine_locations,
+            bucket_by=["file_key"],
         )
         self._tasks = MergedTable.keeping_last(
             spark,
@@ -61,12 +68,16 @@ class LiveReport:
             "lookup_kind string, lookup_key string, row_seq bigint, job_key string, duration_tc string",
             _TASK_KEY,
             "row_seq",
+            bucket_by=_TASK_KEY,
         )
         self._jobs = MergedTable.keeping_last(
-            spark, f"{root}/jobs", "job_key string, row_seq bigint, job_status string", ["job_key"], "row_seq"
+            spark, f"{root}/jobs", _JOBS_SCHEMA, ["job_key"], "row_seq", bucket_by=["job_key"]
+        )
+        self._dependents = MergedTable(
+            spark, f"{root}/dependents", _DEPENDENTS_SCHEMA, lambda rows: rows.distinct(), bucket_by=_TASK_KEY
         )
         self._report = MergedTable.keeping_last(
-            spark, f"{root}/report", f"{REPORT_SCHEMA}, added_in int, changed_in int", ["id"], "changed_in"
+            spark, f"{root}/report", _STORED_REPORT_SCHEMA, ["id"], "changed_in", bucket_by=["id"]
         )
 
     def read(self) -> DataFrame:
@@ -75,58 +86,66 @@ class LiveReport:
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied in full, or 0."""
-        return max(map(int, self._applied.glob("[0-9]*")), default=0)
+        return self._applied.last(0)
 
     def apply(self, batch: Records, number: int) -> None:
         """Bring the report up to date with ``batch``. Numbers count up from 1; one already applied is skipped."""
         if number <= self.last_batch():
             log.warning("batch %d is not newer than the stored report, and is skipped", number)
             return
-        merges = run_concurrently(
-            self._spark,
-            [
-                partial(self._recordings.merge, first_recordings(batch.files)),
-                partial(self._locations.merge, location_facts(batch.locations)),
-                partial(self._tasks.merge, task_offers(batch.tasks)),
-                partial(self._jobs.merge, keyed_jobs(batch.jobs)),
-            ],
-        )
-        batch_bytes = sum(merge.batch_bytes for merge in merges)
-        if batch_bytes <= self._small_batch_share * sum(merge.table_bytes for merge in merges):
-            with scratch_scope(self._spark):
-                self._refresh(self._touched_files(*[merge.rows for merge in merges]), number)
-        else:
-            self._refresh(None, number)
-        self._applied.touch(str(number))
-
-    def _touched_files(self, files: DataFrame, locations: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:
-        """The files whose report row the merged rows may change, directly or by way of a task or its job."""
-        tasks_of_jobs = having_key_in(self._tasks.unfolded(), jobs.select("job_key"))
-        touched_tasks = materialize(stack([tasks, tasks_of_jobs]).select(*_TASK_KEY))
-        dependent = having_key_in(self._recordings.unfolded().selectExpr("file_key", _WANTED_TASKS), touched_tasks)
-        return materialize(stack(rows.select("file_key") for rows in (files, locations, dependent)).distinct())
-
-    def _refresh(self, files: DataFrame | None, number: int) -> None:
-        """Make the rows of ``files``, or of all files, again, and upsert those that differ from the stored ones.
-
-        For a few files, each stored table is narrowed to what they need before anything is shuffled.
-        """
-        if files is None:
-            recordings, tasks, jobs = self._recordings.read(), self._tasks.read(), self._jobs.read()
-        else:
-            recordings = materialize(self._recordings.read(matching=files))
-            tasks = materialize(self._tasks.read(matching=recordings.selectExpr(_WANTED_TASKS)))
-            jobs = self._jobs.read(matching=tasks.select("job_key"))
-        by_id = tasks.where("lookup_kind = 'id'").withColumnRenamed("lookup_key", "task_key")
-        by_title = tasks.where("lookup_kind = 'title'").withColumnRenamed("lookup_key", "title_key")
-        matched = attach_status(attach_task(recordings, by_id, by_title), jobs)
-        fresh = format_report(attach_locations(matched, self._locations.read(matching=files)))
-        stored = self._report.read(matching=None if files is None else files.toDF("id"))
-        changes = compare_reports(stored, fresh).selectExpr(
+        with scratch_scope(self._spark):
+            self._refresh(self._merge(batch), number)
+        self._applied.write(self._applied.length() + 1, number)
+
+    def _merge(self, batch: Records) -> DataFrame:
+        """Store ``batch``, and return the files whose row it may change: directly, or by way of a task or its job."""
+
+        def tasks_of_jobs() -> DataFrame:
+            jobs = self._jobs.merge(keyed_jobs(batch.jobs))
+            return self._dependents_of(jobs.selectExpr("'job'", "job_key"))
+
+        merges = [
+            partial(self._recordings.merge, first_recordings(batch.files)),
+            partial(self._locations.merge, location_facts(batch.locations)),
+            partial(self._tasks.merge, task_offers(batch.tasks)),
+            tasks_of_jobs,
+        ]
+        files, locations, tasks, older_tasks = run_concurrently(self._spark, merges)
+
+        # The batch's own files and tasks count as touched anyway, so it does not matter whether their links are in yet.
+        def touched_files() -> DataFrame:
+            dependent = self._dependents_of(materialize(tasks.select(*_TASK_KEY).union(older_tasks)))
+            direct = stack(rows.select("file_key") for rows in (files, locations))
+            return materialize(direct.union(dependent.select("dependent_key")).distinct())
+
+        links = files.selectExpr(_WANTED_TASKS, "'file' AS dependent_kind", "file_key AS dependent_key")
+        links = links.union(tasks.selectExpr("'job'", "job_key", *_TASK_KEY)).where("lookup_key IS NOT NULL")
+        return run_concurrently(self._spark, [touched_files, partial(self._dependents.merge, links)])[0]
+
+    def _dependents_of(self, keys: DataFrame) -> DataFrame:
+        return self._dependents.read(matching=keys.toDF(*_TASK_KEY)).select("dependent_kind", "dependent_key")
+
+    def _refresh(self, files: DataFrame, number: int) -> None:
+        """Make the rows of ``files`` again, and upsert those that differ from the stored ones."""
+        reads = [
+            partial(self._matched, files),
+            partial(self._locations.read, matching=files),
+            partial(self._report.read, matching=files.toDF("id")),
+        ]
+        matched, locations, stored = run_concurrently(self._spark, reads)
+        changes = compare_reports(stored, format_report(attach_locations(matched, locations))).selectExpr(
             *REPORT_COLUMNS, f"coalesce(old.added_in, {number}) AS added_in", f"{number} AS changed_in"
         )
         self._report.merge(changes)
 
+    def _matched(self, files: DataFrame) -> DataFrame:
+        recordings = materialize(self._recordings.read(matching=files))
+        tasks = materialize(self._tasks.read(matching=recordings.selectExpr(_WANTED_TASKS)))
+        jobs = self._jobs.read(matching=tasks.select("job_key"))
+        by_id = tasks.where("lookup_kind = 'id'").withColumnRenamed("lookup_key", "task_key")
+        by_title = tasks.where("lookup_kind = 'title'").withColumnRenamed("lookup_key", "title_key")
+        return attach_status(attach_task(recordings, by_id, by_title), jobs)
+
 
 def audit_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_starts: tuple[date, ...] = BATCH_STARTS

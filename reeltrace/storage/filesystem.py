@@ -1,13 +1,19 @@
 """The few file operations that jobs need besides Spark's readers and writers."""
 
+import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+T = TypeVar("T")
+
+_RETRY_SECONDS = (0.05, 0.25)
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -45,9 +51,17 @@ class Folder:
         """The bytes stored under ``name``."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create the empty file ``name``, and the folders that lead to it."""
-        self._fs.create(self._child(name), False).close()
+    def read_text(self, name: str) -> str:
+        """The content of the small file ``name``."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def create_text(self, name: str, text: str = "") -> bool:
+        """Make the small file ``name`` appear with all of its ``text`` at once. False if it is there already."""
+        hidden = self._child(f"_{uuid.uuid4().hex}.tmp")
+        with closing(self._fs.create(hidden, False)) as stream:
+            stream.write(text.encode())
+        return not self.has(name) and self._fs.rename(hidden, self._child(name))
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new, random name that goes away when the application ends, and return its URI."""
@@ -90,3 +104,13 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
         _connections[scheme, authority] = arrow_fs.FileSystem.from_uri(address)
     filesystem, root = _connections[scheme, authority]
     return filesystem, root.rstrip("/") + rest.removeprefix(f"//{authority}")
+
+
+def with_retries(access: Callable[[], T]) -> T:
+    """The result of a file ``access``, which is tried again after short pauses if storage reports an error."""
+    for pause in _RETRY_SECONDS:
+        try:
+            return access()
+        except OSError:
+            time.sleep(pause)
+    return access()

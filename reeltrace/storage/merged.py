@@ -1,88 +1,100 @@
 """A stored table that takes upserts at the cost of the batch, not of the table."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltrace.operators.joins import having_key_in
 from reeltrace.operators.rows import last_per_key
-from reeltrace.storage.versions import Version, Versions, read_folders
+from reeltrace.storage.journal import Journal
+from reeltrace.storage.versions import Version, Versions, read_folders, read_partitioned
 
-# Up to this share of a table, it pays to find out what a batch touches; beyond it, redoing everything is cheaper.
-SMALL_BATCH_SHARE = 0.1
-
-
-class Merge(NamedTuple):
-    """A merged batch, reduced to one row per key, with its stored size and that of the table including it."""
-
-    rows: DataFrame
-    batch_bytes: int
-    table_bytes: int
+_BUCKET = "bucket"
 
 
 class MergedTable:
     """One row per key, kept as Parquet segments that are folded together as they pile up.
 
-    Keys are GUIDs, so every batch touches every file of the table, and rewriting what is touched would mean rewriting
-    everything. A merge therefore writes only the batch, and a read reduces the few segments that are not folded yet.
+    Keys are GUIDs, so a sizeable batch touches every file of the table, and rewriting what is touched would mean
+    rewriting everything. A merge therefore writes only the batch, and a read reduces the few segments that are not
+    folded yet. Segments are partitioned by a hash of the key columns ``bucket_by``, if given, so that looking up a few
+    keys opens only their buckets. There are as many as the session had shuffle partitions when the table was made.
 
     ``combine`` reduces rows to one per key. It must not care about the order, grouping or repetition of its input,
     as "keep the highest ``row_seq``" does not. Batches may then come in any order, and come again after a stop.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame], fold_at: int = 4
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fold_at: int = 4,
+        bucket_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._versions = Versions(spark, root)
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._combine = combine
         self._fold_at = fold_at
+        self._bucket_by = bucket_by
 
     @classmethod
     def keeping_last(cls, spark: SparkSession, root: str, schema: str, keys: list[str], order: str, **options):
         """A table in which a row takes the place of the stored one if its ``order`` is higher."""
         return cls(spark, root, schema, lambda rows: last_per_key(rows, keys, order), **options)
 
-    def merge(self, rows: DataFrame) -> Merge:
-        """Merge ``rows``, which have at least the table's columns, into the table: wholly or not at all."""
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Merge ``rows``, which have at least the table's columns, wholly or not at all. Returns one of them per key."""
         with self._versions.draft() as folder:
-            self._combine(rows.select(*self._schema.names)).write.parquet(folder)
-        segments = self._versions.live()
-        sizes = [self._versions.folder.size_of(segment.name) for segment in segments]
-        self._fold_newest(segments, sizes)
-        return Merge(self._rows(segments[-1:]), sizes[-1], sum(sizes))
+            self._write(rows.select(*self._columns), folder)
+        merged = self._rows([self._versions.latest()])
+        if due := self._versions.due_for_folding(self._fold_at):
+            self._fold(due)
+        return merged
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching``, whose columns are key columns."""
+        """The table, or only its rows that agree with a row of ``matching``: key columns that include ``bucket_by``."""
         segments = self._versions.live()
-        rows = self._rows(segments)
+        rows = self._rows(segments, matching)
         if matching is not None:
             rows = having_key_in(rows, matching)
         return self._combine(rows) if len(segments) > 1 else rows
 
-    def unfolded(self) -> DataFrame:
-        """Every current row along with some outdated ones, without a shuffle: enough to search for keys."""
-        return self._rows(self._versions.live())
-
     def compact(self) -> None:
         """Fold everything into one segment, which any Parquet reader can take as the table."""
         segments = self._versions.live()
         if len(segments) > 1:
             self._fold(segments)
 
-    def _rows(self, segments: list[Version]) -> DataFrame:
-        return read_folders(self._spark, self._schema, [segment.uri for segment in segments])
+    @cached_property
+    def _bucket(self) -> Column:
+        layout = Journal(self._spark, f"{self._versions.folder.uri}/_buckets")
+        if not layout.length():
+            layout.write(1, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        return F.pmod(F.hash(*self._bucket_by), F.lit(layout.entry(1)))
+
+    def _rows(self, segments: list[Version], near: DataFrame | None = None) -> DataFrame:
+        folders = [segment.uri for segment in segments]
+        if not (self._bucket_by and folders):
+            return read_folders(self._spark, self._schema, folders)
+        rows = read_partitioned(self._spark, f"{self._schema}, {_BUCKET} int", folders)
+        if near is not None:
+            rows = rows.where(F.col(_BUCKET).isin(near.agg(F.collect_set(self._bucket)).first()[0]))
+        return rows.drop(_BUCKET)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = self._combine(rows)
+        if self._bucket_by:
+            rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+        else:
+            rows.write.parquet(folder)
 
     def _fold(self, segments: list[Version]) -> None:
-        with self._versions.draft(replaces_from=segments[0].replaces_from) as folder:
-            self._combine(self._rows(segments)).write.parquet(folder)
-
-    def _fold_newest(self, segments: list[Version], sizes: list[int]) -> None:
-        """Fold a segment only with newer ones that add up to half its size, so a row is rewritten O(log n) times."""
-        for first in range(len(segments) - self._fold_at + 1):
-            if 2 * sum(sizes[first + 1 :]) >= sizes[first]:
-                self._fold(segments[first:])
-                return
+        with self._versions.draft(replaces_from=segments[0].number) as folder:
+            self._write(self._rows(segments), folder)

@@ -1,8 +1,8 @@
 """Replacing an output without ever touching the one that readers have.
 
 Spark's ``overwrite`` empties a folder before it writes, so a failed run would destroy the last good result. Here each
-run writes a new numbered folder and then puts a marker file in it. Readers see marked folders only. No rename is
-involved, so this holds on object stores too.
+run writes a new numbered folder and then adds a journal entry that names the live folders. Readers go by the newest
+entry, so their cost does not grow with the history. No folder is renamed, so this holds on object stores too.
 """
 
 import re
@@ -15,21 +15,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reeltrace.errors import ConcurrentWriteError, MissingInputError
-from reeltrace.operators.rows import no_rows
+from reeltrace.errors import MissingInputError
+from reeltrace.operators.rows import no_rows, stack
 from reeltrace.session import run_concurrently
 from reeltrace.storage.filesystem import Folder
+from reeltrace.storage.journal import Journal
 
-_MARKER = "_COMMITTED_FROM_"
 _FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. It takes the place of all versions from number ``replaces_from`` up to its own."""
+    """One finished write."""
 
     number: int
-    replaces_from: int
     name: str
     uri: str
 
@@ -39,6 +38,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.folder = Folder(spark, root)
+        self._journal = Journal(spark, f"{self.folder.uri}/_journal")
 
     @contextmanager
     def draft(self, replaces_from: int | None = None) -> Iterator[str]:
@@ -46,13 +46,12 @@ class Versions:
 
         It adds to the live versions, or takes the place of those numbered ``replaces_from`` and higher.
         """
-        before = self.live()
-        number = 1 + max(self._numbered().values(), default=0)
+        number = self._journal.length() + 1
+        first_replaced = number if replaces_from is None else replaces_from
+        kept = [version.name for version in self._live_after(number - 1) if version.number < first_replaced]
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder.uri}/{name}"
-        if self.live() != before:
-            raise ConcurrentWriteError(f"another run has written to {self.folder.uri}; run this one again")
-        self.folder.touch(f"{name}/{_MARKER}{number if replaces_from is None else replaces_from}")
+        self._journal.write(number, [*kept, name])
 
     def replacement(self) -> AbstractContextManager[str]:
         """A draft that takes the place of everything written before."""
@@ -60,13 +59,7 @@ class Versions:
 
     def live(self) -> list[Version]:
         """The finished versions that nothing has replaced, oldest first."""
-        live: list[Version] = []
-        for marker in reversed(self.folder.glob(f"v*/{_MARKER}*")):
-            name, replaces_from = marker.split(f"/{_MARKER}")
-            number = int(_FOLDER.fullmatch(name)[1])
-            if not live or number < live[-1].replaces_from:
-                live.append(Version(number, int(replaces_from), name, f"{self.folder.uri}/{name}"))
-        return live[::-1]
+        return self._live_after(self._journal.length())
 
     def latest(self) -> Version:
         """The version that was finished last."""
@@ -79,10 +72,24 @@ class Versions:
         """The replaced and abandoned folders, which a retention policy may remove once their readers are done."""
         live = {version.name: version.number for version in self.live()}
         newest = max(live.values(), default=0)
-        return [name for name, number in self._numbered().items() if name not in live and number < newest]
+        numbered = {name: int(match[1]) for name in self.folder.glob("v*") if (match := _FOLDER.fullmatch(name))}
+        return [name for name, number in numbered.items() if name not in live and number <= newest]
 
-    def _numbered(self) -> dict[str, int]:
-        return {name: int(match[1]) for name in self.folder.glob("v*") if (match := _FOLDER.fullmatch(name))}
+    def due_for_folding(self, at_least: int) -> list[Version]:
+        """The newest versions, if ``at_least`` that many are worth rewriting as one, or else none.
+
+        A version is folded only with newer ones that add up to half its size, so a row is rewritten O(log n) times.
+        """
+        live = self.live()
+        sizes = [self.folder.size_of(version.name) for version in live] if len(live) >= at_least else []
+        for first in range(len(sizes) - at_least + 1):
+            if 2 * sum(sizes[first + 1 :]) >= sizes[first]:
+                return live[first:]
+        return []
+
+    def _live_after(self, commit: int) -> list[Version]:
+        names = self._journal.entry(commit, [])
+        return [Version(int(_FOLDER.fullmatch(name)[1]), name, f"{self.folder.uri}/{name}") for name in names]
 
 
 def read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
@@ -90,6 +97,11 @@ def read_folders(spark: SparkSession, schema: StructType | str, folders: list[st
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
+def read_partitioned(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    """``read_folders`` for folders that are each partitioned, which Spark cannot take in one scan."""
+    return stack([no_rows(spark, schema), *(spark.read.schema(schema).parquet(folder) for folder in folders)])
+
+
 def publish(rows: DataFrame, root: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the table at ``root``, in place of the last one, and return it as read back."""
     spark = rows.sparkSession

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.operators.joins import having_key_in
-from reeltrace.operators.rows import last_per_key
+from reeltrace.operators.joins import lookup
 from reeltrace.plans.matching import keyed_jobs
-from reeltrace.storage.merged import SMALL_BATCH_SHARE, MergedTable
+from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 from reeltrace.storage.versions import Versions, publish, read_folders
 from reeltrace.streaming.feeds import replay, run_stream
@@ -19,14 +18,18 @@ class JobBoard:
     """The stored board, and each job's last row on every server that ever reported it.
 
     A job that moves on can take its group's latest update with it, so groups cannot be adjusted by differences. The
-    servers that an increment's jobs are on, or have left, are counted again instead.
+    servers that an increment's jobs are on, or have left, are counted again instead. The rows are kept bucketed
+    both by job and by server, so an increment opens only the buckets of its own jobs and their servers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_batch_share: float = SMALL_BATCH_SHARE):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._board = f"{root}/board"
-        self._jobs = MergedTable.keeping_last(spark, f"{root}/jobs", _JOBS_SCHEMA, ["job_key", "server_id"], "row_seq")
-        self._small_batch_share = small_batch_share
+        key = ["job_key", "server_id"]
+        self._by_job = MergedTable.keeping_last(spark, f"{root}/jobs", _JOBS_SCHEMA, key, "row_seq", bucket_by=key[:1])
+        self._by_server = MergedTable.keeping_last(
+            spark, f"{root}/servers", f"{_JOBS_SCHEMA}, latest_seq bigint", key, "latest_seq", bucket_by=key[1:]
+        )
 
     def read(self) -> DataFrame:
         """One row per server and status that has a job."""
@@ -35,24 +38,18 @@ class JobBoard:
 
     def apply(self, jobs: DataFrame) -> None:
         """Take in a batch of job rows. Doing so twice changes nothing."""
-        merge = self._jobs.merge(keyed_jobs(jobs))
-        known = self._jobs.unfolded()
-        if merge.batch_bytes > self._small_batch_share * merge.table_bytes:
-            publish(_count(known), self._board)
-            return
         with scratch_scope(self._spark):
-            servers = materialize(having_key_in(known, merge.rows.select("job_key")).select("server_id").distinct())
-            their_jobs = having_key_in(known, materialize(having_key_in(known, servers).select("job_key")))
-            untouched = self.read().join(servers, "server_id", "left_anti")
-            publish(untouched.unionByName(having_key_in(_count(their_jobs), servers)), self._board)
-
-
-def _count(sightings: DataFrame) -> DataFrame:
-    return (
-        last_per_key(sightings, "job_key", "row_seq")
-        .groupBy("server_id", "job_status")
-        .agg(F.count("*").alias("jobs"), F.max("updated_at").alias("last_update"))
-    )
+            touched = self._by_job.merge(keyed_jobs(jobs)).select("job_key")
+            sightings = materialize(self._by_job.read(matching=touched))
+            latest = sightings.groupBy("job_key").agg(F.max("row_seq").alias("latest_seq"))
+            servers = self._by_server.merge(lookup(sightings, latest, "job_key")).select("server_id").distinct()
+            recounted = (
+                self._by_server.read(matching=servers)
+                .where("row_seq = latest_seq")
+                .groupBy("server_id", "job_status")
+                .agg(F.count("*").alias("jobs"), F.max("updated_at").alias("last_update"))
+            )
+            publish(self.read().join(servers, "server_id", "left_anti").unionByName(recounted), self._board)
 
 
 def maintain_job_board(jobs: DataFrame, output: str, every: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from reeltrace.errors import ConcurrentWriteError, ConfigurationError, MissingInputError
 from reeltrace.session import run_concurrently
+from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from reeltrace.storage.versions import Versions, publish, publish_together, read_published
@@ -71,6 +72,33 @@ def test_merged_table_through_folds_repeats_and_a_stop(spark, output):
     assert_same_rows(read_published(spark, output), expected)
 
 
+def test_after_fifty_increments_a_lookup_opens_only_its_own_bucket(spark, output):
+    table = MergedTable.keeping_last(spark, output, "key bigint, seq int", ["key"], "seq", bucket_by=["key"])
+    for seq in range(50):
+        table.merge(spark.range(seq % 20, seq % 20 + 1, numPartitions=1).selectExpr("id AS key", f"{seq} AS seq"))
+    assert len(Versions(spark, output).live()) <= 6
+
+    wanted = spark.range(7, 8).toDF("key")
+    own = f"bucket={wanted.selectExpr('pmod(hash(key), 8)').first()[0]}"
+    for file in Path(output).rglob("*.parquet"):
+        if file.parent.name != own:
+            file.write_bytes(b"deliberately corrupted for the test")
+    assert_same_rows(table.read(matching=wanted), [(7, 47)])
+
+
+def test_live_versions_are_found_without_going_through_the_history(spark, output, monkeypatch):
+    versions = Versions(spark, output)
+    for number in range(1, 71):
+        with versions.replacement():
+            pass
+        assert [version.number for version in versions.live()] == [number]
+    looked_up, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looked_up.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "glob")
+    assert versions.latest().number == 70
+    assert len(looked_up) <= 14
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert local(scratch_folder(spark, "x")).is_relative_to(local(shared_root(spark)))
 
