@@ -1,6 +1,7 @@
 """Zipped dumps: which archive counts for each client and day, and the files inside those that do."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from reeltrace.operators.joins import lookup
 from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import WHOLE_FILE_BYTES
 from reeltrace.sources.tables import Fleet
-from reeltrace.sources.zips import unpack_archives, verify_archives
+from reeltrace.sources.zips import PIECE_COLUMNS, unpack_archives, verify_archives
 from reeltrace.storage.filesystem import parquet_writer
 from reeltrace.storage.scratch import materialize, scratch_folder
-from reeltrace.storage.versions import Versions, read_folders
+from reeltrace.storage.versions import Version, Versions, read_folders, read_partitioned
 
 IS_CURRENT = "state = 'current'"
 BAD_ARCHIVES = "bad_archives"
@@ -31,15 +32,15 @@ _UNPACKED_SCHEMA = (
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """What each archive tells about itself: its client and date, its entries, and its ``fault`` if it has one."""
+    return _judged(verify_archives(archives))
+
+
+def _judged(verdicts: DataFrame) -> DataFrame:
     dump = parse_dump_name(F.regexp_extract("archive_name", r"\A([^/\\]{12,})\.zip\z", 1))
-    return (
-        verify_archives(archives)
-        .withColumn("dump", dump)
-        .selectExpr(
-            "* EXCEPT (dump)",
-            "dump.*",
-            "CASE WHEN entry_count IS NULL THEN 'corrupt' WHEN dump IS NULL THEN 'misnamed' END AS fault",
-        )
+    return verdicts.withColumn("dump", dump).selectExpr(
+        "* EXCEPT (dump)",
+        "dump.*",
+        "CASE WHEN entry_count IS NULL THEN 'corrupt' WHEN dump IS NULL THEN 'misnamed' END AS fault",
     )
 
 
@@ -56,61 +57,113 @@ def register_archives(archives: DataFrame) -> DataFrame:
     return with_state(materialize(inspect_archives(archives)))
 
 
-def unpack_current(archives: DataFrame, register: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The files of those ``archives`` that ``register`` calls current, each under ``DUMP/entry name``."""
-    # Most archives are current, so leaving out the others keeps the list short and the archives out of any shuffle.
-    current = archives.join(register.where(f"NOT {IS_CURRENT}").select("archive_id"), "archive_id", "left_anti")
-    return unpack_archives(current.drop("received_at"), piece_bytes).selectExpr(
-        "concat(left(archive_name, length(archive_name) - length('.zip')), '/', entry_name) AS file_path",
-        "* EXCEPT (archive_name, entry_name)",
-    )
+@dataclass(frozen=True)
+class OpenedArchives:
+    """Archives that were checked and unpacked in a single pass."""
+
+    unpacked: DataFrame
+
+    @classmethod
+    def of(cls, archives: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> "OpenedArchives":
+        """Inflate each of ``archives`` once, now."""
+        return cls(materialize(unpack_archives(archives, piece_bytes)))
+
+    def inspected(self) -> DataFrame:
+        """The archives as ``inspect_archives`` gives them."""
+        return _judged(self.unpacked.where("entry_name IS NULL").drop(*PIECE_COLUMNS))
+
+    def current_files(self, register: DataFrame | None = None) -> DataFrame:
+        """The files, each under ``DUMP/entry name``, of those that are current in ``register`` or among themselves."""
+        register = with_state(self.inspected()) if register is None else register
+        # Most archives are current, so leaving out the others keeps the list short and the files out of any shuffle.
+        others = self.inspected().join(register.where(IS_CURRENT), "archive_id", "left_anti").select("archive_id")
+        files = self.unpacked.where("entry_name IS NOT NULL").join(materialize(others), "archive_id", "left_anti")
+        path = "concat(left(archive_name, length(archive_name) - length('.zip')), '/', entry_name) AS file_path"
+        return files.selectExpr(path, "archive_id", *PIECE_COLUMNS).drop("entry_name")
 
 
 class ArchiveStore:
-    """What has been made of all archives delivered so far, in which a newer archive replaces all of its dump.
+    """The rows made of all archives delivered so far, in which a newer archive replaces all of its dump.
 
-    Each delivery adds one folder with its register and its tables, wholly or not at all. Rows carry their
-    ``archive_id``, and a read leaves out those of replaced archives, so replacing a dump rewrites nothing.
+    Each delivery adds one folder with its register and its rows, wholly or not at all. Rows have the given ``schema``,
+    which includes their ``archive_id``. They lie in partitions by ``partition_by`` and are sorted by ``cluster_by``. A
+    read leaves out the rows of replaced archives at once. Folders are folded together as they pile up, which sheds
+    those rows for good and keeps the cost of a delivery from growing with the history.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    FOLD_AT = 4
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str = _UNPACKED_SCHEMA,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._versions = Versions(spark, root)
-
-    def add(self, archives: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
-        """Take in the ``archives`` not seen before. ``write(files, folder)`` stores the files of the current ones."""
-        known = self._read("register", _INSPECTED_SCHEMA)
-        unseen = archives.join(known.select("archive_id"), "archive_id", "left_anti")
+        self._schema = schema
+        self._partition_by = list(partition_by)
+        self._cluster_by = cluster_by
+
+    def add(self, archives: DataFrame, make_rows: Callable[[DataFrame], DataFrame] = lambda files: files) -> None:
+        """Take in the ``archives`` not seen before, and store what ``make_rows`` makes of the current ones' files."""
+        opened = OpenedArchives.of(archives)
+        days = opened.inspected().agg(F.collect_set("dump_date")).first()[0]
+        known = self._inspected(self._versions.live()).where(F.isnull("dump_date") | F.col("dump_date").isin(days))
+        arrived = opened.inspected().join(known, "archive_id", "left_anti")
+        register = materialize(with_state(known.union(arrived)).join(known, "archive_id", "left_anti"))
         with self._versions.draft() as folder:
-            inspect_archives(unseen).write.parquet(f"{folder}/register")
-            arrived = read_folders(self._spark, _INSPECTED_SCHEMA, [f"{folder}/register"])
-            files = unpack_current(unseen, with_state(known.union(arrived)))
-            quarantine = partial(arrived.where("fault IS NOT NULL").write.parquet, f"{folder}/{BAD_ARCHIVES}")
-            run_concurrently(self._spark, [partial(write, files, folder), quarantine])
+            self._write(register.drop("state"), make_rows(opened.current_files(register)), folder)
+        if due := self._versions.due_for_folding(self.FOLD_AT):
+            self._fold(due)
+
+    def compact(self) -> None:
+        """Fold everything into one folder, which holds no row of a replaced archive."""
+        if len(live := self._versions.live()) > 1:
+            self._fold(live)
 
     def register(self) -> DataFrame:
         """Every archive delivered so far, with its ``state``."""
-        return with_state(self._read("register", _INSPECTED_SCHEMA))
+        return with_state(self._inspected(self._versions.live()))
 
     def bad_archives(self) -> DataFrame:
         """The quarantined archives, each with its ``fault``."""
-        return self._read(BAD_ARCHIVES, _INSPECTED_SCHEMA)
+        return self._inspected(self._versions.live()).where("fault IS NOT NULL")
 
-    def table(self, name: str, schema: str) -> DataFrame:
-        """The rows that current archives gave to the table that ``write`` keeps under ``name``."""
+    def rows(self) -> DataFrame:
+        """The rows of the current archives."""
+        return self._current_rows(self._versions.live())
+
+    def _inspected(self, versions: list[Version]) -> DataFrame:
+        return read_folders(self._spark, _INSPECTED_SCHEMA, [f"{version.uri}/register" for version in versions])
+
+    def _current_rows(self, versions: list[Version]) -> DataFrame:
         replaced = self.register().where("state = 'replaced'").select("archive_id")
-        rows = self._read(name, schema)
-        return lookup(rows, replaced, "archive_id", "left_anti").select(*rows.columns)
+        rows = read_partitioned(self._spark, self._schema, [f"{version.uri}/rows" for version in versions])
+        return lookup(rows, materialize(replaced), "archive_id", "left_anti").select(*rows.columns)
+
+    def _write(self, inspected: DataFrame, rows: DataFrame, folder: str) -> None:
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._cluster_by)
+        writes = [
+            partial(inspected.sortWithinPartitions("dump_date").write.parquet, f"{folder}/register"),
+            partial(parquet_writer(rows).parquet, f"{folder}/rows", partitionBy=self._partition_by or None),
+        ]
+        run_concurrently(self._spark, writes)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return read_folders(self._spark, schema, [f"{version.uri}/{name}" for version in self._versions.live()])
+    def _fold(self, versions: list[Version]) -> None:
+        with self._versions.draft(replaces_from=versions[0].number) as folder:
+            self._write(self._inspected(versions), self._current_rows(versions), folder)
 
 
 def store_unpacked(archives: DataFrame, output: str) -> DataFrame:
     """Unpack ``archives`` into the store at ``output``, and return all its files; see ``unpack_archives``."""
     store = ArchiveStore(archives.sparkSession, output)
-    store.add(archives, lambda files, folder: parquet_writer(files).parquet(f"{folder}/files"))
-    return store.table("files", _UNPACKED_SCHEMA)
+    store.add(archives)
+    return store.rows()
 
 
 def archive_register(spark: SparkSession, data_dir: str) -> DataFrame:

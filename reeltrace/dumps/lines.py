@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltrace.functions.unl import (
+    BYTE_ORDER_MARK,
     SEPARATOR,
     decode,
     first_filled_line,
@@ -16,7 +17,7 @@ from reeltrace.functions.unl import (
     split_lines,
     without_byte_order_mark,
 )
-from reeltrace.operators.rows import stack
+from reeltrace.operators.rows import spread, stack
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import materialize, scratch_folder
@@ -27,17 +28,10 @@ REJECT_COLUMNS = ("reason", "field_count", "file_width", "raw_line")
 
 _SHAPE = ("skipped", "file_width", "kept_fields")
 
-# A value has at most 2 GB. In a table beyond this size no single file can hold up a job, so none is looked for.
-_HUGE_TABLE_BYTES = 2**40
-
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DumpFiles:
     """The loose dump files of a data folder."""
-    fleet = Fleet(spark, data_dir)
-    files = fleet.table("dump_files")
-    if fleet.size_of("dump_files") > _HUGE_TABLE_BYTES:
-        return DumpFiles.from_table(files, whole_up_to=None)
-    return DumpFiles.from_table(files)
+    return DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files"))
 
 
 def read_lines(files: DumpFiles) -> DataFrame:
@@ -48,7 +42,7 @@ def read_lines(files: DumpFiles) -> DataFrame:
     the line or file cannot be used, and is null for a good line.
     """
     files = files.transform(lambda rows: rows.where("endswith(file_path, '.unl')"))
-    lines = _lines_of_whole(files.whole)
+    lines = _lines_of_whole(files.whole, files.cut_above)
     if files.parts is not None:
         lines = stack([lines, _lines_of_parts(files.parts)])
     return (
@@ -72,31 +66,67 @@ def _with_shape(heads: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_whole(whole: DataFrame) -> DataFrame:
+def _lines_of_whole(whole: DataFrame, cut_above: int | None) -> DataFrame:
     described = whole.drop("file_bytes").columns
-    heads = whole.withColumn("text", decode(without_byte_order_mark("file_bytes"))).withColumns(
+    if cut_above is None:
+        texts = _as_one_text(whole, described)
+    else:
+        is_large = F.coalesce(F.length("file_bytes") > cut_above, F.lit(False))
+        small, large = whole.where(~is_large), whole.where(is_large)
+        texts = _as_one_text(small, described).unionByName(_as_spread_texts(large, described, cut_above))
+    return (
+        texts.select("*", F.posexplode_outer(split_lines("text")).alias("at", "raw_line"))
+        .where(F.isnull("raw_line") | ~is_blank("raw_line"))
+        .selectExpr(*described, *_SHAPE, "coalesce(lines_before + at + 1, 0) AS line_no", "raw_line")
+    )
+
+
+def _as_one_text(files: DataFrame, described: list[str]) -> DataFrame:
+    """Each file's shape and its ``text``, which is null if the file is skipped."""
+    heads = files.withColumn("text", decode(without_byte_order_mark("file_bytes"))).withColumns(
         {
             "fault": F.expr("CASE WHEN file_bytes IS NULL THEN 'unreadable' WHEN text IS NULL THEN 'bad_encoding' END"),
             "head": first_filled_line("text"),
         }
     )
-    numbered = F.posexplode_outer(F.when(F.isnull("skipped"), split_lines("text"))).alias("index", "raw_line")
-    return (
-        _with_shape(heads)
-        .select(*described, *_SHAPE, numbered)
-        .where(F.isnull("raw_line") | ~is_blank("raw_line"))
-        .selectExpr(*described, *_SHAPE, "coalesce(index + 1L, 0) AS line_no", "raw_line")
+    return _with_shape(heads).selectExpr(*described, *_SHAPE, "0L AS lines_before", "nvl2(skipped, NULL, text) AS text")
+
+
+def _as_spread_texts(files: DataFrame, described: list[str], piece_bytes: int) -> DataFrame:
+    """The same in pieces for many tasks. One starts after the first line end beyond each multiple of the size."""
+    mark = BYTE_ORDER_MARK.encode()
+    first = f"if(substring(file_bytes, 1, {len(mark)}) = X'{mark.hex()}', {len(mark) + 1}, 1)"
+    # Latin-1 has one character per byte, whatever the bytes are.
+    line_end = rf"regexp_instr(decode(substring(file_bytes, at, {piece_bytes + 1}), 'ISO-8859-1'), r'\n|\r(?=[^\n])')"
+    later = f"transform(sequence(1, length(file_bytes), {piece_bytes}), at -> at + nullif({line_end}, 0))"
+
+    def piece(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.length("file_bytes") + 1)
+        return decode(F.substring("file_bytes", start, end - start))
+
+    cut = files.selectExpr("*", f"array_distinct(array_prepend(array_compact({later}), {first})) AS starts")
+    heads = cut.withColumn("texts", F.transform("starts", piece)).withColumns(
+        {
+            "fault": F.expr("if(exists(texts, text -> text IS NULL), 'bad_encoding', NULL)"),
+            "head": F.get(F.array_remove(F.transform("texts", lambda text: first_filled_line(text)), ""), 0),
+            "line_ends": F.transform("texts", lambda text: F.array_size(split_lines(text)) - 1),
+        }
+    )
+    pieces = _with_shape(heads).selectExpr(
+        *described, *_SHAPE, "line_ends", "posexplode_outer(nvl2(skipped, NULL, texts)) AS (piece, text)"
     )
+    lines_before = "aggregate(slice(line_ends, 1, piece), 0L, (total, count) -> total + count) AS lines_before"
+    return spread(pieces, "file_path", "piece").selectExpr(*described, *_SHAPE, lines_before, "text")
 
 
 def _lines_of_parts(parts: DataFrame) -> DataFrame:
-    """The same for large files. What one part must know of the others is worked out on one summary row per part."""
-    described = parts.drop("part", "position", "line", "valid").columns
+    """The lines of files that came in parts. What one must know of the others is worked out on a row per part."""
+    described = parts.drop("part", "position", "line", "fault").columns
     filled = ~is_blank("line")
     summaries = parts.groupBy(*described, "part").agg(
         F.count("*").alias("lines"),
         F.min("position").alias("first_position"),
-        F.bool_and("valid").alias("valid"),
+        F.max("fault").alias("fault"),
         F.min_by("line", F.when(filled, F.col("position"))).alias("head"),
     )
     so_far = Window.partitionBy("file_path").orderBy("part")
@@ -104,7 +134,7 @@ def _lines_of_parts(parts: DataFrame) -> DataFrame:
     heads = summaries.withColumns(
         {
             "lines_before": F.sum("lines").over(so_far) - F.col("lines"),
-            "fault": F.when(~F.bool_and("valid").over(whole_file), "bad_encoding"),
+            "fault": F.max("fault").over(whole_file),
             "head": F.first("head", ignorenulls=True).over(whole_file),
         }
     )

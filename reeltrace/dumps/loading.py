@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class LoadedDumps:
-    """Dump files parsed in a single pass. Each table, and the quarantine, is read without touching the others."""
+    """The lines of dump files, each with its ``destination``: one of the four tables, or the quarantine."""
 
     staged: DataFrame
     origin: tuple[str, ...]
@@ -86,7 +86,7 @@ def _field_at(position: str) -> str:
     return f"if(reason IS NULL AND {position} < kept_fields, get(raw_fields, {position}), NULL)"
 
 
-def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
+def bind_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
     """Find, parse and bind the files of the four tables. Values stay as written, and repeats are kept.
 
     Fields are taken by their standard position. With ``by_name``, a file whose dump has a schema text for its table
@@ -104,7 +104,13 @@ def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
         f"nvl2(reason, '{QUARANTINE}', table_name) AS destination",
     )
     values = bound.withColumns({name: null_if_missing(name) for name in BOUND_COLUMNS})
-    return LoadedDumps(materialize(values, "destination"), origin)
+    return LoadedDumps(values, origin)
+
+
+def load_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
+    """``bind_dumps``, parsed once and stored by table."""
+    bound = bind_dumps(files, by_name)
+    return LoadedDumps(materialize(bound.staged, "destination"), bound.origin)
 
 
 def publish_tables(loaded: LoadedDumps, output: str) -> DataFrame:

@@ -40,4 +40,4 @@ def parse_schemas(files: DumpFiles) -> DataFrame:
 
 def dump_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each delivered dump declares for each of its tables."""
-    return parse_schemas(DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files"), whole_up_to=None))
+    return parse_schemas(DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files")))

@@ -1,7 +1,7 @@
 """Delivered dump files in the one shape that the dump reader takes, wherever they came from."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from reeltrace.storage.scratch import materialize
 # A data file up to this size is handled as one value, which takes no shuffle. A larger one is spread over tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
+_ROW_BYTES = 256
+
 
 @dataclass(frozen=True)
 class DumpFiles:
@@ -22,25 +24,18 @@ class DumpFiles:
 
     ``whole`` has ``file_path`` and ``file_bytes``, null if unreadable. ``parts`` has one row per line of the large
     data files: ``file_path``, a sortable ``part``, a ``position`` that counts up by one within the part, the ``line``,
-    and whether it is ``valid`` UTF-8. Further columns that describe the file are carried along to its lines.
+    and the ``fault`` of a part that cannot be read or decoded. Further columns that describe the file are carried along
+    to its lines. Where ``whole`` may hold files of any size, ``cut_above`` says from how many bytes to spread one.
     """
 
     whole: DataFrame
     parts: DataFrame | None = None
+    cut_above: int | None = None
 
     @classmethod
-    def from_table(cls, dump_files: DataFrame, whole_up_to: int | None = WHOLE_FILE_BYTES) -> "DumpFiles":
-        """The files of a table with one row per file.
-
-        Data files beyond ``whole_up_to`` bytes are cut up, so that many tasks parse them. Finding them takes a scan of
-        its own, which None saves.
-        """
-        files = dump_files.select("file_path", "file_bytes")
-        is_large = f"(endswith(file_path, '.unl') AND length(file_bytes) > {whole_up_to}) IS TRUE"
-        if whole_up_to is None or files.where(is_large).isEmpty():
-            return cls(files)
-        large = cls.from_pieces(materialize(_cut_files(files.where(is_large), whole_up_to)))
-        return cls(files.where(f"NOT {is_large}").union(large.whole), large.parts)
+    def from_table(cls, dump_files: DataFrame, whole_up_to: int = WHOLE_FILE_BYTES) -> "DumpFiles":
+        """The files of a table with one row per file. Those beyond ``whole_up_to`` bytes are parsed by many tasks."""
+        return cls(dump_files.select("file_path", "file_bytes"), cut_above=whole_up_to)
 
     @classmethod
     def from_pieces(cls, pieces: DataFrame, *described: str) -> "DumpFiles":
@@ -59,8 +54,13 @@ class DumpFiles:
         parts = (
             spread(cut, "file_path", "piece")
             .withColumn("lines", split_lines(decode(content)))
-            .selectExpr("file_path", *described, "piece AS part", f"posexplode_outer({lines}) AS (position, line)")
-            .selectExpr("*", "line IS NOT NULL AS valid")
+            .selectExpr(
+                "file_path",
+                *described,
+                "piece AS part",
+                "CASE WHEN file_bytes IS NULL THEN 'unreadable' WHEN lines IS NULL THEN 'bad_encoding' END AS fault",
+                f"posexplode_outer({lines}) AS (position, line)",
+            )
         )
         return cls(whole, materialize(parts))
 
@@ -71,7 +71,7 @@ class DumpFiles:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "DumpFiles":
         """Apply a ``step`` that chooses or describes files by their path."""
-        return DumpFiles(step(self.whole), None if self.parts is None else step(self.parts))
+        return replace(self, whole=step(self.whole), parts=None if self.parts is None else step(self.parts))
 
 
 def cut_at_line_ends(content: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, bool]]:
@@ -86,13 +86,13 @@ def cut_at_line_ends(content: BinaryIO, piece_bytes: int) -> Iterator[tuple[byte
     yield pending, True
 
 
-def _cut_files(files: DataFrame, piece_bytes: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-                pieces = cut_at_line_ends(pa.BufferReader(content.as_buffer()), piece_bytes)
-                for number, (piece, is_last) in enumerate(pieces):
-                    row = {"file_path": path, "piece": number, "is_last": is_last, "file_bytes": piece}
-                    yield pa.RecordBatch.from_pylist([row])
-
-    return files.mapInArrow(cut, "file_path string, piece bigint, is_last boolean, file_bytes binary")
+def in_batches(pieces: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``pieces`` of files as Arrow batches, each closed once its ``file_bytes`` reach ``WHOLE_FILE_BYTES``."""
+    rows, held = [], 0
+    for piece in pieces:
+        rows.append(piece)
+        held += len(piece.get("file_bytes") or b"") + _ROW_BYTES
+        if held >= WHOLE_FILE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

@@ -1,116 +1,139 @@
-"""Dump files and archives that lie in a folder."""
+"""Dump files and archives that lie in a folder.
 
+Folders are listed and files are read in tasks. Spark's own file sources would hold every path in one process, hide the
+names that start with ``_`` or ``.``, pass over empty files, and either fail on an unreadable file or skip it silently.
+"""
+
+import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltrace.errors import MissingInputError
-from reeltrace.operators.rows import spread
+from reeltrace.operators.rows import spread, stack
 from reeltrace.session import tune
-from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles
-from reeltrace.storage.filesystem import Folder, open_in_task
+from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles, in_batches
+from reeltrace.storage.filesystem import Folder, open_in_task, with_retries
 from reeltrace.storage.scratch import materialize
 
-# A large export is a folder TABLE.unl of part files, which together count as one file.
-PART_SUFFIX = r"(?<=\.unl)/part-[^/]*\z"
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "modified_at": pa.timestamp("us")}
+)
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+_SEARCH_BYTES = 64 * 1024
+
+# Hadoop's checksum files, and files that are still being written.
+_BOOKKEEPING = re.compile(r"\..*\.(crc|tmp)")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``uri``, ``length`` and ``modified_at`` (UTC) of every file under ``folder``, level by level."""
+    tune(spark)
+    root = Folder(spark, folder)
+    if not root.has(""):
+        raise MissingInputError(f"there is no folder {root.uri}")
+    schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
+    levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+    while not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(partial(_list_entries, root.uri), schema)))
+        folders = spread(levels[-1].where("is_folder").selectExpr("concat(file_path, '/') AS file_path"), "file_path")
+    files = stack(levels).where("NOT is_folder")
+    return files.select("file_path", F.concat(F.lit(f"{root.uri}/"), "file_path").alias("uri"), "length", "modified_at")
 
 
-def fetch_files(listed: DataFrame) -> DataFrame:
-    """Add the ``file_bytes`` at each row's ``uri``, for files whose paths and bounded sizes are known already.
+def read_listed(listed: DataFrame, *described: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DumpFiles:
+    """The ``listed`` files, given by ``file_path``, ``uri`` and ``length``, with the columns ``described``.
 
-    Spark's file sources would first list them all in one process, which takes longer than reading them.
+    Data files are read in ranges of ``piece_bytes``, each by any task. If a range cannot be read, its whole file counts
+    as unreadable. Files that are neither data nor schema texts are not opened, and count as empty.
     """
+    ranges = listed.selectExpr(
+        "file_path",
+        *described,
+        "uri",
+        "if(endswith(file_path, '.unl') OR endswith(file_path, '.txt'), length, 0) AS length",
+        f"if(endswith(file_path, '.unl'), {piece_bytes}, length + 1) AS step",
+    ).selectExpr("*", "explode(sequence(0, greatest(length - 1, 0) div step)) AS piece")
+    schema = StructType(list(ranges.drop("uri", "length", "step").schema))
+    schema.add("is_last", "boolean").add("file_bytes", "binary")
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, held = [], 0
-            for end, uri in enumerate(batch["uri"].to_pylist(), start=1):
-                filesystem, path = open_in_task(uri)
-                with filesystem.open_input_file(path) as file:
-                    contents.append(file.read())
-                held += len(contents[-1])
-                if held >= WHOLE_FILE_BYTES or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("file_bytes", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    return spread(listed, "uri").mapInArrow(fetch, StructType(list(listed.schema)).add("file_bytes", "binary"))
-
-
-def _scan_folder(spark: SparkSession, folder: str, whole_up_to: int) -> DumpFiles:
-    root = _existing(spark, folder)
-    path = _relative_path(root)
-    large = (path.endswith(".unl") & (F.col("_metadata.file_size") > whole_up_to)) | path.rlike(PART_SUFFIX)
-    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    files = lenient.load(root, "binaryFile", recursiveFileLookup=True)
-    whole = files.where(~large).select(path.alias("file_path"), F.col("content").alias("file_bytes"))
-    if files.where(large).isEmpty():
-        return DumpFiles(whole)
-    lines = (
-        spark.read.text(root, recursiveFileLookup=True)
-        .where(large)
-        .select(
-            F.regexp_replace(path, PART_SUFFIX, "").alias("file_path"),
-            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("part"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            F.is_valid_utf8("value").alias("valid"),
-        )
-    )
-    return DumpFiles(whole, materialize(lines))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return in_batches((piece for row in rows for piece in _fetch(row)), arrow_schema)
 
+    return DumpFiles.from_pieces(materialize(spread(ranges, "uri", "piece").mapInArrow(fetch, schema)), *described)
 
-def read_dump_folder(spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES) -> DumpFiles:
-    """Every file under ``folder``, including the empty and unreadable ones that Spark's readers pass over.
 
-    Paths are relative to the folder. A read error in a large file fails the job, because going on would pass off a
-    part of that file as the whole.
-    """
-    scanned = _scan_folder(spark, folder, whole_up_to)
-    read = DumpFiles(materialize(scanned.whole), scanned.parts)
-    missed = list_folder(spark, folder).join(read.paths(), "file_path", "left_anti")
-    missed = missed.where(~F.col("file_path").rlike(PART_SUFFIX))
-    return DumpFiles(read.whole.union(missed.selectExpr("file_path", "if(length = 0, X'', NULL)")), read.parts)
+def read_dump_folder(spark: SparkSession, folder: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DumpFiles:
+    """Every file under ``folder`` by its relative path, the empty and the unreadable ones included."""
+    return read_listed(list_folder(spark, folder), piece_bytes=piece_bytes)
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as a delivered archive, received when it was last modified."""
-    return list_folder(spark, folder).selectExpr(
+def as_archives(listed: DataFrame) -> DataFrame:
+    """The ``listed`` files as delivered archives, each received when it was last modified."""
+    return listed.selectExpr(
         "xxhash64(file_path, length, modified_at) AS archive_id",
         "substring_index(file_path, '/', -1) AS archive_name",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MILLISECOND * coalesce(unix_millis(modified_at), 0) AS received_at",
+        "modified_at AS received_at",
         "uri AS zip_uri",
     )
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``uri``, ``length`` and ``modified_at`` of every file under ``folder``; no file is opened.
-
-    Scans skip files of zero bytes, so these are taken from Spark's file index, and their ``modified_at`` is null.
-    """
-    root = _existing(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    indexed = spark.createDataFrame(pa.table({"uri": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    indexed = indexed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
-    return indexed.join(files.selectExpr("path AS uri", "length", "modificationTime"), "uri", "left").selectExpr(
-        f"substr(uri, {len(root) + 2}) AS file_path",
-        "uri",
-        "coalesce(length, 0) AS length",
-        "modificationTime AS modified_at",
-    )
-
-
-def _existing(spark: SparkSession, folder: str) -> str:
-    tune(spark)
-    root = Folder(spark, folder)
-    if not root.has(""):
-        raise MissingInputError(f"there is no folder {root.uri}")
-    return root.uri
-
-
-def _relative_path(root: str) -> Column:
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(uri, F.lit(len(root) + 2))
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as a delivered archive."""
+    return as_archives(list_folder(spark, folder))
+
+
+def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        filesystem, path = open_in_task(f"{root}/{folder}")
+        entries = [
+            {
+                "file_path": folder + info.base_name,
+                "is_folder": info.type == arrow_fs.FileType.Directory,
+                "length": info.size or 0,
+                "modified_at": (info.mtime_ns or 0) // 1000,
+            }
+            for info in with_retries(partial(filesystem.get_file_info, arrow_fs.FileSelector(path)))
+            if not _BOOKKEEPING.fullmatch(info.base_name)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _fetch(row: dict) -> list[dict]:
+    """The piece for one range, or none if the range lies wholly inside a line."""
+    start, end = row["piece"] * row["step"], (row["piece"] + 1) * row["step"]
+    try:
+        content, end = with_retries(partial(_read_lines_starting_in, row["uri"], start, end, row["length"]))
+    except OSError:
+        content = None
+    return [] if start and content == b"" else [row | {"is_last": end >= row["length"], "file_bytes": content}]
+
+
+def _read_lines_starting_in(uri: str, start: int, end: int, length: int) -> tuple[bytes, int]:
+    if not length:
+        return b"", 0
+    filesystem, path = open_in_task(uri)
+    with filesystem.open_input_file(path) as file:
+        start, end = _line_start(file, start, length), _line_start(file, end, length)
+        content = file.read_at(end - start, start)
+    if len(content) < end - start:
+        raise OSError(f"{uri} is shorter than when it was listed")
+    return content, end
+
+
+def _line_start(file: pa.NativeFile, offset: int, length: int) -> int:
+    """Where the first line starts at or after ``offset``."""
+    if offset == 0:
+        return 0
+    for at in range(offset - 1, length - 1, _SEARCH_BYTES):
+        if found := _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, at)):
+            return min(at + found.end(), length)
+    return length

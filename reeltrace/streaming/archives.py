@@ -1,22 +1,31 @@
 """Loading zipped dumps into the four tables as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.dumps.archives import IS_CURRENT, ArchiveStore
-from reeltrace.dumps.loading import QUARANTINE, load_dumps
+from reeltrace.dumps.lines import REJECT_COLUMNS
+from reeltrace.dumps.loading import QUARANTINE, bind_dumps
 from reeltrace.functions.unl import parse_dump_name
-from reeltrace.operators.rows import stack
-from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.layouts import LAYOUTS
-from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
+from reeltrace.sources.layouts import BOUND_COLUMNS, LAYOUTS
+from reeltrace.storage.scratch import scratch_folder, scratch_scope
 from reeltrace.streaming.feeds import replay, run_stream
 
 _DUMP = ("client_name", "dump_date")
-_ORIGIN_SCHEMA = "client_name string, dump_date date, archive_id bigint, file_path string, line_no bigint"
+_ORIGIN = (*_DUMP, "archive_id", "file_path", "line_no")
+_SCHEMA = ", ".join(
+    [
+        "destination string, client_name string, dump_date date, archive_id bigint, file_path string, line_no bigint",
+        *(f"{name} string" for name in BOUND_COLUMNS),
+        "reason string, field_count int, file_width int, raw_line string",
+    ]
+)
+
+
+def ingest_store(spark: SparkSession, output: str) -> ArchiveStore:
+    """The four tables and the quarantine at ``output``, each partitioned by dump date and sorted by client."""
+    return ArchiveStore(spark, output, _SCHEMA, ["destination", "dump_date"], ["client_name", "file_path", "line_no"])
 
 
 def ingest_archives(archives: DataFrame, output: str, every: str | None = None) -> ArchiveStore:
@@ -25,45 +34,35 @@ def ingest_archives(archives: DataFrame, output: str, every: str | None = None)
     The archive received last wins its dump even if it is read first, and no archive is ever loaded twice.
     """
     spark = archives.sparkSession
-    store = ArchiveStore(spark, output)
+    store = ingest_store(spark, output)
 
     def apply(increment: DataFrame, _index: int) -> None:
         with scratch_scope(spark):
-            store.add(increment, _write_tables)
+            store.add(increment, _bound_rows)
 
     run_stream(spark, archives.writeStream.foreachBatch(apply), output, every)
     return store
 
 
-def _write_tables(unpacked: DataFrame, folder: str) -> None:
-    """Write the four tables and the quarantine, each sorted by client and dump date.
-
-    A folder per dump would mean millions of tiny files; sorted rows let readers skip to a dump just as well.
-    """
+def _bound_rows(unpacked: DataFrame) -> DataFrame:
     dump = parse_dump_name(F.substring_index("file_path", "/", 1))
-    files = materialize(unpacked.where("endswith(file_path, '.unl')").withColumns({name: dump[name] for name in _DUMP}))
-    loaded = load_dumps(DumpFiles.from_pieces(files, *_DUMP, "archive_id"))
-    writes = [
-        partial(rows.sortWithinPartitions(*_DUMP).write.parquet, f"{folder}/{name}")
-        for name, rows in loaded.outputs().items()
-    ]
-    run_concurrently(unpacked.sparkSession, writes)
+    files = unpacked.where("endswith(file_path, '.unl')").withColumns({name: dump[name] for name in _DUMP})
+    return bind_dumps(DumpFiles.from_pieces(files, *_DUMP, "archive_id")).staged
 
 
 def ingested_table(store: ArchiveStore, name: str) -> DataFrame:
     """One of the four tables, as loaded from the current archives."""
-    return store.table(name, ", ".join([_ORIGIN_SCHEMA, *[f"{binding.name} string" for binding in LAYOUTS[name]]]))
+    return store.rows().where(F.col("destination") == name).select(*_ORIGIN, *(each.name for each in LAYOUTS[name]))
 
 
 def ingested_rejects(store: ArchiveStore) -> DataFrame:
     """The skipped entries and over-wide lines of the current archives."""
-    return store.table(QUARANTINE, f"{_ORIGIN_SCHEMA}, reason string, field_count int, file_width int, raw_line string")
+    return store.rows().where(F.col("destination") == QUARANTINE).select(*_ORIGIN, *REJECT_COLUMNS)
 
 
 def count_ingested(store: ArchiveStore) -> DataFrame:
     """The stored rows of each current archive in each of the four tables."""
-    rows = stack(ingested_table(store, name).selectExpr("archive_id", f"'{name}' AS table_name") for name in LAYOUTS)
-    counts = rows.groupBy("archive_id", "table_name").agg(F.count("*").alias("loaded_rows"))
+    counts = store.rows().groupBy("archive_id", F.expr("destination AS table_name")).agg(F.expr("count(*) loaded_rows"))
     expected = store.register().where(IS_CURRENT).withColumn("table_name", F.explode(F.lit(list(LAYOUTS))))
     return expected.join(counts, ["archive_id", "table_name"], "left").selectExpr(
         *_DUMP, "table_name", "archive_id", "coalesce(loaded_rows, 0) AS loaded_rows"

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from reeltrace.dumps.archives import ArchiveStore, archive_register, archive_unpack, register_archives, unpack_current
+from reeltrace.dumps.archives import ArchiveStore, OpenedArchives, archive_register, archive_unpack, register_archives
 from reeltrace.dumps.audit import archive_audit, fleet_audit
 from reeltrace.dumps.coverage import FIRST_WEEK, WEEKS, missing_dumps
 from reeltrace.dumps.lines import list_rejects, parse_rows
@@ -14,7 +14,6 @@ from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.folders import read_archive_folder
 from reeltrace.sources.layouts import BOUND_COLUMNS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
-from reeltrace.storage.scratch import materialize
 from reeltrace.storage.versions import read_published
 from tests.brute_force import judge_archives, real_date, unpacked_files
 from tests.support import assert_same_rows, read_rows, sql_rows, write_files, write_tables, zipped
@@ -74,7 +73,7 @@ def test_entries_cut_into_pieces_read_like_whole_ones(spark, odd_data, tmp_path,
     expected = unpacked_files(read_rows(odd_data, "dump_archives"))
     table = write_tables(tmp_path, {"dump_files": expected})
     archives = Fleet(spark, odd_data).table("dump_archives")
-    pieces = materialize(unpack_current(archives, register_archives(archives), piece_bytes))
+    pieces = OpenedArchives.of(archives, piece_bytes).current_files()
     last_pieces = pieces.where("is_last").select("file_path", "archive_id", "byte_count", "sha256")
     assert_same_rows(last_pieces, described(expected))
     files = DumpFiles.from_pieces(pieces)
@@ -90,7 +89,15 @@ def test_in_a_folder_the_archive_modified_last_counts(spark, tmp_path):
     archives = read_archive_folder(spark, folder)
     register = register_archives(archives)
     assert_same_rows(register.select("state"), [("current",), ("replaced",), ("corrupt",)])
-    assert_same_rows(unpack_current(archives, register).select("file_path"), [("São 2-2025-03-11/new.unl",)])
+    assert_same_rows(OpenedArchives.of(archives).current_files().select("file_path"), [("São 2-2025-03-11/new.unl",)])
+
+
+def test_hidden_name_is_read_and_archive_that_cannot_be_opened_is_quarantined(spark, tmp_path):
+    names = ["_lab-2025-03-10.zip", "gone-2025-03-10.zip"]
+    archives = read_archive_folder(spark, write_files(tmp_path, dict.fromkeys(names, zipped([("a.unl", b"1|")]))))
+    (tmp_path / names[1]).unlink()
+    states = register_archives(archives).select("archive_name", "state")
+    assert_same_rows(states, zip(names, ["current", "corrupt"], strict=True))
 
 
 def test_missing_dumps(spark, any_data):

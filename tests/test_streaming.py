@@ -1,6 +1,7 @@
 """Each stream is stopped, made to repeat its last increment, and fed the rest. It must end as a batch would."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -9,13 +10,13 @@ from pathlib import Path
 import pytest
 
 from reeltrace import commands
-from reeltrace.dumps.archives import ArchiveStore
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
-from reeltrace.streaming.archives import ingested_rejects, ingested_table, stream_archive_ingest
+from reeltrace.storage.versions import read_published
+from reeltrace.streaming.archives import ingest_store, ingested_rejects, ingested_table, stream_archive_ingest
 from reeltrace.streaming.job_board import JobBoard
 from reeltrace.streaming.monitors import stream_routing_alerts
 from tests.brute_force import judge_archives, unpacked_files
-from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, plan_of, read_rows, rows_of, sql_rows, write_tables, zipped
 
 LONG_AGO = 1_000_000_000
 
@@ -122,7 +123,7 @@ def test_replayed_archives(spark, small_data, tmp_path):
 def test_archives_are_loaded_once_across_a_restart(spark, interrupted, odd_data, tmp_path, output):
     unpacked, counts = expected_ingest(odd_data, tmp_path)
     assert_same_rows(interrupted(commands.watch_archives, ["dump_archives"]), counts)
-    store = ArchiveStore(spark, output)
+    store = ingest_store(spark, output)
     assert_same_rows(
         ingested_table(store, "PlannedTasks").select("file_path", "line_no", "task_id", "title"),
         sql_rows(unpacked, "dump_load", "file_path, line_no, task_id, title", "table_name = 'PlannedTasks'"),
@@ -132,10 +133,25 @@ def test_archives_are_loaded_once_across_a_restart(spark, interrupted, odd_data,
     assert_same_rows(ingested_rejects(store).select("file_path", "line_no", "reason"), rejects)
 
 
+def test_ingested_tables_prune_by_date_and_shed_replaced_rows(spark, tmp_path, output):
+    for number in range(4):
+        archive = {
+            "archive_id": number,
+            "archive_name": "one-2025-03-10.zip",
+            "received_at": datetime(2025, 3, 10, number),
+            "zip_bytes": zipped([("unl/Jobs.unl", b"job %d|" % number)]),
+        }
+        landing = write_tables(tmp_path / "landing", {"dump_archives": [archive]}, part=str(number))
+        commands.watch_archives(spark, landing, output)
+    assert_same_rows(read_published(spark, output, "rows").select("job_id"), [("job 3",)])
+    one_day = ingested_table(ingest_store(spark, output), "Jobs").where("dump_date = DATE '2025-03-10'")
+    assert re.search("PartitionFilters: .*dump_date.* = 2025-03-10", plan_of(one_day, "formatted"))
+
+
 def test_board_recounts_the_servers_that_jobs_join_and_leave(spark, odd_data, output):
     jobs = Fleet(spark, odd_data).jobs
     *_, third_last, second_last, last = sorted(row["row_seq"] for row in read_rows(odd_data, "capture_jobs"))
-    board = JobBoard(spark, output, small_batch_share=1)
+    board = JobBoard(spark, output)
     for batch in (f"< {third_last}", f"= {last}", f"IN ({third_last}, {second_last})"):
         board.apply(jobs.where(f"row_seq {batch}"))
     assert_same_rows(board.read(), sql_rows(odd_data, "job_board"))
