@@ -1,15 +1,16 @@
 """Extract, transform and load in one run: dump the tables as text, read those files back and report on them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.dumps.audit import audit_dump_files
 from reeltrace.extract.lines import render_records
-from reeltrace.extract.store import DUMP_KEY, PART_LINES, measure_files, write_unl_files
+from reeltrace.extract.store import DUMP_KEY, FILE_KEY, write_unl_files
 from reeltrace.functions.unl import dump_name, parse_dump_name
 from reeltrace.jobs.reports import require_inputs
-from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.folders import fetch_files
+from reeltrace.sinks.files import require_written
+from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles
+from reeltrace.sources.folders import read_listed
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import Versions
@@ -17,7 +18,7 @@ from reeltrace.storage.versions import Versions
 _AUDITED = "_AUDITED"
 
 
-def audit_through_dumps(records: Records, output: str, part_lines: int = PART_LINES) -> DataFrame:
+def audit_through_dumps(records: Records, output: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Dump ``records`` to ``output/dumps``, and publish the report on what can be read from those files.
 
     The format's losses show in the report, and first and last mean by server, dump date and line. If the last run
@@ -28,34 +29,32 @@ def audit_through_dumps(records: Records, output: str, part_lines: int = PART_LI
     if all(exports.folder.has(f"{export.name}/{_AUDITED}") for export in exports.live()):
         require_inputs(records)
         with exports.replacement() as folder:
-            _export(records, folder, part_lines)
+            _export(records, folder)
 
     export = exports.latest()
-    report = audit_dump_files(_read_back(spark, export.uri), output, file_order=tuple(DUMP_KEY))
-    exports.folder.touch(f"{export.name}/{_AUDITED}")
+    report = audit_dump_files(_read_back(spark, export.uri, piece_bytes), output, file_order=tuple(DUMP_KEY))
+    exports.folder.create_text(f"{export.name}/{_AUDITED}")
     return report
 
 
-def _export(records: Records, folder: str, part_lines: int) -> None:
+def _export(records: Records, folder: str) -> None:
     lines = render_records(records)
     path = F.format_string("%s/unl/%s.unl", dump_name(F.col("server_id"), F.col("dump_date")), "table_name")
-    files = materialize(measure_files(lines).withColumn("path", path))
-    write_unl_files(lines, files, folder, part_lines).write.parquet(f"{folder}/manifest")
+    files = materialize(lines.select(*FILE_KEY).distinct().withColumn("path", path))
+    require_written(write_unl_files(lines, files, folder)).write.parquet(f"{folder}/manifest")
 
 
-def _read_back(spark: SparkSession, folder: str) -> DumpFiles:
-    """The files that the export's manifest names. The window sees one row per written part of a file."""
-    parts = Window.partitionBy("file_path").orderBy("path")
-    dump = parse_dump_name(F.substring_index("file_path", "/", 1))
+def _read_back(spark: SparkSession, folder: str, piece_bytes: int) -> DumpFiles:
+    """The files that the export's manifest names."""
+    dump = parse_dump_name(F.substring_index("path", "/", 1))
     written = spark.read.parquet(f"{folder}/manifest").select(
-        "file_path",
+        F.col("path").alias("file_path"),
         dump["client_name"].cast("long").alias("server_id"),
         dump["dump_date"].alias("dump_date"),
-        (F.row_number().over(parts) - 1).alias("piece"),
-        F.lead("path").over(parts).isNull().alias("is_last"),
         F.concat(F.lit(f"{folder}/"), "path").alias("uri"),
+        F.col("bytes").alias("length"),
     )
-    return DumpFiles.from_pieces(materialize(fetch_files(written)), *DUMP_KEY)
+    return read_listed(written, *DUMP_KEY, piece_bytes=piece_bytes)
 
 
 def export_and_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,21 +5,22 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltrace.errors import MissingInputError
-from reeltrace.extract import end_to_end
+from reeltrace.extract import end_to_end, snapshots
 from reeltrace.extract.snapshots import export_snapshot, package_dumps, schema_ddl, snapshot_archives, snapshot_export
 from reeltrace.extract.store import MANIFEST_COLUMNS, SnapshotStore
-from reeltrace.sinks.files import new_file
+from reeltrace.sinks.files import new_file, write_text_files
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.versions import Versions
-from tests.support import Stop, assert_same_rows, local, sql_rows, stop, write_tables
+from tests.support import Stop, assert_same_rows, local, plan_of, sql_rows, stop, write_tables
 
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
 
 
-def little_fleet(folder: Path, name: str) -> str:
+def little_fleet(folder: Path, name: str, **others: list[dict]) -> str:
     dumps = [(1, MONDAY), (1, TUESDAY), (2, MONDAY)]
     origins = [{"row_seq": seq, "server_id": server, "dump_date": day} for seq, (server, day) in enumerate(dumps)]
     listed = [(server, table) for server in (1, 2) for table in ("JobResultFiles", "Jobs")]
@@ -33,18 +34,17 @@ def little_fleet(folder: Path, name: str) -> str:
         ],
         "source_columns": [],
     }
-    return write_tables(folder / name, tables)
+    return write_tables(folder / name, tables | others)
 
 
 def stored_text(uri: str) -> str:
-    path = local(uri)
-    return b"".join(part.read_bytes() for part in (sorted(path.iterdir()) if path.is_dir() else [path])).decode()
+    return local(uri).read_bytes().decode()
 
 
 def test_files_and_archives_hold_the_exact_bytes_even_when_written_in_parts(spark, odd_data, output):
-    manifest = export_snapshot(Fleet(spark, odd_data), SnapshotStore(spark, output, part_lines=30))
+    manifest = export_snapshot(Fleet(spark, odd_data), SnapshotStore(spark, output))
     assert_same_rows(manifest.select(*MANIFEST_COLUMNS), sql_rows(odd_data, "snapshot_export"))
-    assert any(Path(output).rglob("*.unl/part-*"))
+    assert not any(Path(output).rglob("_parts*"))
     written = [
         (
             row.server_id,
@@ -85,7 +85,7 @@ def test_resuming_after_a_stop_writes_what_is_missing_once(spark, tmp_path, outp
     data = little_fleet(tmp_path, "name")
     snapshot_export(spark, data, output, day=MONDAY)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "create_text", stop)
         snapshot_export(spark, data, output, resume=True)
     store = SnapshotStore(spark, output)
     assert {row.dump_date for row in store.manifest().collect()} == {MONDAY}
@@ -104,6 +104,68 @@ def test_unreadable_source_table_fails_alone(spark, tmp_path, output):
     )
 
 
+def test_resuming_exports_a_table_once_its_source_is_repaired(spark, tmp_path, output):
+    data = little_fleet(tmp_path, "name")
+    Path(data, "capture_jobs.parquet", "rows.parquet").write_bytes(b"deliberately corrupted for the test")
+    assert snapshot_export(spark, data, output).where("outcome = 'failed'").count() == 3
+    manifest = snapshot_export(spark, little_fleet(tmp_path, "name"), output, resume=True)
+    assert_same_rows(manifest.select("outcome"), [("exported",)] * 6)
+
+
+def test_failed_job_commits_no_failed_rows_and_keeps_earlier_instalments(spark, tmp_path, output, monkeypatch):
+    render_lines = snapshots.render_lines
+    crash = F.when(F.col("dump_date") == TUESDAY, F.raise_error("made to fail")).otherwise(F.col("line"))
+    monkeypatch.setattr(snapshots, "render_lines", lambda *args: render_lines(*args).withColumn("line", crash))
+    store = SnapshotStore(spark, output)
+    with pytest.raises(Exception, match="made to fail"):
+        export_snapshot(Fleet(spark, little_fleet(tmp_path, "name")), store, rows_per_commit=1)
+    assert_same_rows(store.manifest().select("dump_date", "outcome"), [(MONDAY, "exported")] * 4)
+
+
+def test_unwritable_file_fails_its_own_manifest_row_only(spark, tmp_path, output, monkeypatch):
+    write = SnapshotStore._write
+
+    def blocked(store, tables, lines, run):
+        local(f"{run}/one-2025-03-11/unl/Jobs.unl/in the way").mkdir(parents=True, exist_ok=True)
+        return write(store, tables, lines, run)
+
+    monkeypatch.setattr(SnapshotStore, "_write", blocked)
+    failed = snapshot_export(spark, little_fleet(tmp_path, "name"), output).where("outcome = 'failed'")
+    assert_same_rows(failed, [(1, TUESDAY, "Jobs", "one-2025-03-11", "failed", None, None)])
+
+
+def test_choice_of_a_client_reaches_the_scan(spark, tmp_path):
+    fleet = Fleet(spark, little_fleet(tmp_path, "name"))
+    chosen = {client: fleet.files.where(snapshots.chosen_rows(fleet, client, None)) for client in ("one", "1", "2", "x")}
+    assert "EqualTo(server_id,1)" in plan_of(chosen["one"], "formatted")
+    assert {client: rows.count() for client, rows in chosen.items()} == {"one": 2, "1": 0, "2": 1, "x": 0}
+
+
+def test_names_are_kept_wherever_a_file_can_have_them(spark, tmp_path, output):
+    kept = ["4K-Studio", "A&B", "x" * 70, "_d'Ávila 100%"]
+    names = dict(zip(kept, kept, strict=True)) | {"../a:b": "..%2Fa%3Ab", "%2F": "%252F"}
+    servers = [{"server_id": number, "client_name": name} for number, name in enumerate(names)]
+    listed = [{"table_name": table, "table_type": "TABLE"} for table in ("JobResultFiles", "__SyncState")]
+    data = little_fleet(
+        tmp_path,
+        "name",
+        capture_servers=servers,
+        result_files=[server | {"row_seq": server["server_id"], "dump_date": MONDAY} for server in servers],
+        source_tables=[server | table for server in servers for table in listed],
+    )
+    reported = {row.archive_name for row in snapshot_archives(spark, data, output).collect()}
+    assert reported == {path.name for path in Path(output, "archives").iterdir()}
+    assert reported == {f"{name}-2025-03-10.zip" for name in names.values()}
+    assert len(list(Path(output).rglob("tables/__SyncState.txt"))) == len(names)
+
+
+def test_long_table_with_sparse_positions_is_one_file(spark, tmp_path):
+    lines = spark.range(100_001).selectExpr("'Jobs.unl' AS path", "id * 1000 AS position", "concat(id, '|') AS text")
+    write_text_files(lines, f"file:{tmp_path}")
+    assert [path.name for path in tmp_path.iterdir()] == ["Jobs.unl"]
+    assert (tmp_path / "Jobs.unl").read_text().split("|")[:-1] == list(map(str, range(100_001)))
+
+
 def test_stop_while_writing_leaves_the_old_file_under_the_name(tmp_path):
     target = tmp_path / "dump.zip"
     target.write_bytes(b"old")
@@ -113,8 +175,8 @@ def test_stop_while_writing_leaves_the_old_file_under_the_name(tmp_path):
     assert target.read_bytes() == b"old"
 
 
-def test_audit_through_dumps_written_in_parts(spark, odd_data, output):
-    report = end_to_end.audit_through_dumps(Fleet(spark, odd_data).records, output, part_lines=30)
+def test_audit_through_dumps_read_back_in_pieces(spark, odd_data, output):
+    report = end_to_end.audit_through_dumps(Fleet(spark, odd_data).records, output, piece_bytes=500)
     assert_same_rows(report, sql_rows(odd_data, "export_and_audit"))
 
 
