@@ -1,24 +1,29 @@
 """Publishing the main report and the findings that go with it."""
 
+import logging
+import time
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.errors import ConfigurationError, MissingInputError
+from reeltrace.errors import ConfigurationError, MissingInputError, UnwritableOutputError
 from reeltrace.operators.ordered import row_numbers
 from reeltrace.plans.losses import explain_losses
 from reeltrace.plans.report import HEADERS, REPORT_SCHEMA, audit, build_report, format_report
 from reeltrace.plans.routing import find_misrouted
 from reeltrace.session import run_concurrently
-from reeltrace.sinks.csv import read_ordered_csv, write_ordered_csv
-from reeltrace.sinks.workbooks import WORKBOOK_ROWS, write_workbooks
+from reeltrace.sinks.csv import SHEET_ROWS, read_ordered_csv, write_ordered_csv
+from reeltrace.sinks.workbooks import WORKBOOK_ROWS, read_workbooks, write_workbooks
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import Versions, publish, read_folders
 
+log = logging.getLogger(__name__)
+
+WORKBOOK_STEM = "planilha_organizada"
 RUN_TIMES = (datetime(2025, 3, 24, tzinfo=UTC), datetime(2025, 4, 7, tzinfo=UTC), datetime(2025, 4, 21, tzinfo=UTC))
 
 
@@ -39,26 +44,33 @@ def publish_report(records: Records, output: str) -> DataFrame:
     return publish(build_report(records), output)
 
 
-def report_in_order(records: Records) -> DataFrame:
-    """The report with ``row_seq``, the order of first appearance. It is written down, as sorting reads it twice."""
+def numbered_report(records: Records) -> DataFrame:
+    """The report, stored, with ``report_row``: each row's place in the order of first appearance, from 1."""
     require_inputs(records)
-    return materialize(format_report(audit(records), "row_seq"))
+    report = materialize(format_report(audit(records), "row_seq"))
+    return materialize(row_numbers(report, [], ["row_seq"], "report_row"))
 
 
-def export_report(records: Records, output: str) -> DataFrame:
-    """Publish the report as CSV at ``output``, in place of the last export, and return it as read back."""
-    spark = records.files.sparkSession
-    report = report_in_order(records)
-    with Versions(spark, output).replacement() as folder:
-        write_ordered_csv(report, "row_seq", HEADERS, folder)
-    return read_ordered_csv(spark, folder, REPORT_SCHEMA, "report_row")
+def export_report(records: Records, output: str, file_rows: int = SHEET_ROWS) -> DataFrame:
+    """Write the report as CSV files in ``output``, over those of the last export, and return it as read back."""
+    write_ordered_csv(numbered_report(records), "report_row", HEADERS, output, file_rows)
+    return read_ordered_csv(records.files.sparkSession, output, REPORT_SCHEMA, "report_row")
 
 
 def export_workbooks(records: Records, output: str, workbook_rows: int = WORKBOOK_ROWS) -> DataFrame:
-    """Publish the report as workbooks at ``output``, in place of the last ones, and list them with their rows."""
-    numbered = row_numbers(report_in_order(records), [], ["row_seq"], "report_row")
-    with Versions(numbered.sparkSession, output).replacement() as folder:
-        return write_workbooks(numbered, "report_row", HEADERS, folder, workbook_rows)
+    """Write the report as workbooks in ``output``, over the last ones, and return its rows as read back.
+
+    If one of those cannot be replaced, as when somebody has it open, the whole report is saved under names with the
+    run's epoch seconds instead.
+    """
+    started = int(time.time())
+    write = partial(write_workbooks, numbered_report(records), "report_row", HEADERS, output)
+    try:
+        workbooks = write(WORKBOOK_STEM, workbook_rows)
+    except UnwritableOutputError as error:
+        log.warning("saving the report as %s_%d: %s", WORKBOOK_STEM, started, error)
+        workbooks = write(f"{WORKBOOK_STEM}_{started}", workbook_rows)
+    return read_workbooks(workbooks, list(HEADERS), "report_row")
 
 
 def store_report_version(records: Records, run_time: datetime, output: str) -> int | None:
@@ -94,7 +106,8 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def report_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main report as ``.xlsx`` workbooks, in order of first appearance and with every cell as plain text."""
-    return export_workbooks(Fleet(spark, data_dir).records, output or scratch_folder(spark, "report-workbooks"))
+    rows = export_workbooks(Fleet(spark, data_dir).records, output or scratch_folder(spark, "report-workbooks"))
+    return rows.groupBy("workbook").agg(F.min("report_row").alias("first_row"), F.max("report_row").alias("last_row"))
 
 
 def report_versions(
@@ -108,7 +121,7 @@ def report_versions(
     output = output or scratch_folder(spark, "report-versions")
     records = Fleet(spark, data_dir).records
     seen = [records.where(F.col("dump_date") < run_time.date()) for run_time in run_times[:-1]] + [records]
-    runs = [partial(store_report_version, rows, time, output) for rows, time in zip(seen, run_times, strict=True)]
+    runs = [partial(store_report_version, rows, at, output) for rows, at in zip(seen, run_times, strict=True)]
     run_concurrently(spark, runs)
     for repeat in runs[-2:-1]:
         repeat()

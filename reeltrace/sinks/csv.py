@@ -1,41 +1,47 @@
 """Ordered CSV that gives back exactly the text it was given."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltrace.operators.rows import shuffle_partitions
+from reeltrace.operators.rows import stack
+from reeltrace.sinks.files import require_written, write_text_files
+from reeltrace.sinks.series import deal_into_files
+from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.scratch import materialize
 
 # A spreadsheet opens a file of up to this many rows besides the header.
 SHEET_ROWS = 1_048_575
 
-# Part numbers have five digits; with more parts, name order would no longer be row order.
-_MAX_PARTS = 100_000
+_FILE_NAME = "report-%08d.csv"
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "multiLine": True}
 
-# Spark's defaults trim values, escape quotes with a backslash and rewrite line breaks inside values.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
+def _line(values: list[Column]) -> Column:
+    escaped = [F.replace(F.coalesce(value, F.lit("")), F.lit('"'), F.lit('""')) for value in values]
+    return F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"\n'))
 
-def write_ordered_csv(rows: DataFrame, order: str, headers: dict[str, str], folder: str) -> None:
-    """Write the columns of ``headers`` so that the files, taken in name order, list the rows by ``order``."""
-    ranges = rows.repartitionByRange(order)
-    if shuffle_partitions(rows) > _MAX_PARTS:
-        ranges = rows.repartitionByRange(_MAX_PARTS, order)
-    ordered = ranges.sortWithinPartitions(order).select(*headers).toDF(*headers.values())
-    ordered.write.options(quoteAll=True, maxRecordsPerFile=SHEET_ROWS, **_DIALECT).csv(folder)
+
+def write_ordered_csv(
+    rows: DataFrame, number: str, headers: dict[str, str], folder: str, file_rows: int = SHEET_ROWS
+) -> None:
+    """Write the text columns of ``headers`` as ``report-00000001.csv`` and so on, in place of the last such export.
+
+    ``number`` counts the stored ``rows`` from 1 without gaps, and the files taken in name order list them that way.
+    """
+    target = Folder(rows.sparkSession, folder)
+    series = deal_into_files(rows, number, file_rows, target, _FILE_NAME)
+    parts = (
+        series.files.select("file_name", F.lit(0), _line([F.lit(title) for title in headers.values()])),
+        series.rows.select("file_name", "file_row", _line([F.col(name) for name in headers])),
+    )
+    require_written(write_text_files(stack(part.toDF("path", "position", "text") for part in parts), target.uri))
 
 
 def read_ordered_csv(spark: SparkSession, folder: str, schema: str, number: str) -> DataFrame:
     """The rows of ``write_ordered_csv``, led by the column ``number``: their place in the files, counted from 1."""
     # A file with line breaks in its values is never split, so the ids of its rows are consecutive.
-    rows = spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(folder)
+    own_files = _FILE_NAME.replace("%08d", "[0-9]" * 8)
+    rows = spark.read.schema(schema).options(**_DIALECT).csv(f"{folder}/{own_files}")
     placed = materialize(rows.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"))
     files = placed.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     # This window sees one row per written file.

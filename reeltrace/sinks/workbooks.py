@@ -1,12 +1,14 @@
 """Spreadsheet workbooks. A workbook is a ZIP of XML files, so Spark renders the rows and the file sinks do the rest."""
 
-from xml.sax.saxutils import escape
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltrace.functions.base import rewrite_matches
 from reeltrace.operators.rows import stack
-from reeltrace.sinks.files import write_text_files, write_zips
+from reeltrace.sinks.files import require_written, write_text_files, write_zips
+from reeltrace.sinks.series import deal_into_files
+from reeltrace.sources.zips import unpack_archives
+from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.scratch import materialize, scratch_folder
 
 # Far below the million rows that a sheet can hold, so that a workbook opens quickly and no task writes more.
@@ -21,6 +23,13 @@ _LINK = (
 )
 _MEDIA_TYPE = "application/vnd.openxmlformats-%s+xml"
 
+# With line breaks as entities, each row of a sheet is one line of its XML.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
+
+# XML has no place for control codes, so a sheet spells them "_x0001_". So must an underscore that looks like one be.
+_NEEDS_CODE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x\p{XDigit}{4})"
+_CODE = r"_x\p{XDigit}{4}_"
+
 # The parts that Office Open XML (ECMA-376) requires around a single sheet.
 _FIXED_PARTS = {
     "[Content_Types].xml": (
@@ -40,46 +49,77 @@ _FIXED_PARTS = {
 }
 
 
-def _cell(name: str) -> Column:
-    # A spreadsheet reads "_x0041_" as "A" unless its underscore is escaped, and XML has no place for control codes.
-    text = F.regexp_replace(name, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
-    text = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\N{REPLACEMENT CHARACTER}")
-    for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    opening, closing = map(F.lit, _CELL.split("%s"))
-    return F.coalesce(F.concat(opening, text, closing), F.lit("<c/>"))
-
-
 def write_workbooks(
-    rows: DataFrame, number: str, headers: dict[str, str], folder: str, workbook_rows: int = WORKBOOK_ROWS
+    rows: DataFrame, number: str, headers: dict[str, str], folder: str, stem: str, workbook_rows: int = WORKBOOK_ROWS
 ) -> DataFrame:
-    """Write the text columns of ``headers`` as ``.xlsx`` files in the URI ``folder``, each with the header row.
+    """Write the text columns of ``headers`` as ``STEM-00000001.xlsx`` and so on, in place of the last such export.
 
-    ``number`` counts the rows from 1 without gaps. Returns each ``workbook`` with its ``first_row`` and ``last_row``.
+    ``number`` counts the stored ``rows`` from 1 without gaps. Each workbook has one sheet with the header row, and
+    every cell is text. Returns each ``workbook`` with its ``zip_uri``.
     """
-    parts_folder = scratch_folder(rows.sparkSession, "workbooks")
-    rows = rows.selectExpr("*", f"format_string('report-%08d.xlsx', ({number} - 1) div {workbook_rows} + 1) workbook")
-    workbooks = materialize(
-        rows.groupBy("workbook").agg(F.min(number).alias("first_row"), F.max(number).alias("last_row"))
-    )
+    spark = rows.sparkSession
+    target, parts_folder = Folder(spark, folder), scratch_folder(spark, "workbooks")
+    series = deal_into_files(rows, number, workbook_rows, target, f"{stem}-%08d.xlsx")
 
-    header = "".join(_CELL % escape(title) for title in headers.values())
+    header = _row(F.lit(1), F.lit(list(headers.values())))
     frame = [
         *[(part, 0, text) for part, text in _FIXED_PARTS.items()],
-        (_SHEET, 0, f'<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData><row>{header}</row>'),
-        (_SHEET, 2**63 - 1, "</sheetData></worksheet>"),
+        (_SHEET, -1, f'<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'),
+        (_SHEET, workbook_rows + 1, "</sheetData></worksheet>"),
     ]
-    framing = F.inline(F.array(*[F.struct(*map(F.lit, piece)) for piece in frame]))
-    cells = F.concat(F.lit("<row>"), *map(_cell, headers), F.lit("</row>"))
-    pieces = stack(
-        part.toDF("workbook", "part", "position", "text")
-        for part in (workbooks.select("workbook", framing), rows.select("workbook", F.lit(_SHEET), number, cells))
+    parts = (
+        series.files.select("file_name", F.inline(F.array(*[F.struct(*map(F.lit, piece)) for piece in frame]))),
+        series.files.select("file_name", F.lit(_SHEET), F.lit(0), header),
+        series.rows.select("file_name", F.lit(_SHEET), "file_row", _row(F.col("file_row") + 1, F.array(*headers))),
     )
-    write_text_files(pieces.selectExpr("concat(workbook, '/', part) AS path", "position", "text"), parts_folder)
+    pieces = stack(part.toDF("workbook", "part", "position", "text") for part in parts)
+    pieces = pieces.selectExpr("concat(workbook, '/', part) AS path", "position", "text")
+    require_written(write_text_files(pieces, parts_folder))
 
     packing = {
         "source_uri": F.concat(F.lit(f"{parts_folder}/"), "workbook"),
-        "zip_uri": F.concat(F.lit(f"{folder}/"), "workbook"),
+        "zip_uri": F.concat(F.lit(f"{target.uri}/"), "workbook"),
         "entries": F.lit([*_FIXED_PARTS, _SHEET]),
     }
-    return write_zips(workbooks.withColumns(packing)).drop(*packing)
+    return require_written(write_zips(series.files.toDF("workbook").withColumns(packing))).select("workbook", "zip_uri")
+
+
+def read_workbooks(workbooks: DataFrame, columns: list[str], number: str) -> DataFrame:
+    """The rows in the ``workbooks`` of ``write_workbooks``: ``number`` from 1, the ``columns`` and the ``workbook``.
+
+    Empty text comes back as null.
+    """
+    sheets = unpack_archives(workbooks).where(F.col("entry_name") == _SHEET)
+    lines = sheets.select("workbook", F.explode(F.split(F.col("file_bytes").cast("string"), "\n")).alias("line"))
+    texts = F.regexp_extract_all("line", F.lit("<c/>|<t [^>]*>([^<]*)</t>"), 1)
+    rows = lines.where(F.col("line").startswith("<row ")).select(
+        "workbook",
+        F.regexp_extract("line", r'r="(\d+)"', 1).cast("long").alias("sheet_row"),
+        F.transform(texts, lambda text: F.when(text != "", _unescaped(text))).alias("cells"),
+    )
+    rows = materialize(rows)
+    # This window sees one row per workbook.
+    before = F.sum("count").over(Window.orderBy("workbook")) - F.col("count")
+    shifts = rows.groupBy("workbook").count().select("workbook", before.alias("rows_before"))
+    cells = [f"cells[{place}] AS {name}" for place, name in enumerate(columns)]
+    return rows.join(shifts, "workbook").selectExpr(f"rows_before + sheet_row - 1 AS {number}", *cells, "workbook")
+
+
+def _row(number: Column, values: Column) -> Column:
+    opening, closing = map(F.lit, _CELL.split("%s"))
+    cells = F.array_join(F.transform(values, lambda value: F.concat(opening, _escaped(value), closing)), "", "<c/>")
+    return F.concat(F.lit('<row r="'), number.cast("string"), F.lit('">'), cells, F.lit("</row>\n"))
+
+
+def _escaped(text: Column) -> Column:
+    text = rewrite_matches(text, _NEEDS_CODE, lambda found: F.format_string("_x%04X_", F.ascii(found)))
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    text = rewrite_matches(text, _CODE, lambda found: F.decode(F.unhex(F.substring(found, 3, 4)), "UTF-16BE"))
+    for character, entity in reversed(_ENTITIES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text

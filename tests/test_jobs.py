@@ -1,10 +1,8 @@
 """What the publishing and incremental jobs promise about reruns, stops and missing input."""
 
 import csv
-import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
-from xml.etree import ElementTree
 
 import pytest
 
@@ -20,8 +18,7 @@ from reeltrace.jobs.reports import (
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches, merge_copies, merge_job_statuses
 from reeltrace.plans.report import HEADERS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
-from reeltrace.storage.versions import Versions
-from tests.support import Stop, assert_same_rows, local, sql_rows, stop, write_tables
+from tests.support import Stop, assert_same_rows, sheet_rows, sql_rows, stop, write_tables
 
 ONE_FILE = [{"row_seq": 5, "file_id": "F", "file_name": "Jornal.mxf"}]
 ONE_LOCATION = [{"row_seq": 5, "file_id": "f", "location_path": "a.mxf"}]
@@ -41,47 +38,43 @@ def test_audit_runs_on_without_jobs_and_tasks(spark, tmp_path):
     )
 
 
-def test_any_csv_reader_gets_the_latest_export_in_order(spark, small_data, odd_data, output, many_partitions):
-    export_report(Fleet(spark, small_data).records, output)
+def test_any_csv_reader_gets_only_the_latest_export_in_order(spark, small_data, odd_data, output, many_partitions):
+    export_report(Fleet(spark, small_data).records, output, file_rows=10)
+    Path(output, "notes.txt").write_text("keep")
     expected = sorted(sql_rows(odd_data, "report_export"))
-    assert_same_rows(export_report(Fleet(spark, odd_data).records, output), expected)
+    assert_same_rows(export_report(Fleet(spark, odd_data).records, output, file_rows=40), expected)
 
-    files = sorted(local(Versions(spark, output).latest().uri).glob("*.csv"))
     read = []
-    for file in files:
+    for file in sorted(Path(output).rglob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             header, *rows = csv.reader(text)
         assert header == list(HEADERS.values())
+        assert len(rows) <= 40
         read += rows
-    assert len(files) > 1
     assert read == [[value or "" for value in row[1:]] for row in expected]
+    assert Path(output, "notes.txt").read_text() == "keep"
 
 
-def sheet_rows(workbook: Path) -> list[list[str]]:
-    with zipfile.ZipFile(workbook) as parts:
-        parsed = {name: ElementTree.fromstring(parts.read(name)) for name in parts.namelist()}
-    return [["".join(cell.itertext()) for cell in row] for row in parsed["xl/worksheets/sheet1.xml"][0]]
-
-
-def test_workbooks_hold_the_report_in_order(spark, odd_data, output, many_partitions):
-    listed = export_workbooks(Fleet(spark, odd_data).records, output, workbook_rows=40)
-    expected = [[value or "" for value in row[1:]] for row in sorted(sql_rows(odd_data, "report_export"))]
-    folder = local(Versions(spark, output).latest().uri)
+def test_workbooks_hold_only_the_latest_report_in_order(spark, small_data, odd_data, output, many_partitions):
+    export_workbooks(Fleet(spark, small_data).records, output, workbook_rows=10)
+    expected = sorted(sql_rows(odd_data, "report_export"))
+    read_back = export_workbooks(Fleet(spark, odd_data).records, output, workbook_rows=40)
+    assert_same_rows(read_back.drop("workbook"), expected)
     read = []
-    for name, first_row, last_row in sorted(listed.collect()):
-        header, *rows = sheet_rows(folder / name)
-        assert (header, first_row, last_row) == (list(HEADERS.values()), len(read) + 1, len(read + rows))
+    for workbook in sorted(Path(output).iterdir()):
+        header, *rows = sheet_rows(workbook)
+        assert header == list(HEADERS.values())
         assert len(rows) <= 40
         read += rows
-    assert read == expected
+    assert read == [[value or "" for value in row[1:]] for row in expected]
 
 
-def test_workbook_cells_take_markup_and_control_codes(spark, tmp_path, output):
-    files = [ONE_FILE[0] | {"file_name": "<a> & _x0041_ \x01"}]
-    data = write_tables(tmp_path, {"result_files": files, "result_locations": ONE_LOCATION})
-    export_workbooks(Fleet(spark, data).records, output)
-    (workbook,) = Path(output).rglob("*.xlsx")
-    assert sheet_rows(workbook)[1][1] == "<a> & _x005F_x0041_ \N{REPLACEMENT CHARACTER}"
+def test_workbook_cells_keep_markup_and_control_codes(spark, tmp_path, output):
+    name = "=<a> &amp; _x0041_ _x0042\x01\x00\r\n\uffff"
+    tables = {"result_files": [ONE_FILE[0] | {"file_name": name}], "result_locations": ONE_LOCATION}
+    assert export_workbooks(Fleet(spark, write_tables(tmp_path, tables)).records, output).first().nome_do_arquivo == name
+    (workbook,) = Path(output).iterdir()
+    assert sheet_rows(workbook)[1][1] == "=<a> &amp; _x005F_x0041_ _x005F_x0042_x0001__x0000_\r\n_xFFFF_"
 
 
 def test_repeated_run_replaces_its_own_version_only(spark, tmp_path, output):
@@ -118,7 +111,7 @@ def test_live_report_survives_a_stop_when_it_redoes_only_touched_rows(spark, odd
         patch.setattr(LiveReport, "_refresh", stop)
         LiveReport(spark, output).apply(second, 2)
 
-    report = LiveReport(spark, output, small_batch_share=1)
+    report = LiveReport(spark, output)
     assert report.last_batch() == 1
     for number, batch in [(1, first), (2, second), (3, third), (3, third)]:
         report.apply(batch, number)
@@ -131,10 +124,30 @@ def test_lone_task_or_job_row_reaches_an_old_recording(spark, tmp_path, output):
         {"planned_tasks": [{"row_seq": 1, "title": "JORNAL", "job_id": "J", "duration_tc": "0:5:0"}]},
         {"capture_jobs": [{"row_seq": 1, "job_id": "j", "job_status": "Completed"}]},
     ]
-    report = LiveReport(spark, output, small_batch_share=1)
+    report = LiveReport(spark, output)
     seen = []
     for number, batch in enumerate(batches, start=1):
         data = write_tables(tmp_path / str(number), dict.fromkeys(RECORD_TABLES.values(), []) | batch)
         report.apply(Fleet(spark, data).records, number)
         seen += map(tuple, report.read().select("status", "duracao", "added_in", "changed_in").collect())
     assert seen == [("DESCONHECIDO", "0 seg", 1, 1), ("PENDENTE", "5 min", 1, 2), ("FINALIZADO", "5 min", 1, 3)]
+
+
+def test_one_row_batch_opens_only_the_buckets_of_its_file(spark, tmp_path, output):
+    def batch(name: str, **tables: list[dict]):
+        return Fleet(spark, write_tables(tmp_path / name, dict.fromkeys(RECORD_TABLES.values(), []) | tables)).records
+
+    rows = [{"row_seq": number, "file_id": str(number), "location_path": "old.mp4"} for number in range(40)]
+    report = LiveReport(spark, output)
+    report.apply(batch("first", result_files=rows, result_locations=rows), 1)
+    own = f"bucket={spark.sql('SELECT pmod(hash(string(7)), 8)').first()[0]}"
+    stored = [file for table in ("recordings", "locations", "report") for file in Path(output, table).rglob("*.parquet")]
+    others = {file: file.read_bytes() for file in stored if file.parent.name != own}
+    for file in others:
+        file.write_bytes(b"deliberately corrupted for the test")
+    report.apply(batch("second", result_locations=[{"row_seq": 99, "file_id": "7", "location_path": "new.mxf"}]), 2)
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [(str(number), None, 1) for number in range(40) if number != 7] + [("7", "new.mxf", 2)]
+    assert_same_rows(report.read().select("id", "local_alta_qualidade", "changed_in"), expected)
