@@ -43,6 +43,7 @@ SCHEMAS = {
         "max_length bigint"
     ),
     "routing_rules": "rule_id bigint, codec string, allowed_dir string",
+    "server_databases": "server_id bigint, db_bytes binary",
 }
 
 # The record table that holds the rows of each table on the servers.

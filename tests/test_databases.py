@@ -1,14 +1,21 @@
 """Snapshots straight from databases. They run inside the test's own processes, and their contents are made up."""
 
+import hashlib
 import sqlite3
 import uuid
+import zipfile
 from contextlib import closing
 from datetime import date
+from pathlib import Path
 
-from reeltrace.extract.databases import extract_databases, extract_embedded
+import duckdb
+
+from reeltrace.extract.databases import database_archives, extract_databases, extract_embedded
+from reeltrace.extract.reconciliation import source_reconciliation
 from reeltrace.extract.store import SnapshotStore
 from reeltrace.sources.databases import CatalogDatabase, JdbcDatabase
-from tests.support import assert_same_rows, local
+from reeltrace.storage.versions import read_published
+from tests.support import assert_same_rows, local, write_tables
 
 DAY = date(2025, 4, 21)
 
@@ -55,7 +62,7 @@ def test_embedded_databases(spark, tmp_path, output):
     )
 
     assert_same_rows(
-        outcomes(extract_embedded(databases, DAY, output, range_rows=4)),
+        outcomes(extract_embedded(databases, DAY, output, share_bytes=5000)),
         [
             ("good-2025-04-21", "Jobs", "exported", 25, False),
             ("good-2025-04-21", "Keyed", "exported", 2, False),
@@ -69,6 +76,7 @@ def test_embedded_databases(spark, tmp_path, output):
         ["  Id nvarchar(64),", "  Is Manual bit,", "  Preview image,", "  Untyped ,"],
         [f"job {number}|{number % 2 == 1}|/w==||" for number in range(25)],
     )
+    assert stored_lines(spark, output, "Keyed") == (["  Name text,"], ["a|", "b|"])
     assert not (tmp_path / "gone.db").exists()
 
 
@@ -104,3 +112,92 @@ def test_jdbc_and_catalog_databases(spark, output):
         [f"{number}|job {number}|" for number in range(20)],
     )
     assert stored_lines(spark, output, "channels") == (["  Name varchar(8),", "  Live boolean,"], ["one|True|"])
+
+
+def test_default_catalog_query_keeps_schemas_apart():
+    with duckdb.connect() as connection:
+        connection.execute("CREATE SCHEMA old; CREATE TABLE Jobs (Id int); CREATE TABLE old.Jobs (Code text)")
+        connection.execute("CREATE TABLE Tasks (Title text); CREATE VIEW old.Tasks AS SELECT 1 AS One")
+
+        def listed(schema: str) -> list[str]:
+            rows = connection.sql(JdbcDatabase(1, "", "", schema=schema).catalog_statement()).fetchall()
+            return sorted(row[2] for row in rows)
+
+        assert (listed(""), listed("main"), listed("old")) == (["Code", "Id", "Title"], ["Id", "Title"], ["Code"])
+
+
+def database(script: str) -> bytes:
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.executescript(script)
+        return connection.serialize()
+
+
+def unreadable_table(name: str) -> str:
+    definition = f"CREATE VIRTUAL TABLE {name} USING absent_module()"
+    entry = f"'table', '{name}', '{name}', 0, '{definition}'"
+    return f"PRAGMA writable_schema = ON; INSERT INTO sqlite_master VALUES ({entry});"
+
+
+def test_databases_become_archives_and_a_rerun_replaces_them(spark, tmp_path, output):
+    def run(note: str):
+        diary = f"""
+            CREATE TABLE "Diário 1" ("Order" INT, Mixed);
+            INSERT INTO "Diário 1" VALUES (1, 0.1 + 0.2), (2, '{note}'), (3, 9007199254740993), (NULL, x'007c');
+        """
+        contents = [database(diary), database(diary + unreadable_table("Old")), None, b"", database(diary)[:200]]
+        tables = {
+            "server_databases": [{"server_id": number, "db_bytes": content} for number, content in enumerate(contents)],
+            "capture_servers": [{"server_id": 0, "client_name": "4K-Studio"}],
+        }
+        return database_archives(spark, write_tables(tmp_path / note, tables), output).collect()
+
+    run("old")
+    entries = {
+        "unl/Diário 1.unl": ["1|0.30000000000000004|", "2|new|", "3|9007199254740993|", "|AHw=|"],
+        "tables/Diário 1.txt": [
+            "{ SCHEMA AUTOMATICO PARA: Diário 1 }",
+            "create table Diário 1 (",
+            "  Order int,",
+            "  Mixed ,",
+            ");",
+        ],
+    }
+    entries = {name: "\r\n".join([*lines, ""]).encode("utf-8-sig") for name, lines in entries.items()}
+    archives = [(0, "4K-Studio-2025-04-21.zip", "complete"), (1, "1-2025-04-21.zip", "partial")]
+    expected = [
+        (server, entry, archive, state, len(content), hashlib.sha256(content).hexdigest())
+        for server, archive, state in archives
+        for entry, content in entries.items()
+    ]
+    assert_same_rows(run("new"), expected + [(server, None, None, "failed", None, None) for server in (2, 3, 4)])
+    assert {path.name: sorted(zipfile.ZipFile(path).namelist()) for path in Path(output).iterdir()} == {
+        archive: sorted(entries) for _, archive, _ in archives
+    }
+
+
+def test_reconciliation(spark, tmp_path, output):
+    script = """
+        CREATE TABLE PlannedTasks (TITLE, Id, jobid);
+        INSERT INTO PlannedTasks VALUES ('old', 'same', 'j'), ('a', ' SAME ', 'J '), ('a' || char(10), 'edited', NULL),
+            ('a', 'new', 'j'), ('a', NULL, 'j'), ('a', ' ', 'j');
+    """
+    loaded = [("same", "outdated"), ("Same", "a"), ("edited", "a"), ("gone", "a"), ("", "a")]
+    tables = {
+        "server_databases": [{"server_id": 1, "db_bytes": database(script + unreadable_table("Jobs"))}, {"server_id": 2}],
+        "planned_tasks": [
+            {"row_seq": seq, "server_id": server, "task_id": key, "title": title, "job_id": "j", "duration_tc": "1:0:0"}
+            for seq, (server, (key, title)) in enumerate((server, row) for server in (1, 2, 3) for row in loaded)
+        ],
+        "capture_jobs": [{"row_seq": 1, "server_id": 1, "job_id": "j"}],
+        "result_files": [{"row_seq": 1, "server_id": 1, "file_id": "f"}],
+        "result_locations": [],
+    }
+    assert_same_rows(
+        source_reconciliation(spark, write_tables(tmp_path / "data", tables), output),
+        [
+            (1, "PlannedTasks", "edited", "stale", ["job_id", "title"]),
+            (1, "PlannedTasks", "new", "undelivered", []),
+            (1, "PlannedTasks", "gone", "purged", []),
+        ],
+    )
+    assert_same_rows(read_published(spark, output, "not_compared").drop("error"), [(1, "Jobs"), (2, None)])
