@@ -25,7 +25,7 @@ _OPTION_HELP = {
     "every": 'keep running, with an increment at this interval, such as "1 minute"; otherwise stop when caught up',
     "client": "only the dumps of this client",
     "day": "the day of the dumps, as yyyy-mm-dd",
-    "resume": "leave out the dumps that the output holds already",
+    "resume": "leave out the dumps that the output holds already, unless a failed table can be read now",
     "run_time": "the time of the run with its zone, such as 2025-04-21T00:00Z",
 }
 

@@ -5,8 +5,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.dumps import archives, audit, checks, coverage, discovery, lines, loading, schemas
-from reeltrace.extract import databases, end_to_end, snapshots
+from reeltrace.dumps import archives, audit, checks, coverage, discovery, lines, loading, restore, schemas
+from reeltrace.extract import databases, end_to_end, reconciliation, snapshots
 from reeltrace.extract.lines import export_lines, export_losses
 from reeltrace.jobs import live_report, reports, upserts
 from reeltrace.models import copies, linking, task_failure
@@ -25,8 +25,10 @@ from reeltrace.plans import (
     routing,
     schedule,
 )
-from reeltrace.sources.folders import read_archive_folder, read_dump_folder
+from reeltrace.sources.databases import JdbcDatabase
+from reeltrace.sources.folders import as_archives, list_folder, read_archive_folder, read_dump_folder, read_listed
 from reeltrace.sources.tables import RECORD_TABLES, Fleet, Records
+from reeltrace.storage.scratch import scratch_folder
 from reeltrace.storage.versions import Versions
 from reeltrace.streaming import archives as archive_stream
 from reeltrace.streaming import job_board, monitors
@@ -34,12 +36,33 @@ from reeltrace.streaming import report as report_stream
 from reeltrace.streaming.feeds import watch
 
 
-def database_extract(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
+def dump_database_files(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
     """Snapshot the SQLite files in a CSV list with the header ``server_id,client_name,database_path``."""
     schema = "server_id bigint, client_name string, database_path string"
     return databases.extract_embedded(spark.read.csv(server_list, schema, header=True, mode="FAILFAST"), day, output)
 
 
+def pack_database_files(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
+    """Turn the SQLite files in such a list into one ZIP per server."""
+    return databases.hand_over(dump_database_files(spark, server_list, day, scratch_folder(spark, "dumps")), output)
+
+
+def pack_jdbc_databases(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
+    """Turn the JDBC sources in a CSV list with the header ``server_id,client_name,url,schema`` into one ZIP each."""
+    schema = "server_id bigint, client_name string, url string, schema string"
+    listed = spark.read.csv(server_list, schema, header=True, mode="FAILFAST").fillna("", "schema")
+    sources = [JdbcDatabase(**row.asDict()) for row in listed.collect()]
+    return databases.hand_over(databases.extract_databases(spark, sources, day, scratch_folder(spark, "dumps")), output)
+
+
+def folder_spreadsheet(spark: SparkSession, folder: str, output: str, csv: bool = False) -> DataFrame:
+    """Turn a folder of dump files, ZIPs or both into the ordered audit workbooks, or into CSV files."""
+    listed = list_folder(spark, folder)
+    zips = as_archives(listed.where("endswith(lower(file_path), '.zip')"))
+    records = audit.pool_deliveries(read_listed(listed), zips, output)
+    return reports.export_report(records, output) if csv else reports.export_workbooks(records, output)
+
+
 def audit_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The main report from the loose dump files at any depth of a folder."""
     return audit.audit_dump_files(read_dump_folder(spark, folder), output)
@@ -133,6 +156,8 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         audit.fleet_audit,
         audit_folder,
         audit_zips,
+        audit.dump_spreadsheet,
+        folder_spreadsheet,
         end_to_end.export_and_audit,
         report.audit_changes,
     ),
@@ -147,7 +172,11 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         report.recording_trail,
     ),
     "Making dumps": (
-        database_extract,
+        databases.database_extract,
+        databases.database_archives,
+        dump_database_files,
+        pack_database_files,
+        pack_jdbc_databases,
         snapshots.snapshot_export,
         snapshots.snapshot_archives,
         export_lines,
@@ -164,6 +193,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         loading.dump_load,
         loading.dump_load_by_name,
         load_folder,
+        restore.dump_restore,
         audit.misread_recordings,
         schemas.dump_schemas,
         checks.dump_input_check,
@@ -185,6 +215,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         routing.misrouting_sources,
     ),
     "Soundness of the records": (
+        reconciliation.source_reconciliation,
         integrity.orphan_locations,
         integrity.link_integrity,
         integrity.file_id_conflicts,

@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.dumps.archives import BAD_ARCHIVES, inspect_archives, unpack_current, with_state
+from reeltrace.dumps.archives import BAD_ARCHIVES, OpenedArchives
 from reeltrace.dumps.lines import delivered_files
 from reeltrace.dumps.loading import QUARANTINE, load_dumps
-from reeltrace.jobs.reports import publish_report
+from reeltrace.jobs.reports import export_workbooks, publish_report
 from reeltrace.operators.rows import stack
-from reeltrace.plans.report import build_report, compare_reports
+from reeltrace.plans.report import CHANGED_COLUMNS, build_report
 from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.sources.layouts import LAYOUTS
 from reeltrace.sources.tables import Fleet, Records
-from reeltrace.storage.scratch import materialize, scratch_folder
+from reeltrace.storage.scratch import scratch_folder
 from reeltrace.storage.versions import publish
 
 
@@ -36,11 +37,10 @@ def audit_dump_files(files: DumpFiles, output: str, file_order: tuple[str, ...]
 
 def open_archives(archives: DataFrame, output: str) -> DumpFiles:
     """The data files of the current ``archives``. The corrupt and misnamed ones are published as ``bad_archives``."""
-    inspected = materialize(inspect_archives(archives))
-    unpacked = unpack_current(archives, with_state(inspected)).where("endswith(file_path, '.unl')")
-    quarantine = partial(publish, inspected.where("fault IS NOT NULL"), f"{output}/{BAD_ARCHIVES}")
-    _, pieces = run_concurrently(archives.sparkSession, [quarantine, partial(materialize, unpacked)])
-    return DumpFiles.from_pieces(pieces)
+    opened = OpenedArchives.of(archives)
+    quarantine = partial(publish, opened.inspected().where("fault IS NOT NULL"), f"{output}/{BAD_ARCHIVES}")
+    _, pieces = run_concurrently(archives.sparkSession, [quarantine, opened.current_files])
+    return DumpFiles.from_pieces(pieces.where("endswith(file_path, '.unl')"))
 
 
 def audit_archives(archives: DataFrame, output: str) -> DataFrame:
@@ -52,23 +52,49 @@ def _in_order(rows: DataFrame, route: int, file: str = "file_path", line: str =
     return rows.withColumn("row_seq", F.expr(f"named_struct('route', {route}, 'file', {file}, 'line', {line})"))
 
 
-def audit_all_routes(records: Records, files: DumpFiles, archives: DataFrame, output: str) -> DataFrame:
-    """One report over rows, loose files and archives, which count as loaded in that order."""
+def pool_deliveries(files: DumpFiles, archives: DataFrame, output: str) -> Records:
+    """The rows of loose ``files`` followed by those of ``archives``. What is unusable is published at ``output``."""
     loads = [partial(load_dumps, files), lambda: load_dumps(open_archives(archives, output))]
     loose, zipped = run_concurrently(archives.sparkSession, loads)
-    pooled = {}
-    for name, rows in records.tables().items():
-        direct = _in_order(rows, 1, file="''", line="row_seq")
-        pooled[name] = stack([direct, _in_order(loose.table(name), 2), _in_order(zipped.table(name), 3)])
-    return _publish(Records.from_tables(pooled), stack([loose.rejects(), zipped.rejects()]), output)
+    publish(stack([loose.rejects(), zipped.rejects()]), f"{output}/{QUARANTINE}")
+    return Records.from_tables(
+        {name: stack([_in_order(loose.table(name), 2), _in_order(zipped.table(name), 3)]) for name in LAYOUTS}
+    )
+
+
+def audit_all_routes(records: Records, files: DumpFiles, archives: DataFrame, output: str) -> DataFrame:
+    """One report over rows, loose files and archives, which count as loaded in that order."""
+    delivered = pool_deliveries(files, archives, output).tables()
+    pooled = {
+        name: stack([_in_order(rows, 1, file="''", line="row_seq"), delivered[name]])
+        for name, rows in records.tables().items()
+    }
+    return publish_report(Records.from_tables(pooled), f"{output}/report")
 
 
 def compare_bindings(files: DumpFiles) -> DataFrame:
-    """The report rows that come out otherwise when ``files`` are read by their schema texts and not by position."""
+    """The report rows that come out otherwise when ``files`` are read by their schema texts and not by position.
+
+    ``change_kind`` is ``missed`` for an id that only reading by name finds, ``spurious`` for one that only reading by
+    position finds, and otherwise ``changed``.
+    """
     loads = [partial(load_dumps, files), partial(load_dumps, files, by_name=True)]
-    by_position, by_name = run_concurrently(files.whole.sparkSession, loads)
-    return compare_reports(build_report(by_position.records()), build_report(by_name.records())).selectExpr(
-        "id", "nome_do_arquivo", "changed_columns", "old.status AS status_by_position", "status AS status_by_name"
+    old, new = (
+        build_report(loaded.records()).selectExpr("struct(id) AS key", f"struct(*) AS {side}")
+        for side, loaded in zip(("old", "new"), run_concurrently(files.whole.sparkSession, loads), strict=True)
+    )
+    return (
+        old.join(new, "key", "full")
+        .where("NOT old <=> new")
+        .selectExpr("*", "new.*")
+        .selectExpr(
+            "key.id",
+            "nvl2(new, new, old).nome_do_arquivo AS nome_do_arquivo",
+            "CASE WHEN old IS NULL THEN 'missed' WHEN new IS NULL THEN 'spurious' ELSE 'changed' END AS change_kind",
+            f"nvl2(new, {CHANGED_COLUMNS}, array()) AS changed_columns",
+            "old.status AS status_by_position",
+            "status AS status_by_name",
+        )
     )
 
 
@@ -90,6 +116,14 @@ def fleet_audit(spark: SparkSession, data_dir: str, output: str | None = None) -
     return audit_all_routes(fleet.records, files, archives, output or scratch_folder(spark, "fleet-audit"))
 
 
+def dump_spreadsheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the delivered dumps, loose and zipped, into the ordered audit workbooks, and return them as read back."""
+    output = output or scratch_folder(spark, "spreadsheet")
+    archives = Fleet(spark, data_dir).table("dump_archives")
+    records = pool_deliveries(delivered_files(spark, data_dir), archives, output)
+    return export_workbooks(records, output).drop("workbook")
+
+
 def misread_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that reading by position gets wrong, because a server's columns have moved."""
     return compare_bindings(delivered_files(spark, data_dir))

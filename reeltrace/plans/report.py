@@ -28,6 +28,11 @@ REPORT_SCHEMA = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
 
 COMPARED_SINCE = date(2025, 3, 31)
 
+# SQL for the names of the report's columns that differ from the struct ``old``: none if that is null.
+CHANGED_COLUMNS = "array_compact(array({}))".format(
+    ", ".join(f"if(old IS NULL OR old.{name} <=> {name}, NULL, '{name}')" for name in REPORT_COLUMNS[1:])
+)
+
 
 def location_facts(locations: DataFrame) -> DataFrame:
     """Each location row of a file as a summary of that row alone, in the shape that ``combine_locations`` takes."""
@@ -123,8 +128,7 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     Adds ``old``, the earlier row as a struct or null, and ``changed_columns``, which is empty for a new row.
     """
     paired = null_safe_lookup(new, old.selectExpr("id", "struct(*) AS old"), "id")
-    differing = ", ".join(f"if(old IS NULL OR old.{name} <=> {name}, NULL, '{name}')" for name in REPORT_COLUMNS[1:])
-    compared = paired.selectExpr("*", f"array_compact(array({differing})) AS changed_columns")
+    compared = paired.selectExpr("*", f"{CHANGED_COLUMNS} AS changed_columns")
     return compared.where("old IS NULL OR size(changed_columns) > 0")
 
 

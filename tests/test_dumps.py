@@ -1,17 +1,25 @@
 """Reading loose dump files. The dumps here, the corrupted ones too, are made up for the tests."""
 
+import re
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
-from reeltrace.dumps.audit import audit_dump_files
+from reeltrace.commands import folder_spreadsheet
+from reeltrace.dumps.audit import audit_dump_files, compare_bindings, dump_spreadsheet
 from reeltrace.dumps.checks import check_inputs, check_widths, repair_lines
 from reeltrace.dumps.lines import list_rejects, parse_rows
 from reeltrace.dumps.loading import load_dumps, publish_tables
+from reeltrace.dumps.restore import restore_dumps, table_folder
 from reeltrace.errors import MissingInputError
 from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.folders import read_dump_folder
+from reeltrace.sources.folders import list_folder, read_dump_folder, read_listed
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.versions import read_published
-from tests.support import assert_same_rows, read_rows, sql_rows, write_files, write_tables
+from tests.brute_force import unpacked_files
+from tests.support import assert_same_rows, read_rows, sheet_rows, sql_rows, write_files, write_tables, zipped
 
 TASK = "aaaaaaaa-0000-0000-0000-00000000000"
 WORKED_DUMP = {
@@ -98,13 +106,11 @@ def test_reload_replaces_the_tables_and_keeps_the_columns_of_an_empty_one(spark,
 
 
 @pytest.mark.parametrize("whole_up_to", [10**6, 300], ids=["whole files", "split files"])
-def test_folder_reads_like_the_table(spark, odd_data, tmp_path, settings, whole_up_to):
+def test_folder_reads_like_the_table(spark, odd_data, tmp_path, whole_up_to):
     rows = [row for row in read_rows(odd_data, "dump_files") if row["file_bytes"] is not None]
     table = write_tables(tmp_path / "table", {"dump_files": rows})
     folder = write_files(tmp_path / "as delivered", {row["file_path"]: row["file_bytes"] for row in rows})
-    settings({"spark.sql.files.maxPartitionBytes": str(whole_up_to + 101), "spark.sql.files.openCostInBytes": "0"})
     files = read_dump_folder(spark, folder, whole_up_to)
-    settings({"spark.sql.files.maxPartitionBytes": "128m"})
     assert_same_rows(parse_rows(files), sql_rows(table, "dump_rows"))
     assert_same_rows(list_rejects(files), sql_rows(table, "dump_rejects"))
     loaded = publish_tables(load_dumps(files, by_name=True), str(tmp_path / "loaded"))
@@ -113,17 +119,93 @@ def test_folder_reads_like_the_table(spark, odd_data, tmp_path, settings, whole_
 
 def test_large_values_of_the_table_read_the_same_when_cut_up(spark, odd_data):
     files = DumpFiles.from_table(Fleet(spark, odd_data).table("dump_files"), whole_up_to=150)
-    assert files.parts is not None
+    assert not files.whole.where("length(file_bytes) > 300").isEmpty()
     assert_same_rows(parse_rows(files), sql_rows(odd_data, "dump_rows"))
     assert_same_rows(check_inputs(files), sql_rows(odd_data, "dump_input_check"))
     assert_same_rows(check_widths(files), sql_rows(odd_data, "dump_width_check"))
     assert_same_rows(repair_lines(files), sql_rows(odd_data, "dump_line_repair"))
 
 
-def test_file_that_cannot_be_read_is_quarantined(spark, tmp_path):
-    # A checksum file that disagrees with the data makes the local file system fail the read.
-    bad_checksum = b"crc\0" + (512).to_bytes(4) + b"\0\0\0\0"
-    folder = write_files(tmp_path, {"d/Jobs.unl": b"1|", "d/.Jobs.unl.crc": bad_checksum, "d/Other.unl": b"2|"})
-    files = read_dump_folder(spark, folder)
-    assert_same_rows(list_rejects(files).select("file_path", "reason"), [("d/Jobs.unl", "unreadable")])
-    assert_same_rows(parse_rows(files), [("d/Other.unl", 1, ["2"])])
+def test_file_that_cannot_be_read_is_quarantined_whole_at_any_size(spark, tmp_path):
+    files = {"d/Small.unl": b"1|", "d/Large.unl": b"1|\r\n" * 100, "_lab-2025-03-10/unl/.Jobs.unl": b"2|"}
+    listed = list_folder(spark, write_files(tmp_path, files))
+    (tmp_path / "d/Small.unl").unlink()
+    (tmp_path / "d/Large.unl").write_bytes(b"1|\r\n" * 50)
+    read = read_listed(listed, piece_bytes=30)
+    unreadable = [("d/Small.unl", "unreadable"), ("d/Large.unl", "unreadable")]
+    assert_same_rows(list_rejects(read).select("file_path", "reason"), unreadable)
+    assert_same_rows(parse_rows(read), [("_lab-2025-03-10/unl/.Jobs.unl", 1, ["2"])])
+
+
+def dump_of(spark, files: dict[str, str]) -> DumpFiles:
+    rows = [(f"d-2025-03-10/{path}", text.encode()) for path, text in files.items()]
+    return DumpFiles(spark.createDataFrame(rows, "file_path string, file_bytes binary"))
+
+
+def schema_text(*columns: str) -> str:
+    return "create table T (\n" + "".join(f"  {column},\n" for column in columns) + ");"
+
+
+def test_shifted_id_shows_as_one_missed_and_one_spurious_recording(spark):
+    schema = schema_text("Site int", "Id nvarchar", "FileName nvarchar")
+    files = dump_of(spark, {"tables/JobResultFiles.txt": schema, "unl/JobResultFiles.unl": "7|f1|a.mxf|"})
+    assert_same_rows(
+        compare_bindings(files),
+        [("f1", "a.mxf", "missed", [], None, "DESCONHECIDO"), ("7", "f1", "spurious", [], "DESCONHECIDO", None)],
+    )
+
+
+def test_worked_dump_partly_zipped_gives_its_workbook_even_if_the_old_one_is_in_the_way(spark, tmp_path, output):
+    files = {name: "\r\n".join(lines).encode() for name, lines in WORKED_DUMP.items()}
+    files["b-2025-03-10.zip"] = zipped([(name, files.pop(name)) for name in ("JobResultFiles_2.unl", "jobs.unl")])
+    Path(output, "planilha_organizada-00000001.xlsx", "in the way").mkdir(parents=True)
+    rows = sorted(folder_spreadsheet(spark, write_files(tmp_path / "in", files), output).collect())
+    assert [row[:-1] for row in rows] == [(number, *row) for number, row in enumerate(WORKED_REPORT, start=1)]
+    assert re.fullmatch(r"planilha_organizada_\d{10}-00000001\.xlsx", rows[0].workbook)
+    assert sheet_rows(Path(output, rows[0].workbook))[1:] == [[value or "" for value in row] for row in WORKED_REPORT]
+
+
+def test_spreadsheet_pools_loose_files_ahead_of_archives(spark, odd_data, tmp_path):
+    routes = {"1": read_rows(odd_data, "dump_files"), "2": unpacked_files(read_rows(odd_data, "dump_archives"))}
+    pooled = [row | {"file_path": f"{route}/{row['file_path']}"} for route, rows in routes.items() for row in rows]
+    report = sql_rows(write_tables(tmp_path, {"dump_files": pooled}), "dump_audit")
+    expected = [[value or None for value in row] for row in report]
+    assert_same_rows(dump_spreadsheet(spark, odd_data).drop("report_row"), expected)
+
+
+def test_no_workbook_is_written_without_locations(spark, tmp_path, output):
+    with pytest.raises(MissingInputError, match="locations"):
+        folder_spreadsheet(spark, write_files(tmp_path / "in", {"JobResultFiles.unl": b"f|a|"}), output)
+    assert not any(Path(output).rglob("*.xlsx"))
+
+
+def test_restore_types_values_and_quarantines_the_rest(spark, output):
+    columns = ("line_no int", "At datetime", "Rate numeric", "rate bit", "Rate ntext", "A.b nchar(4)")
+    lines = [
+        "-7|09/03/2025 02:30:00|29,97|True|x| a |",
+        "9223372036854775808|2025-02-30 00:00:00|1.|true|",
+        "1|2|3|4|5|6|7|8|",
+    ]
+    files = {"tables/_T.txt": schema_text(*columns), "unl/_T.unl": "\n".join(lines), "unl/Bare.unl": "1|"}
+    moment = (datetime(2025, 3, 9, 2, 30) - datetime(1970, 1, 1)).total_seconds()
+    assert_same_rows(
+        restore_dumps(dump_of(spark, files), output).drop("dump_name", "table_name"),
+        [
+            ("line_no", "integer", 2, 1, 1, -7.0, -7.0),
+            ("At", "timestamp", 2, 1, 1, moment, moment),
+            ("Rate", "decimal", 2, 1, 1, 29.97, 29.97),
+            ("rate", "boolean", 2, 1, 1, 1.0, 1.0),
+            ("A.b", "text", 2, 1, 0, None, None),
+        ],
+    )
+    assert read_published(spark, output, table_folder("_T")).where("line_no = 1").first().asDict() == {
+        "file_path": "d-2025-03-10/unl/_T.unl",
+        "line_no": 1,
+        "A.b": " a ",
+        "At": datetime(2025, 3, 9, 2, 30),
+        "Rate": Decimal("29.97"),
+        "line_no (2)": -7,
+        "rate (2)": True,
+    }
+    reasons = read_published(spark, output, "quarantine").groupBy("reason").count()
+    assert_same_rows(reasons, [("invalid_value", 4), ("too_wide", 1), ("no_schema", 1)])
