@@ -6,7 +6,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -16,10 +16,12 @@ from reeltrace.errors import ReeltraceError
 from reeltrace.session import build_session
 from reeltrace.storage.versions import publish
 
+Commands = Mapping[str, Sequence[Callable]]
+
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 _OPTION_HELP = {
-    "data_dir": "folder with the fleet's tables, each as TABLE.parquet",
+    "data_dir": "folder with the input tables, each as TABLE.parquet",
     "landing_dir": "folder in which new Parquet files land, each table's under TABLE.parquet/",
     "output": "folder for what the job stores",
     "every": 'keep running, with an increment at this interval, such as "1 minute"; otherwise stop when caught up',
@@ -48,25 +50,22 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 
-def _overview() -> str:
+def _overview(commands: Commands) -> str:
     lines = []
-    for topic, functions in COMMANDS.items():
+    for topic, functions in commands.items():
         lines.append(f"\n{topic}:")
         lines += [f"  {_command_name(each):24}{inspect.getdoc(each).splitlines()[0]}" for each in functions]
     return "\n".join(lines).replace("``", "")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with one subcommand per function of ``COMMANDS``."""
+def build_parser(commands: Commands = COMMANDS, program: str = "reeltrace") -> argparse.ArgumentParser:
+    """The parser with one subcommand per function of ``commands``."""
     parser = argparse.ArgumentParser(
-        prog="reeltrace",
-        description="Audit the recordings of a fleet of video-capture servers.",
-        epilog=_overview(),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
+        prog=program, epilog=_overview(commands), formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (function for functions in COMMANDS.values() for function in functions):
-        command = commands.add_parser(_command_name(function), description=inspect.getdoc(function).replace("``", ""))
+    choice = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function in (function for functions in commands.values() for function in functions):
+        command = choice.add_parser(_command_name(function), description=inspect.getdoc(function).replace("``", ""))
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result", help="publish the resulting table in this folder instead of showing its top")
@@ -74,9 +73,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run one command. The exit status is 1 if the job refused to run."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     function, destination = options.pop("function"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
