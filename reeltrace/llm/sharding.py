@@ -86,11 +86,11 @@ class SlotMapStore:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The ``size``, ``text_crc32`` and ``text_hash`` of each record of ``docs(doc_id, text)``.
+    """The ``size``, ``text_crc32`` and ``text_hash`` of each record of ``docs(doc_id, text)``, as a stored table.
 
     The size is the UTF-8 length of the text plus a header. A null text has no bytes, like an empty one.
     """
-    return docs.select("doc_id", *_measures())
+    return materialize(docs.select("doc_id", *_measures()))
 
 
 def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -122,7 +122,7 @@ def assign_shards(docs: DataFrame, folder: str, shards: int = SHARDS, slots: int
     Other columns are ignored. A text larger than a shard's share gets a shard nearly to itself. No rows give a map
     with evenly dealt slots, and no rows.
     """
-    records = materialize(measure(docs))
+    records = measure(docs)
     return place(records, SlotMapStore(docs.sparkSession, folder).rebalance(records, shards, slots))
 
 

@@ -1,13 +1,17 @@
 -- What reeltrace.llm.near_duplicates.near_duplicate_groups returns, by comparing all documents that share a shingle.
-WITH RECURSIVE sets AS (
+WITH RECURSIVE texts AS MATERIALIZED (
     SELECT doc_id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                              '[^\x20\x09-\x0D]+') AS words,
-           list_distinct([array_to_string(words[i:i + 1], ' ')
-                          FOR i IN generate_series(1, greatest(len(words) - 1, least(len(words), 1)))]) AS shingles
+                              '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-elements AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_order) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word) OVER in_order IS NOT NULL
+),
+elements AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS linked
     FROM elements one JOIN elements other USING (shingle)
@@ -19,5 +23,6 @@ reached(doc_id, target) AS (
     UNION
     SELECT reached.doc_id, linked FROM reached JOIN links ON links.doc_id = target
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM elements) USING (doc_id)

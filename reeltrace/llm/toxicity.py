@@ -20,7 +20,7 @@ from reeltrace.llm.corpus import binary_labels, in_fold, join_side, read_table
 THRESHOLD = 0.7
 
 # Evidence is divided by the root of the length in units of this many words: a long text dilutes an insult, but gently.
-REFERENCE_WORDS = 1000
+LENGTH_UNIT = 1000
 
 MAX_LEARNED_TERMS = 2000
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -115,8 +115,8 @@ def learn_lexicon(
 
     sample = texts.join(join_side(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)), "doc_id")
     found = sample.select("doc_id", "label", trial.assess(F.col("text")).alias("found"))
-    examples = sorted(found.select("doc_id", "label", "found.terms", "found.counts").collect())
-    weights = _fit_weights(trial.weights, examples)
+    examples = found.select("doc_id", "label", "found.terms", "found.counts")
+    weights = _fit_weights(trial.weights, examples.orderBy(*examples.columns).take(max_documents))
     return replace(starter, weights={term: weight for term, weight in weights.items() if weight >= _NEGLIGIBLE_WEIGHT})
 
 
@@ -163,7 +163,7 @@ class _Matcher:
             elif end - length < excused_from:
                 hits[term] += 1
         terms = sorted(hits)
-        counts = [hits[term] / math.sqrt(1 + len(words) / REFERENCE_WORDS) for term in terms]
+        counts = [hits[term] / math.sqrt(1 + len(words) / LENGTH_UNIT) for term in terms]
         evidence = sum(self._weights[term] * count for term, count in zip(terms, counts, strict=True))
         return 1 - math.exp(-evidence), terms, counts
 

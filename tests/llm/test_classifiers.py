@@ -68,7 +68,7 @@ def test_disguises_exceptions_and_length(spark):
     lexicon = Lexicon({"idiot": 2, "go away": 1, "loss": 1}, ["idiot savant", "an idiot proof"])
     texts = {
         "you 1D10T!!": ["idiot"],
-        "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}d\N{ZERO WIDTH SPACE}i\N{GREEK SMALL LETTER OMICRON}t": ["idiot"],
+        "\N{GREEK SMALL LETTER IOTA}d\N{ZERO WIDTH SPACE}i\N{CYRILLIC SMALL LETTER O}t": ["idiot"],
         "ｉｄ!ｏｔ$$$ go,\n@way": ["go away", "idiot"],
         "an idiot savant, an idiot-proof idiotic plan of 1055": [],
         "idiot savant idiot": ["idiot"],

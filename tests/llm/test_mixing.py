@@ -20,8 +20,9 @@ def token_shares(rows, column: str, weight: str) -> dict:
 def skewed(spark):
     dice = random.Random(0)
     sources = dice.choices(["web", "books", "code", None], [10, 3, 2, 2], k=20_000)
+    spoken = {"web": ["en", "fr", "en", "en", "en"]}
     rows = [
-        (doc, source, dice.choice(["en", "fr"] + ["en"] * 3 * (source == "web")), dice.choice("aab"), dice.randint(1, 99))
+        (doc, source, dice.choice(spoken.get(source, ["en", "fr"])), dice.choice("aab"), dice.randint(1, 99))
         for doc, source in enumerate(sources)
     ]
     return spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")

@@ -13,7 +13,8 @@ PAGES, LABELLED = "page_id long, url string", "url string, verdict string"
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, str]]:
     dice = random.Random(seed)
-    shapes = {"{}-casino.org/{}": "block", "{}.org/Pills/{}": "block", "{}.org/{}": "allow", "{}-news.org/a/{}": "allow"}
+    shapes = {"{}-casino.org/{}": "block", "{}.org/Pills/{}": "block"}
+    shapes |= {"{}.org/{}": "allow", "{}-news.org/a/{}": "allow"}
     chosen = dice.choices(list(shapes), k=count)
     return [("https://" + shape.format(*prose(dice, 2)), shapes[shape]) for shape in chosen]
 
@@ -42,7 +43,8 @@ def test_longest_rule_wins_and_an_untrained_model_allows(spark):
         "http://a.net/es/" + "é" * 100_000: ("a.net", "/es/" + "é" * 100_000, "net/es/", "block"),
         **dict.fromkeys(["example.com/en/", "", None], ("", "", None, "allow")),
     }
-    judged = filter_urls(frame(spark, [(None, url) for url in cases], PAGES), train_url_model(frame(spark, [], LABELLED)))
+    untrained = train_url_model(frame(spark, [], LABELLED))
+    judged = filter_urls(frame(spark, [(None, url) for url in cases], PAGES), untrained)
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), cases.values())
 
 
