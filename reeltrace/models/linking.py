@@ -1,20 +1,18 @@
 """Proposing a task for the recordings whose name gives the report nothing to match.
 
-Recordings matched by GUID are the examples, with the GUID hidden. A recording's candidates are the tasks planned just
-before and just after its start in each block that it belongs to: its server, its container type on that server, and
-each word of its name, on that server and across the fleet. As in the report's own lookups, the task loaded last holds
-a key that several share. This is an as-of join, so a busy server or a common word costs a sort and no more.
+Recordings matched by GUID are the examples, with the GUID hidden. A recording's candidates are all the tasks that its
+server ever reported with a planned start within ``WINDOW_HOURS`` of its own. They are found by a join on server and
+time bucket, in which a crowded bucket is split over tasks. Pairs are counted or reduced as they arise, never stored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.quantities import timecode_seconds
-from reeltrace.functions.text import GUID
+from reeltrace.functions.text import GUID, normalize_key
 from reeltrace.models.classifier import log_bin, score, train_classifier
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.ordered import neighbours
-from reeltrace.operators.rows import last_per_key
+from reeltrace.operators.rows import spread
 from reeltrace.plans.matching import current_tasks, match_tasks
 from reeltrace.plans.report import attach_locations, combine_locations, location_facts
 from reeltrace.session import run_concurrently
@@ -22,6 +20,10 @@ from reeltrace.sources.tables import Fleet
 from reeltrace.storage.scratch import materialize, scratch_folder
 
 PROPOSE_FROM = 0.5
+WINDOW_HOURS = 3
+
+# The recordings of one server and time bucket are split into blocks of about this many.
+BLOCK_RECORDINGS = 1000
 
 _FEATURES = {
     "delay": log_bin("delay_seconds"),
@@ -38,11 +40,6 @@ def _words(name: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{M}]{2,}"), 0))
 
 
-def _blocks(server: str, container: str, words: str) -> str:
-    per_word = f"flatten(transform({words}, word -> array(xxhash64(word), xxhash64({server}, word))))"
-    return f"explode(array_union({per_word}, array(xxhash64({server}), xxhash64({server}, {container})))) AS block"
-
-
 def describe_recordings(files: DataFrame, locations: DataFrame, tasks: DataFrame) -> DataFrame:
     """What is known of each recording that is matched by GUID or not at all; ``true_task`` is that match."""
     recordings = match_tasks(files, tasks).where("matched_by != 'title'")
@@ -60,13 +57,15 @@ def describe_recordings(files: DataFrame, locations: DataFrame, tasks: DataFrame
 
 
 def describe_tasks(tasks: DataFrame) -> DataFrame:
-    """What is known of each current task with a planned start."""
+    """What is known of each current task with a planned start, once for each ``server_id`` that ever reported it."""
+    reported = tasks.select(normalize_key("task_id").alias("task_key"), F.col("server_id").alias("reported_by"))
     return (
-        current_tasks(tasks)
+        lookup(reported.distinct(), current_tasks(tasks), "task_key", "inner")
         .where("planned_start IS NOT NULL")
         .select(
             F.col("row_seq").alias("task"),
             F.col("server_id").alias("task_server"),
+            F.col("reported_by").alias("server_id"),
             "task_key",
             "title",
             "planned_start",
@@ -77,21 +76,26 @@ def describe_tasks(tasks: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(recordings: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each recording with each of its candidate tasks, and the features of the pair."""
-    # Presets are named after their container, as in MXF_HD50.
-    blocks = _blocks("task_server", "lower(substring_index(profile_name, '_', 1))", "task_words")
-    starts = last_per_key(tasks.selectExpr(blocks, "planned_start AS moment", "task"), ["block", "moment"], "task")
-    blocked = recordings.where("created_at IS NOT NULL").selectExpr(
-        _blocks("server_id", "container", "words"), "created_at AS moment", "recording"
-    )
-    pairs = (
-        neighbours(blocked, starts, ["block"], "moment", "recording")
-        .selectExpr("recording", "explode(array_compact(array(before.task, after.task))) AS task")
-        .distinct()
-    )
+def candidate_pairs(
+    recordings: DataFrame, tasks: DataFrame, window_hours: int = WINDOW_HOURS, block_recordings: int = BLOCK_RECORDINGS
+) -> DataFrame:
+    """Each recording with every task within ``window_hours`` on its server, bounds included, and their features."""
+    window = window_hours * 3600
+
+    def bucket(moment: str) -> str:
+        return f"floor(bigint({moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00') / {window})"
+
+    place, block = ["server_id", "bucket"], ["server_id", "bucket", "block"]
+    starts = recordings.where("created_at IS NOT NULL").selectExpr("*", f"{bucket('created_at')} AS bucket")
+    crowds = starts.groupBy(*place).agg(F.ceil(F.count("*") / block_recordings).alias("blocks"))
+    starts = lookup(starts, crowds, place, "inner").withColumn("block", F.pmod(F.xxhash64("recording"), "blocks"))
+    planned = bucket("planned_start")
+    nearby = tasks.selectExpr("*", f"explode(sequence({planned} - 1, {planned} + 1)) AS bucket")
+    nearby = lookup(nearby, crowds, place, "inner").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     return (
-        lookup(lookup(pairs, recordings, "recording"), tasks, "task")
+        spread(starts, *block)
+        .join(spread(nearby, *block), block)
+        .where(f"abs(created_at - planned_start) <= INTERVAL {window} SECONDS")
         .selectExpr(
             "*",
             "bigint(created_at - planned_start) AS delay_seconds",
@@ -109,7 +113,7 @@ def link_recordings(recordings: DataFrame, tasks: DataFrame, output: str) -> Dat
     """
     spark = recordings.sparkSession
     recordings, tasks = run_concurrently(spark, [lambda: materialize(recordings), lambda: materialize(tasks)])
-    pairs = materialize(candidate_pairs(recordings, tasks))
+    pairs = candidate_pairs(recordings, tasks)
     examples = pairs.where("true_task IS NOT NULL").selectExpr("*", "task = true_task AS is_match")
     train_classifier(examples, list(_FEATURES), "is_match", output)
     best = (
@@ -118,7 +122,7 @@ def link_recordings(recordings: DataFrame, tasks: DataFrame, output: str) -> Dat
         .agg(F.max("confidence").alias("confidence"), F.expr("max_by(task, struct(confidence, task)) AS task"))
     )
     unmatched = recordings.where("true_task IS NULL").join(best, "recording", "left")
-    return lookup(unmatched, tasks, "task", salt_nulls_by="recording").selectExpr(
+    return lookup(unmatched, tasks.where("server_id = task_server"), "task", salt_nulls_by="recording").selectExpr(
         "file_key",
         "file_name",
         "task_key",

@@ -2,16 +2,22 @@
 
 import itertools
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
 
 from reeltrace.models.copies import copy_class_model, copy_size_model
-from reeltrace.models.linking import describe_recordings, describe_tasks, learned_task_linking, link_recordings
+from reeltrace.models.linking import (
+    candidate_pairs,
+    describe_recordings,
+    describe_tasks,
+    learned_task_linking,
+    link_recordings,
+)
 from reeltrace.models.task_failure import backtest_failures, score_bookings, task_failure_model
 from reeltrace.sources.tables import Fleet
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, write_tables
 
 CUTOFF = datetime(2025, 3, 31)
 LATER = f"registered_at >= TIMESTAMP '{CUTOFF}'"
@@ -102,3 +108,20 @@ def test_linking_finds_the_tasks_of_recordings_whose_match_was_hidden(spark, med
 def test_linking_lists_every_unmatched_recording_once(spark, odd_data):
     unmatched = sql_rows(odd_data, "matched_recordings", "file_key, file_name", "matched_by = 'none'")
     assert_same_rows(learned_task_linking(spark, odd_data).select("file_key", "file_name"), unmatched)
+
+
+def test_every_task_in_the_window_is_a_candidate_also_in_split_buckets(spark, tmp_path):
+    noon = datetime(2025, 3, 10, 12)
+    minutes = {1: 0, 2: 0, 3: 1, 4: -2, 5: 180, 6: -180, 7: 181}
+    tasks = [
+        {"row_seq": seq, "server_id": 1, "task_id": str(seq), "planned_start": noon + timedelta(minutes=offset)}
+        for seq, offset in minutes.items()
+    ]
+    moved = [{"row_seq": 7 + server, "server_id": server, "task_id": "x", "planned_start": noon} for server in (1, 2)]
+    elsewhere = {"row_seq": 20, "server_id": 2, "task_id": "y", "planned_start": noon}
+    files = [{"row_seq": seq, "server_id": 1, "file_id": str(seq), "created_at": noon} for seq in range(5)]
+    tables = {"result_files": files, "result_locations": [], "planned_tasks": [*tasks, *moved, elsewhere]}
+    fleet = Fleet(spark, write_tables(tmp_path, tables))
+    recordings = describe_recordings(fleet.files, fleet.locations, fleet.tasks)
+    pairs = candidate_pairs(recordings, describe_tasks(fleet.tasks), block_recordings=2)
+    assert_same_rows(pairs.select("recording", "task"), itertools.product(range(5), [1, 2, 3, 4, 5, 6, 9]))
