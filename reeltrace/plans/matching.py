@@ -80,7 +80,8 @@ def attach_task(recordings: DataFrame, by_id: DataFrame, by_title: DataFrame, *t
         return winners.selectExpr(key, *[f"{source} AS {prefix}_{name}" for name, source in columns.items()])
 
     both = lookup(recordings, offered(by_id, "task_key AS file_guid", "_id"), "file_guid", salt_nulls_by="file_key")
-    both = lookup(both, offered(by_title, "title_key AS clean_name", "_title"), "clean_name")
+    both = both.selectExpr("*", "nvl2(_id_task_seq, NULL, clean_name) AS _wanted")
+    both = lookup(both, offered(by_title, "title_key AS _wanted", "_title"), "_wanted", salt_nulls_by="file_key")
     matched = both.selectExpr(
         *recordings.columns,
         "nvl2(_id_task_seq, 'guid', nvl2(_title_task_seq, 'title', 'none')) AS matched_by",
