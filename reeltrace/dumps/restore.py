@@ -1,6 +1,7 @@
 """Restoring every dumped table with all its columns, typed by the schema text that came with it."""
 
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -70,7 +71,7 @@ def restore_dumps(files: DumpFiles, output: str) -> DataFrame:
     declared = in_dump_folder(files.paths(), "unl", "unl").join(declared, DUMPED_TABLE)
     declared = materialize(declared.selectExpr("*", f"{_VALUE_TYPE} AS value_type"))
     layouts = _all_layouts(declared)
-    lines = materialize(_with_cells(read_lines(files), declared), "table_no")
+    lines = materialize(_read_cells(files, declared), "table_no")
 
     tables, rejects = {}, [lines.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "raw_text")]
     for name, columns in layouts.items():
@@ -103,7 +104,8 @@ def dump_restore(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _columns_by_table(declared: DataFrame) -> DataFrame:
-    return declared.groupBy("table_name").agg(F.expr("sort_array(collect_set(struct(column_name, value_type))) columns"))
+    columns = F.sort_array(F.collect_set(F.struct(*TypedColumn._fields)))
+    return declared.groupBy("table_name").agg(columns.alias("columns"))
 
 
 def _all_layouts(declared: DataFrame) -> dict[str, list[TypedColumn]]:
@@ -112,15 +114,15 @@ def _all_layouts(declared: DataFrame) -> dict[str, list[TypedColumn]]:
     return {name: list(map(TypedColumn._make, columns)) for name, columns in _columns_by_table(declared).collect()}
 
 
-def _with_cells(lines: DataFrame, declared: DataFrame) -> DataFrame:
+def _read_cells(files: DumpFiles, declared: DataFrame) -> DataFrame:
     """The rejects, and each accepted line of a declared file with its ``cells`` in the order of the restored table."""
     own = F.expr("map_from_entries(collect_list(struct(struct(column_name, value_type), field_position))) AS own")
     places = lookup(declared.groupBy("file_path", "table_name").agg(own), _columns_by_table(declared), "table_name")
     places = places.selectExpr("file_path", "table_name", "transform(columns, key -> try_element_at(own, key)) places")
+    lines = read_lines(files.transform(partial(lookup, table=materialize(places), on="file_path")))
     cells = with_value(as_values(F.col("raw_fields")), lambda row: F.transform("places", lambda at: F.get(row, at)))
     return (
-        lookup(lines, materialize(places), "file_path")
-        .where("places IS NOT NULL OR reason IS NOT NULL")
+        lines.where("places IS NOT NULL OR reason IS NOT NULL")
         .withColumns({"cells": F.when(F.isnull("reason"), cells), "raw_text": F.expr("nvl2(reason, raw_line, NULL)")})
         .selectExpr("file_path", "line_no", "reason", "raw_text", "cells", "table_name", "hash(table_name) AS table_no")
     )

@@ -51,7 +51,7 @@ def reconcile(contents: Contents, records: Records) -> DataFrame:
         )
         for table, rows in records.tables().items()
     )
-    values = F.zip_with("raw", "names", lambda raw, name: F.when(name.endswith("_id"), normalize_key(raw)).otherwise(raw))
+    values = F.zip_with("raw", "names", _comparable)
     sides = stack([stored, lookup(loaded, readable, TABLE_KEY, "inner")])
     paired = (
         computed_once(sides.select(*TABLE_KEY, "stored_seq", "loaded_seq", values.alias("cells")), "cells")
@@ -83,3 +83,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str, output: str | None
 
 def _per_table(lists: dict[str, list[str]]) -> Column:
     return first_that_holds((F.col("table_name") == table, F.lit(listed)) for table, listed in lists.items())
+
+
+def _comparable(value: Column, column_name: Column) -> Column:
+    return F.when(column_name.endswith("_id"), normalize_key(value)).otherwise(value)

@@ -50,7 +50,7 @@ class MergedTable:
         return cls(spark, root, schema, lambda rows: last_per_key(rows, keys, order), **options)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge ``rows``, which have at least the table's columns, wholly or not at all. Returns one of them per key."""
+        """Merge ``rows``, which have the table's columns, wholly or not at all. Returns them, one per key."""
         with self._versions.draft() as folder:
             self._write(rows.select(*self._columns), folder)
         merged = self._rows([self._versions.latest()])

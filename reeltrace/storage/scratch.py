@@ -13,6 +13,9 @@ from reeltrace.storage.filesystem import Folder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nobody looks for a success marker beside an intermediate table.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,5 +64,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    parquet_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
+    parquet_writer(rows).options(**_UNMARKED).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

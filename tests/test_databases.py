@@ -181,9 +181,10 @@ def test_reconciliation(spark, tmp_path, output):
         INSERT INTO PlannedTasks VALUES ('old', 'same', 'j'), ('a', ' SAME ', 'J '), ('a' || char(10), 'edited', NULL),
             ('a', 'new', 'j'), ('a', NULL, 'j'), ('a', ' ', 'j');
     """
+    script += unreadable_table("Jobs")
     loaded = [("same", "outdated"), ("Same", "a"), ("edited", "a"), ("gone", "a"), ("", "a")]
     tables = {
-        "server_databases": [{"server_id": 1, "db_bytes": database(script + unreadable_table("Jobs"))}, {"server_id": 2}],
+        "server_databases": [{"server_id": 1, "db_bytes": database(script)}, {"server_id": 2}],
         "planned_tasks": [
             {"row_seq": seq, "server_id": server, "task_id": key, "title": title, "job_id": "j", "duration_tc": "1:0:0"}
             for seq, (server, (key, title)) in enumerate((server, row) for server in (1, 2, 3) for row in loaded)

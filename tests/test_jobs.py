@@ -72,7 +72,8 @@ def test_workbooks_hold_only_the_latest_report_in_order(spark, small_data, odd_d
 def test_workbook_cells_keep_markup_and_control_codes(spark, tmp_path, output):
     name = "=<a> &amp; _x0041_ _x0042\x01\x00\r\n\uffff"
     tables = {"result_files": [ONE_FILE[0] | {"file_name": name}], "result_locations": ONE_LOCATION}
-    assert export_workbooks(Fleet(spark, write_tables(tmp_path, tables)).records, output).first().nome_do_arquivo == name
+    records = Fleet(spark, write_tables(tmp_path, tables)).records
+    assert export_workbooks(records, output).first().nome_do_arquivo == name
     (workbook,) = Path(output).iterdir()
     assert sheet_rows(workbook)[1][1] == "=<a> &amp; _x005F_x0041_ _x005F_x0042_x0001__x0000_\r\n_xFFFF_"
 
@@ -141,7 +142,8 @@ def test_one_row_batch_opens_only_the_buckets_of_its_file(spark, tmp_path, outpu
     report = LiveReport(spark, output)
     report.apply(batch("first", result_files=rows, result_locations=rows), 1)
     own = f"bucket={spark.sql('SELECT pmod(hash(string(7)), 8)').first()[0]}"
-    stored = [file for table in ("recordings", "locations", "report") for file in Path(output, table).rglob("*.parquet")]
+    by_file = ("recordings", "locations", "report")
+    stored = [file for table in by_file for file in Path(output, table).rglob("*.parquet")]
     others = {file: file.read_bytes() for file in stored if file.parent.name != own}
     for file in others:
         file.write_bytes(b"deliberately corrupted for the test")

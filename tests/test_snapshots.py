@@ -136,7 +136,7 @@ def test_unwritable_file_fails_its_own_manifest_row_only(spark, tmp_path, output
 
 def test_choice_of_a_client_reaches_the_scan(spark, tmp_path):
     fleet = Fleet(spark, little_fleet(tmp_path, "name"))
-    chosen = {client: fleet.files.where(snapshots.chosen_rows(fleet, client, None)) for client in ("one", "1", "2", "x")}
+    chosen = {name: fleet.files.where(snapshots.chosen_rows(fleet, name, None)) for name in ("one", "1", "2", "x")}
     assert "EqualTo(server_id,1)" in plan_of(chosen["one"], "formatted")
     assert {client: rows.count() for client, rows in chosen.items()} == {"one": 2, "1": 0, "2": 1, "x": 0}
 

@@ -43,10 +43,11 @@ def test_each_of_the_eight_loss_causes(run):
     tasks = [("a", None, "A"), ("b", "unknown", "B"), ("c", "redone", "C"), ("d", "done", "Shared"), ("e", "done", "E")]
     tasks += [("f", "done", "F"), ("g", "done", "G"), ("h", "done", "H"), ("i", " DONE", "shared.mxf")]
     copies = [("g", "/master/g.mxf"), ("g", "/lost/g.mxf"), ("h", "/proxy/h.mp4"), *[("i", "/master/i.mxf")] * 2]
+    jobs = [("done", "Completed"), ("redone", "Completed"), ("redone", "completed")]
     causes = run(
         loss_causes,
         planned_tasks=table("task_id job_id title", *tasks),
-        capture_jobs=table("job_id job_status", ("done", "Completed"), ("redone", "Completed"), ("redone", "completed")),
+        capture_jobs=table("job_id job_status", *jobs),
         result_files=table("file_id file_name", ("c", "c"), ("f", "f.mxf"), ("g", "g"), ("h", "h"), ("i", "SHARED")),
         result_locations=table("file_id location_path", *copies),
     )
