@@ -3,8 +3,10 @@
 import io
 import os
 import re
+import sqlite3
 import zipfile
 from collections.abc import Iterable
+from contextlib import closing, suppress
 from datetime import date
 
 
@@ -71,3 +73,16 @@ def unpacked_files(archives: list[dict]) -> list[dict]:
                 path = f"{archive['archive_name'][:-4]}/{name}"
                 files[path] = archive | {"file_path": path, "file_bytes": data}
     return list(files.values())
+
+
+def readable_tables(content: bytes | None) -> dict[str, list[dict]]:
+    """The rows of each user table of a SQLite file that can be read to its end, by lower-case column name."""
+    tables = {}
+    with closing(sqlite3.connect(":memory:")) as connection, suppress(sqlite3.Error):
+        connection.deserialize(content or b"no database")
+        for (name,) in connection.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall():
+            with suppress(sqlite3.Error):
+                cursor = connection.execute(f'SELECT * FROM "{name}"')
+                columns = [column[0].lower() for column in cursor.description]
+                tables[name] = [dict(zip(columns, row, strict=True)) for row in cursor]
+    return {name: rows for name, rows in tables.items() if not name.startswith("sqlite_")}

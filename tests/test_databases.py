@@ -1,5 +1,6 @@
 """Snapshots straight from databases. They run inside the test's own processes, and their contents are made up."""
 
+import base64
 import hashlib
 import sqlite3
 import uuid
@@ -14,10 +15,14 @@ from reeltrace.extract.databases import database_archives, extract_databases, ex
 from reeltrace.extract.reconciliation import source_reconciliation
 from reeltrace.extract.store import SnapshotStore
 from reeltrace.sources.databases import CatalogDatabase, JdbcDatabase
+from reeltrace.sources.layouts import LAYOUTS
+from reeltrace.sources.tables import RECORD_TABLES
 from reeltrace.storage.versions import read_published
-from tests.support import assert_same_rows, local, write_tables
+from tests.brute_force import readable_tables
+from tests.support import assert_same_rows, local, read_rows, write_tables
 
 DAY = date(2025, 4, 21)
+IDS = ("file_id", "location_id", "job_id", "task_id")
 
 DERBY_CATALOG = """
     SELECT t.TABLENAME, c.COLUMNNUMBER, c.COLUMNNAME, CAST(c.COLUMNDATATYPE AS VARCHAR(128)) AS kind, 0 AS size
@@ -202,3 +207,42 @@ def test_reconciliation(spark, tmp_path, output):
         ],
     )
     assert_same_rows(read_published(spark, output, "not_compared").drop("error"), [(1, "Jobs"), (2, None)])
+
+
+def test_archives_of_the_fleets_databases_hold_what_plain_reading_gives(spark, medium_data):
+    def field(column: str, value: object) -> str:
+        if isinstance(value, bytes):
+            return base64.b64encode(value).decode()
+        text = "" if value is None else str(bool(value) if column in ("ismanual", "isrecurring") else value)
+        return text.replace("\r", "").replace("\n", " ")
+
+    expected = []
+    for server in read_rows(medium_data, "server_databases"):
+        for table, rows in readable_tables(server["db_bytes"]).items():
+            text = "".join("|".join([*map(field, row, row.values()), "\r\n"]) for row in rows)
+            digest = hashlib.sha256(text.encode("utf-8-sig")).hexdigest()
+            expected.append((server["server_id"], f"unl/{table}.unl", digest))
+    entries = database_archives(spark, medium_data).where("endswith(entry_name, '.unl')")
+    assert_same_rows(entries.select("server_id", "entry_name", "sha256"), expected)
+
+
+def test_reconciliation_of_the_fleet_equals_comparing_dictionaries(spark, medium_data):
+    def by_key(rows: list[dict], key: str) -> dict[str, dict]:
+        ids = [{name: value and value.lower().strip() for name, value in row.items() if name in IDS} for row in rows]
+        return {own[key]: row | own for row, own in zip(rows, ids, strict=True) if own.get(key)}
+
+    expected = []
+    for server in read_rows(medium_data, "server_databases"):
+        tables = readable_tables(server["db_bytes"])
+        for table, key in ((table, key) for table, key in zip(LAYOUTS, IDS, strict=True) if table in tables):
+            names = {"id": key} | {binding.source_name.lower(): binding.name for binding in LAYOUTS[table]}
+            stored = by_key([{names[name]: row[name] for name in names if name in row} for row in tables[table]], key)
+            rows = sorted(read_rows(medium_data, RECORD_TABLES[table]), key=lambda row: row["row_seq"])
+            loaded = by_key([row for row in rows if row["server_id"] == server["server_id"]], key)
+            findings = [(record, "undelivered", []) for record in stored.keys() - loaded.keys()]
+            findings += [(record, "purged", []) for record in loaded.keys() - stored.keys()]
+            for record in stored.keys() & loaded.keys():
+                changed = sorted(name for name, value in stored[record].items() if value != loaded[record][name])
+                findings += [(record, "stale", changed)] * bool(changed)
+            expected += [(server["server_id"], table, *finding) for finding in findings]
+    assert_same_rows(source_reconciliation(spark, medium_data), expected)
