@@ -16,8 +16,8 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most dump files have a few kilobytes. By default each counts as 4 MB, which makes a task of every 32 files.
     "spark.sql.files.openCostInBytes": "512k",
-    # A batch of files or texts is held off the heap and again in Python, where the default of 64 MB adds up.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A batch of files or texts is held twice off the heap and again in Python, and the default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 # Spark's default sizes suit a cluster. On a handful of cores, a few megabytes of text are already worth splitting.
