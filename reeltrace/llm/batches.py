@@ -36,6 +36,19 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES, max_rows: int = PIECE_
     return runs(np.maximum(sizes, max(1, max_bytes // max_rows)), max_bytes)
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in full ``pieces`` of their ``text``, whatever sizes the batches came in."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*pending, batch])
+        *full, rest = (rows[piece] for piece in pieces(rows["text"], max_bytes, max_rows))
+        pending = [rest]
+        yield from full
+    yield from pending
+    # A worker outlives its task, and would hold on to this memory while it is idle.
+    pa.default_memory_pool().release_unused()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these ``sizes`` start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

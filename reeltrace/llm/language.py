@@ -44,6 +44,7 @@ MAX_MACHINES = 2000
 MIN_SCORE = 0.3
 
 _FEATURES = 1 << FEATURE_BITS
+_VECTORS_AT_ONCE = 32
 _COST = 10.0
 _MAX_EPOCHS = 50
 _CONVERGED = 0.01
@@ -84,7 +85,7 @@ class LanguageModel:
 
         def predict_batch(texts: pa.Array) -> pa.Array:
             languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            for piece in pieces(texts) if self.within else ():
+            for piece in pieces(texts, max_rows=_VECTORS_AT_ONCE) if self.within else ():
                 vectors = _vectors(texts[piece])
                 families, sure = self.between.decide(vectors)
                 families[~vectors.any(axis=1)] = -1
@@ -217,7 +218,7 @@ def _vectors(texts: pa.Array) -> np.ndarray:
 
 def _sparse_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch["text"]):
+        for piece in pieces(batch["text"], max_rows=_VECTORS_AT_ONCE):
             vectors = _vectors(batch["text"][piece])
             vectors = np.column_stack([vectors, np.ones(len(vectors))]).astype(np.float32)
             rows, features = np.nonzero(vectors)

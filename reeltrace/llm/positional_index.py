@@ -5,7 +5,6 @@ the commonest word is spread as evenly as the corpus, building needs no shuffle,
 segment. The row of the empty term holds where the segment's documents start, and their ids.
 """
 
-import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.llm.batches import bounds_of, owners_of, pieces, ranges, runs, split_words, word_bytes
+from reeltrace.llm.batches import bounds_of, owners_of, ranges, regrouped, runs, split_words, word_bytes
 from reeltrace.llm.corpus import ascii_lower, join_side
 from reeltrace.operators.joins import lookup
 from reeltrace.storage.scratch import materialize, scratch_folder
@@ -140,25 +139,24 @@ def _segments_lining_up(index: DataFrame, probes: DataFrame, slop: int) -> DataF
 
 
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for piece in pieces(batch["text"], segment_bytes, SEGMENT_DOCUMENTS):
-            vocabulary, codes, bounds = split_words(batch["text"][piece], _IN_WORD)
-            positions = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-            sizes = np.append(np.bincount(codes), len(bounds))
-            doc_ids = pa.ListArray.from_arrays([0, len(bounds) - 1], batch["doc_id"][piece])
-            terms = vocabulary.cast(pa.binary()).view(pa.string())
-            yield pa.record_batch(
-                {
-                    "segment": np.full(len(sizes), next(segments)),
-                    "term": pa.concat_arrays([terms, pa.array([_DOCUMENT_TERM])]),
-                    "frequency": sizes.astype(np.int32),
-                    "positions": pa.ListArray.from_arrays(
-                        bounds_of(sizes).astype(np.int32), np.append(positions, bounds).astype(np.int32)
-                    ),
-                    "doc_ids": pa.concat_arrays([pa.nulls(len(terms), doc_ids.type), doc_ids]),
-                }
-            )
+    first_segment = TaskContext.get().partitionId() << 32
+    for segment, docs in enumerate(regrouped(batches, segment_bytes, SEGMENT_DOCUMENTS), first_segment):
+        vocabulary, codes, bounds = split_words(docs["text"], _IN_WORD)
+        positions = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
+        sizes = np.append(np.bincount(codes), len(bounds))
+        doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"])
+        terms = vocabulary.cast(pa.binary()).view(pa.string())
+        yield pa.record_batch(
+            {
+                "segment": np.full(len(sizes), segment),
+                "term": pa.concat_arrays([terms, pa.array([_DOCUMENT_TERM])]),
+                "frequency": sizes.astype(np.int32),
+                "positions": pa.ListArray.from_arrays(
+                    bounds_of(sizes).astype(np.int32), np.append(positions, bounds).astype(np.int32)
+                ),
+                "doc_ids": pa.concat_arrays([pa.nulls(len(terms), doc_ids.type), doc_ids]),
+            }
+        )
 
 
 class _Lists:
