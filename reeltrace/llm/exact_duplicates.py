@@ -23,10 +23,11 @@ from reeltrace.streaming.feeds import FILES_PER_INCREMENT, run_stream
 _DOCUMENTS = "doc_id long, text string"
 _LEDGER = "doc_id long, locator struct<file: string, row: long>, digest string, first_id long, variant string"
 
-# All state stores of an executor share one block of memory, however many partitions it serves.
+# However many partitions an executor serves, their state stores share one block of memory and reserve no disk ahead.
 _BOUNDED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
