@@ -114,8 +114,9 @@ class DuplicateLedger:
         files = files.where(F.col("_metadata.file_path").isin(names))
         texts = materialize(_located(files).join(wanted, "locator", "left_semi"))
         originals = texts.selectExpr("locator AS first_locator", "text AS original")
-        compared = lookup(hits.join(texts, "locator"), originals, "first_locator")
-        return compared.where("NOT text <=> original").selectExpr("locator", "text AS variant")
+        compared = lookup(hits.join(texts, "locator", "left"), originals, "first_locator")
+        differs = "coalesce(text != original, raise_error('a file that arrived earlier has changed or gone'))"
+        return compared.where(differs).selectExpr("locator", "text AS variant")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
