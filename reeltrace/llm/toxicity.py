@@ -31,7 +31,14 @@ _HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁαβεικνορτυχ",
 _SUBSTITUTES = dict(zip("0134578@$!l", "oieastbasii", strict=True))
 
 _FOLDS = _HOMOGLYPHS | _SUBSTITUTES
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}",
+    "\N{ZERO WIDTH SPACE}",
+    "\N{ZERO WIDTH NON-JOINER}",
+    "\N{ZERO WIDTH JOINER}",
+    "\N{WORD JOINER}",
+    "\N{ZERO WIDTH NO-BREAK SPACE}",
+)
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!]{1,2}[^\W_]+)*")
 
 _COUNTING_BYTES = 8 * 1024 * 1024
