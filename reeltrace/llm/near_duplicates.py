@@ -8,6 +8,9 @@ which of its groups belong together:
    is cut into many tiles that share the pivot, and becomes one group at linear cost.
 2. A bucket is settled if it lies in one tile or one group. In the others, each document outside the leading group meets
    all the rest, tile by tile. So every candidate pair is either compared or already connected.
+
+Pages made from one template crowd a bucket without being near duplicates. Counting the shingles that only they have
+proves that in linear time, and spares them the second step.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.llm.batches import pieces, scramble
@@ -93,7 +96,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     around_pivots = candidates.selectExpr("cell AS tile", "explode(array(doc_id, pivot)) AS doc_id").distinct()
     merged = _merge_in_tiles(around_pivots.withColumn("group", F.col("doc_id")), contents, similarity)
     candidates = materialize(_regroup(candidates.withColumn("group", F.col("doc_id")), merged))
-    merged = _merge_in_tiles(_unsettled_tiles(candidates, similarity.cell_bytes), contents, similarity)
+    unsettled = _thin_crowds(_unsettled_members(candidates), contents, similarity)
+    merged = _merge_in_tiles(_meetings(unsettled, similarity.cell_bytes), contents, similarity)
     groups = materialize(_regroup(candidates.select("doc_id", "group"), merged))
 
     least = lookup(groups, groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
@@ -138,29 +142,61 @@ def _in_cells(documents: DataFrame, keys: list[str], cell_bytes: int) -> DataFra
     return lookup(documents, shares, keys).withColumn("cell", cell).drop("cells")
 
 
-def _unsettled_tiles(candidates: DataFrame, cell_bytes: int) -> DataFrame:
-    """Tiles of two cells each, in which all documents meet that share a bucket but no group or earlier tile."""
-    members = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    unsettled = (
-        members.groupBy("bucket")
-        .agg(
-            F.max_by("group", "standing").alias("leading"),
-            F.expr("min(cell) < max(cell) AND min(group) < max(group)").alias("open"),
-        )
-        .where("open")
-    )
-    involved = materialize(
-        lookup(members, unsettled, "bucket", "inner")
-        .withColumn("outside", F.col("group") != F.col("leading"))
-        .groupBy("doc_id", "weight", "pivot", "group")
-        .agg(F.collect_list(F.struct("bucket", "outside")).alias("roles"), F.max("outside").alias("stray"))
+def _unsettled_members(candidates: DataFrame) -> DataFrame:
+    """The members of the buckets that span groups and tiles. Of two that may still be linked, one is ``active``."""
+    members = candidates.withColumn("bucket", F.explode("buckets"))
+    unsettled = members.groupBy("bucket").agg(
+        F.max_by("group", "standing").alias("leading"),
+        F.expr("min(cell) < max(cell) AND min(group) < max(group)").alias("open"),
     )
+    members = lookup(members, unsettled.where("open"), "bucket", "inner")
+    return materialize(members.selectExpr("bucket", "doc_id", "weight", "pivot", "group", "group != leading AS active"))
+
+
+def _thin_crowds(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Fewer ``members`` and fewer active ones, at the loss of no link. It pays once active ones overfill a cell.
+
+    The private shingles of both documents of a pair lie in their union and not in their intersection. So each must be
+    able to afford its own, and the one with fewer twice its own.
+    """
+    loads = members.where("active").groupBy("bucket").agg(F.sum("weight").alias("load"))
+    if (loads.agg(F.max("load")).first()[0] or 0) <= similarity.cell_bytes:
+        return members
+
+    def affords(times: int) -> Column:
+        return F.expr(f"{100 - similarity.percent} * (n_shingles - private) >= {times * similarity.percent} * private")
+
+    texts = contents.join(members.select("doc_id", "group").distinct(), "doc_id")
+    hopeful = members.join(_private_shingles(texts, similarity.shingle_words), "doc_id").where(affords(1))
+    hopeful = materialize(hopeful.withColumn("strong", affords(2)))
+    choices = hopeful.groupBy("bucket").agg(F.expr("count_if(strong) < count_if(active) AS few_strong"))
+    thinned = lookup(hopeful, choices, "bucket").withColumn("active", F.expr("if(few_strong, strong, active)"))
+    return thinned.select(*members.columns)
+
+
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each document's ``n_shingles``, and how many of them are ``private``: in no other group among ``texts``."""
+
+    def hashes(batch: pa.Array) -> pa.Array:
+        sets = hashed_shingles(batch, shingle_words)
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.elements.view(np.int64))
+
+    sets = materialize(texts.select("doc_id", "group", F.arrow_udf(hashes, "array<long>")("text").alias("shingles")))
+    shingles = sets.select("doc_id", "group", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS shared")).where("shared")
+    counts = F.expr("count(*) AS n_shingles"), F.expr("count(*) - count(shared) AS private")
+    return lookup(shingles, shared, "shingle").groupBy("doc_id").agg(*counts)
+
+
+def _meetings(members: DataFrame, cell_bytes: int) -> DataFrame:
+    """Tiles of two cells each, in which the active ``members`` of each bucket meet all its members."""
     # Strays get cells of their own, so a large group is sent to few tiles when few documents lie outside it.
-    placed = materialize(_in_cells(involved, ["pivot", "stray"], cell_bytes))
-    placed = placed.select("doc_id", "group", "cell", F.inline("roles"))
-    partners = materialize(placed.groupBy("bucket", F.expr("cell AS partner")).agg(F.max("outside").alias("mixed")))
-    meetings = placed.where("outside").join(partners, "bucket")
-    meetings = meetings.unionByName(placed.where("NOT outside").join(partners.where("mixed"), "bucket"))
+    documents = materialize(members.groupBy("doc_id", "weight", "pivot").agg(F.max("active").alias("stray")))
+    cells = _in_cells(documents, ["pivot", "stray"], cell_bytes).select("doc_id", "cell")
+    placed = materialize(members.join(cells, "doc_id"))
+    partners = materialize(placed.groupBy("bucket", F.expr("cell AS partner")).agg(F.max("active").alias("calls")))
+    meetings = placed.where("active").join(partners, "bucket")
+    meetings = meetings.unionByName(placed.where("NOT active").join(partners.where("calls"), "bucket"))
     tile = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))
     return meetings.select(tile.alias("tile"), "doc_id", "group").distinct()
 

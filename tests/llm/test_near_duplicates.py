@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from reeltrace.llm import near_duplicates
 from reeltrace.llm.batches import bounds_of
 from reeltrace.llm.near_duplicates import Similarity, find_near_duplicates
 from reeltrace.llm.setsketch import JointEstimate, merge, sketch
@@ -69,6 +70,20 @@ def test_groups_are_those_of_all_pairs_even_in_tiny_cells(spark, width):
     )
 
 
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    seats, merge_in_tiles = [], near_duplicates._merge_in_tiles
+
+    def counted(rows, *others):
+        seats.append(rows.count())
+        return merge_in_tiles(rows, *others)
+
+    monkeypatch.setattr(near_duplicates, "_merge_in_tiles", counted)
+    template = " ".join(map(str, range(100)))
+    docs = frame(spark, [(doc, template + "".join(f" {doc}-{word}" for word in range(15))) for doc in range(1000)])
+    assert find_near_duplicates(docs, Similarity(cell_bytes=40_000)).where("kept").count() == 1000
+    assert sum(seats) < 2000
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
     docs = [
