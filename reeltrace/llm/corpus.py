@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.operators.joins import lookup
-from reeltrace.session import tune
+from reeltrace.session import prefer, tune
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 
 SCHEMAS = {
@@ -22,9 +22,16 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
+def tune_for_texts(spark: SparkSession) -> None:
+    """Apply the library's settings and one for corpora, unless the session has its own."""
+    tune(spark)
+    # A corpus is one large column, so parallel range reads gain nothing, and each thread would keep a buffer for it.
+    prefer(spark, {"parquet.hadoop.vectored.io.enabled": "false"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The corpus table ``name`` of a data folder."""
-    tune(spark)
+    tune_for_texts(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
