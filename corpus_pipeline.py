@@ -6,18 +6,17 @@ their names cannot clash, and a stage that is given no rows returns none.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.llm.corpus import DOCUMENT_COLUMNS, read_table, without_documents
+from reeltrace.llm.corpus import DOCUMENT_COLUMNS, read_table, tune_for_texts, without_documents
 from reeltrace.llm.decontamination import find_contamination
 from reeltrace.llm.language import keep_identified, train_language_model
 from reeltrace.llm.mixing import sample_mixture
 from reeltrace.llm.near_duplicates import drop_near_duplicates
 from reeltrace.llm.sharding import assign_shards
-from reeltrace.session import tune
 from reeltrace.storage.scratch import materialize, scratch_folder
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    tune(spark)
+    tune_for_texts(spark)
     return docs.select(*DOCUMENT_COLUMNS)
 
 
