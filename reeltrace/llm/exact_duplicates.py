@@ -61,8 +61,6 @@ class DuplicateLedger:
         reader = self.spark.readStream.schema(_DOCUMENTS)
         files = reader.options(maxFilesPerTrigger=files_per_increment, maxFileAge="36500d").parquet(self.source)
         arrivals = _located(files).select("doc_id", "locator", self.digest(F.col("text")).alias("digest"))
-        # This small shuffle keeps the reading and hashing of texts out of the stages that sort and hold state.
-        arrivals = arrivals.repartition("locator")
         # The time of the increment leads, so the document that the state holds for a digest never changes.
         sighting = F.struct(F.current_timestamp().alias("seen_at"), "doc_id", "locator")
         state = arrivals.withColumn("first", sighting).groupBy("digest").agg(F.min("first").alias("first"))
