@@ -3,20 +3,27 @@
 The tokens of all documents are summed into cells, one per combination of source, language and topic. Raking finds a
 factor for each of those values such that the cells, each scaled by the product of its factors, meet all the marginal
 targets at once. That product is then a document's probability of being sampled.
+
+There may be millions of sources, so the cells stay a table and a sweep is an aggregation and a join per column. To need
+few of those, the factors start from a fit to a summary of bounded size, which pools the small values of each column.
 """
 
+import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.llm.corpus import constant, read_table, unit_hash
+from reeltrace.llm.corpus import constant, join_side, read_table, unit_hash
+from reeltrace.operators.joins import lookup, null_safe_lookup
 from reeltrace.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Words that give a topic away, for corpora without a topic column.
 TOPIC_KEYWORDS = {
     "legal": ("copyright", "license", "licensed", "patent", "rights", "warranty"),
@@ -25,8 +32,11 @@ TOPIC_KEYWORDS = {
 }
 DEFAULT_TOPIC = "general"
 
-MAX_SWEEPS = 1000
-TOLERANCE = 1e-9
+MAX_SWEEPS = 50
+TOLERANCE = 1e-6
+
+_SUMMARY_SWEEPS = 1000
+_SUMMARY_TOLERANCE = 1e-9
 
 # Where a target cannot be met, a factor would grow without end.
 _FACTOR_LIMIT = 1e12
@@ -40,8 +50,8 @@ class Target:
     A value's share is proportional to its entry in ``weights``, or else ``default``, times its tokens to the ``power``.
     So power 0 asks for the weights themselves, and 0.5 without weights flattens the corpus's own shares.
 
-    The named values and the ``max_levels`` largest others each have a marginal. The rest, and null, are pooled in one
-    more with the sum of their shares. That bounds the table of cells whatever the corpus holds.
+    Every value has its own marginal, null included. ``max_levels`` only affects how many sweeps that takes: the named
+    values and so many of the largest others are kept apart in the summary that gives the starting factors.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -49,39 +59,62 @@ class Target:
     power: float = 0.0
     max_levels: int = 64
 
+    def claim(self, value: Column, tokens: Column) -> Column:
+        """What the share of a ``value`` with so many ``tokens`` is proportional to. Without tokens it has none."""
+        weight = F.try_element_at(constant(dict(self.weights), "map<string, double>"), value)
+        tempered = F.coalesce(weight, F.lit(float(self.default))) * F.pow(tokens, float(self.power))
+        return F.when(tokens > 0, tempered).otherwise(0.0)
+
 
 TARGETS = {"source": Target(power=0.5), "lang": Target(power=0.7), "topic": Target(power=0.9)}
 TOKEN_SHARE = 0.6
 
 
-@dataclass(frozen=True)
-class Marginal:
-    """One fitted column. Position 0 of each array is the pooled level; ``values`` name the others."""
-
-    values: list[str]
-    factors: np.ndarray
-    wanted_tokens: np.ndarray
-    expected_tokens: np.ndarray
-
-
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates. ``marginals`` also tell how near each target comes, should one be out of reach."""
+    """Sampling rates for ``cells(stratum, n_tokens, factors)``, whose arrays have an element for each target."""
 
-    marginals: dict[str, Marginal]
+    targets: Mapping[str, Target]
+    tokens_per_claim: Mapping[str, float]
     max_epochs: float
-
-    def rate(self) -> Column:
-        """How often a document is expected in the sample. Up to 1, that is its probability."""
-        factors = [
-            F.get(constant(marginal.factors.tolist(), "array<double>"), _level(name, marginal.values))
-            for name, marginal in self.marginals.items()
-        ]
-        return F.least(math.prod(factors), F.lit(float(self.max_epochs)))
-
-    def copies(self, seed: int = 0) -> Column:
-        """How often a document is drawn: its rate, rounded up or down by a hash of ``doc_id`` and ``seed``."""
-        return F.ceil(self.rate() - unit_hash("doc_id", F.lit(f"mixing-{seed}"))).cast("int")
+    cells: DataFrame
+
+    def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+        """``docs`` with their ``rate`` and ``copies``, in place of any columns of those names.
+
+        The rate is how often a document is expected in the sample; up to 1, that is its probability. A hash of
+        ``doc_id`` and ``seed`` rounds it up or down to the copies. Both are 0 in a cell that the fit has not seen.
+        """
+        rates = join_side(self.cells.select("stratum", self._rate("factors").alias("rate")))
+        record = F.struct("*").alias("record")
+        rated = lookup(docs.drop("rate", "copies").select(record, _stratum(self.targets)), rates, "stratum")
+        rate = F.coalesce("rate", F.lit(0.0))
+        copies = F.ceil(rate - unit_hash("record.doc_id", F.lit(f"mixing-{seed}"))).cast("int")
+        return rated.select("record.*", rate.alias("rate"), copies.alias("copies"))
+
+    def marginal(self, name: str) -> DataFrame:
+        """Each ``value`` of the column ``name`` with its ``wanted_tokens`` and the ``expected_tokens`` of a sample."""
+        claim = self.targets[name].claim(F.col("value"), F.sum("n_tokens"))
+        wanted = (self.tokens_per_claim[name] * claim).alias("wanted_tokens")
+        expected = F.sum(F.col("n_tokens") * self._rate("factors")).alias("expected_tokens")
+        return _with_value(self.cells, list(self.targets).index(name)).groupBy("value").agg(wanted, expected)
+
+    def swept(self) -> tuple["Mixture", float]:
+        """The mixture with one column after the other scaled to its marginal, and the most that a rate has moved."""
+        mixture = replace(self, cells=self.cells.withColumn("before", F.col("factors")))
+        for position, name in enumerate(self.targets):
+            cells = null_safe_lookup(_with_value(mixture.cells, position), mixture.marginal(name), "value")
+            ratio = F.coalesce(F.try_divide("wanted_tokens", "expected_tokens"), F.lit(1.0))
+            factors = [F.get("factors", each) for each in range(len(self.targets))]
+            factors[position] = F.least(factors[position] * ratio, F.lit(_FACTOR_LIMIT))
+            scaled = cells.select("stratum", "n_tokens", "before", F.array(factors).alias("factors"))
+            mixture = replace(mixture, cells=materialize(scaled))
+        moved = mixture.cells.agg(F.max(F.abs(self._rate("factors") - self._rate("before")))).first()[0]
+        return replace(mixture, cells=mixture.cells.drop("before")), moved or 0.0
+
+    def _rate(self, factors: str) -> Column:
+        product = math.prod(F.get(factors, position) for position in range(len(self.targets)))
+        return F.least(product, F.lit(float(self.max_epochs)))
 
 
 def token_count(text: Column) -> Column:
@@ -121,19 +154,15 @@ def fit_mixture(
     id (null included) share their draw. Without any tokens there is nothing to fit, and every rate is ``token_share``.
     Columns other than those named are ignored.
     """
-    names = list(targets)
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")
-    cells = materialize(docs.groupBy(*[F.col(name).cast("string").alias(name) for name in names]).agg(tokens))
-    cells = cells.where("n_tokens > 0")
-    values = {name: _own_levels(cells, name, target) for name, target in targets.items()}
-    pooled = cells.groupBy(*[_level(name, values[name]).alias(name) for name in names]).agg(tokens)
-    table = np.array(sorted(pooled.collect()), np.int64).reshape(-1, len(names) + 1)
-
-    levels, sizes = table[:, :-1].T, table[:, -1].astype(float)
-    wanted = [token_share * sizes.sum() * _shares(cells, name, targets[name], values[name]) for name in names]
-    factors, expected = _rake(levels, sizes, wanted, token_share, max_epochs)
-    fitted = map(Marginal, values.values(), factors, wanted, expected)
-    return Mixture(dict(zip(names, fitted, strict=True)), max_epochs)
+    cells = materialize(docs.groupBy(_stratum(targets)).agg(tokens))
+    mixture = _fit_summary(cells, targets, token_share, max_epochs)
+    for _ in range(MAX_SWEEPS):
+        mixture, moved = mixture.swept()
+        if moved < TOLERANCE:
+            return mixture
+    log.warning("a rate still moved by %.2g in sweep %d; see the marginals for what is unmet", moved, MAX_SWEEPS)
+    return mixture
 
 
 def sample_mixture(
@@ -142,58 +171,70 @@ def sample_mixture(
     """The rows of ``docs(doc_id, text, ...)`` that ``fit_mixture`` draws, each at most once. No text is shuffled."""
     needed = ["doc_id", "text", *(name for name in targets if name != "topic")]
     described = with_strata(docs.select(*needed, F.struct("*").alias("record")))
-    return described.where(fit_mixture(described, targets, token_share).copies(seed) > 0).select("record.*")
+    return fit_mixture(described, targets, token_share).draw(described, seed).where("copies > 0").select("record.*")
 
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its calibrated ``probability``, and whether it is ``sampled``."""
     docs = with_strata(read_table(spark, data_dir, "documents"))
     docs = materialize(docs.select("doc_id", *TARGETS, "n_tokens"))
-    mixture = fit_mixture(docs)
-    return docs.withColumns({"probability": mixture.rate(), "sampled": mixture.copies() > 0})
+    drawn = fit_mixture(docs).draw(docs)
+    return drawn.selectExpr(*docs.columns, "rate AS probability", "copies > 0 AS sampled")
+
 
+def _stratum(targets: Mapping[str, Target]) -> Column:
+    return F.array([F.col(name).cast("string") for name in targets]).alias("stratum")
 
-def _level(name: str, values: list[str]) -> Column:
-    position = F.array_position(constant(values, "array<string>"), F.col(name).cast("string"))
-    return F.coalesce(position, F.lit(_POOLED)).cast("int")
 
+def _with_value(cells: DataFrame, position: int) -> DataFrame:
+    return cells.withColumn("value", F.get("stratum", position))
 
-def _totals(cells: DataFrame, name: str) -> DataFrame:
-    return cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
 
+def _fit_summary(cells: DataFrame, targets: Mapping[str, Target], token_share: float, max_epochs: float) -> Mixture:
+    """A mixture that meets the targets of the large values, and those of the pooled small ones in their sum."""
+    levels, claims = [], []
+    for position, target in enumerate(targets.values()):
+        totals = _with_value(cells, position).groupBy("value").agg(F.sum("n_tokens").alias("n_tokens"))
+        largest = totals.dropna().orderBy(F.desc("n_tokens"), "value").take(target.max_levels)
+        values = sorted({*target.weights, *(row.value for row in largest)})
+        levels.append(_level(F.get("stratum", position), values))
+        claims.append(_pooled_claims(totals, target, values))
 
-def _own_levels(cells: DataFrame, name: str, target: Target) -> list[str]:
-    largest = _totals(cells, name).dropna().orderBy(F.desc("n_tokens"), name).limit(target.max_levels)
-    return sorted({*target.weights, *(row[name] for row in largest.collect())})
+    summary = sorted(cells.groupBy(*levels).agg(F.sum("n_tokens")).collect())
+    table = np.array(summary, np.int64).reshape(-1, len(targets) + 1)
+    sizes = table[:, -1].astype(float)
+    scales = [float(token_share * sizes.sum() / (claim.sum() or 1)) for claim in claims]
+    fitted = _rake(table[:, :-1].T, sizes, list(map(np.multiply, scales, claims)), token_share, max_epochs)
+    factors = map(F.get, [constant(by_level.tolist(), "array<double>") for by_level in fitted], levels)
+    started = cells.withColumn("factors", F.array(*factors))
+    return Mixture(targets, dict(zip(targets, scales, strict=True)), max_epochs, started)
 
 
-def _shares(cells: DataFrame, name: str, target: Target, values: list[str]) -> np.ndarray:
-    tempered = _totals(cells, name).groupBy(_level(name, values)).agg(F.sum(F.pow("n_tokens", float(target.power))))
-    weights = [target.default, *(target.weights.get(value, target.default) for value in values)]
-    shares = np.zeros(len(weights))
-    for level, size in tempered.collect():
-        shares[level] = weights[level] * size
-    return shares / (shares.sum() or 1)
+def _level(value: Column, values: list[str]) -> Column:
+    return F.coalesce(F.array_position(constant(values, "array<string>"), value), F.lit(_POOLED)).cast("int")
+
+
+def _pooled_claims(totals: DataFrame, target: Target, values: list[str]) -> np.ndarray:
+    value = F.col("value")
+    claims = dict(totals.groupBy(_level(value, values)).agg(F.sum(target.claim(value, F.col("n_tokens")))).collect())
+    return np.array([claims.get(level, 0.0) for level in range(len(values) + 1)])
 
 
 def _rake(
     levels: np.ndarray, sizes: np.ndarray, wanted: list[np.ndarray], start: float, max_epochs: float
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
+) -> list[np.ndarray]:
     """Scale one column's factors after the other to its marginal, until the capped rates stop changing."""
     factors = [np.full(len(marginal), start ** (1 / len(wanted))) for marginal in wanted]
 
     def rates() -> np.ndarray:
         return np.minimum(math.prod(map(np.take, factors, levels)), max_epochs)
 
-    def expected(column: int) -> np.ndarray:
-        return np.bincount(levels[column], sizes * rates(), len(wanted[column]))
-
-    for _ in range(MAX_SWEEPS):
+    for _ in range(_SUMMARY_SWEEPS):
         before = rates()
         for column, marginal in enumerate(wanted):
-            reached = expected(column)
+            reached = np.bincount(levels[column], sizes * rates(), len(marginal))
             ratio = np.divide(marginal, reached, out=np.ones(len(marginal)), where=reached > 0)
             factors[column] = np.minimum(factors[column] * ratio, _FACTOR_LIMIT)
-        if np.abs(rates() - before).max(initial=0) < TOLERANCE:
+        if np.abs(rates() - before).max(initial=0) < _SUMMARY_TOLERANCE:
             break
-    return factors, [expected(column) for column in range(len(wanted))]
+    return factors

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reeltrace.llm import corpus
 from reeltrace.llm.mixing import Target, fit_mixture, raked_mixture, sample_mixture, with_strata
 from tests.llm.corpora import frame
 from tests.support import assert_same_rows
@@ -30,24 +31,33 @@ def skewed(spark):
 
 def test_all_marginals_are_met_at_once(skewed):
     targets = {"source": Target(max_levels=2), "lang": Target({"en": 3, "fr": 2}), "topic": Target()}
-    mixture = fit_mixture(skewed, targets, token_share=0.2)
-    rows = skewed.withColumns({"rate": mixture.rate(), "copies": mixture.copies()}).collect()
+    rows = fit_mixture(skewed, targets, token_share=0.2).draw(skewed).collect()
     for weight, tolerance in (("rate", 1e-6), ("copies", 0.006)):
         sources = token_shares(rows, "source", weight)
-        pooled = sources["code"] + sources[None]
-        assert (sources["web"], sources["books"], pooled) == pytest.approx((0.05, 0.05, 0.1), abs=tolerance)
+        assert sources == pytest.approx(dict.fromkeys(["web", "books", "code", None], 0.05), abs=tolerance)
+        assert sources["code"] + sources[None] == pytest.approx(0.1, abs=tolerance)
         assert token_shares(rows, "lang", weight) == pytest.approx({"en": 0.12, "fr": 0.08}, abs=tolerance)
         assert token_shares(rows, "topic", weight) == pytest.approx({"a": 0.1, "b": 0.1}, abs=tolerance)
 
 
+def test_each_of_a_thousand_sources_meets_its_target_without_a_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+    docs = spark.range(2000).selectExpr(
+        "id AS doc_id", "id div 2 AS source", "if(id % 2 = 0, 'en', 'fr') AS lang", "500 + id div 2 AS n_tokens"
+    )
+    rows = fit_mixture(docs, {"source": Target(), "lang": Target({"en": 3})}, token_share=0.2).draw(docs).collect()
+    assert token_shares(rows, "source", "rate") == pytest.approx(dict.fromkeys(range(1000), 0.0002))
+    assert token_shares(rows, "lang", "rate") == pytest.approx({"en": 0.15, "fr": 0.05})
+
+
 @pytest.mark.parametrize("max_epochs", [1, 3])
 def test_scarce_source_is_capped_and_unwanted_ones_go(skewed, max_epochs):
     mixture = fit_mixture(skewed, {"source": Target({"code": 1, "web": 1}, default=0)}, 0.9, max_epochs)
-    rates = dict(skewed.select("source", mixture.rate()).distinct().collect())
+    rates = dict(mixture.draw(skewed).select("source", "rate").distinct().collect())
     assert (rates["code"], rates["books"], rates[None]) == (max_epochs, 0, 0)
-    marginal = mixture.marginals["source"]
-    expected = dict(zip(marginal.values, marginal.expected_tokens[1:], strict=True))
-    assert expected["code"] < marginal.wanted_tokens.max() == pytest.approx(expected["web"])
+    marginal = mixture.marginal("source").collect()
+    expected = {row.value: row.expected_tokens for row in marginal}
+    assert expected["code"] < max(row.wanted_tokens for row in marginal) == pytest.approx(expected["web"])
 
 
 def test_topics_and_tokens(spark):
