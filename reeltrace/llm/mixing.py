@@ -168,7 +168,10 @@ def fit_mixture(
 def sample_mixture(
     docs: DataFrame, targets: Mapping[str, Target] = TARGETS, token_share: float = TOKEN_SHARE, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs(doc_id, text, ...)`` that ``fit_mixture`` draws, each at most once. No text is shuffled."""
+    """The rows of ``docs(doc_id, text, ...)`` that ``fit_mixture`` draws, each at most once.
+
+    No text is shuffled, unless the rates measure too large for a broadcast.
+    """
     needed = ["doc_id", "text", *(name for name in targets if name != "topic")]
     described = with_strata(docs.select(*needed, F.struct("*").alias("record")))
     return fit_mixture(described, targets, token_share).draw(described, seed).where("copies > 0").select("record.*")
