@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.errors import ConfigurationError
 from reeltrace.functions.base import interleave, with_value
 from reeltrace.llm.corpus import constant, read_table
 from reeltrace.llm.entities import Detector
@@ -154,8 +155,10 @@ def _reassembled(parts: DataFrame) -> DataFrame:
 def _name_cycle(key: bytes, detector: Detector) -> dict[str, str]:
     """Each given name with the next of its list in a keyed order. A name in several lists belongs to the first."""
     cycle: dict[str, str] = {}
-    for names in detector.given_names.values():
+    for group, names in detector.given_names.items():
         ordered = sorted(set(names) - set(cycle), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        if len(ordered) == 1:
+            raise ConfigurationError(f"the list {group!r} needs a second name, or its only one would replace itself")
         cycle |= zip(ordered, ordered[1:] + ordered[:1], strict=True)
     return cycle
 
