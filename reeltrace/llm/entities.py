@@ -27,6 +27,13 @@ SECRET_LABELS = ("api_key", "apikey", "passwd", "password", "secret", "token")
 
 _KEY_PREFIXES = ("AKIA", "ASIA")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_PAIR = r"\p{XDigit}{2}"
+_HEX_GROUP = r"\p{XDigit}{1,4}"
+# The first group of a global, private or link-local IPv6 address. Asking for it spares code such as "add::face".
+_IPV6_SCOPE = r"(?:[23]\p{XDigit}{3}|(?i:f[cd])\p{XDigit}{2}|(?i:fe80)):"
+# What follows an IBAN's check digits, in one piece or in fours. Words in capitals after it are no part of it.
+_PLAIN_ACCOUNT = r"[A-Z\d]{4}(?:[A-Z]{0,4}\d){7}[A-Z\d]{0,19}"
+_SPACED_ACCOUNT = r" [A-Z\d]{4}(?:(?: (?![A-Z]{4})[A-Z\d]{4}){2,6}(?: [A-Z]?\d[A-Z\d]{0,2})?| \d{4} \d{3})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++){0,3}"
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
@@ -37,6 +44,9 @@ _FORMATS = (
     ("secret", rf"(?i:{'|'.join(SECRET_LABELS)})[\"']? ?[=:] ?[\"']?", r"(?=[^\s\"',;]{0,64}\d)[^\s\"',;]{5,}[\w=]"),
     ("secret", "|".join([*_KEY_PREFIXES, "gh[pousr]_", "sk-", "xox[abp]-"]), r"[A-Za-z0-9_-]{16,}"),
     ("ip", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    ("ipv6", _IPV6_SCOPE, rf"{_HEX_GROUP}(?::{_HEX_GROUP}){{6}}|(?:{_HEX_GROUP}:){{0,5}}(?::{_HEX_GROUP}){{1,6}}"),
+    ("mac", "", rf"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})"),
+    ("iban", "", rf"[A-Z]{{2}}\d\d(?:{_PLAIN_ACCOUNT}|{_SPACED_ACCOUNT})"),
     ("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     ("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}"),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?", r"\(\d{2,4}\)[ .-]?\d{3,5}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
@@ -46,7 +56,7 @@ _FORMATS = (
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds e-mail addresses, credentials, IPv4 addresses, card, national id and phone numbers, and people.
+    """Finds e-mail, IP and MAC addresses, credentials, IBANs, card, national id and phone numbers, and people.
 
     A person is one of ``given_names`` or a title, with the capitalised words that follow. A surname that a text has
     introduced in that way is also found where it stands alone in the same text.
@@ -63,7 +73,7 @@ class Detector:
 
     def finds_any(self, text: Column) -> Column:
         """Whether ``text`` has a mention. Without a digit, a sign or a key's prefix, that can only be a person."""
-        may_have_format = any_of([text.rlike("[0-9@_-]"), *map(text.contains, _KEY_PREFIXES)])
+        may_have_format = any_of([text.rlike("[0-9:@_-]"), *map(text.contains, _KEY_PREFIXES)])
         found = F.when(may_have_format, text.rlike(self.pattern)).otherwise(text.rlike(self._person + _WORD_END))
         return F.coalesce(found, F.lit(False))
 

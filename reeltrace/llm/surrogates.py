@@ -31,7 +31,10 @@ _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
 # What a surrogate keeps at its end: a top-level domain, or the ending by which a surname shows gender.
 _KEPT_ENDINGS = {"email": r"\.\p{L}+$", "surname": r"(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|sk[ia]|ov[aá]?|ος|ου|ης)$"}
-_NUMBERS = ("card", "national_id", "phone")
+
+# The kinds that stay the same entity however they are punctuated, and those that do so in any case.
+_PUNCTUATED = ("card", "iban", "mac", "national_id", "phone")
+_CASELESS = ("email", "ipv6", "mac", "surname")
 
 ATTEMPTS_PER_PASS = 4
 
@@ -43,9 +46,10 @@ def replace_entities(docs: DataFrame, key: bytes, detector: Detector = Detector(
     """Each row of ``docs(doc_id, text)`` with surrogates in its ``text``, ``n_entities`` and the ``replacements``.
 
     ``replacements`` lists the ``kind`` and ``surrogate`` of each replaced part in order; no original is returned.
-    Numbers keep their punctuation, cards their first digit and a valid check digit, and addresses their shape. A given
-    name becomes another of its script and gender, by a keyed cycle through its list. The same ``key`` and corpus give
-    the same result. Values derived from the key show in query plans, so guard event logs like the key itself.
+    Numbers keep their punctuation and addresses their shape. Cards keep their first digit and IBANs their country, and
+    both get valid check digits. A given name becomes another of its script and gender, by a keyed cycle through its
+    list. The same ``key`` and corpus give the same result. Values derived from the key show in query plans, so guard
+    event logs like the key itself.
 
     A text without entities comes back unchanged, null and empty ones included, and is never shuffled. Texts of any
     length are searched whole. Each row is rewritten on its own, whatever its id. Other columns are dropped, and no
@@ -118,25 +122,20 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _canonical(kind: Column, surface: Column) -> Column:
-    return (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(surface, r"\D", ""))
-        .when(kind.isin("email", "surname"), F.lower(surface))
-        .otherwise(surface)
-    )
+    bare = F.when(kind.isin(*_PUNCTUATED), F.regexp_replace(surface, r"\P{Alnum}", "")).otherwise(surface)
+    return F.when(kind.isin(*_CASELESS), F.lower(bare)).otherwise(bare)
 
 
 def _in_format(kind: Column, surface: Column, surrogate: Column) -> Column:
     """A canonical ``surrogate`` with the punctuation or the capitals of the ``surface`` that it replaces."""
+    punctuated = interleave(F.split(surface, r"\p{Alnum}"), _characters(surrogate))
+    shaped = F.when(kind.isin(*_PUNCTUATED), punctuated).otherwise(surrogate)
     cased = F.zip_with(
         _characters(surface),
-        _characters(surrogate),
+        _characters(shaped),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    return (
-        F.when(kind.isin(*_NUMBERS), interleave(F.split(surface, r"\d"), _characters(surrogate)))
-        .when(kind.isin("email", "surname"), F.array_join(cased, ""))
-        .otherwise(surrogate)
-    )
+    return F.when(kind.isin(*_CASELESS), F.array_join(cased, "")).otherwise(shaped)
 
 
 def _reassembled(parts: DataFrame) -> DataFrame:
@@ -170,12 +169,17 @@ def _candidate(key: bytes) -> Column:
     ending = F.coalesce(*endings, F.lit(""))
     filler = F.repeat(F.when(kind.isin(*_KEPT_ENDINGS), "n").otherwise("0"), growth)
     stem = F.concat(F.left(value, F.length(value) - F.length(ending)), filler)
+    hexadecimal = kind.isin("ipv6", "mac") | ((kind == "secret") & value.rlike(r"^\p{XDigit}+$"))
+
+    def in_country(account: Column) -> Column:
+        return _iban(F.left(value, F.lit(2)), account)
 
     def draw(seed: Column) -> Column:
         return (
             F.when(kind == "ip", F.concat(_random_address(value, seed), _scrambled(filler, seed, _ALPHABETS)))
             .when(kind == "card", _with_check_digit(F.concat(F.left(value, F.lit(1)), _card_digits(stem, seed))))
-            .when((kind == "secret") & value.rlike(r"^\p{XDigit}+$"), _scrambled(stem, seed, _HEX_ALPHABETS))
+            .when(kind == "iban", with_value(_scrambled(F.substr(stem, F.lit(5)), seed, _ALPHABETS), in_country))
+            .when(hexadecimal, _scrambled(stem, seed, _HEX_ALPHABETS))
             .otherwise(F.concat(_scrambled(stem, seed, _ALPHABETS), ending))
         )
 
@@ -221,6 +225,16 @@ def _random_address(address: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redraw), ".")
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """The IBAN of ``account``, with the check digits of ISO 7064, in which A to Z count as 10 to 35."""
+
+    def carried(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rest = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), carried)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+
 def _card_digits(number: Column, seed: Column) -> Column:
     return _scrambled(F.substr(number, F.lit(3)), seed, _ALPHABETS)
 
