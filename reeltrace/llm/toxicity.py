@@ -27,11 +27,19 @@ MAX_TRAINING_DOCUMENTS = 20_000
 
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs that are typed for letters.
 # "l" joins "i" and "1", as the three stand in for each other.
-_HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁαβεικνορτυχ", "abekmhopctyxijsdabeikvoptux", strict=True))
+_HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁһԛԝαβεικνορτυχ", "abekmhopctyxijsdhqwabeikvoptux", strict=True))
 _SUBSTITUTES = dict(zip("0134578@$!l", "oieastbasii", strict=True))
 
+# Greek letters that pass for these Latin ones only as capitals.
+_CAPITAL_HOMOGLYPHS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
+
 _FOLDS = _HOMOGLYPHS | _SUBSTITUTES
-_INVISIBLE = (
+
+# Characters that break up a word for a matcher but not for a reader.
+_IGNORED = (
+    "\N{COMBINING LOW LINE}",
+    "\N{COMBINING SHORT STROKE OVERLAY}",
+    "\N{COMBINING LONG STROKE OVERLAY}",
     "\N{SOFT HYPHEN}",
     "\N{ZERO WIDTH SPACE}",
     "\N{ZERO WIDTH NON-JOINER}",
@@ -40,6 +48,7 @@ _INVISIBLE = (
     "\N{ZERO WIDTH NO-BREAK SPACE}",
 )
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!]{1,2}[^\W_]+)*")
+_LATIN = re.compile("[A-Za-z]")
 
 _COUNTING_BYTES = 8 * 1024 * 1024
 _COUNTING_ROWS = 8192
@@ -55,10 +64,13 @@ def fold(text: str) -> list[str]:
 
     Numbers are left alone. So are accents, which in many languages are all that tells two words apart.
     """
-    text = unicodedata.normalize("NFKC", text).lower()
-    for character in _INVISIBLE:
+    text = unicodedata.normalize("NFKC", text)
+    for character in _IGNORED:
         text = text.replace(character, "")
-    words = _WORD.findall(text)
+    if any(chr(capital) in text for capital in _CAPITAL_HOMOGLYPHS):
+        # A word without any Latin letter is Greek, and must fold alike in either case.
+        text = _WORD.sub(lambda word: word[0].translate(_CAPITAL_HOMOGLYPHS if _LATIN.search(word[0]) else {}), text)
+    words = _WORD.findall(text.lower())
     folded = " ".join(words)
     for character, letter in _FOLDS.items():
         folded = folded.replace(character, letter)
