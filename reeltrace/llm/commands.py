@@ -9,7 +9,7 @@ from reeltrace.llm.decontamination import benchmark_contamination
 from reeltrace.llm.exact_duplicates import DuplicateLedger, exact_duplicate_groups
 from reeltrace.llm.language import language_predictions
 from reeltrace.llm.mixing import raked_mixture
-from reeltrace.llm.near_duplicates import near_duplicate_groups
+from reeltrace.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from reeltrace.llm.positional_index import build_index, find_phrases, indexed_documents, read_index, terms_of
 from reeltrace.llm.quality import quality_scores
 from reeltrace.llm.surrogates import surrogate_texts
@@ -41,6 +41,20 @@ def watch_duplicates(spark: SparkSession, folder: str, output: str, every: str |
     return ledger.groups()
 
 
+def drop_copies(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Take in a folder's new Parquet files of documents, and return one whole row for each different text so far."""
+    ledger = DuplicateLedger(spark, folder, output)
+    ledger.update()
+    return ledger.kept_documents()
+
+
+def drop_near_copies(
+    spark: SparkSession, data_dir: str, shingle_words: int = Similarity.shingle_words, percent: int = Similarity.percent
+) -> DataFrame:
+    """The documents, with one whole row left of each group of near duplicates."""
+    return drop_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
+
+
 def publish_shards(spark: SparkSession, data_dir: str, output: str, shards: int = sharding.SHARDS) -> DataFrame:
     """Rebalance the slot map under the output folder, write the documents by it, and count each shard's rows."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,7 +63,7 @@ def publish_shards(spark: SparkSession, data_dir: str, output: str, shards: int
 
 
 COMMANDS = {
-    "Duplicates": (exact_duplicate_groups, watch_duplicates, near_duplicate_groups),
+    "Duplicates": (exact_duplicate_groups, watch_duplicates, drop_copies, near_duplicate_groups, drop_near_copies),
     "Benchmarks and phrases": (benchmark_contamination, index_corpus, search_index),
     "Filters": (language_predictions, quality_scores, toxicity_scores, judge_urls, surrogate_texts),
     "Mixing and sharding": (raked_mixture, sharding.balanced_shards, publish_shards),

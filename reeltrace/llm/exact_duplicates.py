@@ -84,11 +84,28 @@ class DuplicateLedger:
         file and row is kept, and a null id only if the group has no other. The order of arrival does not matter, and
         no files give no rows.
         """
-        entries = self.entries().withColumn("rank", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator"))
+        return self._grouped(self.entries()).drop("locator")
+
+    def kept_documents(self) -> DataFrame:
+        """The rows that ``groups`` keeps, with all their columns and their texts as they arrived.
+
+        Files that ``update`` has not taken in yet are left out. There must be some file, which may have no rows.
+        """
+        entries = self.entries()
+        files = self.spark.read.parquet(self.source)
+        rows = files.select(F.struct("*").alias("record"), _locator(files).alias("locator"))
+        seen = join_side(entries.select("locator.file").distinct())
+        dropped = join_side(self._grouped(entries).where("NOT kept").select("locator"))
+        judged = rows.join(seen, F.col("locator.file") == F.col("file"), "left_semi")
+        return judged.join(dropped, "locator", "left_anti").select("record.*")
+
+    @staticmethod
+    def _grouped(entries: DataFrame) -> DataFrame:
+        entries = entries.withColumn("rank", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "locator"))
         texts = ["digest", "variant"]
         keepers = entries.groupBy(*texts).agg(F.min("rank").alias("keeper"), F.count("*").alias("group_size"))
         return null_safe_lookup(entries, keepers, texts).selectExpr(
-            "doc_id", "keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept", "digest"
+            "doc_id", "keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept", "digest", "locator"
         )
 
     def _record(self, changes: DataFrame, increment: int) -> None:
@@ -127,6 +144,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, output: str | Non
     return ledger.groups().withColumnRenamed("digest", "text_sha256")
 
 
+def _locator(files: DataFrame) -> Column:
+    origin = files.metadataColumn("_metadata")
+    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+
+
 def _located(files: DataFrame) -> DataFrame:
-    locator = F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index)")
-    return files.select("doc_id", locator.alias("locator"), normalised(F.col("text")).alias("text"))
+    return files.select("doc_id", _locator(files).alias("locator"), normalised(F.col("text")).alias("text"))

@@ -24,6 +24,15 @@ def test_stored_index_answers_a_proximity_search(spark, run, tmp_path, output):
     assert_same_rows(read_published(spark, output), [(1, 1, 4)])
 
 
+def test_copies_and_near_copies_are_dropped(spark, run, tmp_path):
+    folder, exact, near = (str(tmp_path / name) for name in ("documents.parquet", "exact", "near"))
+    frame(spark, [(3, "a  fox"), (4, "the quick brown fox jumps")]).write.parquet(folder, mode="append")
+    assert run(["drop-copies", "--folder", folder, "--output", str(tmp_path / "ledger"), "--result", exact]) == 0
+    assert_same_rows(read_published(spark, exact).select("doc_id"), [(1,), (2,), (4,)])
+    assert run(["drop-near-copies", "--data-dir", str(tmp_path), "--shingle-words", "1", "--result", near]) == 0
+    assert_same_rows(read_published(spark, near).select("doc_id", "text"), [(1, "the quick brown fox"), (2, "a fox")])
+
+
 def test_shards_are_published(spark, run, tmp_path, output):
     assert run(["publish-shards", "--data-dir", str(tmp_path), "--output", output, "--shards", "2"]) == 0
     assert_same_rows(read_published(spark, f"{output}/shards").select("shard"), [(0,), (1,)])

@@ -37,6 +37,14 @@ def test_groups_across_a_restart(spark, tmp_path, output, digest):
     )
     assert ledger.entries().where("doc_id = 1").first().first_id == 5
 
+    frame(spark, [(0, "not taken in yet")]).write.parquet(source, mode="append")
+    kept = ledger.kept_documents()
+    assert kept.columns == frame(spark, []).columns
+    assert_same_rows(
+        kept.select("doc_id", "text"),
+        [(1, "a \t\r\nb"), (6, "a c"), (7, None), (8, LONG + "x"), (9, "A b"), (12, LONG + "y"), (13, " a b")],
+    )
+
 
 def test_empty_table(spark, tmp_path, output):
     frame(spark, []).write.parquet(str(tmp_path / "none"))
@@ -44,3 +52,4 @@ def test_empty_table(spark, tmp_path, output):
     assert ledger.groups().isEmpty()
     ledger.update()
     assert ledger.groups().isEmpty()
+    assert ledger.kept_documents().isEmpty()
