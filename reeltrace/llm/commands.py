@@ -8,10 +8,13 @@ from reeltrace.llm.corpus import read_table
 from reeltrace.llm.decontamination import benchmark_contamination
 from reeltrace.llm.exact_duplicates import DuplicateLedger, exact_duplicate_groups
 from reeltrace.llm.language import language_predictions
+from reeltrace.llm.main_text import main_texts
 from reeltrace.llm.mixing import raked_mixture
 from reeltrace.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from reeltrace.llm.positional_index import build_index, find_phrases, indexed_documents, read_index, terms_of
 from reeltrace.llm.quality import quality_scores
+from reeltrace.llm.ranked_search import RESULTS, benchmark_rankings, build_search_index, read_search_index, search
+from reeltrace.llm.spelling import MIN_COUNT, MIN_LENGTH, group_variants, word_occurrences
 from reeltrace.llm.surrogates import surrogate_texts
 from reeltrace.llm.toxicity import toxicity_scores
 from reeltrace.llm.url_filter import filter_urls, train_url_model
@@ -28,6 +31,25 @@ def search_index(spark: SparkSession, index: str, phrase: str, slop: int = 0) ->
     return find_phrases(read_index(spark, index), phrases, slop).select("doc_id", "start", "end")
 
 
+def index_for_ranking(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the index for ranked search in a new folder, and list its segments with their documents and terms."""
+    index = build_search_index(read_table(spark, data_dir, "documents"), output)
+    return index.where("n_terms IS NOT NULL").selectExpr("segment", "df AS n_docs", "n_terms")
+
+
+def rank_documents(spark: SparkSession, index: str, query: str, results: int = RESULTS) -> DataFrame:
+    """The documents of a stored index that best match a query, by BM25."""
+    queries = spark.range(1).select(F.col("id").alias("query_id"), F.lit(query).alias("text"))
+    return search(read_search_index(spark, index), queries, results).drop("query_id").orderBy("rank")
+
+
+def word_variants(
+    spark: SparkSession, data_dir: str, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Each word of the documents with the far more common spelling that is one edit away, if there is one."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")), min_length, min_count)
+
+
 def judge_urls(spark: SparkSession, data_dir: str, labelled: str) -> DataFrame:
     """Allow or block every page, by the rules and a model of a CSV list with the header ``url,verdict``."""
     examples = spark.read.csv(labelled, "url string, verdict string", header=True, mode="FAILFAST")
@@ -63,8 +85,10 @@ def publish_shards(spark: SparkSession, data_dir: str, output: str, shards: int
 
 
 COMMANDS = {
+    "Pages and words": (main_texts, word_variants),
     "Duplicates": (exact_duplicate_groups, watch_duplicates, drop_copies, near_duplicate_groups, drop_near_copies),
     "Benchmarks and phrases": (benchmark_contamination, index_corpus, search_index),
+    "Ranked search": (benchmark_rankings, index_for_ranking, rank_documents),
     "Filters": (language_predictions, quality_scores, toxicity_scores, judge_urls, surrogate_texts),
     "Mixing and sharding": (raked_mixture, sharding.balanced_shards, publish_shards),
 }

@@ -36,3 +36,10 @@ def test_copies_and_near_copies_are_dropped(spark, run, tmp_path):
 def test_shards_are_published(spark, run, tmp_path, output):
     assert run(["publish-shards", "--data-dir", str(tmp_path), "--output", output, "--shards", "2"]) == 0
     assert_same_rows(read_published(spark, f"{output}/shards").select("shard"), [(0,), (1,)])
+
+
+def test_stored_index_ranks_documents_for_a_query(spark, run, tmp_path, output):
+    index = str(tmp_path / "index")
+    assert run(["index-for-ranking", "--data-dir", str(tmp_path), "--output", index]) == 0
+    assert run(["rank-documents", "--index", index, "--query", "Quick fox!", "--result", output]) == 0
+    assert_same_rows(read_published(spark, output).select("rank", "doc_id"), [(1, 1), (2, 2)])
