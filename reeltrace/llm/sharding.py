@@ -1,11 +1,13 @@
 """Sharding through fixed virtual slots, in built-in operators only.
 
-A record's hash gives it one of some thousand slots for good. A small stored map says which shard holds each slot, so
-rebalancing edits that map, and only the records of the moved slots change shards.
+The hash of a record's text gives it one of some thousand slots for good. A small stored map gives each slot the fewest
+shards that can hold it, which is one for all but the slots of very common texts. Rebalancing edits that map, and only
+the records of the moved slots change shards.
 """
 
 import heapq
-from dataclasses import dataclass, replace
+import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,29 +25,41 @@ RECORD_HEADER_BYTES = 8
 # Rebalancing stops once the fullest and the emptiest shard differ by this share of the mean.
 TOLERANCE = 0.01
 
-_MAP_SCHEMA = "shards: int, shard_of: array<int>, spread_texts: array<long>"
+_MAP_SCHEMA = "shards: int, shard_of: array<int>, cuts: array<array<long>>"
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """The shard of each virtual slot.
 
-    Records are hashed by text, so copies stay together. ``spread_texts`` holds the hashes of the texts whose copies
-    outweigh a whole shard, of which there are fewer than shards. Those records are hashed by id.
+    A slot that one shard cannot hold goes on in others. Each of ``cuts`` is a slot, an offset in it, and the shard of
+    its records from that offset on. There are fewer cuts than shards.
     """
 
     shards: int
     shard_of: list[int]
-    spread_texts: list[int]
+    cuts: list[list[int]]
 
     def virtual_slot(self) -> Column:
-        """The slot of a record that ``measure`` describes."""
-        key = F.when(F.col("text_hash").isin(self.spread_texts), F.xxhash64("doc_id")).otherwise(F.col("text_hash"))
-        return F.pmod(key, F.lit(len(self.shard_of))).cast("int")
+        """The slot of a record that ``measure`` describes. It depends on nothing but the record's text."""
+        return F.pmod("text_hash", F.lit(len(self.shard_of))).cast("int")
+
+    def offset(self) -> Column:
+        """Where such a record lies in its slot. Equal texts lie side by side, so a cut parts one group at most."""
+        slots = len(self.shard_of)
+        return F.shiftrightunsigned("text_hash", 32) * slots + F.pmod(F.xxhash64("doc_id"), F.lit(slots))
 
     def shard(self) -> Column:
-        """The shard of a record that ``measure`` describes."""
-        return F.get(constant(self.shard_of, "array<int>"), self.virtual_slot())
+        """The shard of such a record."""
+        of_slot = F.get(constant(self.homes(), "array<array<array<long>>>"), self.virtual_slot())
+        return F.element_at(F.filter(of_slot, lambda home: home[0] <= self.offset()), -1)[1].cast("int")
+
+    def homes(self) -> list[list[list[int]]]:
+        """For each slot, the first offset and the shard of each of its parts."""
+        homes = [[[0, shard]] for shard in self.shard_of]
+        for slot, offset, shard in self.cuts:
+            homes[slot].append([offset, shard])
+        return homes
 
 
 class SlotMapStore:
@@ -68,17 +82,15 @@ class SlotMapStore:
     def rebalance(self, records: DataFrame, shards: int = SHARDS, slots: int = VIRTUAL_SLOTS) -> SlotMap:
         """Fit the newest map to ``records`` from ``measure`` and to ``shards``, and store it if that changes it.
 
-        ``slots`` counts only for the first version. Slots move one by one, so sizes end up within ``TOLERANCE`` or
-        within one slot of each other. Ties go to the lower slot and shard.
+        ``slots`` counts only for the first version. A slot is cut into as few even parts as fit into shards of the mean
+        size. Parts move one by one, so sizes end up within ``TOLERANCE`` or within one part of each other. Ties go to
+        the lower slot and shard.
         """
         before = self.load() if self.versions() else None
         slots = len(before.shard_of) if before else slots
         if not 0 < shards <= slots <= MAX_VIRTUAL_SLOTS:
             raise ConfigurationError(f"{shards} shards need between that many and {MAX_VIRTUAL_SLOTS} virtual slots")
-        start = before.shard_of if before else [slot % shards for slot in range(slots)]
-        edited = SlotMap(shards, start, _oversized_texts(records, shards))
-        sizes = dict(records.groupBy(edited.virtual_slot()).agg(F.sum("size")).collect())
-        edited = replace(edited, shard_of=_level(start, [sizes.get(slot, 0) for slot in range(slots)], shards))
+        edited = _fitted(before or SlotMap(shards, [slot % shards for slot in range(slots)], []), records, shards)
         if edited != before:
             with self._versions.draft() as folder:
                 constant_table(self._spark, [vars(edited)], _MAP_SCHEMA).write.parquet(folder)
@@ -104,9 +116,9 @@ def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     rows = dict(slotted.groupBy("virtual_slot").count().collect())
     usual = 1 + sum(rows.values()) // slots
     lanes = constant([1 + rows.get(slot, 0) // (2 * usual) for slot in range(slots)], "array<long>")
-    laned = slotted.withColumn("lane", F.pmod(F.hash("doc_id"), F.get(lanes, "virtual_slot")))
+    laned = slotted.withColumn("lane", F.floor(slot_map.offset() % slots * F.get(lanes, "virtual_slot") / slots))
 
-    # There are fewer than twice as many lanes as slots.
+    # A lane is a range of offsets, like a part, so their combinations number a few times the slots at most.
     lane = ["shard", "virtual_slot", "lane"]
     ahead = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot", "lane")) - F.col("count")
     offsets = laned.groupBy(*lane).count().select(*lane, ahead.alias("ahead"))
@@ -157,14 +169,43 @@ def _measures() -> list[Column]:
     ]
 
 
-def _oversized_texts(records: DataFrame, shards: int) -> list[int]:
-    total = records.agg(F.sum("size")).first()[0] or 0
-    groups = records.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
-    return sorted(row.text_hash for row in groups.where(f"copies > 1 AND size > {total // shards}").collect())
+def _fitted(slot_map: SlotMap, records: DataFrame, shards: int) -> SlotMap:
+    """``slot_map`` edited for ``records`` and ``shards``. A part starts out where the one of its number has been."""
+    parts, start = [], []
+    for slot, (sizes, homes) in enumerate(zip(_part_sizes(slot_map, records, shards), slot_map.homes(), strict=True)):
+        known = itertools.chain((shard for _, shard in homes), itertools.repeat(shards))
+        parts += [(slot, offset, size) for offset, size in sizes.items()]
+        start += itertools.islice(known, len(sizes))
+    levelled = _level(start, [size for *_, size in parts], shards)
+    placed = [[slot, offset, shard] for (slot, offset, _), shard in zip(parts, levelled, strict=True)]
+    return SlotMap(shards, [shard for _, offset, shard in placed if not offset], [cut for cut in placed if cut[1]])
+
+
+def _part_sizes(slot_map: SlotMap, records: DataFrame, shards: int) -> list[dict[int, int]]:
+    """For each slot, the bytes of each of its parts by its first offset."""
+    located = records.select(slot_map.virtual_slot().alias("slot"), slot_map.offset().alias("offset"), "size")
+    totals = dict(located.groupBy("slot").sum("size").collect())
+    capacity = -(-sum(totals.values()) // shards)
+    sizes = [{0: totals.get(slot, 0)} for slot in range(len(slot_map.shard_of))]
+
+    # However many copies a text has, they take no more offsets than there are slots, which bounds these windows.
+    in_slot = Window.partitionBy("slot")
+    cells = located.where(F.col("slot").isin([slot for slot, total in totals.items() if total > capacity]))
+    cells = cells.groupBy("slot", "offset").agg(F.sum("size").alias("size"))
+    total, so_far = F.sum("size").over(in_slot), F.sum("size").over(in_slot.orderBy("offset"))
+    cells = cells.withColumns(
+        {
+            "part": F.floor((so_far - F.col("size") / 2) / total * F.ceil(total / capacity)),
+            "first": F.when(so_far > F.col("size"), F.col("offset")).otherwise(0),
+        }
+    )
+    for slot, _, offset, size in sorted(cells.groupBy("slot", "part").agg(F.min("first"), F.sum("size")).collect()):
+        sizes[slot][offset] = size
+    return sizes
 
 
 def _level(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
-    """Rehome the slots of shards that are gone, then move single slots to the emptiest shard while that helps."""
+    """Rehome the slots and parts that have no shard, then move single ones to the emptiest while that helps."""
     shard_of = list(shard_of)
     held: list[set[int]] = [set() for _ in range(shards)]
     loads = [0] * shards

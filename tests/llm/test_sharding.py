@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from reeltrace.llm.sharding import SlotMapStore, assign_shards, balanced_shards, write_shards
+from reeltrace.llm.sharding import SlotMapStore, _level, assign_shards, balanced_shards, write_shards
 from tests.llm.corpora import frame, prose
 from tests.support import assert_same_rows, read_rows
 
@@ -62,3 +62,22 @@ def test_odd_rows(spark, output):
 def test_empty_table(spark, output):
     assert assign_shards(frame(spark, []), output, shards=2, slots=4).isEmpty()
     assert SlotMapStore(spark, output).load().shard_of == [0, 1, 0, 1]
+
+
+def test_slot_depends_on_the_record_alone_and_a_heavy_group_takes_the_fewest_shards(spark, tmp_path):
+    dice = random.Random(0)
+    copied = "x" * 700
+    texts = [copied] * 100 + [" ".join(prose(dice, 35)) for _ in range(4000)]
+    crowded, alone = (
+        sorted(assign_shards(frame(spark, list(enumerate(texts))[start:]), str(tmp_path / str(start))).collect())
+        for start in (0, 99)
+    )
+    assert [row.virtual_slot for row in crowded[99:]] == [row.virtual_slot for row in alone]
+    assert 1 < 24 * 100 * 708 / sum(row["size"] for row in crowded) < 2
+    assert len({row.virtual_slot for row in crowded[:100]}) == 1
+    assert sorted(Counter(row.shard for row in crowded[:100]).values()) in ([50, 50], [49, 51])
+    assert_balanced(crowded, 24)
+
+
+def test_ties_go_to_the_lower_slot_and_shard():
+    assert _level([0, 0, 0, 0], [5, 5, 5, 5], shards=3) == [1, 2, 0, 0]
