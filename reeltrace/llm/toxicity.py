@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.errors import ConfigurationError
 from reeltrace.llm.batches import decoded, pieces
 from reeltrace.llm.corpus import binary_labels, in_fold, join_side, read_table
+from reeltrace.storage.scratch import materialize
 
 THRESHOLD = 0.7
 
 # Evidence is divided by the root of the length in units of this many words: a long text dilutes an insult, but gently.
 LENGTH_UNIT = 1000
 
-MAX_LEARNED_TERMS = 2000
 MAX_TRAINING_DOCUMENTS = 20_000
 
+# Every task holds the automaton, which takes a few hundred megabytes at this size. Learning more terms is an error.
+MAX_LEXICON_TERMS = 1_000_000
+
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs that are typed for letters.
 # "l" joins "i" and "1", as the three stand in for each other.
 _HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁһԛԝαβεικνορτυχ", "abekmhopctyxijsdhqwabeikvoptux", strict=True))
@@ -48,8 +52,10 @@ _IGNORED = (
     "\N{ZERO WIDTH NO-BREAK SPACE}",
 )
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$!]{1,2}[^\W_]+)*")
+_SIGNED_WORD = re.compile(r"[@$](?<![^\W_].)([^\W_]+(?:[@$!]{1,2}[^\W_]+)*)")
 _LATIN = re.compile("[A-Za-z]")
 
+_WORD_COUNTS = ("seen", "toxic", "contexts", "chosen")
 _COUNTING_BYTES = 8 * 1024 * 1024
 _COUNTING_ROWS = 8192
 _SURE_SHARE = 0.3
@@ -112,28 +118,25 @@ STARTER_LEXICON = Lexicon(
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    starter: Lexicon = STARTER_LEXICON,
-    max_terms: int = MAX_LEARNED_TERMS,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    docs: DataFrame, labels: DataFrame, starter: Lexicon = STARTER_LEXICON, max_documents: int = MAX_TRAINING_DOCUMENTS
 ) -> Lexicon:
     """Extend and reweigh ``starter`` from ``docs(doc_id, text)`` and ``labels(doc_id, label)``; label 1 is toxic.
 
-    Words are counted over all labelled documents, and the ``max_terms`` that lean most to the toxic ones join the
-    starter's. Their weights are fitted together, on at most ``max_documents`` labels chosen by hash, so a word that
-    merely keeps company with an insult ends up with none. Null labels are ignored, 1 wins where labels disagree, and
-    without labels the starter comes back as it is.
+    Words are counted over all labelled documents, and all that lean to the toxic ones join the starter's. Their weights
+    are fitted together, on at most ``max_documents`` labels chosen by hash, so a word that merely keeps company with an
+    insult ends up with none. Null labels are ignored, 1 wins where labels disagree, and without labels the starter
+    comes back as it is.
     """
     labels = join_side(binary_labels(labels))
+    chosen = join_side(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    is_chosen = F.xxhash64("doc_id") <= chosen.agg(F.max(F.xxhash64("doc_id"))).first()[0]
     texts = docs.select("doc_id", "text")
     known = {" ".join(fold(term)) for term in starter.weights}
-    suspects = _suspect_words(texts.join(labels, "doc_id"), max_terms)
+    suspects = _suspect_words(texts.join(labels, "doc_id").withColumn("is_chosen", is_chosen))
     learned = {word: weight for word, weight in suspects.items() if word not in known}
     trial = replace(starter, weights=learned | dict(starter.weights))
 
-    sample = texts.join(join_side(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)), "doc_id")
-    found = sample.select("doc_id", "label", trial.assess(F.col("text")).alias("found"))
+    found = texts.join(chosen, "doc_id").select("doc_id", "label", trial.assess(F.col("text")).alias("found"))
     examples = found.select("doc_id", "label", "found.terms", "found.counts")
     weights = _fit_weights(trial.weights, examples.orderBy(*examples.columns).take(max_documents))
     return replace(starter, weights={term: weight for term, weight in weights.items() if weight >= _NEGLIGIBLE_WEIGHT})
@@ -170,9 +173,14 @@ class _Matcher:
             if key := " ".join(fold(phrase)):
                 self._automaton.add_word(f" {key} ", (len(key), term))
         self._automaton.make_automaton()
+        self._words = {word for key in self._automaton for word in key.split()}
+
+    def _likelier_reading(self, signed: re.Match) -> str:
+        """A leading sign may stand for a letter, as in ``$cum``, or merely lead the word, as in ``@idiot``."""
+        return next((reading for reading in signed.group(0, 1) if self._words.issuperset(fold(reading))), signed[0])
 
     def assess(self, text: str) -> tuple[float, list[str], list[float]]:
-        words = fold(text)
+        words = fold(_SIGNED_WORD.sub(self._likelier_reading, text))
         matches = list(self._automaton.iter(f" {' '.join(words)} ")) if len(self._automaton) else []
         # From the last match backwards, and the longest first, an exception comes before all that it covers.
         hits, excused_from = Counter(), math.inf
@@ -191,32 +199,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents a word is ``seen`` and how many are ``toxic``, summed over several megabytes at a time.
 
     Each toxic document also sets one bit of ``contexts``, by the word that precedes this one. Its copies set the same.
+    ``chosen`` counts the toxic documents among those on which the weights will be fitted.
     """
     for batch in batches:
-        for piece in pieces(batch["text"], _COUNTING_BYTES, _COUNTING_ROWS):
-            seen, toxic, contexts = Counter(), Counter(), Counter()
-            for label, text in zip(batch["label"][piece].to_pylist(), decoded(batch["text"][piece]), strict=True):
+        for rows in (batch[piece] for piece in pieces(batch["text"], _COUNTING_BYTES, _COUNTING_ROWS)):
+            seen, toxic, contexts, chosen = counters = [Counter() for _ in _WORD_COUNTS]
+            marks = zip(rows["label"].to_pylist(), rows["is_chosen"].to_pylist(), strict=True)
+            for (label, is_chosen), text in zip(marks, decoded(rows["text"]), strict=True):
                 words = fold(text)
                 seen.update(set(words))
                 for word, before in dict(zip(words, ["", *words], strict=False)).items() if label else ():
                     toxic[word] += 1
                     contexts[word] |= 1 << zlib.crc32(before.encode()) % 63
-            counts = [pa.array([counter[word] for word in seen], pa.int64()) for counter in (seen, toxic, contexts)]
-            yield pa.record_batch([pa.array(seen, pa.string()), *counts], ["word", "seen", "toxic", "contexts"])
+                    chosen[word] += is_chosen
+            counts = [pa.array([counter.get(word, 0) for word in seen], pa.int64()) for counter in counters]
+            yield pa.record_batch([pa.array(seen, pa.string()), *counts], ["word", *_WORD_COUNTS])
 
 
-def _suspect_words(labelled: DataFrame, limit: int) -> dict[str, float]:
-    """The words that most surely lean to toxic documents, by the Wilson bound of that share, with prior weights.
+def _suspect_words(labelled: DataFrame) -> dict[str, float]:
+    """The words that lean to toxic documents, with a prior weight if the Wilson bound of that share makes them sure.
 
     The number of different contexts is the size of the sample, so many copies of one rant do not make its words sure.
+    A word that is neither sure nor in a chosen toxic document could only be fitted to 0, and is left out at once.
     """
-    schema = "word string, seen long, toxic long, contexts long"
-    totals = labelled.select("label", "text").mapInArrow(_count_words, schema).groupBy("word")
-    totals = totals.agg(F.expr("sum(toxic) / sum(seen) AS share"), F.expr("bit_count(bit_or(contexts)) AS uses"))
-    at_least = "(uses + 4.5 - 3 * sqrt(uses * (1 - share) + 2.25)) / (uses / share + 9) AS at_least"
-    suspects = totals.where("uses >= 2 AND share > 0.5").selectExpr("word", at_least)
-    suspects = suspects.orderBy(F.desc("at_least"), "word").limit(limit)
-    return {word: _SURE_WEIGHT if at_least >= _SURE_SHARE else 0.0 for word, at_least in suspects.collect()}
+    schema = ", ".join(["word string", *(f"{name} long" for name in _WORD_COUNTS)])
+    counted = labelled.select("label", "is_chosen", "text").mapInArrow(_count_words, schema)
+    sums = ("sum(toxic) / sum(seen) AS share", "bit_count(bit_or(contexts)) AS uses", "sum(chosen) AS chosen")
+    leaning = counted.groupBy("word").agg(*map(F.expr, sums)).where("uses >= 2 AND share > 0.5")
+    at_least = "try_divide(uses + 4.5 - 3 * sqrt(uses * (1 - share) + 2.25), try_divide(uses, share) + 9)"
+    suspects = leaning.withColumn("is_sure", F.expr(at_least) >= _SURE_SHARE).where("is_sure OR chosen > 0")
+    suspects = materialize(suspects.select("word", "is_sure"))
+    if suspects.count() > MAX_LEXICON_TERMS:
+        raise ConfigurationError(f"over {MAX_LEXICON_TERMS} words lean to the toxic documents; no task can hold them")
+    return {word: _SURE_WEIGHT if is_sure else 0.0 for word, is_sure in sorted(suspects.collect())}
 
 
 def _fit_weights(priors: Mapping[str, float], examples: list) -> dict[str, float]:

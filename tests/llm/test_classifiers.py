@@ -1,12 +1,17 @@
 """Quality, toxicity and language: accuracy on held-out documents, and odd rows. The insults are made-up test input."""
 
+import itertools
 import random
 import zlib
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reeltrace.errors import ConfigurationError
+from reeltrace.llm import toxicity
+from reeltrace.llm.corpus import in_fold, read_table
 from reeltrace.llm.language import identify_languages, language_predictions, train_language_model
 from reeltrace.llm.quality import Gaussian, quality_scores, score_quality
 from reeltrace.llm.toxicity import STARTER_LEXICON, Lexicon, learn_lexicon, score_toxicity, toxicity_scores
@@ -38,6 +43,17 @@ def test_languages_of_held_out_documents(spark, medium_data):
     assert mean(row.lang_pred == truth[row.doc_id] for row in rows) >= 0.99
 
 
+@pytest.mark.parametrize(
+    ("query", "fold"), [(quality_scores, (5, 0)), (toxicity_scores, (3, 1)), (language_predictions, (4, 2))]
+)
+def test_held_out_labels_change_no_score(spark, small_data, tmp_path, query, fold):
+    flips = {"documents": {"lang": F.lit("de")}, "labels": {name: 1 - F.col(name) for name in ("quality", "toxic")}}
+    for table, columns in flips.items():
+        flipped = {name: F.when(in_fold(*fold), value).otherwise(F.col(name)) for name, value in columns.items()}
+        read_table(spark, small_data, table).withColumns(flipped).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert_same_rows(query(spark, str(tmp_path)), query(spark, small_data))
+
+
 def test_cached_factor_gives_the_textbook_density():
     rows = np.random.default_rng(0).normal(size=(30, 4))
     centre, covariance = rows.mean(axis=0), np.cov(rows.T)
@@ -93,6 +109,25 @@ def test_learning_finds_the_insult_and_not_the_words_of_a_copied_rant(spark):
     assert score_toxicity(docs, lexicon).where("score >= 0.7").count() == 52
 
 
+def test_every_one_of_thousands_of_insults_is_learned(spark, monkeypatch):
+    insults = ["zx" + "".join(letters) for letters in itertools.product("bcdfghjkmnpqrstv", repeat=3)][:3000]
+    openings = ("you are a", "what a real", "go home now")
+    texts = [f"{opening} {word}" for word in [*insults, *["friend"] * 3500] for opening in openings]
+    docs = frame(spark, enumerate(texts))
+    labels = frame(spark, [(doc, int("zx" in text)) for doc, text in enumerate(texts)], LABELS)
+    lexicon = learn_lexicon(docs, labels)
+    assert set(insults) <= set(lexicon.weights)
+    assert_same_rows(score_toxicity(docs, lexicon).where("score >= 0.7").select("doc_id"), zip(range(9000)))
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_TERMS", 2999)
+    with pytest.raises(ConfigurationError, match="over 2999 words"):
+        learn_lexicon(docs, labels)
+
+
+def test_leading_sign_is_read_as_a_letter_or_as_none(spark):
+    texts = {"hey @idiot": ["idiot"], "@sshole": ["asshole"], "$moron $cum": ["moron", "scum"], "a@idiot @ann": []}
+    assert [row.terms for row in sorted(score_toxicity(frame(spark, enumerate(texts))).collect())] == [*texts.values()]
+
+
 def test_toxicity_of_empty_tables(spark):
     assert learn_lexicon(frame(spark, []), frame(spark, [], LABELS)) == STARTER_LEXICON
     assert score_toxicity(frame(spark, [])).isEmpty()
