@@ -18,7 +18,7 @@ from reeltrace.functions.base import interleave, with_value
 from reeltrace.llm.corpus import constant, read_table
 from reeltrace.llm.entities import Detector
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.rows import first_per_key, stack
+from reeltrace.operators.rows import first_per_key, no_rows, stack
 from reeltrace.storage.scratch import materialize
 
 KEY_SETTING = "spark.reeltrace.surrogates.secret"
@@ -28,6 +28,7 @@ _VOWELS = ("aeiou", "áàâãäéèêíóôõöúü", "аеиоуыэюя", "α
 _SOUNDS = (*_VOWELS, "bcdfghjklmnpqrstvwxyz", "бвгдзклмнпрстфхцчш", "βγδθκλμνπρστφχ")
 _ALPHABETS = (string.digits, *_SOUNDS, *(letters.upper() for letters in _SOUNDS))
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
+_INITIALS = (string.ascii_uppercase, "АБВГДЕЖЗИКЛМНОПРСТУФХЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΦΧ")
 
 # What a surrogate keeps at its end: a top-level domain, or the ending by which a surname shows gender.
 _KEPT_ENDINGS = {"email": r"\.\p{L}+$", "surname": r"(?<=..)(?:[ое]ва?|ина?|ск(?:ий|ая)|sk[ia]|ov[aá]?|ος|ου|ης)$"}
@@ -47,9 +48,10 @@ def replace_entities(docs: DataFrame, key: bytes, detector: Detector = Detector(
 
     ``replacements`` lists the ``kind`` and ``surrogate`` of each replaced part in order; no original is returned.
     Numbers keep their punctuation and addresses their shape. Cards keep their first digit and IBANs their country, and
-    both get valid check digits. A given name becomes another of its script and gender, by a keyed cycle through its
-    list. The same ``key`` and corpus give the same result. Values derived from the key show in query plans, so guard
-    event logs like the key itself.
+    both get valid check digits. A given name or initial becomes another of its script and gender, by a keyed cycle
+    through its list. An unlisted one whose title shows its gender gets an unused name of that list, or a double name
+    once those run out. The same ``key`` and corpus give the same result. Values derived from the key show in query
+    plans, so guard event logs like the key itself.
 
     A text without entities comes back unchanged, null and empty ones included, and is never shuffled. Texts of any
     length are searched whole. Each row is rewritten on its own, whatever its id. Other columns are dropped, and no
@@ -73,7 +75,8 @@ def replace_entities(docs: DataFrame, key: bytes, detector: Detector = Detector(
         .withColumn("value", _canonical(F.col("kind"), F.col("surface")))
     )
     sensitive = parts.where("kind IS NOT NULL")
-    vault = assign_surrogates(sensitive.select("kind", "value").distinct(), key, detector)
+    entities = sensitive.groupBy("kind", "value").agg(F.min("name_list").alias("name_list"))
+    vault = assign_surrogates(entities, key, detector)
     replaced = lookup(sensitive, vault, ["kind", "value"])
     replaced = replaced.withColumn("surface", _in_format(F.col("kind"), F.col("surface"), F.col("surrogate")))
 
@@ -90,17 +93,19 @@ def assign_surrogates(entities: DataFrame, key: bytes, detector: Detector = Dete
     """The distinct ``entities(kind, value)`` with a ``surrogate`` each, no two of a kind the same.
 
     Each takes its first candidate that is neither a real value nor taken. Where several want the same one, the least
-    value gets it and the others draw again.
+    value gets it and the others draw again. One with a ``name_list`` draws from that list of ``detector``.
     """
-    entities = materialize(entities)
+    entities = materialize(stack([entities, no_rows(entities.sparkSession, "name_list string")]))
     cycle = constant(_name_cycle(key, detector), "map<string, string>")
-    settled = [entities.where("kind = 'given_name'").withColumn("surrogate", F.try_element_at(cycle, "value"))]
-    waiting = entities.where("kind != 'given_name'")
+    in_cycle = F.when(F.col("kind") == "given_name", F.try_element_at(cycle, "value"))
+    settled = [entities.select("kind", "value", in_cycle.alias("surrogate")).dropna()]
+    waiting = entities.where(in_cycle.isNull())
+    candidate = _candidate(key, detector)
     for first in itertools.count(0, ATTEMPTS_PER_PASS):
         if waiting.isEmpty():
             return stack(settled)
         attempts = F.explode(F.sequence(F.lit(first), F.lit(first + ATTEMPTS_PER_PASS - 1)))
-        drawn = materialize(waiting.withColumn("attempt", attempts).withColumn("surrogate", _candidate(key)))
+        drawn = materialize(waiting.withColumn("attempt", attempts).withColumn("surrogate", candidate))
         taken = stack([entities.withColumn("surrogate", F.col("value")), *settled]).select("kind", "surrogate")
         wishes = first_per_key(drawn.join(taken, ["kind", "surrogate"], "left_anti"), ["kind", "value"], "attempt")
         settled.append(materialize(wishes.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
@@ -123,7 +128,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _canonical(kind: Column, surface: Column) -> Column:
     bare = F.when(kind.isin(*_PUNCTUATED), F.regexp_replace(surface, r"\P{Alnum}", "")).otherwise(surface)
-    return F.when(kind.isin(*_CASELESS), F.lower(bare)).otherwise(bare)
+    return F.when(kind.isin(*_CASELESS, "given_name"), F.lower(bare)).otherwise(bare)
 
 
 def _in_format(kind: Column, surface: Column, surrogate: Column) -> Column:
@@ -135,7 +140,9 @@ def _in_format(kind: Column, surface: Column, surrogate: Column) -> Column:
         _characters(shaped),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    return F.when(kind.isin(*_CASELESS), F.array_join(cased, "")).otherwise(shaped)
+    capitalised = F.array_join(F.transform(F.split(surrogate, "-"), lambda name: F.initcap(name)), "-")
+    name = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(capitalised)
+    return F.when(kind == "given_name", name).when(kind.isin(*_CASELESS), F.array_join(cased, "")).otherwise(shaped)
 
 
 def _reassembled(parts: DataFrame) -> DataFrame:
@@ -154,15 +161,16 @@ def _reassembled(parts: DataFrame) -> DataFrame:
 def _name_cycle(key: bytes, detector: Detector) -> dict[str, str]:
     """Each given name with the next of its list in a keyed order. A name in several lists belongs to the first."""
     cycle: dict[str, str] = {}
-    for group, names in detector.given_names.items():
-        ordered = sorted(set(names) - set(cycle), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+    for group, names in [*detector.given_names.items(), *enumerate(_INITIALS)]:
+        own = set(map(str.lower, names)) - set(cycle)
+        ordered = sorted(own, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         if len(ordered) == 1:
             raise ConfigurationError(f"the list {group!r} needs a second name, or its only one would replace itself")
         cycle |= zip(ordered, ordered[1:] + ordered[:1], strict=True)
     return cycle
 
 
-def _candidate(key: bytes) -> Column:
+def _candidate(key: bytes, detector: Detector) -> Column:
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
     growth = F.floor(attempt / ATTEMPTS_PER_LENGTH).cast("int")
     endings = [F.when(kind == name, F.regexp_extract(value, pattern, 0)) for name, pattern in _KEPT_ENDINGS.items()]
@@ -174,9 +182,16 @@ def _candidate(key: bytes) -> Column:
     def in_country(account: Column) -> Column:
         return _iban(F.left(value, F.lit(2)), account)
 
+    def from_list(seed: Column) -> Column:
+        lists = {group: [name.lower() for name in names] for group, names in detector.given_names.items()}
+        names = F.try_element_at(constant(lists, "map<string, array<string>>"), "name_list")
+        places = F.transform(F.sequence(F.lit(0), growth), lambda part: _random_below(F.size(names), seed, part))
+        return F.array_join(F.transform(places, lambda place: F.get(names, place)), "-")
+
     def draw(seed: Column) -> Column:
         return (
-            F.when(kind == "ip", F.concat(_random_address(value, seed), _scrambled(filler, seed, _ALPHABETS)))
+            F.when(F.isnotnull("name_list"), from_list(seed))
+            .when(kind == "ip", F.concat(_random_address(value, seed), _scrambled(filler, seed, _ALPHABETS)))
             .when(kind == "card", _with_check_digit(F.concat(F.left(value, F.lit(1)), _card_digits(stem, seed))))
             .when(kind == "iban", with_value(_scrambled(F.substr(stem, F.lit(5)), seed, _ALPHABETS), in_country))
             .when(hexadecimal, _scrambled(stem, seed, _HEX_ALPHABETS))
