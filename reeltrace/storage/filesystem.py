@@ -4,17 +4,23 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import partial
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from reeltrace.errors import ConfigurationError
+
 T = TypeVar("T")
 
 _RETRY_SECONDS = (0.05, 0.25)
 
-# Hadoop's URI schemes that Arrow knows under another name.
+# The URI schemes that Python tasks can open, and those of them that Arrow knows under another name than Hadoop.
+TASK_SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "s3n", "viewfs")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _LARGE_VALUE_OPTIONS = {
@@ -35,6 +41,13 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString()
 
+    @property
+    def task_uri(self) -> str:
+        """``uri``, for a folder that Python tasks will open. They use Arrow's file systems, not the session's."""
+        if self.uri.partition(":")[0] not in TASK_SCHEMES:
+            raise ConfigurationError(f"tasks cannot open {self.uri}; they support the schemes {', '.join(TASK_SCHEMES)}")
+        return self.uri
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
@@ -106,6 +119,31 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + rest.removeprefix(f"//{authority}")
 
 
+def mounted_path(location: str) -> Path | None:
+    """The path of a ``file:`` URI or of a plain path, and None for any other storage."""
+    if location.startswith("file:"):
+        return Path(open_in_task(location)[1])
+    return None if "://" in location else Path(location).absolute()
+
+
+def open_file(file: bytes | str | None) -> pa.NativeFile:
+    """A file for reading and seeking, given by its path, its URI or its content. None reads as empty."""
+    if not isinstance(file, str):
+        return pa.BufferReader(file or b"")
+    mounted = mounted_path(file)
+    filesystem, path = open_in_task(f"file:{mounted}" if mounted else file)
+    return with_retries(partial(filesystem.open_input_file, path))
+
+
+def error_of(access: Callable[[], object]) -> str | None:
+    """What storage reports if a file ``access`` keeps failing, or None once it succeeds."""
+    try:
+        with_retries(access)
+    except OSError as error:
+        return str(error)
+    return None
+
+
 def with_retries(access: Callable[[], T]) -> T:
     """The result of a file ``access``, which is tried again after short pauses if storage reports an error."""
     for pause in _RETRY_SECONDS:
