@@ -34,7 +34,8 @@ def write_ordered_csv(
         series.files.select("file_name", F.lit(0), _line([F.lit(title) for title in headers.values()])),
         series.rows.select("file_name", "file_row", _line([F.col(name) for name in headers])),
     )
-    require_written(write_text_files(stack(part.toDF("path", "position", "text") for part in parts), target.uri))
+    pieces = stack(part.toDF("path", "position", "text") for part in parts)
+    require_written(write_text_files(pieces, target.uri, part_pieces=None))
 
 
 def read_ordered_csv(spark: SparkSession, folder: str, schema: str, number: str) -> DataFrame:

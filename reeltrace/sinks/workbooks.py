@@ -74,11 +74,11 @@ def write_workbooks(
     )
     pieces = stack(part.toDF("workbook", "part", "position", "text") for part in parts)
     pieces = pieces.selectExpr("concat(workbook, '/', part) AS path", "position", "text")
-    require_written(write_text_files(pieces, parts_folder))
+    require_written(write_text_files(pieces, parts_folder, part_pieces=None))
 
     packing = {
         "source_uri": F.concat(F.lit(f"{parts_folder}/"), "workbook"),
-        "zip_uri": F.concat(F.lit(f"{target.uri}/"), "workbook"),
+        "zip_uri": F.concat(F.lit(f"{target.task_uri}/"), "workbook"),
         "entries": F.lit([*_FIXED_PARTS, _SHEET]),
     }
     return require_written(write_zips(series.files.toDF("workbook").withColumns(packing))).select("workbook", "zip_uri")

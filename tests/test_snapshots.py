@@ -1,9 +1,13 @@
 """Writing dumps: the bytes on storage, reruns, failures and stops."""
 
+import hashlib
 import zipfile
 from datetime import date
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +16,10 @@ from reeltrace.extract import end_to_end, snapshots
 from reeltrace.extract.snapshots import export_snapshot, package_dumps, schema_ddl, snapshot_archives, snapshot_export
 from reeltrace.extract.store import MANIFEST_COLUMNS, SnapshotStore
 from reeltrace.sinks.files import new_file, write_text_files
+from reeltrace.sinks.named_files import NamedFiles, NamedFileWriter
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.filesystem import Folder
+from reeltrace.storage.scratch import scratch_folder
 from reeltrace.storage.versions import Versions
 from tests.support import Stop, assert_same_rows, local, plan_of, sql_rows, stop, write_tables
 
@@ -41,10 +47,11 @@ def stored_text(uri: str) -> str:
     return local(uri).read_bytes().decode()
 
 
-def test_files_and_archives_hold_the_exact_bytes_even_when_written_in_parts(spark, odd_data, output):
+def test_files_and_archives_hold_the_exact_bytes_even_when_written_in_parts(spark, odd_data, output, monkeypatch):
+    monkeypatch.setattr("reeltrace.extract.store.write_text_files", partial(write_text_files, part_pieces=10))
     manifest = export_snapshot(Fleet(spark, odd_data), SnapshotStore(spark, output))
     assert_same_rows(manifest.select(*MANIFEST_COLUMNS), sql_rows(odd_data, "snapshot_export"))
-    assert not any(Path(output).rglob("_parts*"))
+    assert not any(Path(output).rglob("_writing*"))
     written = [
         (
             row.server_id,
@@ -125,9 +132,9 @@ def test_failed_job_commits_no_failed_rows_and_keeps_earlier_instalments(spark,
 def test_unwritable_file_fails_its_own_manifest_row_only(spark, tmp_path, output, monkeypatch):
     write = SnapshotStore._write
 
-    def blocked(store, tables, lines, run):
+    def blocked(store, tables, sources, run):
         local(f"{run}/one-2025-03-11/unl/Jobs.unl/in the way").mkdir(parents=True, exist_ok=True)
-        return write(store, tables, lines, run)
+        return write(store, tables, sources, run)
 
     monkeypatch.setattr(SnapshotStore, "_write", blocked)
     failed = snapshot_export(spark, little_fleet(tmp_path, "name"), output).where("outcome = 'failed'")
@@ -161,11 +168,46 @@ def test_names_are_kept_wherever_a_file_can_have_them(spark, tmp_path, output):
 
 def test_long_table_with_sparse_positions_is_one_file(spark, tmp_path):
     lines = spark.range(100_001).selectExpr("'Jobs.unl' AS path", "id * 1000 AS position", "concat(id, '|') AS text")
-    write_text_files(lines, f"file:{tmp_path}")
+    (receipt,) = write_text_files(lines, f"file:{tmp_path}", part_pieces=1000).collect()
+    content = (tmp_path / "Jobs.unl").read_bytes()
+    assert receipt == ("Jobs.unl", 100_001, len(content), hashlib.sha256(content).hexdigest(), None)
     assert [path.name for path in tmp_path.iterdir()] == ["Jobs.unl"]
     assert (tmp_path / "Jobs.unl").read_text().split("|")[:-1] == list(map(str, range(100_001)))
 
 
+@pytest.mark.parametrize("target", ["", "new folder"])
+def test_job_that_fails_in_its_last_task_leaves_nothing(spark, tmp_path, target):
+    (tmp_path / "0.txt").write_text("old")
+    text = "if(id = 11, raise_error('made to fail'), 'new') AS text"
+    files = spark.range(12, numPartitions=12).selectExpr("concat(id, '.txt') AS path", "0 AS part", "1 AS parts", text)
+    spark.dataSource.register(NamedFiles)
+    writer = files.write.format(NamedFiles.name()).option("receipts", scratch_folder(spark, "receipts"))
+    with pytest.raises(Exception, match="made to fail"):
+        writer.save(f"file:{tmp_path / target}", mode="append")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"0.txt": "old"}
+
+
+def test_repeated_tasks_count_once_and_no_path_leaves_the_target(tmp_path):
+    def task(path: str, part: int, parts: int, *texts: str | None):
+        rows = [{"path": path, "part": part, "parts": parts, "text": text} for text in texts]
+        return writer.write(iter([pa.RecordBatch.from_pylist(rows)]))
+
+    writer = NamedFileWriter(f"file:{tmp_path}/files", f"file:{tmp_path}/receipts")
+    last = task("a/b.unl", 1, 2, "c")
+    task("a/b.unl", 0, 2, None, "a", "b")
+    attempts = [task("a/b.unl", 0, 2, None, "a", "b"), last, task("../../c.unl", 0, 1, "c")]
+    assert not (tmp_path / "files").exists()
+    writer.commit(attempts)
+    assert {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.unl")} == {"files/a/b.unl": "abc"}
+    receipts = pq.read_table(tmp_path / "receipts").to_pylist()
+    assert_same_rows(
+        [(row["path"], row["pieces"], bool(row["error"])) for row in receipts],
+        [("a/b.unl", 3, False), ("../../c.unl", 1, True)],
+    )
+    with pytest.raises(FileNotFoundError):
+        task("late.unl", 0, 1, "after the commit")
+
+
 def test_stop_while_writing_leaves_the_old_file_under_the_name(tmp_path):
     target = tmp_path / "dump.zip"
     target.write_bytes(b"old")
