@@ -1,28 +1,24 @@
 """Zipped dumps: which archive counts for each client and day, and the files inside those that do."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.dumps.deliveries import IS_CURRENT, DeliveryStore
 from reeltrace.functions.unl import parse_dump_name
 from reeltrace.operators.joins import lookup
-from reeltrace.session import run_concurrently
-from reeltrace.sources.dump_files import WHOLE_FILE_BYTES
+from reeltrace.operators.rows import first_per_key, stack
+from reeltrace.sources.dump_files import PIECE_BYTES
 from reeltrace.sources.tables import Fleet
 from reeltrace.sources.zips import PIECE_COLUMNS, unpack_archives, verify_archives
-from reeltrace.storage.filesystem import parquet_writer
 from reeltrace.storage.scratch import materialize, scratch_folder
-from reeltrace.storage.versions import Version, Versions, read_folders, read_partitioned
 
-IS_CURRENT = "state = 'current'"
 BAD_ARCHIVES = "bad_archives"
 
-_INSPECTED_SCHEMA = (
+_REGISTER_SCHEMA = (
     "archive_id bigint, archive_name string, received_at timestamp_ntz, entry_count int, client_name string, "
-    "dump_date date, fault string"
+    "dump_date date, fault string, state string"
 )
 _UNPACKED_SCHEMA = (
     "file_path string, archive_id bigint, piece int, is_last boolean, file_bytes binary, byte_count bigint, "
@@ -32,12 +28,8 @@ _UNPACKED_SCHEMA = (
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """What each archive tells about itself: its client and date, its entries, and its ``fault`` if it has one."""
-    return _judged(verify_archives(archives))
-
-
-def _judged(verdicts: DataFrame) -> DataFrame:
     dump = parse_dump_name(F.regexp_extract("archive_name", r"\A([^/\\]{12,})\.zip\z", 1))
-    return verdicts.withColumn("dump", dump).selectExpr(
+    return verify_archives(archives).withColumn("dump", dump).selectExpr(
         "* EXCEPT (dump)",
         "dump.*",
         "CASE WHEN entry_count IS NULL THEN 'corrupt' WHEN dump IS NULL THEN 'misnamed' END AS fault",
@@ -57,42 +49,23 @@ def register_archives(archives: DataFrame) -> DataFrame:
     return with_state(materialize(inspect_archives(archives)))
 
 
-@dataclass(frozen=True)
-class OpenedArchives:
-    """Archives that were checked and unpacked in a single pass."""
-
-    unpacked: DataFrame
-
-    @classmethod
-    def of(cls, archives: DataFrame, piece_bytes: int = WHOLE_FILE_BYTES) -> "OpenedArchives":
-        """Inflate each of ``archives`` once, now."""
-        return cls(materialize(unpack_archives(archives, piece_bytes)))
+def current_files(archives: DataFrame, register: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files, each under ``DUMP/entry name``, of those ``archives`` that are current in ``register``.
 
-    def inspected(self) -> DataFrame:
-        """The archives as ``inspect_archives`` gives them."""
-        return _judged(self.unpacked.where("entry_name IS NULL").drop(*PIECE_COLUMNS))
-
-    def current_files(self, register: DataFrame | None = None) -> DataFrame:
-        """The files, each under ``DUMP/entry name``, of those that are current in ``register`` or among themselves."""
-        register = with_state(self.inspected()) if register is None else register
-        # Most archives are current, so leaving out the others keeps the list short and the files out of any shuffle.
-        others = self.inspected().join(register.where(IS_CURRENT), "archive_id", "left_anti").select("archive_id")
-        files = self.unpacked.where("entry_name IS NOT NULL").join(materialize(others), "archive_id", "left_anti")
-        path = "concat(left(archive_name, length(archive_name) - length('.zip')), '/', entry_name) AS file_path"
-        return files.selectExpr(path, "archive_id", *PIECE_COLUMNS).drop("entry_name")
+    No other archive is unpacked. Pass the register as a written table, so that Spark can tell whether to broadcast it.
+    """
+    current = archives.join(register.where(IS_CURRENT).select("archive_id"), "archive_id", "left_semi")
+    path = "concat(left(archive_name, length(archive_name) - length('.zip')), '/', entry_name) AS file_path"
+    return unpack_archives(current, piece_bytes).selectExpr(path, "archive_id", *PIECE_COLUMNS).drop("entry_name")
 
 
-class ArchiveStore:
+class ArchiveStore(DeliveryStore):
     """The rows made of all archives delivered so far, in which a newer archive replaces all of its dump.
 
-    Each delivery adds one folder with its register and its rows, wholly or not at all. Rows have the given ``schema``,
-    which includes their ``archive_id``. They lie in partitions by ``partition_by`` and are sorted by ``cluster_by``. A
-    read leaves out the rows of replaced archives at once. Folders are folded together as they pile up, which sheds
-    those rows for good and keeps the cost of a delivery from growing with the history.
+    Rows have the given ``schema``, which includes their ``archive_id``. Corrupt, misnamed and outdated archives are
+    verified and entered in the register, and nothing of their content is stored, not even for a while.
     """
 
-    FOLD_AT = 4
-
     def __init__(
         self,
         spark: SparkSession,
@@ -101,62 +74,21 @@ class ArchiveStore:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
     ):
-        self._spark = spark
-        self._versions = Versions(spark, root)
-        self._schema = schema
-        self._partition_by = list(partition_by)
-        self._cluster_by = cluster_by
+        super().__init__(spark, root, _REGISTER_SCHEMA, schema, partition_by, cluster_by)
 
     def add(self, archives: DataFrame, make_rows: Callable[[DataFrame], DataFrame] = lambda files: files) -> None:
         """Take in the ``archives`` not seen before, and store what ``make_rows`` makes of the current ones' files."""
-        opened = OpenedArchives.of(archives)
-        days = opened.inspected().agg(F.collect_set("dump_date")).first()[0]
-        known = self._inspected(self._versions.live()).where(F.isnull("dump_date") | F.col("dump_date").isin(days))
-        arrived = opened.inspected().join(known, "archive_id", "left_anti")
-        register = materialize(with_state(known.union(arrived)).join(known, "archive_id", "left_anti"))
-        with self._versions.draft() as folder:
-            self._write(register.drop("state"), make_rows(opened.current_files(register)), folder)
-        if due := self._versions.due_for_folding(self.FOLD_AT):
-            self._fold(due)
-
-    def compact(self) -> None:
-        """Fold everything into one folder, which holds no row of a replaced archive."""
-        if len(live := self._versions.live()) > 1:
-            self._fold(live)
-
-    def register(self) -> DataFrame:
-        """Every archive delivered so far, with its ``state``."""
-        return with_state(self._inspected(self._versions.live()))
+        arrived = materialize(inspect_archives(archives))
+        namesakes = self.entries().join(arrived.select("archive_name").distinct(), "archive_name", "left_semi")
+        # An archive that is known already keeps its latest entry, whatever it looks like now.
+        precedence = "CASE WHEN state = 'replaced' THEN 1 WHEN state IS NOT NULL THEN 2 ELSE 3 END AS precedence"
+        both = stack([namesakes, arrived]).selectExpr("* EXCEPT (state)", "state AS entered_as", precedence)
+        changes = with_state(first_per_key(both, "archive_id", "precedence")).where("NOT state <=> entered_as")
+        self.commit(changes, lambda current: make_rows(current_files(archives, current)))
 
     def bad_archives(self) -> DataFrame:
         """The quarantined archives, each with its ``fault``."""
-        return self._inspected(self._versions.live()).where("fault IS NOT NULL")
-
-    def rows(self) -> DataFrame:
-        """The rows of the current archives."""
-        return self._current_rows(self._versions.live())
-
-    def _inspected(self, versions: list[Version]) -> DataFrame:
-        return read_folders(self._spark, _INSPECTED_SCHEMA, [f"{version.uri}/register" for version in versions])
-
-    def _current_rows(self, versions: list[Version]) -> DataFrame:
-        replaced = self.register().where("state = 'replaced'").select("archive_id")
-        rows = read_partitioned(self._spark, self._schema, [f"{version.uri}/rows" for version in versions])
-        return lookup(rows, materialize(replaced), "archive_id", "left_anti").select(*rows.columns)
-
-    def _write(self, inspected: DataFrame, rows: DataFrame, folder: str) -> None:
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._cluster_by)
-        writes = [
-            partial(inspected.sortWithinPartitions("dump_date").write.parquet, f"{folder}/register"),
-            partial(parquet_writer(rows).parquet, f"{folder}/rows", partitionBy=self._partition_by or None),
-        ]
-        run_concurrently(self._spark, writes)
-
-    def _fold(self, versions: list[Version]) -> None:
-        with self._versions.draft(replaces_from=versions[0].number) as folder:
-            self._write(self._inspected(versions), self._current_rows(versions), folder)
+        return self.entries().where("fault IS NOT NULL").drop("state")
 
 
 def store_unpacked(archives: DataFrame, output: str) -> DataFrame:

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.dumps.archives import BAD_ARCHIVES, OpenedArchives
+from reeltrace.dumps.archives import BAD_ARCHIVES, current_files, register_archives
 from reeltrace.dumps.lines import delivered_files
-from reeltrace.dumps.loading import QUARANTINE, load_dumps
+from reeltrace.dumps.loading import QUARANTINE, LoadedDumps, load_dumps
 from reeltrace.jobs.reports import export_workbooks, publish_report
 from reeltrace.operators.rows import stack
 from reeltrace.plans.report import CHANGED_COLUMNS, build_report
@@ -19,7 +19,7 @@ from reeltrace.session import run_concurrently
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.layouts import LAYOUTS
 from reeltrace.sources.tables import Fleet, Records
-from reeltrace.storage.scratch import scratch_folder
+from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import publish
 
 
@@ -37,10 +37,10 @@ def audit_dump_files(files: DumpFiles, output: str, file_order: tuple[str, ...]
 
 def open_archives(archives: DataFrame, output: str) -> DumpFiles:
     """The data files of the current ``archives``. The corrupt and misnamed ones are published as ``bad_archives``."""
-    opened = OpenedArchives.of(archives)
-    quarantine = partial(publish, opened.inspected().where("fault IS NOT NULL"), f"{output}/{BAD_ARCHIVES}")
-    _, pieces = run_concurrently(archives.sparkSession, [quarantine, opened.current_files])
-    return DumpFiles.from_pieces(pieces.where("endswith(file_path, '.unl')"))
+    register = materialize(register_archives(archives))
+    quarantine = partial(publish, register.where("fault IS NOT NULL").drop("state"), f"{output}/{BAD_ARCHIVES}")
+    unpack = partial(materialize, current_files(archives, register).where("endswith(file_path, '.unl')"))
+    return DumpFiles.from_pieces(run_concurrently(archives.sparkSession, [unpack, quarantine])[0])
 
 
 def audit_archives(archives: DataFrame, output: str) -> DataFrame:
@@ -52,14 +52,19 @@ def _in_order(rows: DataFrame, route: int, file: str = "file_path", line: str =
     return rows.withColumn("row_seq", F.expr(f"named_struct('route', {route}, 'file', {file}, 'line', {line})"))
 
 
+def pool(loose: LoadedDumps, zipped: LoadedDumps) -> Records:
+    """The four tables, with the rows of ``loose`` files ahead of those that came ``zipped``."""
+    return Records.from_tables(
+        {name: stack([_in_order(loose.table(name), 2), _in_order(zipped.table(name), 3)]) for name in LAYOUTS}
+    )
+
+
 def pool_deliveries(files: DumpFiles, archives: DataFrame, output: str) -> Records:
     """The rows of loose ``files`` followed by those of ``archives``. What is unusable is published at ``output``."""
     loads = [partial(load_dumps, files), lambda: load_dumps(open_archives(archives, output))]
     loose, zipped = run_concurrently(archives.sparkSession, loads)
     publish(stack([loose.rejects(), zipped.rejects()]), f"{output}/{QUARANTINE}")
-    return Records.from_tables(
-        {name: stack([_in_order(loose.table(name), 2), _in_order(zipped.table(name), 3)]) for name in LAYOUTS}
-    )
+    return pool(loose, zipped)
 
 
 def audit_all_routes(records: Records, files: DumpFiles, archives: DataFrame, output: str) -> DataFrame:
@@ -81,7 +86,7 @@ def compare_bindings(files: DumpFiles) -> DataFrame:
     loads = [partial(load_dumps, files), partial(load_dumps, files, by_name=True)]
     old, new = (
         build_report(loaded.records()).selectExpr("struct(id) AS key", f"struct(*) AS {side}")
-        for side, loaded in zip(("old", "new"), run_concurrently(files.whole.sparkSession, loads), strict=True)
+        for side, loaded in zip(("old", "new"), run_concurrently(files.rows.sparkSession, loads), strict=True)
     )
     return (
         old.join(new, "key", "full")

@@ -28,7 +28,7 @@ def _candidates(files: DataFrame) -> DataFrame:
     return named.where("table_name IS NOT NULL")
 
 
-def _shadowed(paths: DataFrame) -> DataFrame:
+def shadowed_files(paths: DataFrame) -> DataFrame:
     """The lower-case candidates whose folder also holds a properly named file of their table."""
     candidates = _candidates(paths).selectExpr("*", _FOLDER)
     proper = candidates.where(f"NOT {_BY_FALLBACK}").select("folder", "table_name").distinct()
@@ -40,14 +40,14 @@ def discover(files: DumpFiles) -> DumpFiles:
 
     The few shadowed files are found from the paths alone, so that contents are scanned once and are not shuffled.
     """
-    shadowed = materialize(_shadowed(files.paths()))
+    shadowed = materialize(shadowed_files(files.paths()))
     return files.transform(lambda rows: lookup(_candidates(rows), shadowed, "file_path", "left_anti"))
 
 
 def rank_for_loading(paths: DataFrame) -> DataFrame:
     """The discovered files with their ``load_rank``: each table's files in path order, over all folders."""
     candidates = _candidates(paths).selectExpr("*", f"{_BY_FALLBACK} AS by_fallback")
-    found = candidates.join(_shadowed(paths), "file_path", "left_anti")
+    found = candidates.join(shadowed_files(paths), "file_path", "left_anti")
     return row_numbers(found, ["table_name"], ["file_path"], "load_rank")
 
 

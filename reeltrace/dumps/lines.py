@@ -3,31 +3,18 @@
 A file has no header, so its first non-blank line sets its width. Wider lines are rejected and shorter ones padded.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.functions.unl import (
-    BYTE_ORDER_MARK,
-    SEPARATOR,
-    decode,
-    first_filled_line,
-    is_blank,
-    null_if_missing,
-    split_fields,
-    split_lines,
-    without_byte_order_mark,
-)
-from reeltrace.operators.rows import spread, stack
-from reeltrace.sources.dump_files import DumpFiles
+from reeltrace.functions.unl import is_blank, null_if_missing, split_fields, split_lines
+from reeltrace.sources.dump_files import SHAPE, DumpFiles
 from reeltrace.sources.tables import Fleet
-from reeltrace.storage.scratch import materialize, scratch_folder
+from reeltrace.storage.scratch import scratch_folder
 from reeltrace.storage.versions import publish
 
 TOO_WIDE = "too_wide"
 REJECT_COLUMNS = ("reason", "field_count", "file_width", "raw_line")
 
-_SHAPE = ("skipped", "file_width", "kept_fields")
-
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DumpFiles:
     """The loose dump files of a data folder."""
@@ -41,115 +28,17 @@ def read_lines(files: DumpFiles) -> DataFrame:
     first line's field count, and ``kept_fields`` is one less if that line ends in a null field. ``reason`` tells why
     the line or file cannot be used, and is null for a good line.
     """
-    files = files.transform(lambda rows: rows.where("endswith(file_path, '.unl')"))
-    lines = _lines_of_whole(files.whole, files.cut_above)
-    if files.parts is not None:
-        lines = stack([lines, _lines_of_parts(files.parts)])
+    pieces = files.transform(lambda rows: rows.where("endswith(file_path, '.unl')")).pieces()
     return (
-        lines.withColumn("raw_fields", split_fields("raw_line"))
+        pieces.select("*", F.posexplode_outer(split_lines("text")).alias("at", "raw_line"))
+        .where(F.isnull("raw_line") | ~is_blank("raw_line"))
+        .selectExpr(*files.described, *SHAPE, "coalesce(lines_before + at + 1, 0) AS line_no", "raw_line")
+        .withColumn("raw_fields", split_fields("raw_line"))
         .selectExpr("*", "array_size(raw_fields) AS field_count")
         .selectExpr("* EXCEPT (skipped)", f"if(field_count > file_width, '{TOO_WIDE}', skipped) AS reason")
     )
 
 
-def _with_shape(heads: DataFrame) -> DataFrame:
-    """Judge each file by its ``head``, the first non-blank line, unless it has a ``fault`` already."""
-    ends_in_null = null_if_missing("last_field").isNull().cast("int")
-    return (
-        heads.selectExpr("*", "coalesce(fault, if(head != '', NULL, 'empty')) AS skipped")
-        .selectExpr(
-            "*",
-            f"substring_index(head, '{SEPARATOR}', -1) AS last_field",
-            f"if(skipped IS NULL, length(head) - length(replace(head, '{SEPARATOR}')) + 1, NULL) AS file_width",
-        )
-        .withColumn("kept_fields", F.col("file_width") - ends_in_null)
-    )
-
-
-def _lines_of_whole(whole: DataFrame, cut_above: int | None) -> DataFrame:
-    described = whole.drop("file_bytes").columns
-    if cut_above is None:
-        texts = _as_one_text(whole, described)
-    else:
-        is_large = F.coalesce(F.length("file_bytes") > cut_above, F.lit(False))
-        small, large = whole.where(~is_large), whole.where(is_large)
-        texts = _as_one_text(small, described).unionByName(_as_spread_texts(large, described, cut_above))
-    return (
-        texts.select("*", F.posexplode_outer(split_lines("text")).alias("at", "raw_line"))
-        .where(F.isnull("raw_line") | ~is_blank("raw_line"))
-        .selectExpr(*described, *_SHAPE, "coalesce(lines_before + at + 1, 0) AS line_no", "raw_line")
-    )
-
-
-def _as_one_text(files: DataFrame, described: list[str]) -> DataFrame:
-    """Each file's shape and its ``text``, which is null if the file is skipped."""
-    heads = files.withColumn("text", decode(without_byte_order_mark("file_bytes"))).withColumns(
-        {
-            "fault": F.expr("CASE WHEN file_bytes IS NULL THEN 'unreadable' WHEN text IS NULL THEN 'bad_encoding' END"),
-            "head": first_filled_line("text"),
-        }
-    )
-    return _with_shape(heads).selectExpr(*described, *_SHAPE, "0L AS lines_before", "nvl2(skipped, NULL, text) AS text")
-
-
-def _as_spread_texts(files: DataFrame, described: list[str], piece_bytes: int) -> DataFrame:
-    """The same in pieces for many tasks. One starts after the first line end beyond each multiple of the size."""
-    mark = BYTE_ORDER_MARK.encode()
-    first = f"if(substring(file_bytes, 1, {len(mark)}) = X'{mark.hex()}', {len(mark) + 1}, 1)"
-    # Latin-1 has one character per byte, whatever the bytes are.
-    line_end = rf"regexp_instr(decode(substring(file_bytes, at, {piece_bytes + 1}), 'ISO-8859-1'), r'\n|\r(?=[^\n])')"
-    later = f"transform(sequence(1, length(file_bytes), {piece_bytes}), at -> at + nullif({line_end}, 0))"
-
-    def piece(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("starts", number + 1), F.length("file_bytes") + 1)
-        return decode(F.substring("file_bytes", start, end - start))
-
-    cut = files.selectExpr("*", f"array_distinct(array_prepend(array_compact({later}), {first})) AS starts")
-    heads = cut.withColumn("texts", F.transform("starts", piece)).withColumns(
-        {
-            "fault": F.expr("if(exists(texts, text -> text IS NULL), 'bad_encoding', NULL)"),
-            "head": F.get(F.array_remove(F.transform("texts", lambda text: first_filled_line(text)), ""), 0),
-            "line_ends": F.transform("texts", lambda text: F.array_size(split_lines(text)) - 1),
-        }
-    )
-    pieces = _with_shape(heads).selectExpr(
-        *described, *_SHAPE, "line_ends", "posexplode_outer(nvl2(skipped, NULL, texts)) AS (piece, text)"
-    )
-    lines_before = "aggregate(slice(line_ends, 1, piece), 0L, (total, count) -> total + count) AS lines_before"
-    return spread(pieces, "file_path", "piece").selectExpr(*described, *_SHAPE, lines_before, "text")
-
-
-def _lines_of_parts(parts: DataFrame) -> DataFrame:
-    """The lines of files that came in parts. What one must know of the others is worked out on a row per part."""
-    described = parts.drop("part", "position", "line", "fault").columns
-    filled = ~is_blank("line")
-    summaries = parts.groupBy(*described, "part").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("first_position"),
-        F.max("fault").alias("fault"),
-        F.min_by("line", F.when(filled, F.col("position"))).alias("head"),
-    )
-    so_far = Window.partitionBy("file_path").orderBy("part")
-    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = summaries.withColumns(
-        {
-            "lines_before": F.sum("lines").over(so_far) - F.col("lines"),
-            "fault": F.max("fault").over(whole_file),
-            "head": F.first("head", ignorenulls=True).over(whole_file),
-        }
-    )
-    shapes = materialize(_with_shape(heads).select(*described, "part", "lines_before", "first_position", *_SHAPE))
-    skipped = shapes.where("skipped IS NOT NULL AND lines_before = 0").selectExpr(*described, *_SHAPE, "0L AS line_no")
-    lines = (
-        parts.where(filled)
-        .select("file_path", "part", "position", "line")
-        .join(shapes, ["file_path", "part"], "left")
-        .where("skipped IS NULL")
-        .selectExpr(*described, *_SHAPE, "lines_before + position - first_position + 1 AS line_no", "line AS raw_line")
-    )
-    return stack([lines, skipped])
-
-
 def as_values(raw_fields: Column) -> Column:
     """A line's fields padded or cut to its file's ``kept_fields``, with nulls for empty fields and null words."""
     padded = F.concat(raw_fields, F.expr("array_repeat('', kept_fields - field_count)"))

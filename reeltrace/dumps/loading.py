@@ -20,6 +20,15 @@ from reeltrace.storage.versions import publish_together
 
 QUARANTINE = "quarantine"
 
+# A line as ``bind_dumps`` gives it, apart from any columns that describe its file.
+BOUND_SCHEMA = ", ".join(
+    [
+        "destination string, file_path string, line_no bigint",
+        *(f"{name} string" for name in BOUND_COLUMNS),
+        "reason string, field_count int, file_width int, raw_line string",
+    ]
+)
+
 
 @dataclass(frozen=True)
 class LoadedDumps:
@@ -92,7 +101,7 @@ def bind_dumps(files: DumpFiles, by_name: bool = False) -> LoadedDumps:
     Fields are taken by their standard position. With ``by_name``, a file whose dump has a schema text for its table
     is bound by that text instead, and the column ``bound_by`` tells which way was used.
     """
-    origin = (*files.whole.drop("file_bytes").columns, "line_no")
+    origin = (*files.described, "line_no")
     add_positions = _by_position
     if by_name:
         origin += ("bound_by",)

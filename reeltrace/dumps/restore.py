@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reeltrace.dumps.lines import as_values, delivered_files, read_lines
 from reeltrace.dumps.loading import QUARANTINE
-from reeltrace.dumps.schemas import DUMPED_TABLE, in_dump_folder, parse_schemas
+from reeltrace.dumps.schemas import DUMPED_TABLE, declared_columns
 from reeltrace.errors import ConfigurationError
 from reeltrace.functions.base import with_value
 from reeltrace.operators.joins import lookup
-from reeltrace.operators.rows import first_per_key, no_rows, stack
+from reeltrace.operators.rows import no_rows, stack
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.storage.scratch import materialize, scratch_folder
 from reeltrace.storage.versions import publish_together
@@ -66,10 +66,8 @@ def restore_dumps(files: DumpFiles, output: str) -> DataFrame:
 
     Returns each file's columns with their rows, filled and invalid values, and least and greatest value as a number.
     """
-    spark = files.whole.sparkSession
-    declared = first_per_key(parse_schemas(files), [*DUMPED_TABLE, "column_name"], "field_position")
-    declared = in_dump_folder(files.paths(), "unl", "unl").join(declared, DUMPED_TABLE)
-    declared = materialize(declared.selectExpr("*", f"{_VALUE_TYPE} AS value_type"))
+    spark = files.rows.sparkSession
+    declared = materialize(declared_columns(files).selectExpr("*", f"{_VALUE_TYPE} AS value_type"))
     layouts = _all_layouts(declared)
     lines = materialize(_read_cells(files, declared), "table_no")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.unl import decode, is_blank, split_lines, without_byte_order_mark
+from reeltrace.operators.rows import first_per_key
 from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.tables import Fleet
 
@@ -38,6 +39,12 @@ def parse_schemas(files: DumpFiles) -> DataFrame:
     )
 
 
+def declared_columns(files: DumpFiles) -> DataFrame:
+    """The columns of each data file that has a schema text, with its ``file_path``. Of namesakes, the first counts."""
+    declared = first_per_key(parse_schemas(files), [*DUMPED_TABLE, "column_name"], "field_position")
+    return in_dump_folder(files.paths(), "unl", "unl").join(declared, DUMPED_TABLE)
+
+
 def dump_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each delivered dump declares for each of its tables."""
     return parse_schemas(DumpFiles.from_table(Fleet(spark, data_dir).table("dump_files")))

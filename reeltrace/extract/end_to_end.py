@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reeltrace.dumps.audit import audit_dump_files
 from reeltrace.extract.lines import render_records
-from reeltrace.extract.store import DUMP_KEY, FILE_KEY, write_unl_files
+from reeltrace.extract.store import DUMP_KEY, FILE_KEY, unl_pieces
 from reeltrace.functions.unl import dump_name, parse_dump_name
 from reeltrace.jobs.reports import require_inputs
-from reeltrace.sinks.files import require_written
-from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles
+from reeltrace.sinks.files import require_written, write_text_files
+from reeltrace.sources.dump_files import PIECE_BYTES, DumpFiles
 from reeltrace.sources.folders import read_listed
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.scratch import materialize, scratch_folder
@@ -18,7 +18,7 @@ from reeltrace.storage.versions import Versions
 _AUDITED = "_AUDITED"
 
 
-def audit_through_dumps(records: Records, output: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def audit_through_dumps(records: Records, output: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Dump ``records`` to ``output/dumps``, and publish the report on what can be read from those files.
 
     The format's losses show in the report, and first and last mean by server, dump date and line. If the last run
@@ -41,7 +41,7 @@ def _export(records: Records, folder: str) -> None:
     lines = render_records(records)
     path = F.format_string("%s/unl/%s.unl", dump_name(F.col("server_id"), F.col("dump_date")), "table_name")
     files = materialize(lines.select(*FILE_KEY).distinct().withColumn("path", path))
-    require_written(write_unl_files(lines, files, folder)).write.parquet(f"{folder}/manifest")
+    require_written(write_text_files(unl_pieces(lines, files), folder)).write.parquet(f"{folder}/manifest")
 
 
 def _read_back(spark: SparkSession, folder: str, piece_bytes: int) -> DumpFiles:

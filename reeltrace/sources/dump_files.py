@@ -1,77 +1,127 @@
-"""Delivered dump files in the one shape that the dump reader takes, wherever they came from."""
+"""Delivered dump files in the one shape that the dump reader takes, wherever they came from: as pieces of text.
+
+A piece holds whole lines. It carries all that its lines need to know of the rest of their file, so any task can parse
+it alone. A small file is simply a file with one piece.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrace.functions.unl import decode, split_lines, without_byte_order_mark
+from reeltrace.functions.base import column_function, with_value
+from reeltrace.functions.unl import (
+    SEPARATOR,
+    decode,
+    first_filled_line,
+    null_if_missing,
+    split_lines,
+    without_byte_order_mark,
+)
 from reeltrace.operators.rows import spread
 from reeltrace.storage.scratch import materialize
 
-# A data file up to this size is handled as one value, which takes no shuffle. A larger one is spread over tasks.
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+PIECE_BYTES = 8 * 1024 * 1024
+
+# Why a file is skipped, or else the number of fields in its first line, and how many of those are kept.
+SHAPE = ("skipped", "file_width", "kept_fields")
 
+_FAULT = "CASE WHEN file_bytes IS NULL THEN 'unreadable' WHEN %s THEN 'bad_encoding' END"
 _ROW_BYTES = 256
 
 
 @dataclass(frozen=True)
 class DumpFiles:
-    """A set of files, each of them either in ``whole`` or in ``parts``.
+    """Files that are each one of ``rows``, with ``file_path`` and with ``file_bytes``, which is null if unreadable.
 
-    ``whole`` has ``file_path`` and ``file_bytes``, null if unreadable. ``parts`` has one row per line of the large
-    data files: ``file_path``, a sortable ``part``, a ``position`` that counts up by one within the part, the ``line``,
-    and the ``fault`` of a part that cannot be read or decoded. Further columns that describe the file are carried along
-    to its lines. Where ``whole`` may hold files of any size, ``cut_above`` says from how many bytes to spread one.
+    Further columns describe the file, and are carried along to its lines.
     """
 
-    whole: DataFrame
-    parts: DataFrame | None = None
-    cut_above: int | None = None
+    rows: DataFrame
+    piece_bytes: int = PIECE_BYTES
 
-    @classmethod
-    def from_table(cls, dump_files: DataFrame, whole_up_to: int = WHOLE_FILE_BYTES) -> "DumpFiles":
-        """The files of a table with one row per file. Those beyond ``whole_up_to`` bytes are parsed by many tasks."""
-        return cls(dump_files.select("file_path", "file_bytes"), cut_above=whole_up_to)
+    @staticmethod
+    def from_table(dump_files: DataFrame, piece_bytes: int = PIECE_BYTES) -> "DumpFiles":
+        """The files of a table with one row per file."""
+        return DumpFiles(dump_files.select("file_path", "file_bytes"), piece_bytes)
 
-    @classmethod
-    def from_pieces(cls, pieces: DataFrame, *described: str) -> "DumpFiles":
-        """The files of a written table that holds them in pieces cut at line ends.
+    @staticmethod
+    def from_pieces(pieces: DataFrame, *described: str) -> "DumpFiles":
+        """The files of a written table that holds them already cut at line ends.
 
         ``piece`` sorts the pieces of a file and is 0 for the first, and ``is_last`` marks the last. ``described`` names
         the columns to carry along.
         """
-        whole = pieces.where("piece = 0 AND is_last").select("file_path", *described, "file_bytes")
-        cut = pieces.where("piece > 0 OR NOT is_last")
-        if cut.isEmpty():
-            return cls(whole)
-        content = F.when(F.col("piece") == 0, without_byte_order_mark("file_bytes")).otherwise(F.col("file_bytes"))
-        # Every piece but the last ends in a line end, which does not open another line.
-        lines = "if(is_last, lines, slice(lines, 1, array_size(lines) - 1))"
-        parts = (
-            spread(cut, "file_path", "piece")
-            .withColumn("lines", split_lines(decode(content)))
-            .selectExpr(
-                "file_path",
-                *described,
-                "piece AS part",
-                "CASE WHEN file_bytes IS NULL THEN 'unreadable' WHEN lines IS NULL THEN 'bad_encoding' END AS fault",
-                f"posexplode_outer({lines}) AS (position, line)",
-            )
-        )
-        return cls(whole, materialize(parts))
+        return _CutFiles(pieces.select("file_path", *described, "piece", "is_last", "file_bytes"))
+
+    @property
+    def whole(self) -> DataFrame:
+        """The files that are at hand as one value, as schema texts always are."""
+        return self.rows
+
+    @property
+    def described(self) -> list[str]:
+        """``file_path``, and the further columns that describe a file."""
+        return [name for name in self.whole.columns if name != "file_bytes"]
 
     def paths(self) -> DataFrame:
         """One row per file, with its ``file_path``."""
-        paths = self.whole.select("file_path")
-        return paths if self.parts is None else paths.union(self.parts.select("file_path").distinct())
+        return self.rows.select("file_path")
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "DumpFiles":
         """Apply a ``step`` that chooses or describes files by their path."""
-        return replace(self, whole=step(self.whole), parts=None if self.parts is None else step(self.parts))
+        return replace(self, rows=step(self.rows))
+
+    def pieces(self) -> DataFrame:
+        """Each piece's ``text``, the ``lines_before`` it, and its file's ``SHAPE`` and ``described`` columns.
+
+        A skipped file has exactly one piece whose text is null, and no other text. The task that scans a file only cuts
+        it, and the pieces are spread over all tasks.
+        """
+        heads = self.rows.withColumn("texts", _texts("file_bytes", self.piece_bytes)).withColumns(
+            {
+                "fault": F.expr(_FAULT % "exists(texts, text -> text IS NULL)"),
+                "head": _first_head("texts"),
+                "line_ends": _line_ends_before_last("texts"),
+            }
+        )
+        pieces = _with_shape(heads).selectExpr("*", "posexplode_outer(nvl2(skipped, NULL, texts)) AS (piece, text)")
+        before = "aggregate(slice(line_ends, 1, piece), 0L, (total, count) -> total + count) AS lines_before"
+        return spread(pieces.selectExpr(*self.described, *SHAPE, before, "text"), "file_path", "lines_before")
+
+
+class _CutFiles(DumpFiles):
+    """Files whose ``rows`` are stored pieces. What a piece must know of the others is worked out on a row for each."""
+
+    @property
+    def whole(self) -> DataFrame:
+        return self.rows.where("piece = 0 AND is_last").drop("piece", "is_last")
+
+    def paths(self) -> DataFrame:
+        return self.rows.where("piece = 0").select("file_path")
+
+    def pieces(self) -> DataFrame:
+        content = F.when(F.col("piece") == 0, without_byte_order_mark("file_bytes")).otherwise(F.col("file_bytes"))
+        alone = self.rows.withColumn("text", decode(content)).withColumns(
+            {"fault": F.expr(_FAULT % "text IS NULL"), "head": first_filled_line("text"), "lines_before": F.expr("0L")}
+        )
+        so_far = Window.partitionBy("file_path").orderBy("piece")
+        whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_file = F.struct(
+            F.max("fault").over(whole_file).alias("fault"),
+            F.first(F.expr("nullif(head, '')"), ignorenulls=True).over(whole_file).alias("head"),
+            (F.sum("line_ends").over(so_far) - F.col("line_ends")).alias("lines_before"),
+        )
+        cut = alone.where("piece > 0 OR NOT is_last").withColumn("line_ends", _line_ends("text"))
+        facts = materialize(cut.select("file_path", "piece", in_file.alias("in_file")))
+        heads = alone.join(facts, ["file_path", "piece"], "left").withColumns(
+            {name: F.coalesce(f"in_file.{name}", name) for name in ("fault", "head", "lines_before")}
+        )
+        text = "CASE WHEN skipped IS NULL THEN text WHEN piece > 0 THEN '' END AS text"
+        return _with_shape(heads).selectExpr(*self.described, *SHAPE, "lines_before", text)
 
 
 def cut_at_line_ends(content: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, bool]]:
@@ -86,13 +136,66 @@ def cut_at_line_ends(content: BinaryIO, piece_bytes: int) -> Iterator[tuple[byte
     yield pending, True
 
 
-def in_batches(pieces: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """``pieces`` of files as Arrow batches, each closed once its ``file_bytes`` reach ``WHOLE_FILE_BYTES``."""
-    rows, held = [], 0
-    for piece in pieces:
-        rows.append(piece)
-        held += len(piece.get("file_bytes") or b"") + _ROW_BYTES
-        if held >= WHOLE_FILE_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches, each closed once the rows and their ``file_bytes``, if any, reach ``PIECE_BYTES``."""
+    batch, held = [], 0
+    for row in rows:
+        batch.append(row)
+        held += len(row.get("file_bytes") or b"") + _ROW_BYTES
+        if held >= PIECE_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, held = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+@column_function
+def _texts(file_bytes: Column, piece_bytes: int) -> Column:
+    """The pieces of a file, null where one is no UTF-8. One starts after the first line end from each multiple on."""
+
+    def cut(content: Column) -> Column:
+        end = F.coalesce(F.length(content), F.lit(0)) + 1
+
+        def after_line_end(at: Column) -> Column:
+            # Latin-1 has one character per byte, whatever the bytes are.
+            ahead = F.decode(F.substring(content, at, piece_bytes + 1), "ISO-8859-1")
+            found = F.regexp_instr(ahead, F.lit(r"\n|\r(?=[^\n])"))
+            return F.when(at == 1, at).otherwise(with_value(found, lambda found: F.when(found > 0, at + found)))
+
+        def between(starts: Column) -> Column:
+            ends = F.array_append(F.slice(starts, 2, F.size(starts)), end)
+            return F.zip_with(starts, ends, lambda start, stop: decode(F.substring(content, start, stop - start)))
+
+        starts = F.transform(F.sequence(F.lit(1), end, F.lit(piece_bytes)), after_line_end)
+        return with_value(F.array_distinct(F.array_compact(starts)), between)
+
+    # Each mention of a binary column inside a lambda would copy the whole file.
+    return with_value(without_byte_order_mark(file_bytes), cut)
+
+
+@column_function
+def _first_head(texts: Column) -> Column:
+    return F.aggregate(texts, F.lit(""), lambda head, text: F.when(head != "", head).otherwise(first_filled_line(text)))
+
+
+@column_function
+def _line_ends(text: Column) -> Column:
+    return F.array_size(split_lines(text)) - 1
+
+
+@column_function
+def _line_ends_before_last(texts: Column) -> Column:
+    return F.transform(F.slice(texts, 1, F.size(texts) - 1), lambda text: _line_ends(text))
+
+
+def _with_shape(heads: DataFrame) -> DataFrame:
+    """Judge each file by its ``head``, the first non-blank line, unless it has a ``fault`` already."""
+    ends_in_null = null_if_missing("last_field").isNull().cast("int")
+    return (
+        heads.selectExpr("*", "coalesce(fault, if(head != '', NULL, 'empty')) AS skipped")
+        .selectExpr(
+            "*",
+            f"substring_index(head, '{SEPARATOR}', -1) AS last_field",
+            f"if(skipped IS NULL, length(head) - length(replace(head, '{SEPARATOR}')) + 1, NULL) AS file_width",
+        )
+        .withColumn("kept_fields", F.col("file_width") - ends_in_null)
+    )

@@ -4,8 +4,10 @@ Folders are listed and files are read in tasks. Spark's own file sources would h
 names that start with ``_`` or ``.``, pass over empty files, and either fail on an unreadable file or skip it silently.
 """
 
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -18,8 +20,8 @@ from pyspark.sql.types import StructType
 from reeltrace.errors import MissingInputError
 from reeltrace.operators.rows import spread, stack
 from reeltrace.session import tune
-from reeltrace.sources.dump_files import WHOLE_FILE_BYTES, DumpFiles, in_batches
-from reeltrace.storage.filesystem import Folder, open_in_task, with_retries
+from reeltrace.sources.dump_files import PIECE_BYTES, DumpFiles, in_batches
+from reeltrace.storage.filesystem import Folder, mounted_path, open_in_task, with_retries
 from reeltrace.storage.scratch import materialize
 
 _ENTRY = pa.schema(
@@ -41,13 +43,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     levels, folders = [], spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
     while not folders.isEmpty():
-        levels.append(materialize(folders.mapInArrow(partial(_list_entries, root.uri), schema)))
+        levels.append(materialize(folders.mapInArrow(partial(_list_entries, root.task_uri), schema)))
         folders = spread(levels[-1].where("is_folder").selectExpr("concat(file_path, '/') AS file_path"), "file_path")
     files = stack(levels).where("NOT is_folder")
     return files.select("file_path", F.concat(F.lit(f"{root.uri}/"), "file_path").alias("uri"), "length", "modified_at")
 
 
-def read_listed(listed: DataFrame, *described: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DumpFiles:
+def read_listed(listed: DataFrame, *described: str, piece_bytes: int = PIECE_BYTES) -> DumpFiles:
     """The ``listed`` files, given by ``file_path``, ``uri`` and ``length``, with the columns ``described``.
 
     Data files are read in ranges of ``piece_bytes``, each by any task. If a range cannot be read, its whole file counts
@@ -71,7 +73,7 @@ def read_listed(listed: DataFrame, *described: str, piece_bytes: int = WHOLE_FIL
     return DumpFiles.from_pieces(materialize(spread(ranges, "uri", "piece").mapInArrow(fetch, schema)), *described)
 
 
-def read_dump_folder(spark: SparkSession, folder: str, piece_bytes: int = WHOLE_FILE_BYTES) -> DumpFiles:
+def read_dump_folder(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DumpFiles:
     """Every file under ``folder`` by its relative path, the empty and the unreadable ones included."""
     return read_listed(list_folder(spark, folder), piece_bytes=piece_bytes)
 
@@ -92,19 +94,30 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-        filesystem, path = open_in_task(f"{root}/{folder}")
-        entries = [
-            {
-                "file_path": folder + info.base_name,
-                "is_folder": info.type == arrow_fs.FileType.Directory,
-                "length": info.size or 0,
-                "modified_at": (info.mtime_ns or 0) // 1000,
-            }
-            for info in with_retries(partial(filesystem.get_file_info, arrow_fs.FileSelector(path)))
-            if not _BOOKKEEPING.fullmatch(info.base_name)
-        ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+    entries = (
+        {"file_path": folder + name, "is_folder": is_folder, "length": length, "modified_at": modified_ns // 1000}
+        for batch in batches
+        for folder in batch["file_path"].to_pylist()
+        for name, is_folder, length, modified_ns in folder_entries(f"{root}/{folder}")
+        if not _BOOKKEEPING.fullmatch(name)
+    )
+    return in_batches(entries, _ENTRY)
+
+
+def folder_entries(uri: str) -> Iterator[tuple[str, bool, int, int]]:
+    """The name of each entry of one folder, whether it is a folder, its length, and when it changed, in nanoseconds.
+
+    A mounted folder is gone through an entry at a time. For other storage Arrow offers only a folder's whole listing.
+    """
+    if mounted := mounted_path(uri):
+        with with_retries(partial(os.scandir, mounted)) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.is_dir(), entry.stat().st_size, entry.stat().st_mtime_ns
+        return
+    filesystem, path = open_in_task(uri)
+    for info in with_retries(partial(filesystem.get_file_info, arrow_fs.FileSelector(path))):
+        yield info.base_name, info.type == arrow_fs.FileType.Directory, info.size or 0, info.mtime_ns or 0
 
 
 def _fetch(row: dict) -> list[dict]:

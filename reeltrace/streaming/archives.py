@@ -3,29 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.dumps.archives import IS_CURRENT, ArchiveStore
+from reeltrace.dumps.archives import ArchiveStore
+from reeltrace.dumps.deliveries import IS_CURRENT
 from reeltrace.dumps.lines import REJECT_COLUMNS
-from reeltrace.dumps.loading import QUARANTINE, bind_dumps
+from reeltrace.dumps.loading import BOUND_SCHEMA, QUARANTINE, bind_dumps
 from reeltrace.functions.unl import parse_dump_name
 from reeltrace.sources.dump_files import DumpFiles
-from reeltrace.sources.layouts import BOUND_COLUMNS, LAYOUTS
-from reeltrace.storage.scratch import scratch_folder, scratch_scope
+from reeltrace.sources.layouts import LAYOUTS
+from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 from reeltrace.streaming.feeds import replay, run_stream
 
 _DUMP = ("client_name", "dump_date")
 _ORIGIN = (*_DUMP, "archive_id", "file_path", "line_no")
-_SCHEMA = ", ".join(
-    [
-        "destination string, client_name string, dump_date date, archive_id bigint, file_path string, line_no bigint",
-        *(f"{name} string" for name in BOUND_COLUMNS),
-        "reason string, field_count int, file_width int, raw_line string",
-    ]
-)
+_SCHEMA = f"client_name string, dump_date date, archive_id bigint, {BOUND_SCHEMA}"
 
 
 def ingest_store(spark: SparkSession, output: str) -> ArchiveStore:
-    """The four tables and the quarantine at ``output``, each partitioned by dump date and sorted by client."""
-    return ArchiveStore(spark, output, _SCHEMA, ["destination", "dump_date"], ["client_name", "file_path", "line_no"])
+    """The four tables and the quarantine at ``output``, partitioned by dump date and sorted by table and client."""
+    return ArchiveStore(spark, output, _SCHEMA, ["dump_date"], ["destination", "client_name", "file_path", "line_no"])
 
 
 def ingest_archives(archives: DataFrame, output: str, every: str | None = None) -> ArchiveStore:
@@ -38,16 +33,17 @@ def ingest_archives(archives: DataFrame, output: str, every: str | None = None)
 
     def apply(increment: DataFrame, _index: int) -> None:
         with scratch_scope(spark):
-            store.add(increment, _bound_rows)
+            store.add(increment, bound_rows)
 
     run_stream(spark, archives.writeStream.foreachBatch(apply), output, every)
     return store
 
 
-def _bound_rows(unpacked: DataFrame) -> DataFrame:
+def bound_rows(unpacked: DataFrame) -> DataFrame:
+    """The rows that ``ingest_store`` keeps of ``unpacked`` files."""
     dump = parse_dump_name(F.substring_index("file_path", "/", 1))
     files = unpacked.where("endswith(file_path, '.unl')").withColumns({name: dump[name] for name in _DUMP})
-    return bind_dumps(DumpFiles.from_pieces(files, *_DUMP, "archive_id")).staged
+    return bind_dumps(DumpFiles.from_pieces(materialize(files), *_DUMP, "archive_id")).staged
 
 
 def ingested_table(store: ArchiveStore, name: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import hashlib
 import os
-from datetime import timedelta
+import zipfile
+from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from reeltrace.dumps.archives import ArchiveStore, OpenedArchives, archive_register, archive_unpack, register_archives
+from reeltrace.dumps.archives import ArchiveStore, archive_register, archive_unpack, current_files, register_archives
 from reeltrace.dumps.audit import archive_audit, fleet_audit
 from reeltrace.dumps.coverage import FIRST_WEEK, WEEKS, missing_dumps
 from reeltrace.dumps.lines import list_rejects, parse_rows
@@ -14,9 +18,11 @@ from reeltrace.sources.dump_files import DumpFiles
 from reeltrace.sources.folders import read_archive_folder
 from reeltrace.sources.layouts import BOUND_COLUMNS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
+from reeltrace.sources.zips import unpack_archives, verify_archives
+from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
 from reeltrace.storage.versions import read_published
 from tests.brute_force import judge_archives, real_date, unpacked_files
-from tests.support import assert_same_rows, read_rows, sql_rows, write_files, write_tables, zipped
+from tests.support import assert_same_rows, local, read_rows, sql_rows, write_files, write_tables, zipped
 
 
 def described(files):
@@ -73,7 +79,7 @@ def test_entries_cut_into_pieces_read_like_whole_ones(spark, odd_data, tmp_path,
     expected = unpacked_files(read_rows(odd_data, "dump_archives"))
     table = write_tables(tmp_path, {"dump_files": expected})
     archives = Fleet(spark, odd_data).table("dump_archives")
-    pieces = OpenedArchives.of(archives, piece_bytes).current_files()
+    pieces = materialize(current_files(archives, register_archives(archives), piece_bytes))
     last_pieces = pieces.where("is_last").select("file_path", "archive_id", "byte_count", "sha256")
     assert_same_rows(last_pieces, described(expected))
     files = DumpFiles.from_pieces(pieces)
@@ -89,7 +95,7 @@ def test_in_a_folder_the_archive_modified_last_counts(spark, tmp_path):
     archives = read_archive_folder(spark, folder)
     register = register_archives(archives)
     assert_same_rows(register.select("state"), [("current",), ("replaced",), ("corrupt",)])
-    assert_same_rows(OpenedArchives.of(archives).current_files().select("file_path"), [("São 2-2025-03-11/new.unl",)])
+    assert_same_rows(current_files(archives, register).select("file_path"), [("São 2-2025-03-11/new.unl",)])
 
 
 def test_hidden_name_is_read_and_archive_that_cannot_be_opened_is_quarantined(spark, tmp_path):
@@ -100,6 +106,37 @@ def test_hidden_name_is_read_and_archive_that_cannot_be_opened_is_quarantined(sp
     assert_same_rows(states, zip(names, ["current", "corrupt"], strict=True))
 
 
+def test_entries_of_one_large_archive_are_inflated_by_several_tasks(spark, tmp_path):
+    entries = [(f"unl/{number % 20}.unl", b"%02d|\n" % number * 100) for number in range(24)] + [("unl/", b"")]
+    sound = zipped(entries, zipfile.ZIP_STORED)
+    # Deliberately corrupted for the test, in one entry of one share.
+    folder = write_files(tmp_path, {"sound.zip": sound, "damaged.zip": sound.replace(b"13|", b"31|", 1)})
+    archives = read_archive_folder(spark, folder)
+    verdicts = verify_archives(archives, share_bytes=1000).select("archive_name", "entry_count")
+    assert_same_rows(verdicts, [("sound.zip", 24), ("damaged.zip", None)])
+
+    unpacked = unpack_archives(archives.where("archive_name = 'sound.zip'"), share_bytes=1000)
+    files = unpacked.select("entry_name", "file_bytes", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([file[:2] for file in files], dict(entries[:-1]).items())
+    assert len({file.task for file in files}) >= 3
+
+
+def test_replaced_and_misnamed_archives_are_verified_and_never_stored(spark, tmp_path, output):
+    names = {"outdated": "one-2025-03-10.zip", "current": "one-2025-03-10.zip", "misnamed": "one.zip"}
+    archives = [
+        {"archive_id": hour, "archive_name": name, "received_at": datetime(2025, 3, 10, hour)}
+        | {"zip_bytes": zipped([("a.unl", content.encode())])}
+        for hour, (content, name) in enumerate(names.items())
+    ]
+    with scratch_scope(spark):
+        archive_unpack(spark, write_tables(tmp_path / "data", {"dump_archives": archives}), output)
+        folders = (local(scratch_folder(spark, "any")).parent, Path(output))
+        written = [row for folder in folders for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert [row["file_bytes"] for row in written if "file_bytes" in row] == [b"current"]
+    register = ArchiveStore(spark, output).register().select("state", "entry_count")
+    assert_same_rows(register, [("replaced", 1), ("current", 1), ("misnamed", 1)])
+
+
 def test_missing_dumps(spark, any_data):
     archives = [row for row in judge_archives(read_rows(any_data, "dump_archives")) if row["state"] == "current"]
     paths = [row["file_path"] for row in read_rows(any_data, "dump_files")]
