@@ -2,87 +2,61 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltrace.functions.quantities import timecode_seconds
+from reeltrace.jobs.live_join import LiveJoin
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches
-from reeltrace.operators.rows import first_per_key, stack
-from reeltrace.plans.matching import attach_status, attach_task, first_recordings, keyed_jobs, task_offers
-from reeltrace.plans.report import (
-    REPORT_COLUMNS,
-    REPORT_SCHEMA,
-    attach_locations,
-    combine_locations,
-    compare_reports,
-    format_report,
-    location_facts,
-)
-from reeltrace.session import run_concurrently
+from reeltrace.operators.rows import computed_once, stack
+from reeltrace.plans.matching import keyed_files, keyed_jobs, recording_status, task_offers, with_name_keys
+from reeltrace.plans.report import REPORT_COLUMNS, REPORT_SCHEMA, combine_locations, format_report, location_facts
 from reeltrace.sources.tables import Fleet, Records
 from reeltrace.storage.journal import Journal
 from reeltrace.storage.merged import MergedTable
-from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
+from reeltrace.storage.scratch import scratch_folder
+from reeltrace.storage.skipping import SortedRows
 
 log = logging.getLogger(__name__)
 
-_TASK_KEY = ["lookup_kind", "lookup_key"]
-_WANTED_TASKS = "stack(2, 'id', file_guid, 'title', clean_name) AS (lookup_kind, lookup_key)"
+# Of two of these, the one that is greater field by field counts. For a match that is the one of the file's first row,
+# by GUID rather than by title, to the last task row, with the last status of its job.
+_JOB = "job_seq bigint, job_status string"
+_TASK = "task_seq bigint, duration_tc string"
+_NAMING = "earliness bigint, by_guid boolean"
+_MATCH = f"{_NAMING}, {_TASK}, {_JOB}"
 
-_JOBS_SCHEMA = "job_key string, row_seq bigint, job_status string"
-_DEPENDENTS_SCHEMA = "lookup_kind string, lookup_key string, dependent_kind string, dependent_key string"
-_STORED_REPORT_SCHEMA = f"{REPORT_SCHEMA}, added_in int, changed_in int"
+_FILES_SCHEMA = f"""
+    file_key string, row_seq bigint, file_name string, match struct<{_MATCH}>,
+    alta_seq bigint, alta_path string, baixa_seq bigint, baixa_path string, max_bytes double
+"""
+_REPORTED_SCHEMA = f"file_key string, reported struct<{REPORT_SCHEMA}>, added_in int, changed_in int"
+_TASK_KEY = "concat(lookup_kind, ':', lookup_key)"
 
 
 class LiveReport:
-    """A stored report, and the four reduced tables from which any of its rows can be made again.
+    """A stored report, and the three reduced tables from which any of its rows can be made again.
 
-    A new row can change an old recording: a job row its status, a task row its match, a late file row its name. So
-    beside the report lie the first row per file, the last task per id and title, the last status per job, and each
-    file's combined locations. Merging into these is repeatable, which makes a batch safe to apply again after a stop.
+    A new row can change an old recording: a job row its status, a task row its match, a late file row its name. A batch
+    is therefore passed along the links. Jobs meet the tasks that started them, those tasks meet the files that name
+    them, and the files that any of this reaches get their row made again. Each step is one lookup by the key that its
+    table is sorted on, which reads only the row groups that hold those keys.
 
-    A fifth table leads back from a job to its tasks, and from a task's id or title to the files that name it. With it
-    every lookup is by the key that a table is bucketed on, so a batch opens only the buckets of what it touches.
+    Every step may be repeated, which makes a batch safe to apply again after a stop.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
         self._applied = Journal(spark, f"{root}/applied")
-        self._recordings = MergedTable(
-            spark,
-            f"{root}/recordings",
-            "file_key string, row_seq bigint, file_name string, clean_name string, file_guid string",
-            lambda rows: first_per_key(rows, "file_key", "row_seq"),
-            bucket_by=["file_key"],
-        )
-        self._locations = MergedTable(
-            spark,
-            f"{root}/locations",
-            "file_key string, alta_seq bigint, alta_path string, baixa_seq bigint, baixa_path string, max_bytes double",
-            combine_locations,
-            bucket_by=["file_key"],
-        )
-        self._tasks = MergedTable.keeping_last(
-            spark,
-            f"{root}/tasks",
-            "lookup_kind string, lookup_key string, row_seq bigint, job_key string, duration_tc string",
-            _TASK_KEY,
-            "row_seq",
-            bucket_by=_TASK_KEY,
-        )
-        self._jobs = MergedTable.keeping_last(
-            spark, f"{root}/jobs", _JOBS_SCHEMA, ["job_key"], "row_seq", bucket_by=["job_key"]
-        )
-        self._dependents = MergedTable(
-            spark, f"{root}/dependents", _DEPENDENTS_SCHEMA, lambda rows: rows.distinct(), bucket_by=_TASK_KEY
-        )
+        self._tasks_by_job = LiveJoin(spark, f"{root}/tasks_by_job", _JOB, _TASK)
+        self._files_by_task = LiveJoin(spark, f"{root}/files_by_task", f"{_TASK}, {_JOB}", _NAMING)
+        self._files = MergedTable(spark, f"{root}/files", _FILES_SCHEMA, _combine_files, sort_by=["file_key"])
         self._report = MergedTable.keeping_last(
-            spark, f"{root}/report", _STORED_REPORT_SCHEMA, ["id"], "changed_in", bucket_by=["id"]
+            spark, f"{root}/report", _REPORTED_SCHEMA, ["file_key"], "changed_in", sort_by=["file_key"]
         )
 
     def read(self) -> DataFrame:
         """The report, with the numbers of the batches that added each row and changed it last."""
-        return self._report.read()
+        return self._report.read().select("reported.*", "added_in", "changed_in")
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied in full, or 0."""
@@ -93,58 +67,55 @@ class LiveReport:
         if number <= self.last_batch():
             log.warning("batch %d is not newer than the stored report, and is skipped", number)
             return
-        with scratch_scope(self._spark):
-            self._refresh(self._merge(batch), number)
+        files = keyed_files(batch.files.select("file_id", "row_seq", "file_name"))
+        matches = self._matches(files, self._tasks(batch))
+        earlier = self._files.segments() + self._report.segments()
+        self._refresh(self._files.merge(stack([files, matches, location_facts(batch.locations)])), earlier, number)
         self._applied.write(self._applied.length() + 1, number)
 
-    def _merge(self, batch: Records) -> DataFrame:
-        """Store ``batch``, and return the files whose row it may change: directly, or by way of a task or its job."""
-
-        def tasks_of_jobs() -> DataFrame:
-            jobs = self._jobs.merge(keyed_jobs(batch.jobs))
-            return self._dependents_of(jobs.selectExpr("'job'", "job_key"))
-
-        merges = [
-            partial(self._recordings.merge, first_recordings(batch.files)),
-            partial(self._locations.merge, location_facts(batch.locations)),
-            partial(self._tasks.merge, task_offers(batch.tasks)),
-            tasks_of_jobs,
-        ]
-        files, locations, tasks, older_tasks = run_concurrently(self._spark, merges)
-
-        # The batch's own files and tasks count as touched anyway, so it does not matter whether their links are in yet.
-        def touched_files() -> DataFrame:
-            dependent = self._dependents_of(materialize(tasks.select(*_TASK_KEY).union(older_tasks)))
-            direct = stack(rows.select("file_key") for rows in (files, locations))
-            return materialize(direct.union(dependent.select("dependent_key")).distinct())
-
-        links = files.selectExpr(_WANTED_TASKS, "'file' AS dependent_kind", "file_key AS dependent_key")
-        links = links.union(tasks.selectExpr("'job'", "job_key", *_TASK_KEY)).where("lookup_key IS NOT NULL")
-        return run_concurrently(self._spark, [touched_files, partial(self._dependents.merge, links)])[0]
-
-    def _dependents_of(self, keys: DataFrame) -> DataFrame:
-        return self._dependents.read(matching=keys.toDF(*_TASK_KEY)).select("dependent_kind", "dependent_key")
-
-    def _refresh(self, files: DataFrame, number: int) -> None:
-        """Make the rows of ``files`` again, and upsert those that differ from the stored ones."""
-        reads = [
-            partial(self._matched, files),
-            partial(self._locations.read, matching=files),
-            partial(self._report.read, matching=files.toDF("id")),
-        ]
-        matched, locations, stored = run_concurrently(self._spark, reads)
-        changes = compare_reports(stored, format_report(attach_locations(matched, locations))).selectExpr(
-            *REPORT_COLUMNS, f"coalesce(old.added_in, {number}) AS added_in", f"{number} AS changed_in"
+    def _tasks(self, batch: Records) -> DataFrame:
+        """The tasks that are new or whose job is, under their id and their title, each with its job's status."""
+        jobs = keyed_jobs(batch.jobs).selectExpr("job_key AS key", "struct(row_seq AS job_seq, job_status) AS value")
+        tasks = task_offers(batch.tasks).selectExpr(
+            "job_key AS key", f"{_TASK_KEY} AS member", "struct(row_seq AS task_seq, duration_tc) AS detail"
         )
-        self._report.merge(changes)
-
-    def _matched(self, files: DataFrame) -> DataFrame:
-        recordings = materialize(self._recordings.read(matching=files))
-        tasks = materialize(self._tasks.read(matching=recordings.selectExpr(_WANTED_TASKS)))
-        jobs = self._jobs.read(matching=tasks.select("job_key"))
-        by_id = tasks.where("lookup_kind = 'id'").withColumnRenamed("lookup_key", "task_key")
-        by_title = tasks.where("lookup_kind = 'title'").withColumnRenamed("lookup_key", "title_key")
-        return attach_status(attach_task(recordings, by_id, by_title), jobs)
+        return self._tasks_by_job.update(jobs, tasks).selectExpr("member AS key", "struct(detail.*, value.*) AS value")
+
+    def _matches(self, files: DataFrame, tasks: DataFrame) -> DataFrame:
+        """A ``match`` for each file row that names a task, where either of the two is new."""
+        named = with_name_keys(files).selectExpr(
+            "*", "stack(2, 'id', file_guid, 'title', clean_name) AS (lookup_kind, lookup_key)"
+        )
+        naming = "struct(~row_seq AS earliness, lookup_kind = 'id' AS by_guid) AS detail"
+        named = named.where("lookup_key != ''").selectExpr(f"{_TASK_KEY} AS key", "file_key AS member", naming)
+        matched = self._files_by_task.update(tasks, named).where("value IS NOT NULL")
+        return matched.selectExpr("member AS file_key", "struct(detail.*, value.*) AS match")
+
+    def _refresh(self, touched: DataFrame, earlier: SortedRows, number: int) -> None:
+        """Make the rows of the ``touched`` files again, and upsert those that differ from the stored ones."""
+        last_reported = ("max_by(reported, changed_in) AS old", "min(added_in) AS added_in")
+        files = _combine_files(stack([touched, earlier.matching(touched.select("file_key"))]), *last_reported)
+        # A match counts only if it is that of the file's first row, which may have arrived after later ones.
+        files = files.where("row_seq IS NOT NULL").selectExpr("*", "if(match.earliness = ~row_seq, match, NULL) AS task")
+        audited = files.withColumns(
+            {
+                "duration_seconds": timecode_seconds("task.duration_tc"),
+                "status": recording_status("task", "task.job_status"),
+            }
+        )
+        rows = format_report(audited, "file_key", "old", "added_in").selectExpr(
+            "file_key",
+            "old",
+            f"struct({', '.join(REPORT_COLUMNS)}) AS reported",
+            f"coalesce(added_in, {number}) AS added_in",
+            f"{number} AS changed_in",
+        )
+        self._report.merge(computed_once(rows, "reported").where("NOT reported <=> old"))
+
+
+def _combine_files(facts: DataFrame, *more: str) -> DataFrame:
+    own = ("min(row_seq) AS row_seq", "min_by(file_name, row_seq) AS file_name", "max(match) AS match")
+    return combine_locations(facts, *own, *more)
 
 
 def audit_upsert(

@@ -19,12 +19,19 @@ FINISHED, PENDING, UNKNOWN = "FINALIZADO", "PENDENTE", "DESCONHECIDO"
 COMPLETED = "Completed"
 
 
+def keyed_files(files: DataFrame) -> DataFrame:
+    """Every file row with its ``file_key``."""
+    return files.withColumn("file_key", normalize_key("file_id")).drop("file_id")
+
+
+def with_name_keys(files: DataFrame) -> DataFrame:
+    """Add the two keys by which a file names its task: ``clean_name`` and ``file_guid``."""
+    return files.withColumns({"clean_name": clean_name("file_name"), "file_guid": embedded_guid("file_name")})
+
+
 def first_recordings(files: DataFrame) -> DataFrame:
     """One recording per ``file_key``, null included: its first file row, with ``clean_name`` and ``file_guid``."""
-    keyed = files.withColumn("file_key", normalize_key("file_id")).drop("file_id")
-    return first_per_key(keyed, "file_key", "row_seq").withColumns(
-        {"clean_name": clean_name("file_name"), "file_guid": embedded_guid("file_name")}
-    )
+    return with_name_keys(first_per_key(keyed_files(files), "file_key", "row_seq"))
 
 
 def keyed_tasks(tasks: DataFrame) -> DataFrame:

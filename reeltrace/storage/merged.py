@@ -1,18 +1,14 @@
 """A stored table that takes upserts at the cost of the batch, not of the table."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltrace.operators.joins import having_key_in
 from reeltrace.operators.rows import last_per_key
-from reeltrace.storage.journal import Journal
-from reeltrace.storage.versions import Version, Versions, read_folders, read_partitioned
-
-_BUCKET = "bucket"
+from reeltrace.storage.skipping import SortedRows, write_sorted
+from reeltrace.storage.versions import Version, Versions, read_folders
 
 
 class MergedTable:
@@ -20,8 +16,7 @@ class MergedTable:
 
     Keys are GUIDs, so a sizeable batch touches every file of the table, and rewriting what is touched would mean
     rewriting everything. A merge therefore writes only the batch, and a read reduces the few segments that are not
-    folded yet. Segments are partitioned by a hash of the key columns ``bucket_by``, if given, so that looking up a few
-    keys opens only their buckets. There are as many as the session had shuffle partitions when the table was made.
+    folded yet. A table that is looked up names the key columns of its lookups in ``sort_by``; see ``skipping``.
 
     ``combine`` reduces rows to one per key. It must not care about the order, grouping or repetition of its input,
     as "keep the highest ``row_seq``" does not. Batches may then come in any order, and come again after a stop.
@@ -34,7 +29,7 @@ class MergedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         fold_at: int = 4,
-        bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._versions = Versions(spark, root)
@@ -42,7 +37,7 @@ class MergedTable:
         self._columns = StructType.fromDDL(schema).names
         self._combine = combine
         self._fold_at = fold_at
-        self._bucket_by = bucket_by
+        self._sort_by = sort_by
 
     @classmethod
     def keeping_last(cls, spark: SparkSession, root: str, schema: str, keys: list[str], order: str, **options):
@@ -52,49 +47,40 @@ class MergedTable:
     def merge(self, rows: DataFrame) -> DataFrame:
         """Merge ``rows``, which have the table's columns, wholly or not at all. Returns them, one per key."""
         with self._versions.draft() as folder:
-            self._write(rows.select(*self._columns), folder)
-        merged = self._rows([self._versions.latest()])
+            self._write(self._combine(rows.selectExpr(*self._columns)), folder)
         if due := self._versions.due_for_folding(self._fold_at):
             self._fold(due)
-        return merged
+        return read_folders(self._spark, self._schema, [folder])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching``: key columns that include ``bucket_by``."""
+        """The table, or only its rows that agree with a row of ``matching``, which has the columns ``sort_by``."""
         segments = self._versions.live()
-        rows = self._rows(segments, matching)
-        if matching is not None:
-            rows = having_key_in(rows, matching)
+        rows = self._rows(segments) if matching is None else self.segments().matching(matching.select(*self._sort_by))
         return self._combine(rows) if len(segments) > 1 else rows
 
+    def segments(self) -> SortedRows:
+        """The rows as they are stored at present, with up to one per segment and key. Later merges leave them so."""
+        return SortedRows.read(self._spark, self._schema, [segment.uri for segment in self._versions.live()])
+
     def compact(self) -> None:
         """Fold everything into one segment, which any Parquet reader can take as the table."""
         segments = self._versions.live()
         if len(segments) > 1:
             self._fold(segments)
 
-    @cached_property
-    def _bucket(self) -> Column:
-        layout = Journal(self._spark, f"{self._versions.folder.uri}/_buckets")
-        if not layout.length():
-            layout.write(1, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        return F.pmod(F.hash(*self._bucket_by), F.lit(layout.entry(1)))
-
-    def _rows(self, segments: list[Version], near: DataFrame | None = None) -> DataFrame:
-        folders = [segment.uri for segment in segments]
-        if not (self._bucket_by and folders):
-            return read_folders(self._spark, self._schema, folders)
-        rows = read_partitioned(self._spark, f"{self._schema}, {_BUCKET} int", folders)
-        if near is not None:
-            rows = rows.where(F.col(_BUCKET).isin(near.agg(F.collect_set(self._bucket)).first()[0]))
-        return rows.drop(_BUCKET)
+    def _rows(self, segments: list[Version]) -> DataFrame:
+        return read_folders(self._spark, self._schema, [segment.uri for segment in segments])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = self._combine(rows)
-        if self._bucket_by:
-            rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+        if self._sort_by:
+            write_sorted(rows, self._sort_by, folder)
         else:
             rows.write.parquet(folder)
 
     def _fold(self, segments: list[Version]) -> None:
+        rows = self._combine(self._rows(segments))
+        if self._sort_by:
+            # Folded segments hold most rows and last longest, so it pays to give each file a range of its own.
+            rows = rows.repartitionByRange(F.xxhash64(*self._sort_by), *rows.columns)
         with self._versions.draft(replaces_from=segments[0].number) as folder:
-            self._write(self._rows(segments), folder)
+            self._write(rows, folder)

@@ -75,13 +75,14 @@ class Versions:
         numbered = {name: int(match[1]) for name in self.folder.glob("v*") if (match := _FOLDER.fullmatch(name))}
         return [name for name, number in numbered.items() if name not in live and number <= newest]
 
-    def due_for_folding(self, at_least: int) -> list[Version]:
+    def due_for_folding(self, at_least: int, part: str = "") -> list[Version]:
         """The newest versions, if ``at_least`` that many are worth rewriting as one, or else none.
 
         A version is folded only with newer ones that add up to half its size, so a row is rewritten O(log n) times.
+        ``part`` names the subfolder that would be rewritten, if that is not all of a version.
         """
         live = self.live()
-        sizes = [self.folder.size_of(version.name) for version in live] if len(live) >= at_least else []
+        sizes = [self.folder.size_of(f"{version.name}/{part}") for version in live] if len(live) >= at_least else []
         for first in range(len(sizes) - at_least + 1):
             if 2 * sum(sizes[first + 1 :]) >= sizes[first]:
                 return live[first:]

@@ -45,22 +45,17 @@ def maintain_intake_windows(locations: DataFrame, output: str, every: str | None
     """Keep the distinct locations and their bytes per server, window and class at ``output``, and return them.
 
     A growing file is reported again and again, so each location counts once, with its largest size. Those sizes are
-    stored in buckets by window, and the windows that an increment touches are totalled again from theirs.
+    stored sorted by window, and the windows that an increment touches are totalled again from theirs.
     """
     spark = locations.sparkSession
-    sizes = MergedTable(
-        spark,
-        f"{output}/locations",
-        f"{_WINDOW_SCHEMA}, location_key string, size_bytes double",
-        lambda rows: rows.groupBy(*_WINDOW_KEY, "location_key").agg(F.max("size_bytes").alias("size_bytes")),
-        bucket_by=_WINDOW_KEY,
-    )
+    sizes_schema = f"{_WINDOW_SCHEMA}, location_key string, size_bytes double"
+    sizes = MergedTable(spark, f"{output}/locations", sizes_schema, _largest_sizes, sort_by=_WINDOW_KEY)
     totals_schema = f"{_WINDOW_SCHEMA}, locations bigint, total_bytes double, increment bigint"
     windows = MergedTable.keeping_last(spark, f"{output}/windows", totals_schema, _WINDOW_KEY, "increment")
 
     def apply(increment: DataFrame, index: int) -> None:
-        touched = sizes.merge(increment).select(*_WINDOW_KEY)
-        totals = sizes.read(matching=touched).groupBy(*_WINDOW_KEY)
+        earlier, new = sizes.segments(), sizes.merge(increment)
+        totals = _largest_sizes(stack([new, earlier.matching(new.select(*_WINDOW_KEY))])).groupBy(*_WINDOW_KEY)
         totals = totals.agg(F.count("*").alias("locations"), F.sum("size_bytes").alias("total_bytes"))
         windows.merge(totals.selectExpr("*", f"{index}L AS increment"))
 
@@ -75,6 +70,10 @@ def maintain_intake_windows(locations: DataFrame, output: str, every: str | None
     return windows.read().drop("increment")
 
 
+def _largest_sizes(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_WINDOW_KEY, "location_key").agg(F.max("size_bytes").alias("size_bytes"))
+
+
 def watch_proxy_deadline(
     files: DataFrame, locations: DataFrame, output: str, every: str | None = None, hours: int = PROXY_DEADLINE_HOURS
 ) -> DataFrame:

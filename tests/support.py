@@ -61,6 +61,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return plan.getvalue()
 
 
+def measured(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute ``rows``, and add up one ``metric`` of the operators in its plan whose name starts with ``operator``."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def sheet_rows(workbook: Path) -> list[list[str]]:
     """The cell texts of a workbook's sheet as an XML parser sees them. All its parts must be well-formed."""
     with zipfile.ZipFile(workbook) as parts:

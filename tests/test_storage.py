@@ -1,17 +1,20 @@
 """Published tables, merged tables and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
 from reeltrace.errors import ConcurrentWriteError, ConfigurationError, MissingInputError
 from reeltrace.session import run_concurrently
+from reeltrace.storage import skipping
 from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from reeltrace.storage.versions import Versions, publish, publish_together, read_published
-from tests.support import assert_same_rows, failing, local
+from tests.support import assert_same_rows, failing, local, measured
 
 
 def test_failed_write_leaves_the_last_table_readable(spark, output):
@@ -50,7 +53,7 @@ def test_publishing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
 
 def test_merged_table_through_folds_repeats_and_a_stop(spark, output):
     schema = "key string, seq bigint, value string"
-    table = MergedTable.keeping_last(spark, output, schema, ["key"], "seq", fold_at=3)
+    table = MergedTable.keeping_last(spark, output, schema, ["key"], "seq", fold_at=3, sort_by=["key"])
     assert table.read().isEmpty()
     batches = [
         [("a", 5, "x"), (None, 1, "n")],
@@ -69,21 +72,35 @@ def test_merged_table_through_folds_repeats_and_a_stop(spark, output):
     assert_same_rows(table.read(matching=spark.createDataFrame([(None,), ("b",), ("b",)], "key string")), expected[1:])
     assert len(Versions(spark, output).live()) < 3
     table.compact()
-    assert_same_rows(read_published(spark, output), expected)
+    assert_same_rows(read_published(spark, output).select("key", "seq", "value"), expected)
 
 
-def test_after_fifty_increments_a_lookup_opens_only_its_own_bucket(spark, output):
-    table = MergedTable.keeping_last(spark, output, "key bigint, seq int", ["key"], "seq", bucket_by=["key"])
+def test_after_fifty_increments_a_lookup_reads_only_the_row_groups_of_its_keys(spark, output, monkeypatch):
+    monkeypatch.setattr(skipping, "GROUP_ROWS", 200)
+    table = MergedTable.keeping_last(spark, output, "key bigint, seq int", ["key"], "seq", sort_by=["key"])
+    table.merge(spark.range(100_000).selectExpr("id AS key", "-1 AS seq"))
     for seq in range(50):
         table.merge(spark.range(seq % 20, seq % 20 + 1, numPartitions=1).selectExpr("id AS key", f"{seq} AS seq"))
     assert len(Versions(spark, output).live()) <= 6
 
-    wanted = spark.range(7, 8).toDF("key")
-    own = f"bucket={wanted.selectExpr('pmod(hash(key), 8)').first()[0]}"
-    for file in Path(output).rglob("*.parquet"):
-        if file.parent.name != own:
-            file.write_bytes(b"deliberately corrupted for the test")
-    assert_same_rows(table.read(matching=wanted), [(7, 47)])
+    wanted = spark.range(7, 100_000, 2500).toDF("key")
+    assert wanted.selectExpr("pmod(hash(key), 8)").distinct().count() == 8
+    found = table.read(matching=wanted)
+    assert measured(found, "Scan parquet", "numOutputRows") <= 40 * 200 + 50
+    assert_same_rows(found, [(7, 47), *((key, -1) for key in range(2507, 100_000, 2500))])
+
+
+@pytest.mark.parametrize("count", [0, 1, 30, 300, 30_000])
+def test_pushed_filter_stays_small_and_passes_every_wanted_hash(count):
+    dice = random.Random(count)
+    hashes = {dice.getrandbits(64) - 2**63 for _ in range(count)} | ({-(2**63), 2**63 - 1} if count > 1 else set())
+    cells = {}
+    for wanted in hashes:
+        cells[wanted >> 54] = None if wanted >> 54 in cells else wanted
+    condition = skipping.hash_filter(cells, 54).replace("L", "")
+    assert condition.count(" OR ") <= 32 and condition.count(",") < 300
+    passing = duckdb.execute(f"SELECT count(*) FROM unnest(?::BIGINT[]) t(key_hash) WHERE {condition}", [list(hashes)])
+    assert passing.fetchone() == (len(hashes),)
 
 
 def test_live_versions_are_found_without_going_through_the_history(spark, output, monkeypatch):
@@ -103,12 +120,21 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert local(scratch_folder(spark, "x")).is_relative_to(local(shared_root(spark)))
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,3000]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_root(cluster)
 
 
+def test_storage_that_tasks_cannot_open_is_refused_at_once(spark, output):
+    folder = Folder(spark, output)
+    assert folder.task_uri == folder.uri
+    folder.uri = "wasbs://dumps@account/today"
+    with pytest.raises(ConfigurationError, match="support the schemes abfs"):
+        assert folder.task_uri
+
+
 def test_scope_frees_its_own_scratch_space_only(spark):
     def written() -> Path:
         return local(materialize(spark.range(1)).inputFiles()[0])
