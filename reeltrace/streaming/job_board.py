@@ -1,61 +1,97 @@
 """A live count of jobs per server and status."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.operators.joins import lookup
+from reeltrace.operators.rows import stack
 from reeltrace.plans.matching import keyed_jobs
-from reeltrace.storage.merged import MergedTable
-from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
-from reeltrace.storage.versions import Versions, publish, read_folders
+from reeltrace.session import run_concurrently
+from reeltrace.storage.scratch import scratch_folder
+from reeltrace.storage.skipping import SortedRows, write_sorted
+from reeltrace.storage.versions import Version, Versions, read_folders
+from reeltrace.streaming.changelog import advance, with_retractions
 from reeltrace.streaming.feeds import replay, run_stream
 
-_JOBS_SCHEMA = "job_key string, server_id bigint, row_seq bigint, job_status string, updated_at timestamp_ntz"
+_GROUP = ["server_id", "job_status"]
+_PLACE = "server_id bigint, job_status string, updated_at timestamp_ntz"
 _BOARD_SCHEMA = "server_id bigint, job_status string, jobs bigint, last_update timestamp_ntz"
+_SCHEMAS = {
+    "jobs": f"job_key string, new struct<row_seq bigint, {_PLACE}>, old struct<row_seq bigint, {_PLACE}>",
+    "log": f"{_PLACE}, delta bigint",
+}
 
 
 class JobBoard:
-    """The stored board, and each job's last row on every server that ever reported it.
+    """The stored board, each job's last row, and a changelog: how many jobs of each update time joined or left a group.
 
-    A job that moves on can take its group's latest update with it, so groups cannot be adjusted by differences. The
-    servers that an increment's jobs are on, or have left, are counted again instead. The rows are kept bucketed
-    both by job and by server, so an increment opens only the buckets of its own jobs and their servers.
+    The board is adjusted by each increment's changes. Only where a group loses its latest update and gains no later one
+    is its part of the log read again. Old increments are netted against each other as they pile up, so the jobs that
+    have passed through a status leave nothing behind.
     """
 
+    FOLD_AT = 4
+
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._board = f"{root}/board"
-        key = ["job_key", "server_id"]
-        self._by_job = MergedTable.keeping_last(spark, f"{root}/jobs", _JOBS_SCHEMA, key, "row_seq", bucket_by=key[:1])
-        self._by_server = MergedTable.keeping_last(
-            spark, f"{root}/servers", f"{_JOBS_SCHEMA}, latest_seq bigint", key, "latest_seq", bucket_by=key[1:]
-        )
+        self._versions = Versions(spark, f"{root}/board")
 
     def read(self) -> DataFrame:
         """One row per server and status that has a job."""
-        versions = Versions(self._spark, self._board).live()
-        return read_folders(self._spark, _BOARD_SCHEMA, [version.uri for version in versions])
+        return read_folders(self._spark, _BOARD_SCHEMA, [f"{each.uri}/board" for each in self._versions.live()[-1:]])
+
+    def last_changes(self) -> DataFrame:
+        """The net changes of the newest increment."""
+        folders = [f"{each.uri}/state/log-new" for each in self._versions.live()[-1:]]
+        return read_folders(self._spark, _SCHEMAS["log"], folders)
 
     def apply(self, jobs: DataFrame) -> None:
-        """Take in a batch of job rows. Doing so twice changes nothing."""
-        with scratch_scope(self._spark):
-            touched = self._by_job.merge(keyed_jobs(jobs)).select("job_key")
-            sightings = materialize(self._by_job.read(matching=touched))
-            latest = sightings.groupBy("job_key").agg(F.max("row_seq").alias("latest_seq"))
-            servers = self._by_server.merge(lookup(sightings, latest, "job_key")).select("server_id").distinct()
-            recounted = (
-                self._by_server.read(matching=servers)
-                .where("row_seq = latest_seq")
-                .groupBy("server_id", "job_status")
-                .agg(F.count("*").alias("jobs"), F.max("updated_at").alias("last_update"))
-            )
-            publish(self.read().join(servers, "server_id", "left_anti").unionByName(recounted), self._board)
+        """Take in a batch of job rows. All three tables are committed together, so doing it twice changes nothing."""
+        rows = keyed_jobs(jobs.select("job_id", "row_seq", *_GROUP, "updated_at"))
+        live, folded = self._versions.live(), self._versions.due_for_folding(self.FOLD_AT, "state")
+        with self._versions.draft(replaces_from=folded[0].number if folded else None) as folder:
+            moves = f"{folder}/state/jobs-new"
+            write_sorted(advance(self._stored("jobs", live), rows, "job_key", "row_seq"), ["job_key"], moves)
+            changes = with_retractions(read_folders(self._spark, _SCHEMAS["jobs"], [moves]))
+            writes = [
+                lambda: self._adjusted(changes, self._stored("log", live)).write.parquet(f"{folder}/board"),
+                partial(write_sorted, _netted(changes), _GROUP, f"{folder}/state/log-new"),
+                partial(self._fold, folded, folder),
+            ]
+            run_concurrently(self._spark, writes)
+
+    def _stored(self, table: str, versions: list[Version]) -> SortedRows:
+        root = self._versions.folder
+        parts = [part for version in versions for part in root.glob(f"{version.name}/state/{table}-*")]
+        return SortedRows.read(self._spark, _SCHEMAS[table], [f"{root.uri}/{part}" for part in parts])
+
+    def _fold(self, versions: list[Version], folder: str) -> None:
+        if versions:
+            last_rows = self._stored("jobs", versions).rows.groupBy("job_key").agg(F.expr("max(new) AS new"))
+            write_sorted(last_rows, ["job_key"], f"{folder}/state/jobs-earlier")
+            write_sorted(_netted(self._stored("log", versions).rows), _GROUP, f"{folder}/state/log-earlier")
+
+    def _adjusted(self, changes: DataFrame, earlier: SortedRows) -> DataFrame:
+        times = ("if(delta > 0, updated_at, NULL) AS last_update", "if(delta < 0, updated_at, NULL) AS lost")
+        totals = ("sum(jobs) AS jobs", "max(last_update) AS last_update", "max(lost) >= max(last_update) AS in_doubt")
+        steps = stack([self.read(), changes.selectExpr(*_GROUP, "delta AS jobs", *times)])
+        groups = steps.groupBy(*_GROUP).agg(*map(F.expr, totals)).where("jobs > 0")
+
+        logged = stack([earlier.matching(groups.where("in_doubt").select(*_GROUP)), changes])
+        remaining = _netted(logged).where("delta > 0").drop("delta")
+        last_update = "if(bool_or(in_doubt), max(updated_at), max(last_update)) AS last_update"
+        return stack([groups, remaining]).groupBy(*_GROUP).agg(F.expr("max(jobs) AS jobs"), F.expr(last_update))
+
+
+def _netted(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_GROUP, "updated_at").agg(F.sum("delta").alias("delta")).where("delta != 0")
 
 
 def maintain_job_board(jobs: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Update the board at ``output`` after each increment of the stream ``jobs``, and return it."""
     board = JobBoard(jobs.sparkSession, output)
-    needed = jobs.select("job_id", "server_id", "row_seq", "job_status", "updated_at")
+    needed = jobs.select("job_id", "row_seq", *_GROUP, "updated_at")
     run_stream(jobs.sparkSession, needed.writeStream.foreachBatch(lambda rows, _: board.apply(rows)), output, every)
     return board.read()
 

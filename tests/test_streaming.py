@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from reeltrace import commands
-from reeltrace.sources.tables import RECORD_TABLES, Fleet
+from reeltrace.sources.tables import RECORD_TABLES
 from reeltrace.storage.versions import read_published
 from reeltrace.streaming.archives import ingest_store, ingested_rejects, ingested_table, stream_archive_ingest
 from reeltrace.streaming.job_board import JobBoard
@@ -148,10 +148,40 @@ def test_ingested_tables_prune_by_date_and_shed_replaced_rows(spark, tmp_path, o
     assert re.search("PartitionFilters: .*dump_date.* = 2025-03-10", plan_of(one_day, "formatted"))
 
 
-def test_board_recounts_the_servers_that_jobs_join_and_leave(spark, odd_data, output):
-    jobs = Fleet(spark, odd_data).jobs
-    *_, third_last, second_last, last = sorted(row["row_seq"] for row in read_rows(odd_data, "capture_jobs"))
-    board = JobBoard(spark, output)
-    for batch in (f"< {third_last}", f"= {last}", f"IN ({third_last}, {second_last})"):
-        board.apply(jobs.where(f"row_seq {batch}"))
-    assert_same_rows(board.read(), sql_rows(odd_data, "job_board"))
+def test_board_follows_the_jobs_that_join_and_leave_its_groups(spark, tmp_path, output):
+    def at(hour: int | None) -> datetime | None:
+        return hour and datetime(2025, 3, 9, hour, 30, 0, 123456)
+
+    server = 2**62 + 1
+    # For each increment its rows, its changes and the board after it. The fifth folds the first four.
+    increments = [
+        (
+            [(1, "a", "Running", 1), (2, "b", "Running", 3), (3, "c", "Running", None), (4, "d", "Running", 2)],
+            [("Running", 1, 1), ("Running", 2, 1), ("Running", 3, 1), ("Running", None, 1)],
+            [("Running", 4, 3)],
+        ),
+        (
+            [(7, "B ", None, 4), (6, "b", "Failed", 9)],
+            [("Running", 3, -1), (None, 4, 1)],
+            [("Running", 3, 2), (None, 1, 4)],
+        ),
+        ([(5, "b", "Running", 8), (8, "a", "Running", 1), (9, None, "Failed", 1)], [], [("Running", 3, 2), (None, 1, 4)]),
+        ([(10, "b", "Done", 5)], [(None, 4, -1), ("Done", 5, 1)], [("Running", 3, 2), ("Done", 1, 5)]),
+        ([(11, "d", "Done", 5)], [("Running", 2, -1), ("Done", 5, 1)], [("Running", 2, 1), ("Done", 2, 5)]),
+        (
+            [(12, "a", "Done", 1), (13, "b", "Done", 2)],
+            [("Running", 1, -1), ("Done", 1, 1), ("Done", 5, -1), ("Done", 2, 1)],
+            [("Running", 1, None), ("Done", 3, 5)],
+        ),
+    ]
+    for number, (rows, changes, board) in enumerate(increments):
+        jobs = [
+            {"row_seq": seq, "server_id": server, "job_id": job, "job_status": status, "updated_at": at(hour)}
+            for seq, job, status, hour in rows
+        ]
+        landing = write_tables(tmp_path / "landing", {"capture_jobs": jobs}, part=str(number))
+        expected = [(server, status, count, at(hour)) for status, count, hour in board]
+        assert_same_rows(commands.watch_jobs(spark, landing, output), expected)
+        expected = [(server, status, at(hour), delta) for status, hour, delta in changes]
+        assert_same_rows(JobBoard(spark, output).last_changes(), expected)
+    assert len(list(Path(output).glob("board/*/state/log-earlier"))) == 1
