@@ -6,11 +6,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltrace.commands import folder_spreadsheet
 from reeltrace.dumps.audit import audit_dump_files, compare_bindings, dump_spreadsheet
 from reeltrace.dumps.checks import check_inputs, check_widths, repair_lines
 from reeltrace.dumps.lines import list_rejects, parse_rows
+from reeltrace.dumps.links import discover_links
 from reeltrace.dumps.loading import load_dumps, publish_tables
 from reeltrace.dumps.restore import restore_dumps, table_folder
 from reeltrace.errors import MissingInputError
@@ -19,7 +21,7 @@ from reeltrace.sources.folders import list_folder, read_dump_folder, read_listed
 from reeltrace.sources.tables import Fleet
 from reeltrace.storage.versions import read_published
 from tests.brute_force import unpacked_files
-from tests.support import assert_same_rows, read_rows, sheet_rows, sql_rows, write_files, write_tables, zipped
+from tests.support import assert_same_rows, plan_of, read_rows, sheet_rows, sql_rows, write_files, write_tables, zipped
 
 TASK = "aaaaaaaa-0000-0000-0000-00000000000"
 WORKED_DUMP = {
@@ -118,7 +120,7 @@ def test_folder_reads_like_the_table(spark, odd_data, tmp_path, whole_up_to):
 
 
 def test_large_values_of_the_table_read_the_same_when_cut_up(spark, odd_data):
-    files = DumpFiles.from_table(Fleet(spark, odd_data).table("dump_files"), whole_up_to=150)
+    files = DumpFiles.from_table(Fleet(spark, odd_data).table("dump_files"), piece_bytes=150)
     assert not files.whole.where("length(file_bytes) > 300").isEmpty()
     assert_same_rows(parse_rows(files), sql_rows(odd_data, "dump_rows"))
     assert_same_rows(check_inputs(files), sql_rows(odd_data, "dump_input_check"))
@@ -126,6 +128,17 @@ def test_large_values_of_the_table_read_the_same_when_cut_up(spark, odd_data):
     assert_same_rows(repair_lines(files), sql_rows(odd_data, "dump_line_repair"))
 
 
+def test_one_scan_spreads_a_large_file_over_tasks(spark, tmp_path):
+    large = b"".join(b"%d|\r\n" % number for number in range(1, 3001))
+    rows = [{"file_path": "Large.unl", "file_bytes": large}, {"file_path": "Small.unl", "file_bytes": b"1|"}]
+    table = Fleet(spark, write_tables(tmp_path, {"dump_files": rows})).table("dump_files")
+    parsed = parse_rows(DumpFiles.from_table(table, piece_bytes=500))
+    assert plan_of(parsed).count("FileScan") == 1
+    lines = parsed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(lines) == 3001 and all(line.fields == [str(line.line_no)] for line in lines)
+    assert len({line.task for line in lines if line.file_path == "Large.unl"}) >= 6
+
+
 def test_file_that_cannot_be_read_is_quarantined_whole_at_any_size(spark, tmp_path):
     files = {"d/Small.unl": b"1|", "d/Large.unl": b"1|\r\n" * 100, "_lab-2025-03-10/unl/.Jobs.unl": b"2|"}
     listed = list_folder(spark, write_files(tmp_path, files))
@@ -155,6 +168,17 @@ def test_shifted_id_shows_as_one_missed_and_one_spurious_recording(spark):
     )
 
 
+def test_links_follow_from_values_that_are_unique_within_each_dump(spark):
+    schemas = {"tables/Jobs.txt": schema_text("Id int", "Kind int"), "tables/Tasks.txt": schema_text("Of int", "Of bit")}
+    dumps = {
+        "one": schemas | {"unl/Jobs.unl": "a|a|\nB|a|\nc|a|a|", "unl/Tasks.unl": " A|x|\na|y|\nNULL|\nz|"},
+        "two": schemas | {"unl/Jobs.unl": "b|a|\nd|a|", "unl/Undeclared.unl": "a|"},
+    }
+    rows = [(f"{dump}/{path}", text.encode()) for dump, files in dumps.items() for path, text in files.items()]
+    files = DumpFiles(spark.createDataFrame(rows, "file_path string, file_bytes binary"))
+    assert_same_rows(discover_links(files), [("Tasks", "Of", "Jobs", "Id", 2, 1, 0.5, 1.0)])
+
+
 def test_worked_dump_partly_zipped_gives_its_workbook_even_if_the_old_one_is_in_the_way(spark, tmp_path, output):
     files = {name: "\r\n".join(lines).encode() for name, lines in WORKED_DUMP.items()}
     files["b-2025-03-10.zip"] = zipped([(name, files.pop(name)) for name in ("JobResultFiles_2.unl", "jobs.unl")])

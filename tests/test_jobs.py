@@ -1,12 +1,14 @@
 """What the publishing and incremental jobs promise about reruns, stops and missing input."""
 
 import csv
+import hashlib
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from reeltrace.errors import MissingInputError
+from reeltrace.jobs.changelog import dump_changelog, records_on
 from reeltrace.jobs.live_report import LiveReport
 from reeltrace.jobs.reports import (
     export_report,
@@ -18,7 +20,10 @@ from reeltrace.jobs.reports import (
 from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches, merge_copies, merge_job_statuses
 from reeltrace.plans.report import HEADERS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
-from tests.support import Stop, assert_same_rows, sheet_rows, sql_rows, stop, write_tables
+from reeltrace.storage import skipping
+from reeltrace.storage.skipping import SortedRows
+from reeltrace.storage.versions import read_published
+from tests.support import Stop, assert_same_rows, read_rows, sheet_rows, sql_rows, stop, write_tables
 
 ONE_FILE = [{"row_seq": 5, "file_id": "F", "file_name": "Jornal.mxf"}]
 ONE_LOCATION = [{"row_seq": 5, "file_id": "f", "location_path": "a.mxf"}]
@@ -104,6 +109,20 @@ def test_order_and_repetition_of_batches_do_not_matter(spark, odd_data, output,
     assert_same_rows(table.read(), sql_rows(odd_data, statement))
 
 
+def test_replaying_the_stored_changelog_gives_each_servers_last_snapshot(spark, small_data, output):
+    dump_changelog(spark, small_data, output)
+    day = BATCH_STARTS[1]
+    rows = [row for row in read_rows(small_data, "capture_jobs") if row["dump_date"] <= day]
+    last_dump = dict(sorted((row["server_id"], row["dump_date"]) for row in rows))
+    held = {
+        (row["server_id"], key): (row["job_status"], row["updated_at"])
+        for row in sorted(rows, key=lambda row: row["row_seq"])
+        if row["dump_date"] == last_dump[row["server_id"]] and (key := (row["job_id"] or "").lower().strip())
+    }
+    replayed = records_on(read_published(spark, output, "capture_jobs"), day)
+    assert held and {row[:2]: (row.job_status, row.updated_at) for row in replayed.collect()} == held
+
+
 def test_live_report_survives_a_stop_when_it_redoes_only_touched_rows(spark, odd_data, output, monkeypatch):
     records = Fleet(spark, odd_data).records
     first, second, third = (records.where(batch) for batch in dump_batches(BATCH_STARTS))
@@ -134,22 +153,42 @@ def test_lone_task_or_job_row_reaches_an_old_recording(spark, tmp_path, output):
     assert seen == [("DESCONHECIDO", "0 seg", 1, 1), ("PENDENTE", "5 min", 1, 2), ("FINALIZADO", "5 min", 1, 3)]
 
 
-def test_one_row_batch_opens_only_the_buckets_of_its_file(spark, tmp_path, output):
+def test_late_first_row_of_a_file_takes_its_match_away(spark, tmp_path, output):
+    batches = [
+        {"result_files": ONE_FILE, "planned_tasks": [{"row_seq": 1, "title": "jornal", "duration_tc": "0:5:0"}]},
+        {"result_files": [{"row_seq": -9, "file_id": "f", "file_name": "other"}]},
+        {"planned_tasks": [{"row_seq": 2, "title": "jornal", "duration_tc": "0:7:0"}]},
+    ]
+    report = LiveReport(spark, output)
+    for number, batch in enumerate(batches, start=1):
+        data = write_tables(tmp_path / str(number), dict.fromkeys(RECORD_TABLES.values(), []) | batch)
+        report.apply(Fleet(spark, data).records, number)
+    assert_same_rows(report.read(), [("f", "other", None, None, "0 GB", "0 seg", "DESCONHECIDO", 1, 2)])
+
+
+def test_batch_with_keys_all_over_the_state_reads_a_fraction_of_it(spark, tmp_path, output, monkeypatch):
     def batch(name: str, **tables: list[dict]):
         return Fleet(spark, write_tables(tmp_path / name, dict.fromkeys(RECORD_TABLES.values(), []) | tables)).records
 
-    rows = [{"row_seq": number, "file_id": str(number), "location_path": "old.mp4"} for number in range(40)]
+    def watched(stored: SortedRows, keys):
+        found = candidates(stored, keys)
+        lookups.append((measured(found, "Scan parquet", "numOutputRows"), stored.rows.count()))
+        return found
+
+    lookups, candidates = [], SortedRows.candidates
+    monkeypatch.setattr(SortedRows, "candidates", watched)
+    monkeypatch.setattr(skipping, "GROUP_ROWS", 256)
+    names = [hashlib.sha256(b"%d" % number).hexdigest() for number in range(50_000)]
+    named = ("file_id", "file_name", "title", "job_id")
+    rows = [{"row_seq": seq, "location_path": "old.mp4"} | dict.fromkeys(named, name) for seq, name in enumerate(names)]
     report = LiveReport(spark, output)
-    report.apply(batch("first", result_files=rows, result_locations=rows), 1)
-    own = f"bucket={spark.sql('SELECT pmod(hash(string(7)), 8)').first()[0]}"
-    by_file = ("recordings", "locations", "report")
-    stored = [file for table in by_file for file in Path(output, table).rglob("*.parquet")]
-    others = {file: file.read_bytes() for file in stored if file.parent.name != own}
-    for file in others:
-        file.write_bytes(b"deliberately corrupted for the test")
-    report.apply(batch("second", result_locations=[{"row_seq": 99, "file_id": "7", "location_path": "new.mxf"}]), 2)
-
-    for file, content in others.items():
-        file.write_bytes(content)
-    expected = [(str(number), None, 1) for number in range(40) if number != 7] + [("7", "new.mxf", 2)]
-    assert_same_rows(report.read().select("id", "local_alta_qualidade", "changed_in"), expected)
+    report.apply(batch("first", **dict.fromkeys(RECORD_TABLES.values(), rows)), 1)
+
+    finished = [row | {"row_seq": 10**6 + row["row_seq"], "job_status": "Completed"} for row in rows[:8]]
+    second = batch("second", capture_jobs=finished, result_locations=[rows[8] | {"location_path": "new.mxf"}])
+    report.apply(second, 2)
+    assert len(lookups) == 3 and all(0 < scanned < 0.05 * stored for scanned, stored in lookups)
+
+    changed = report.read().where("changed_in = 2").select("id", "local_alta_qualidade", "status")
+    assert_same_rows(changed, [*((name, None, "FINALIZADO") for name in names[:8]), (names[8], "new.mxf", "PENDENTE")])
+    assert report.read().count() == len(names)
