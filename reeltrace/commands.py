@@ -1,14 +1,16 @@
 """Everything that the command line offers, by topic, and the entry points whose input is not a data folder."""
 
+import itertools
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.dumps import archives, audit, checks, coverage, discovery, lines, loading, restore, schemas
+from reeltrace.dumps import archives, audit, checks, coverage, discovery, lines, links, loading, restore, schemas
 from reeltrace.extract import databases, end_to_end, reconciliation, snapshots
 from reeltrace.extract.lines import export_lines, export_losses
-from reeltrace.jobs import live_report, reports, upserts
+from reeltrace.extract.store import SnapshotStore
+from reeltrace.jobs import changelog, live_report, reports, upserts
 from reeltrace.models import copies, linking, task_failure
 from reeltrace.plans import (
     capacity,
@@ -34,6 +36,10 @@ from reeltrace.streaming import archives as archive_stream
 from reeltrace.streaming import job_board, monitors
 from reeltrace.streaming import report as report_stream
 from reeltrace.streaming.feeds import watch
+from reeltrace.streaming.inbox import Inbox
+
+# JDBC sources are reached from Spark's driver, so it takes a long list of them in groups.
+_SERVERS_PER_GROUP = 256
 
 
 def dump_database_files(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
@@ -47,12 +53,22 @@ def pack_database_files(spark: SparkSession, server_list: str, day: date, output
     return databases.hand_over(dump_database_files(spark, server_list, day, scratch_folder(spark, "dumps")), output)
 
 
-def pack_jdbc_databases(spark: SparkSession, server_list: str, day: date, output: str) -> DataFrame:
-    """Turn the JDBC sources in a CSV list with the header ``server_id,client_name,url,schema`` into one ZIP each."""
+def pack_jdbc_databases(
+    spark: SparkSession, server_list: str, day: date, output: str, connections: int = 8, catalog_query: str | None = None
+) -> DataFrame:
+    """Turn the JDBC sources in a CSV list with the header ``server_id,client_name,url,schema`` into one ZIP each.
+
+    A table with a primary key is read over several connections at once. A catalog query is needed only for databases
+    without an INFORMATION_SCHEMA.
+    """
     schema = "server_id bigint, client_name string, url string, schema string"
     listed = spark.read.csv(server_list, schema, header=True, mode="FAILFAST").fillna("", "schema")
-    sources = [JdbcDatabase(**row.asDict()) for row in listed.collect()]
-    return databases.hand_over(databases.extract_databases(spark, sources, day, scratch_folder(spark, "dumps")), output)
+    options = {"connections": connections, "catalog_query": catalog_query or JdbcDatabase.catalog_query}
+    sources = (JdbcDatabase(**row.asDict(), **options) for row in listed.toLocalIterator())
+    dumps = scratch_folder(spark, "dumps")
+    while group := list(itertools.islice(sources, _SERVERS_PER_GROUP)):
+        databases.extract_databases(spark, group, day, dumps)
+    return databases.hand_over(SnapshotStore(spark, dumps).manifest(), output)
 
 
 def folder_spreadsheet(spark: SparkSession, folder: str, output: str, csv: bool = False) -> DataFrame:
@@ -108,6 +124,20 @@ def list_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(states, "version string, state string")
 
 
+def poll_inbox(spark: SparkSession, folder: str, output: str, settled_seconds: int = 60) -> DataFrame:
+    """Take in the dump files and ZIPs that are new in a folder, and count the files of each poll so far."""
+    inbox = Inbox(spark, folder, output)
+    inbox.poll(timedelta(seconds=settled_seconds))
+    return inbox.files().groupBy("offset").count().orderBy("offset")
+
+
+def audit_inbox(spark: SparkSession, folder: str, output: str, settled_seconds: int = 60) -> DataFrame:
+    """Take in what is new in such a folder, and publish the main report on all that it has ever held."""
+    inbox = Inbox(spark, folder, output)
+    inbox.poll(timedelta(seconds=settled_seconds))
+    return reports.publish_report(inbox.records(), f"{output}/report")
+
+
 def watch_report(spark: SparkSession, landing_dir: str, output: str, every: str | None = None) -> DataFrame:
     """Keep the main report current as files land in the four record tables."""
     streams = Records.from_tables({name: watch(spark, landing_dir, table) for name, table in RECORD_TABLES.items()})
@@ -194,6 +224,7 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         loading.dump_load_by_name,
         load_folder,
         restore.dump_restore,
+        links.link_discovery,
         audit.misread_recordings,
         schemas.dump_schemas,
         checks.dump_input_check,
@@ -250,8 +281,11 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         upserts.copy_inventory,
         live_report.audit_upsert,
         upserts.job_status_history,
+        changelog.dump_changelog,
     ),
     "Streams from a landing folder": (
+        poll_inbox,
+        audit_inbox,
         watch_report,
         watch_archives,
         watch_jobs,

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import os
+import random
 import sqlite3
 import uuid
 import zipfile
@@ -10,16 +12,21 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
-from reeltrace.extract.databases import database_archives, extract_databases, extract_embedded
+from reeltrace.commands import pack_jdbc_databases
+from reeltrace.extract.databases import database_archives, database_extract, extract_databases, extract_embedded
 from reeltrace.extract.reconciliation import source_reconciliation
 from reeltrace.extract.store import SnapshotStore
 from reeltrace.sources.databases import CatalogDatabase, JdbcDatabase
+from reeltrace.sources.embedded import SqliteTable, _read_share, open_databases, read_databases
+from reeltrace.sources.jdbc import connect
 from reeltrace.sources.layouts import LAYOUTS
-from reeltrace.sources.tables import RECORD_TABLES
+from reeltrace.sources.tables import RECORD_TABLES, Fleet
 from reeltrace.storage.versions import read_published
 from tests.brute_force import readable_tables
-from tests.support import assert_same_rows, local, read_rows, write_tables
+from tests.support import assert_same_rows, local, plan_of, read_rows, write_tables
 
 DAY = date(2025, 4, 21)
 IDS = ("file_id", "location_id", "job_id", "task_id")
@@ -119,6 +126,38 @@ def test_jdbc_and_catalog_databases(spark, output):
     assert stored_lines(spark, output, "channels") == (["  Name varchar(8),", "  Live boolean,"], ["one|True|"])
 
 
+def test_jdbc_tables_are_split_and_ordered_by_their_primary_keys(spark, tmp_path, output):
+    guids = sorted(str(uuid.UUID(int=random.Random(number).getrandbits(128))) for number in range(40))
+    tables = {
+        '"Jobs" ("Id" VARCHAR(36) PRIMARY KEY)': [f"'{guid}'" for guid in guids],
+        '"Parts" ("No" INT, "Of" BIGINT, PRIMARY KEY ("Of", "No"))': [f"{at % 2}, {3 ** (at // 2)}" for at in range(40)],
+        '"Names" ("Name" VARCHAR(9) PRIMARY KEY)': ["'a'", "'b''c'", "'d'", "'é'"],
+        '"Notes" ("Note" VARCHAR(9))': ["NULL", "'a'", "'a'", "'b'"],
+    }
+
+    def server(seed: int) -> JdbcDatabase:
+        url = f"jdbc:derby:memory:server_{uuid.uuid4().hex}"
+        spark.read.jdbc(f"{url};create=true", "SYSIBM.SYSDUMMY1")
+        with connect(spark, url, {}) as connection:
+            for table, rows in tables.items():
+                values = ", ".join(f"({row})" for row in random.Random(seed).sample(rows, len(rows)))
+                for statement in (f"CREATE TABLE {table}", f"INSERT INTO {table.split()[0]} VALUES {values}"):
+                    connection.createStatement().execute(statement)
+        return JdbcDatabase(seed, f"server {seed}", url, connections=4)
+
+    servers = [server(1), server(2)]
+    for table, sizes in {"Jobs": [10] * 4, "Parts": [10] * 4, "Names": [2, 2], "Notes": [4]}.items():
+        per_task = servers[0].rows(spark, table).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert [row["count"] for row in per_task.collect()] == sizes
+
+    listed = "".join(f"\n{each.server_id},{each.client_name},{each.url}," for each in servers)
+    (tmp_path / "servers.csv").write_text(f"server_id,client_name,url,schema{listed}")
+    entries = pack_jdbc_databases(spark, str(tmp_path / "servers.csv"), DAY, output, 4, DERBY_CATALOG).collect()
+    assert len(entries) == 16 and len({(row.entry_name, row.sha256) for row in entries}) == 8
+    packed = zipfile.Path(f"{output}/server 1-{DAY}.zip", "unl/Jobs.unl")
+    assert packed.read_text("utf-8-sig").split() == [f"{guid}|" for guid in guids]
+
+
 def test_default_catalog_query_keeps_schemas_apart():
     with duckdb.connect() as connection:
         connection.execute("CREATE SCHEMA old; CREATE TABLE Jobs (Id int); CREATE TABLE old.Jobs (Code text)")
@@ -143,6 +182,89 @@ def unreadable_table(name: str) -> str:
     return f"PRAGMA writable_schema = ON; INSERT INTO sqlite_master VALUES ({entry});"
 
 
+def numbered(table: str, values: str, count: int) -> str:
+    numbers = f"WITH RECURSIVE numbers(n) AS (SELECT 0 UNION ALL SELECT n + 1 FROM numbers LIMIT {count})"
+    return f"{numbers} INSERT INTO {table} SELECT {values} FROM numbers ORDER BY n * 7 % 10;"
+
+
+def large_database(count: int) -> bytes:
+    """Tables whose column N counts up in the order of the key, which has huge gaps, two columns, or a hidden name."""
+    return database(
+        f"""
+        CREATE TABLE Sparse (N); CREATE INDEX Backwards ON Sparse (N DESC);
+        CREATE TABLE Keyed (N, Kind text, PRIMARY KEY (Kind, N)) WITHOUT ROWID;
+        CREATE TABLE Masked (N, RowId);
+        {numbered("Sparse (rowid, N)", "n * n * n * n - 50, n", count)}
+        {numbered("Keyed", "n, char(97 + n / 700)", count)}
+        {numbered("Masked (oid, N, RowId)", "n, n, -n", count)}
+        """
+    )
+
+
+@pytest.mark.parametrize("name", ["Sparse", "Keyed", "Masked"])
+def test_key_ranges_are_even_and_cost_does_not_grow_with_their_place(name):
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.deserialize(large_database(4000))
+        for function in ("shortest", "base64"):
+            connection.create_function(function, 1, str)
+        table, numbers, steps = SqliteTable(connection, name), [], []
+        for keys in table.key_ranges(8):
+            steps.append([])
+            connection.set_progress_handler(lambda: steps[-1].append(1), 1)
+            numbers.append([int(row[0]) for row in table.rows(*keys)])
+    assert numbers == [list(range(start, start + 500)) for start in range(0, 4000, 500)]
+    # A range in the middle checks two bounds on each row, where the first checks one.
+    assert max(map(len, steps)) <= 1.5 * len(steps[0])
+
+
+def test_large_database_in_a_table_is_copied_once_and_never_shuffled(spark, tmp_path):
+    contents = [large_database(2000), large_database(4000), database("CREATE TABLE Small AS SELECT 0 AS N")]
+    rows = [{"server_id": server, "db_bytes": content} for server, content in enumerate(contents)]
+    databases = Fleet(spark, write_tables(tmp_path / "data", {"server_databases": rows})).table("server_databases")
+    (copies := tmp_path / "copies").mkdir()
+    opened = open_databases(databases, ["Sparse", "Small"], 30_000, copies)
+    assert "Exchange" not in plan_of(opened)
+    shares = [row.share for row in opened.collect() if row.share]
+    assert len(shares) == sum(-(-len(content) // 30_000) for content in contents[:2])
+    assert sorted(copy.read_bytes() for copy in copies.iterdir()) == sorted(contents[:2])
+
+    os.utime(shares[0].path, ns=(0, 0))
+    assert "changed" in list(_read_share("Sparse", *shares[0]))[-1]["error"]
+
+    read = read_databases(databases, share_bytes=30_000).rows.groupBy("server_id", "table_name")
+    in_order = read.agg(F.expr("sort_array(collect_list(struct(row_seq, int(fields[0]) AS n))).n"))
+    expected = [(server, name, list(range(2000 << server))) for server in (0, 1) for name in ("Sparse", "Keyed", "Masked")]
+    assert_same_rows(in_order, [*expected, (2, "Small", [0])])
+
+
+def test_extract_lists_the_checksums_of_its_files_and_writes_none_for_a_failed_table(spark, tmp_path, output):
+    script = """
+        CREATE TABLE Rates (Live BIT, Rate);
+        INSERT INTO Rates VALUES (0, 2.0), (1, 0.0001), (2, 0.00001), ('1 ?', 1e16), (NULL, 3);
+        CREATE TABLE Garbled AS SELECT CAST(x'ff' AS text) AS Note;
+    """
+    tables = {
+        "server_databases": [{"server_id": 1, "db_bytes": database(script)}, {"server_id": 2}],
+        "capture_servers": [{"server_id": 1, "client_name": "a/b\x7f"}],
+    }
+    files = {
+        "tables/Rates.txt": ["{ SCHEMA AUTOMATICO PARA: Rates }", "create table Rates (", "  Live bit,", "  Rate ,", ");"],
+        "unl/Rates.unl": ["False|2.0|", "True|0.0001|", "2|1e-05|", "1 ?|1e+16|", "|3|"],
+    }
+    files = {name: "\r\n".join([*lines, ""]).encode("utf-8-sig") for name, lines in files.items()}
+    dump = "a%2Fb%7F-2025-04-21"
+    assert_same_rows(
+        database_extract(spark, write_tables(tmp_path / "data", tables), output),
+        [
+            (1, "Rates", dump, "exported", 5, *(hashlib.sha256(content).hexdigest() for content in files.values())),
+            (1, "Garbled", dump, "failed", None, None, None),
+            (2, None, "2-2025-04-21", "failed", None, None, None),
+        ],
+    )
+    (folder,) = Path(output).glob("*/*-2025-04-21")
+    assert {str(file.relative_to(folder)): file.read_bytes() for file in folder.glob("*/*")} == files
+
+
 def test_databases_become_archives_and_a_rerun_replaces_them(spark, tmp_path, output):
     def run(note: str):
         diary = f"""
