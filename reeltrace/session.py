@@ -27,6 +27,16 @@ _ON_ONE_MACHINE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# What the library sets where it starts the session itself. An increment is many short queries, whose fixed costs add up.
+OWN_SESSION = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report compiles more classes than the default cache of 100 holds, and each increment needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan anew after every stage, for a page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
     """Apply those of ``settings`` that the session leaves unset."""
@@ -45,14 +55,7 @@ def tune(spark: SparkSession) -> None:
 
 def build_session(app_name: str = "reeltrace") -> SparkSession:
     """The session of the command line. Master, memory and shuffle width come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # One report compiles more classes than the default cache of 100 holds, and each increment needs them again.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=OWN_SESSION).getOrCreate()
     tune(spark)
     return spark
 
