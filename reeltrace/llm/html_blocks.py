@@ -58,6 +58,7 @@ _HEADER_NAME = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 _ARTICLE_NAME = re.compile(r"(?<!\S)(?:content|(?:article|entry|main|post|story)(?:[-_]?(?:body|content|text))?)(?!\S)")
 
 _NAMES = re.compile(r"""\s(?:class|id|itemprop|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""")
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
@@ -96,6 +97,11 @@ class _Element:
     in_link: bool = False
 
 
+def _names(attributes: str) -> str:
+    """The classes, ids and roles that say what an element is, and not what it has or is about."""
+    return _MODIFIER.sub("", " ".join(map("".join, _NAMES.findall(attributes))))
+
+
 def _role(tag: str, attributes: str, names: str, parent: _Element) -> int:
     if parent.role == _FURNITURE or tag in _FURNITURE_TAGS or (attributes and _FURNITURE_ATTRIBUTE.search(attributes)):
         return _FURNITURE
@@ -156,7 +162,7 @@ class _Cutter:
         if tag in ("h1", "main"):
             self._clear_suspicion()
         parent, is_block = self._open[-1], tag in _BLOCK_TAGS
-        names = " ".join(map("".join, _NAMES.findall(attributes))) if is_block and attributes else ""
+        names = _names(attributes) if is_block and attributes and tag != "body" else ""
         element = _Element(
             tag,
             tag if is_block else parent.block_tag,

@@ -23,8 +23,8 @@ GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near_good", "short"
 STOP_WORDS = {
     "en": "a an and are as at be but by for from had has have he i in is it not of on or she that the they this to was "
     "we were which will with you",
-    "de": "als am auch auf aus bei das dass dem den der des die ein eine er es für im in ist mit nicht sich sie und von "
-    "war zu",
+    "de": "als am auch auf aus bei das dass dem den der des die ein eine er es für im in ist mit nicht sich sie und "
+    "von war zu",
     "fr": "à au avec ce d dans de des du elle en est et il l la le les ne par pas pour que qui se sur un une",
     "es": "a al como con de del el en es la las lo los más no para pero por que se su un una y",
     "pt": "a ao as com da das de do dos e é em foi mais na não no o os para por que se um uma",

@@ -37,9 +37,13 @@ PAGES = {
         ["Hi", "One.", KEYWORDS, "Two."],
     ),
     "wrapper with a misleading name": (
-        f"<form><div class='has-sidebar'><h1>Flood</h1><p>{LONG}<div class=sidebar>{LONG}</div></div></form>",
+        f"<form><div class='sidebar-left'><h1>Flood</h1><p>{LONG}<div class=sidebar>{LONG}</div></div></form>",
         ["Flood", LONG],
     ),
+    "names that only describe the page": (
+        f"<body class=fixed-header><div class='with-header tag-social has-comments'><p>{LONG}</div>",
+        [LONG],
+    ),
     "references, white space and breaks": (
         "<main><P>a&amp;b &lt;p&gt; &#x1F600;&eacute &amp;amp;\n\t c<B>d</B><br>e 1 < 2<br> <br/>f</main>",
         ["a&b <p> 😀é &amp; cd e 1 < 2", "f"],
