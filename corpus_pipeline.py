@@ -1,7 +1,7 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shard.
 
-Each stage takes the rows that the one before it kept. Columns beyond those of ``documents`` are dropped at once, so
-their names cannot clash, and a stage that is given no rows returns none.
+Each stage takes the rows that the one before it kept, and reads texts of any length whole. Columns beyond those of
+``documents`` are dropped at once, so their names cannot clash, and a stage that is given no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from reeltrace.llm.decontamination import find_contamination
 from reeltrace.llm.language import keep_identified, train_language_model
 from reeltrace.llm.mixing import sample_mixture
 from reeltrace.llm.near_duplicates import drop_near_duplicates
-from reeltrace.llm.sharding import assign_shards
+from reeltrace.llm.sharding import SlotMapStore, assign_shards, write_shards
 from reeltrace.storage.scratch import materialize, scratch_folder
 
 
@@ -21,30 +21,48 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, those without letters and those whose language is a toss-up. Fill in a missing ``lang``."""
+    """Drop null texts, those without letters and those whose language is a toss-up, as on a tie.
+
+    A missing ``lang`` is filled in. Each row is judged by its text alone, so repeated rows all stay or all go.
+    """
     docs = _documents(spark, docs)
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, once. Blank texts and rows without an id all stay."""
+    """Keep the least id of each group of near duplicates, by shingles of five words at a similarity of 0.8.
+
+    Of rows that share an id, the greatest stays. Null and blank texts and rows without an id all stay.
+    """
     return drop_near_duplicates(_documents(spark, docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more repeats the benchmark, exactly a twentieth included.
+
+    Null and empty texts and rows without an id stay. Rows that share an id all go if one does.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_documents(_documents(spark, docs), found.where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to flatter shares of sources, languages and topics. Null is a value like any other."""
+    """Sample the documents to flatter shares of sources, languages and topics. Null is a value like any other.
+
+    Null and empty texts weigh nothing and are drawn like their cell. Rows that share an id share their draw, and a tie
+    between topics goes to the first.
+    """
     return sample_mixture(_documents(spark, docs))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its position there."""
-    placed = assign_shards(_documents(spark, docs), scratch_folder(spark, "slot-map"))
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the documents as ``output/shards`` beside their ``slot-map``, and list each row's shard and position.
+
+    Every row is placed, also with a null text or a null or repeated id; equal rows take neighbouring positions.
+    """
+    docs, output = _documents(spark, docs), output or scratch_folder(spark, "corpus")
+    placed = assign_shards(docs, f"{output}/slot-map")
+    write_shards(docs, SlotMapStore(spark, f"{output}/slot-map").load(), f"{output}/shards")
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
 
 
@@ -57,9 +75,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents in ``sf_dir``, storing each result as Parquet for the next stage to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the documents in ``sf_dir``, storing each result as Parquet for the next stage to read.
+
+    The shards go to ``output``, or without one to scratch space that ends with the application.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(last(spark, docs, sf_dir, output))
