@@ -29,8 +29,8 @@ GIVEN_NAMES = {
         "Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Donald "
         "Edward Eric Francisco François George Giuseppe Hans Jacob Jacques James Jason Javier Jeffrey João John "
         "Jonathan Jorge José Joseph Joshua Juan Kenneth Kevin Klaus Lucas Luis Manuel Marco Matthew Michael Miguel "
-        "Mohammed Nicholas Patrick Paul Paulo Pedro Peter Pierre Rahul Richard Robert Ronald Ryan Samuel Stefan Stephen "
-        "Steven Thomas Timothy William Wolfgang"
+        "Mohammed Nicholas Patrick Paul Paulo Pedro Peter Pierre Rahul Richard Robert Ronald Ryan Samuel Stefan "
+        "Stephen Steven Thomas Timothy William Wolfgang"
     ).split(),
     "cyrillic female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "cyrillic male": "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),

@@ -170,10 +170,11 @@ def sample_mixture(
 ) -> DataFrame:
     """The rows of ``docs(doc_id, text, ...)`` that ``fit_mixture`` draws, each at most once.
 
-    No text is shuffled, unless the rates measure too large for a broadcast.
+    Texts of any length are searched whole, and only once. None is shuffled, unless the rates measure too large for a
+    broadcast.
     """
     needed = ["doc_id", "text", *(name for name in targets if name != "topic")]
-    described = with_strata(docs.select(*needed, F.struct("*").alias("record")))
+    described = materialize(with_strata(docs.select(*needed, F.struct("*").alias("record"))).drop("text"))
     return fit_mixture(described, targets, token_share).draw(described, seed).where("copies > 0").select("record.*")
 
 

@@ -104,3 +104,7 @@ def test_odd_rows(spark):
         + [(doc, doc, True) for doc in (1, 3, -4, 6, 7, 8, 9, 10, None, 11, 13)],
     )
     assert {1: 4, 5: 1, 7: 0, 9: 0, 11: 199_996}.items() <= {row.doc_id: row.n_shingles for row in found}.items()
+
+
+def test_empty_table(spark):
+    assert find_near_duplicates(frame(spark, [])).isEmpty()

@@ -2,9 +2,18 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from reeltrace.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
+from reeltrace.llm.sharding import SlotMapStore
+from reeltrace.storage.versions import read_published
 from tests.llm.corpora import frame, prose
+from tests.support import assert_same_rows
+
+LONG = " ".join(map(str, range(100_000)))
+ODD_TEXTS = [(1, None), (2, ""), (3, LONG), (4, "a b"), (4, "a b"), (None, "c")]
+ODD_ROWS = [(doc, text, None, None, None) for doc, text in ODD_TEXTS]
 
 
 def write_corpus(spark, folder, docs: list[tuple], benchmark: list[tuple]) -> str:
@@ -38,5 +47,26 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, tmp_pat
     assert set() < ids["sharding"] == ids["mixing"] < ids["decontamination"]
 
 
+@pytest.mark.parametrize(("name", "repeats"), [("near_dedup", 1), ("decontamination", 2)])
+def test_filter_alone_keeps_null_empty_and_long_texts(spark, tmp_path, name, repeats):
+    folder = write_corpus(spark, tmp_path, [], [(1, "another text")])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, ODD_ROWS, SCHEMAS["documents"]), folder)
+    assert_same_rows(kept, ODD_ROWS[: 3 + repeats] + ODD_ROWS[5:])
+
+
+def test_mixing_alone_draws_odd_rows_whole_and_repeated_ones_together(spark):
+    drawn = corpus_pipeline.mix(spark, frame(spark, ODD_ROWS, SCHEMAS["documents"]), "").collect()
+    assert drawn
+    assert_same_rows(drawn, [row for row in ODD_ROWS if row[0] in {each.doc_id for each in drawn}])
+
+
+def test_sharding_alone_publishes_every_odd_row_where_it_says(spark, output):
+    placed = corpus_pipeline.shard(spark, frame(spark, ODD_ROWS, SCHEMAS["documents"]), "", output)
+    published = read_published(spark, f"{output}/shards")
+    assert_same_rows(published.drop("shard"), ODD_ROWS)
+    assert_same_rows(published.select("doc_id", "shard"), placed.select("doc_id", "shard"))
+    assert SlotMapStore(spark, f"{output}/slot-map").versions() == [1]
+
+
 def test_run_on_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reeltrace.llm.url_filter import filter_urls, train_url_model
+from reeltrace.llm.url_filter import Rule, filter_urls, train_url_model
 from tests.llm.corpora import frame, prose
 from tests.support import assert_same_rows
 
@@ -48,5 +48,12 @@ def test_longest_rule_wins_and_an_untrained_model_allows(spark):
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), cases.values())
 
 
+def test_equally_long_rules_go_by_the_longer_host_and_then_block(spark, model):
+    rules = [Rule("block", "org", "/en"), Rule("allow", "a.org", "/")]
+    rules += [Rule("allow", "net", "/"), Rule("block", "net", "/")]
+    judged = filter_urls(frame(spark, [(1, "http://a.org/en"), (2, "http://a.net/")], PAGES), model, rules)
+    assert_same_rows(judged.select("rule", "verdict"), [("a.org/", "allow"), ("net/", "block")])
+
+
 def test_empty_table(spark, model):
     assert filter_urls(frame(spark, [], PAGES), model, rules=()).isEmpty()
