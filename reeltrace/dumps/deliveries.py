@@ -1,12 +1,14 @@
 """The rows made of deliveries, such as archives or files, of which a newer one may replace an older."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.rows import last_per_key
+from reeltrace.session import run_concurrently
 from reeltrace.storage.filesystem import parquet_writer
 from reeltrace.storage.versions import Version, Versions, read_folders, read_partitioned
 
@@ -62,8 +64,7 @@ class DeliveryStore:
     def commit(self, entries: DataFrame, make_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``entries``, and the rows that ``make_rows`` makes of the current ones among them."""
         with self._versions.draft() as folder:
-            entries.select(*self._register_schema.names).write.parquet(f"{folder}/register")
-            self._write_rows(make_rows(self._entries([folder]).where(IS_CURRENT)), folder)
+            self._write(entries, make_rows, folder)
         if due := self._versions.due_for_folding(self.FOLD_AT):
             self._fold(due)
 
@@ -76,10 +77,22 @@ class DeliveryStore:
         return read_folders(self._spark, self._register_schema, [f"{folder}/register" for folder in folders])
 
     def _current_rows(self, versions: list[Version]) -> DataFrame:
-        replaced = self.entries().where("state = 'replaced'").select(self._key)
+        lists = [f"{version.uri}/replaced" for version in versions]
+        replaced = read_folders(self._spark, self._register_schema[:1], lists)
         rows = read_partitioned(self._spark, self._schema, [f"{version.uri}/rows" for version in versions])
         return lookup(rows, replaced, self._key, "left_anti").select(*rows.columns)
 
+    def _write(self, entries: DataFrame, make_rows: Callable[[DataFrame], DataFrame], folder: str) -> None:
+        entries.select(*self._register_schema.names).write.parquet(f"{folder}/register")
+        entries = self._entries([folder])
+        # As a table of their own the few replaced ids have a known size, so reading need not shuffle any row.
+        replaced = entries.where("state = 'replaced'").select(self._key)
+        writes = [
+            partial(replaced.write.parquet, f"{folder}/replaced"),
+            lambda: self._write_rows(make_rows(entries.where(IS_CURRENT)), folder),
+        ]
+        run_concurrently(self._spark, writes)
+
     def _write_rows(self, rows: DataFrame, folder: str) -> None:
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
@@ -88,5 +101,5 @@ class DeliveryStore:
 
     def _fold(self, versions: list[Version]) -> None:
         with self._versions.draft(replaces_from=versions[0].number) as folder:
-            self._entries([version.uri for version in versions]).write.parquet(f"{folder}/register")
-            self._write_rows(self._current_rows(versions), folder)
+            entries = self._entries([version.uri for version in versions])
+            self._write(entries, lambda _current: self._current_rows(versions), folder)

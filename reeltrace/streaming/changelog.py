@@ -23,7 +23,11 @@ def advance(state: SortedRows, rows: DataFrame, key: str, order: str) -> DataFra
     return both.where("NOT new <=> old")
 
 
-def with_retractions(moves: DataFrame) -> DataFrame:
-    """The fields of each ``new`` row of ``advance`` with a ``delta`` of 1, and of each ``old`` one with -1."""
-    sides = moves.selectExpr("stack(2, new, 1L, old, -1L) AS (side, delta)")
+def with_retractions(moves: DataFrame, order: str) -> DataFrame:
+    """The fields of each ``new`` row of ``advance`` with a ``delta`` of 1, and of each ``old`` one with -1.
+
+    ``order`` is left out, and a row that differs in nothing else is no change.
+    """
+    changed = moves.select(*[F.col(side).dropFields(order).alias(side) for side in ("new", "old")])
+    sides = changed.where("NOT new <=> old").selectExpr("stack(2, new, 1L, old, -1L) AS (side, delta)")
     return sides.where("side IS NOT NULL").select("side.*", "delta")

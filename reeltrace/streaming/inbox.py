@@ -45,8 +45,8 @@ class Inbox:
     def poll(self, settled_for: timedelta = timedelta()) -> int:
         """Take in the files that are new or have changed, open no other, and return how many there were.
 
-        A file that has changed within ``settled_for`` may still be being copied, and waits for a later poll. A poll that
-        stops halfway is simply made again: the offset is saved last, and an archive is never loaded twice.
+        A file that has changed within ``settled_for`` may still be being copied, and waits for a later poll. A poll
+        that stops halfway is simply made again: the offset is saved last, and an archive is never loaded twice.
         """
         with scratch_scope(self._spark):
             listed = list_folder(self._spark, self._folder).where(f"endswith(file_path, '.unl') OR {_IS_ZIP}")

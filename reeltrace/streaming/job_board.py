@@ -53,7 +53,7 @@ class JobBoard:
         with self._versions.draft(replaces_from=folded[0].number if folded else None) as folder:
             moves = f"{folder}/state/jobs-new"
             write_sorted(advance(self._stored("jobs", live), rows, "job_key", "row_seq"), ["job_key"], moves)
-            changes = with_retractions(read_folders(self._spark, _SCHEMAS["jobs"], [moves]))
+            changes = with_retractions(read_folders(self._spark, _SCHEMAS["jobs"], [moves]), "row_seq")
             writes = [
                 lambda: self._adjusted(changes, self._stored("log", live)).write.parquet(f"{folder}/board"),
                 partial(write_sorted, _netted(changes), _GROUP, f"{folder}/state/log-new"),
