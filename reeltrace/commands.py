@@ -54,7 +54,12 @@ def pack_database_files(spark: SparkSession, server_list: str, day: date, output
 
 
 def pack_jdbc_databases(
-    spark: SparkSession, server_list: str, day: date, output: str, connections: int = 8, catalog_query: str | None = None
+    spark: SparkSession,
+    server_list: str,
+    day: date,
+    output: str,
+    connections: int = JdbcDatabase.connections,
+    catalog_query: str | None = None,
 ) -> DataFrame:
     """Turn the JDBC sources in a CSV list with the header ``server_id,client_name,url,schema`` into one ZIP each.
 

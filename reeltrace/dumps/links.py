@@ -22,6 +22,7 @@ MIN_UNIQUENESS = 0.95
 MIN_COVERAGE = 0.5
 
 _COLUMN = ["table_name", "column_name"]
+_FROM, _TO = ["from_table", "from_column"], ["to_table", "to_column"]
 
 
 def discover_links(
@@ -40,14 +41,11 @@ def discover_links(
 
     measures = ("count_if(value != '') AS distinct_values", "sum(if(value != '', files, 0)) / sum(rows) AS uniqueness")
     profiles = materialize(values.groupBy("column_no").agg(*map(F.expr, measures)).join(columns, "column_no"))
-    sources = profiles.selectExpr(
-        "column_no AS source", "table_name AS from_table", "column_name AS from_column", "distinct_values AS from_values"
-    )
-    keys = profiles.where(F.col("uniqueness") >= min_uniqueness).selectExpr(
-        "column_no AS key", "table_name AS to_table", "column_name AS to_column", "uniqueness AS key_uniqueness"
-    )
+    sources = profiles.select("column_no", *_COLUMN, "distinct_values").toDF("source", *_FROM, "from_values")
+    keys = profiles.select("column_no", *_COLUMN, "uniqueness").toDF("key", *_TO, "key_uniqueness")
+    keys = keys.where(F.col("key_uniqueness") >= min_uniqueness)
 
-    holders = values.where("value != ''").groupBy("value").agg(F.sort_array(F.collect_list("column_no")).alias("holders"))
+    holders = values.where("value != ''").groupBy("value").agg(F.expr("sort_array(collect_list(column_no)) AS holders"))
     sets = holders.where("size(holders) > 1").groupBy("holders").count()
     shared = (
         lookup(sets.withColumn("key", F.explode("holders")), keys, "key", "inner")
@@ -56,9 +54,8 @@ def discover_links(
         .agg(F.sum("count").alias("shared_values"))
     )
     links = shared.join(sources, "source").withColumn("coverage", F.col("shared_values") / F.col("from_values"))
-    return links.where((F.col("from_table") != F.col("to_table")) & (F.col("coverage") >= min_coverage)).select(
-        "from_table", "from_column", "to_table", "to_column", "from_values", "shared_values", "coverage", "key_uniqueness"
-    )
+    links = links.where((F.col("from_table") != F.col("to_table")) & (F.col("coverage") >= min_coverage))
+    return links.select(*_FROM, *_TO, "from_values", "shared_values", "coverage", "key_uniqueness")
 
 
 def link_discovery(
@@ -69,7 +66,7 @@ def link_discovery(
 
 
 def _count_values(files: DumpFiles, declared: DataFrame) -> DataFrame:
-    """For each ``column_no`` and ``value``, the ``files`` and ``rows`` that hold it. A missing value counts as empty."""
+    """For each ``column_no`` and ``value``, the ``files`` and ``rows`` that hold it. A missing value is empty."""
     places = "collect_list(struct(column_no, field_position)) AS places"
     layouts = materialize(declared.groupBy("file_path").agg(F.min("number").alias("file_no"), F.expr(places)))
     lines = read_lines(files.transform(partial(lookup, table=layouts, on="file_path", how="inner")))

@@ -50,7 +50,7 @@ def dump_changelog(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _changes(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each row stands as the new side of its own snapshot and as the old side of the next, so one shuffle pairs them."""
+    """Each row is the new side of its own snapshot and the old side of the next, so one shuffle pairs them."""
     own_id, *compared = rows.drop(*ORIGIN_COLUMNS).columns
     record = F.struct("row_seq", own_id, *compared).alias("record")
     keyed = computed_once(rows.select(*_SNAPSHOT, normalize_key(own_id).alias("record_key"), record), "record_key")
@@ -67,7 +67,8 @@ def _changes(rows: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(new.alias("new"), old.alias("old"))
     )
     kind = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
-    changed = F.array_compact(F.array(*[F.when((kind == "update") & _differs(name), name) for name in sorted(compared)]))
+    differing = [F.when((kind == "update") & _differs(name), name) for name in sorted(compared)]
+    changed = F.array_compact(F.array(*differing))
     judged = paired.withColumns({"change_kind": kind, "changed_columns": changed, "record": F.coalesce("new", "old")})
     changes = computed_once(judged, "changed_columns").where("change_kind != 'update' OR size(changed_columns) > 0")
     return changes.select(*LOG_COLUMNS[:-1], "record.*")

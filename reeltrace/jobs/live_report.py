@@ -96,8 +96,8 @@ class LiveReport:
         last_reported = ("max_by(reported, changed_in) AS old", "min(added_in) AS added_in")
         files = _combine_files(stack([touched, earlier.matching(touched.select("file_key"))]), *last_reported)
         # A match counts only if it is that of the file's first row, which may have arrived after later ones.
-        files = files.where("row_seq IS NOT NULL").selectExpr("*", "if(match.earliness = ~row_seq, match, NULL) AS task")
-        audited = files.withColumns(
+        files = files.selectExpr("*", "if(match.earliness = ~row_seq, match, NULL) AS task")
+        audited = files.where("row_seq IS NOT NULL").withColumns(
             {
                 "duration_seconds": timecode_seconds("task.duration_tc"),
                 "status": recording_status("task", "task.job_status"),

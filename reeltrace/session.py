@@ -27,7 +27,7 @@ _ON_ONE_MACHINE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-# What the library sets where it starts the session itself. An increment is many short queries, whose fixed costs add up.
+# What the library sets where it starts the session itself. The fixed costs of many short queries add up.
 OWN_SESSION = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

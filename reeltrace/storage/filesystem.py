@@ -45,7 +45,8 @@ class Folder:
     def task_uri(self) -> str:
         """``uri``, for a folder that Python tasks will open. They use Arrow's file systems, not the session's."""
         if self.uri.partition(":")[0] not in TASK_SCHEMES:
-            raise ConfigurationError(f"tasks cannot open {self.uri}; they support the schemes {', '.join(TASK_SCHEMES)}")
+            supported = ", ".join(TASK_SCHEMES)
+            raise ConfigurationError(f"tasks cannot open {self.uri}; they support the schemes {supported}")
         return self.uri
 
     def _child(self, name: str):

@@ -30,7 +30,7 @@ _MAX_RANGES = 32
 
 
 def write_sorted(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write ``rows`` to the new ``folder`` for lookups by ``keys``, with the column ``KEY_HASH`` and with no shuffle."""
+    """Write ``rows`` to the new ``folder`` for lookups by ``keys``, with the column ``KEY_HASH`` and no shuffle."""
     layout = {
         "parquet.block.row.count.limit": GROUP_ROWS,
         f"parquet.enable.dictionary#{KEY_HASH}": False,

@@ -130,8 +130,8 @@ def test_replaced_and_misnamed_archives_are_verified_and_never_stored(spark, tmp
     ]
     with scratch_scope(spark):
         archive_unpack(spark, write_tables(tmp_path / "data", {"dump_archives": archives}), output)
-        folders = (local(scratch_folder(spark, "any")).parent, Path(output))
-        written = [row for folder in folders for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+        files = [*local(scratch_folder(spark, "any")).parent.rglob("*.parquet"), *Path(output).rglob("*.parquet")]
+        written = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert [row["file_bytes"] for row in written if "file_bytes" in row] == [b"current"]
     register = ArchiveStore(spark, output).register().select("state", "entry_count")
     assert_same_rows(register, [("replaced", 1), ("current", 1), ("misnamed", 1)])

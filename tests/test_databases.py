@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, local, plan_of, read_rows, write_tab
 
 DAY = date(2025, 4, 21)
 IDS = ("file_id", "location_id", "job_id", "task_id")
+LARGE_TABLES = ("Sparse", "Keyed", "Masked")
 
 DERBY_CATALOG = """
     SELECT t.TABLENAME, c.COLUMNNUMBER, c.COLUMNNAME, CAST(c.COLUMNDATATYPE AS VARCHAR(128)) AS kind, 0 AS size
@@ -130,7 +131,7 @@ def test_jdbc_tables_are_split_and_ordered_by_their_primary_keys(spark, tmp_path
     guids = sorted(str(uuid.UUID(int=random.Random(number).getrandbits(128))) for number in range(40))
     tables = {
         '"Jobs" ("Id" VARCHAR(36) PRIMARY KEY)': [f"'{guid}'" for guid in guids],
-        '"Parts" ("No" INT, "Of" BIGINT, PRIMARY KEY ("Of", "No"))': [f"{at % 2}, {3 ** (at // 2)}" for at in range(40)],
+        '"Parts" ("No" INT, "Of" INT, PRIMARY KEY ("Of", "No"))': [f"{at % 2}, {3 ** (at // 2)}" for at in range(40)],
         '"Names" ("Name" VARCHAR(9) PRIMARY KEY)': ["'a'", "'b''c'", "'d'", "'é'"],
         '"Notes" ("Note" VARCHAR(9))': ["NULL", "'a'", "'a'", "'b'"],
     }
@@ -201,7 +202,7 @@ def large_database(count: int) -> bytes:
     )
 
 
-@pytest.mark.parametrize("name", ["Sparse", "Keyed", "Masked"])
+@pytest.mark.parametrize("name", LARGE_TABLES)
 def test_key_ranges_are_even_and_cost_does_not_grow_with_their_place(name):
     with closing(sqlite3.connect(":memory:")) as connection:
         connection.deserialize(large_database(4000))
@@ -233,7 +234,7 @@ def test_large_database_in_a_table_is_copied_once_and_never_shuffled(spark, tmp_
 
     read = read_databases(databases, share_bytes=30_000).rows.groupBy("server_id", "table_name")
     in_order = read.agg(F.expr("sort_array(collect_list(struct(row_seq, int(fields[0]) AS n))).n"))
-    expected = [(server, name, list(range(2000 << server))) for server in (0, 1) for name in ("Sparse", "Keyed", "Masked")]
+    expected = [(server, name, list(range(2000 << server))) for server in (0, 1) for name in LARGE_TABLES]
     assert_same_rows(in_order, [*expected, (2, "Small", [0])])
 
 
@@ -247,8 +248,9 @@ def test_extract_lists_the_checksums_of_its_files_and_writes_none_for_a_failed_t
         "server_databases": [{"server_id": 1, "db_bytes": database(script)}, {"server_id": 2}],
         "capture_servers": [{"server_id": 1, "client_name": "a/b\x7f"}],
     }
+    columns = ["  Live bit,", "  Rate ,"]
     files = {
-        "tables/Rates.txt": ["{ SCHEMA AUTOMATICO PARA: Rates }", "create table Rates (", "  Live bit,", "  Rate ,", ");"],
+        "tables/Rates.txt": ["{ SCHEMA AUTOMATICO PARA: Rates }", "create table Rates (", *columns, ");"],
         "unl/Rates.unl": ["False|2.0|", "True|0.0001|", "2|1e-05|", "1 ?|1e+16|", "|3|"],
     }
     files = {name: "\r\n".join([*lines, ""]).encode("utf-8-sig") for name, lines in files.items()}

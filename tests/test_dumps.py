@@ -169,7 +169,8 @@ def test_shifted_id_shows_as_one_missed_and_one_spurious_recording(spark):
 
 
 def test_links_follow_from_values_that_are_unique_within_each_dump(spark):
-    schemas = {"tables/Jobs.txt": schema_text("Id int", "Kind int"), "tables/Tasks.txt": schema_text("Of int", "Of bit")}
+    schemas = {"tables/Jobs.txt": schema_text("Id int", "Kind int")}
+    schemas["tables/Tasks.txt"] = schema_text("Of int", "Of bit")
     dumps = {
         "one": schemas | {"unl/Jobs.unl": "a|a|\nB|a|\nc|a|a|", "unl/Tasks.unl": " A|x|\na|y|\nNULL|\nz|"},
         "two": schemas | {"unl/Jobs.unl": "b|a|\nd|a|", "unl/Undeclared.unl": "a|"},

@@ -32,7 +32,8 @@ def test_second_poll_opens_only_the_new_files(spark, odd_data, tmp_path, output)
             spoil_unseen(file)
 
     taken, table = Inbox(spark, str(folder), output), write_tables(tmp_path / "table", {"dump_files": rows})
-    assert_same_rows(taken.files().select("file_path", "offset"), [(row["file_path"], 1 + at % 2) for at, row in enumerate(rows)])
+    offsets = [(row["file_path"], 1 + at % 2) for at, row in enumerate(rows)]
+    assert_same_rows(taken.files().select("file_path", "offset"), offsets)
     expected = sql_rows(table, "dump_load", "file_path, line_no, table_name, file_id, job_id")
     loaded = taken.loose().staged.where("destination != 'quarantine'")
     assert_same_rows(loaded.select("file_path", "line_no", "destination", "file_id", "job_id"), expected)

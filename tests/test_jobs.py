@@ -23,7 +23,7 @@ from reeltrace.sources.tables import RECORD_TABLES, Fleet
 from reeltrace.storage import skipping
 from reeltrace.storage.skipping import SortedRows
 from reeltrace.storage.versions import read_published
-from tests.support import Stop, assert_same_rows, read_rows, sheet_rows, sql_rows, stop, write_tables
+from tests.support import Stop, assert_same_rows, measured, read_rows, sheet_rows, sql_rows, stop, write_tables
 
 ONE_FILE = [{"row_seq": 5, "file_id": "F", "file_name": "Jornal.mxf"}]
 ONE_LOCATION = [{"row_seq": 5, "file_id": "f", "location_path": "a.mxf"}]

@@ -198,7 +198,7 @@ def test_repeated_tasks_count_once_and_no_path_leaves_the_target(tmp_path):
     attempts = [task("a/b.unl", 0, 2, None, "a", "b"), last, task("../../c.unl", 0, 1, "c")]
     assert not (tmp_path / "files").exists()
     writer.commit(attempts)
-    assert {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.unl")} == {"files/a/b.unl": "abc"}
+    assert {path: path.read_text() for path in tmp_path.rglob("*.unl")} == {tmp_path / "files/a/b.unl": "abc"}
     receipts = pq.read_table(tmp_path / "receipts").to_pylist()
     assert_same_rows(
         [(row["path"], row["pieces"], bool(row["error"])) for row in receipts],

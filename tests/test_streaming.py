@@ -165,7 +165,11 @@ def test_board_follows_the_jobs_that_join_and_leave_its_groups(spark, tmp_path,
             [("Running", 3, -1), (None, 4, 1)],
             [("Running", 3, 2), (None, 1, 4)],
         ),
-        ([(5, "b", "Running", 8), (8, "a", "Running", 1), (9, None, "Failed", 1)], [], [("Running", 3, 2), (None, 1, 4)]),
+        (
+            [(5, "b", "Running", 8), (8, "a", "Running", 1), (9, None, "Failed", 1)],
+            [],
+            [("Running", 3, 2), (None, 1, 4)],
+        ),
         ([(10, "b", "Done", 5)], [(None, 4, -1), ("Done", 5, 1)], [("Running", 3, 2), ("Done", 1, 5)]),
         ([(11, "d", "Done", 5)], [("Running", 2, -1), ("Done", 5, 1)], [("Running", 2, 1), ("Done", 2, 5)]),
         (
