@@ -11,17 +11,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.llm.corpus import join_side
+from reeltrace.errors import MissingInputError
+from reeltrace.functions.base import any_of
+from reeltrace.llm.corpus import constant, join_side
 from reeltrace.operators.joins import lookup, null_safe_lookup
-from reeltrace.operators.rows import no_rows
 from reeltrace.session import prefer, tune
-from reeltrace.storage.filesystem import Folder
 from reeltrace.storage.scratch import materialize, scratch_folder, scratch_scope
-from reeltrace.storage.versions import Versions
+from reeltrace.storage.versions import Version, Versions, read_folders
 from reeltrace.streaming.feeds import FILES_PER_INCREMENT, run_stream
 
 _DOCUMENTS = "doc_id long, text string"
 _LEDGER = "doc_id long, locator struct<file: string, row: long>, digest string, first_id long, variant string"
+_FOLD_AT = 4
+
+# However many texts an increment has to fetch, the scan is told of them in at most so many file slots and id ranges.
+_FILE_SLOTS = 65_536
+_ID_RANGES = 64
 
 # However many partitions an executor serves, their state stores share one block of memory and reserve no disk ahead.
 _BOUNDED_STATE = {
@@ -72,10 +77,7 @@ class DuplicateLedger:
 
         ``variant`` is null unless the text differs from that first document's after all; then it is the text.
         """
-        folder = Folder(self.spark, f"{self.output}/ledger")
-        increments = [Versions(self.spark, f"{folder.uri}/{name}").live() for name in folder.glob("*")]
-        written = [live[-1].uri for live in increments if live]
-        return self.spark.read.schema(_LEDGER).parquet(*written) if written else no_rows(self.spark, _LEDGER)
+        return _entries(self.spark, self._segments().live())
 
     def groups(self) -> DataFrame:
         """Each document with its ``digest``, the ``group_size`` of its text, and the least id in it as ``keep_id``.
@@ -108,34 +110,51 @@ class DuplicateLedger:
             "doc_id", "keeper.doc_id AS keep_id", "group_size", "locator = keeper.locator AS kept", "digest", "locator"
         )
 
+    def _segments(self) -> Versions:
+        return Versions(self.spark, f"{self.output}/ledger")
+
     def _record(self, changes: DataFrame, increment: int) -> None:
-        """Write one increment of the ledger. A repeat after a stop takes the place of the first attempt."""
-        spark = changes.sparkSession
+        """Add one increment to the ledger, folding in the small segments before it. A repeat adds nothing."""
+        spark, segments = changes.sparkSession, self._segments()
+        recorded = max((segment.number for segment in segments.live()), default=0)
+        if recorded < increment:
+            raise MissingInputError(f"the ledger in {self.output} lacks earlier increments; start on a new output")
         with scratch_scope(spark):
+            # The state is saved only when its changes are read, so a repeat has to read them too.
             changes = materialize(changes)
+            if recorded > increment:
+                return
             firsts = changes.where("first IS NOT NULL").selectExpr(
                 "digest", "first.doc_id AS first_id", "first.locator AS first_locator"
             )
             arrivals = materialize(lookup(changes.where("first IS NULL").drop("first"), firsts, "digest"))
             collisions = self._collisions(arrivals.where("locator != first_locator"))
             entries = arrivals.join(join_side(collisions), "locator", "left")
-            with Versions(spark, f"{self.output}/ledger/{increment}").replacement() as folder:
-                entries.select("doc_id", "locator", "digest", "first_id", "variant").write.parquet(folder)
+            due = segments.due_for_folding(_FOLD_AT)
+            with segments.draft(replaces_from=due[0].number if due else None) as folder:
+                _entries(spark, due).unionByName(entries.drop("first_locator")).write.parquet(folder)
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The ``locator`` of each hit whose text is not the one that the state points to, with it as ``variant``."""
-        wanted = join_side(hits.selectExpr("explode(array(locator, first_locator)) AS locator").distinct())
-        # These are at most the names that the stream's own file log holds. Other files are not opened.
-        names = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        files = hits.sparkSession.read.schema(_DOCUMENTS).parquet(self.source)
-        files = files.where(F.col("_metadata.file_path").isin(names))
-        texts = materialize(_located(files).join(wanted, "locator", "left_semi"))
+        wanted = hits.selectExpr("stack(2, doc_id, locator, first_id, first_locator) AS (doc_id, locator)")
+        texts = materialize(fetch_texts(self.source, wanted))
         originals = texts.selectExpr("locator AS first_locator", "text AS original")
         compared = lookup(hits.join(texts, "locator", "left"), originals, "first_locator")
         differs = "coalesce(text != original, raise_error('a file that arrived earlier has changed or gone'))"
         return compared.where(differs).selectExpr("locator", "text AS variant")
 
 
+def fetch_texts(source: str, wanted: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``locator`` and normalised ``text`` of the rows of ``source`` in ``wanted(doc_id, locator)``.
+
+    A file is opened only if its name hashes to the slot of a wanted one. Within it, Parquet passes over the row groups
+    and pages whose ids lie outside the wanted ranges, which spares most where files are written in order of id.
+    """
+    wanted = join_side(wanted.select("doc_id", "locator").distinct())
+    files = wanted.sparkSession.read.schema(_DOCUMENTS).parquet(source)
+    return _located(files.where(_may_be_among(wanted))).join(wanted.select("locator"), "locator", "left_semi")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document with the size of its group of equal texts, and the one of them that stays."""
     # The braces make the path a pattern, which a stream accepts for a single file as well as for a folder.
@@ -144,6 +163,26 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, output: str | Non
     return ledger.groups().withColumnRenamed("digest", "text_sha256")
 
 
+def _entries(spark: SparkSession, segments: list[Version]) -> DataFrame:
+    return read_folders(spark, _LEDGER, [segment.uri for segment in segments])
+
+
+def _may_be_among(wanted: DataFrame) -> Column:
+    """A condition of bounded size that a scan can apply, and that every ``wanted`` row meets."""
+
+    def slot(file: str) -> Column:
+        return F.pmod(F.xxhash64(file), F.lit(_FILE_SLOTS))
+
+    doc_id = F.col("doc_id")
+    quantiles = F.approx_percentile(doc_id, [number / _ID_RANGES for number in range(1, _ID_RANGES)])
+    slots, cuts = wanted.agg(F.collect_set(slot("locator.file")), quantiles).first()
+    number = F.size(F.filter(constant(cuts or [], "array<long>"), lambda cut: cut < doc_id))
+    ranges = wanted.groupBy(doc_id.isNull(), number).agg(F.min(doc_id), F.max(doc_id)).take(_ID_RANGES + 1)
+    in_range = [doc_id.isNull() if unnamed else doc_id.between(low, high) for unnamed, _, low, high in ranges]
+    in_file = F.array_contains(constant(slots, "array<long>"), slot("_metadata.file_path"))
+    return in_file & any_of([F.lit(False), *in_range])
+
+
 def _locator(files: DataFrame) -> Column:
     origin = files.metadataColumn("_metadata")
     return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))

@@ -1,13 +1,19 @@
 """Streaming deduplication across increments, restarts and colliding digests."""
 
+import hashlib
+import random
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reeltrace.llm.exact_duplicates import DuplicateLedger, sha256
+from reeltrace.llm.exact_duplicates import DuplicateLedger, fetch_texts, sha256
+from reeltrace.storage.versions import Versions
 from tests.llm.corpora import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 LONG = "word " * 400_000
 
@@ -53,3 +59,37 @@ def test_empty_table(spark, tmp_path, output):
     ledger.update()
     assert ledger.groups().isEmpty()
     assert ledger.kept_documents().isEmpty()
+
+
+def test_increments_fold_and_give_the_groups_of_a_dictionary(spark, tmp_path, output):
+    dice, source = random.Random(0), str(tmp_path / "arrivals")
+    docs = [(dice.randint(-(2**63), 2**63 - 1), "".join(dice.choices("ab \t\n", k=6))) for _ in range(1000)]
+    frame(spark, docs).repartition(5).write.parquet(source)
+    ledger = DuplicateLedger(spark, source, output)
+    ledger.update(files_per_increment=1)
+
+    groups = defaultdict(list)
+    for doc, text in docs:
+        groups[hashlib.sha256(re.sub(r"\s+", " ", text).encode()).hexdigest()].append(doc)
+    expected = [(doc, min(ids), len(ids), doc == min(ids), digest) for digest, ids in groups.items() for doc in ids]
+    assert_same_rows(ledger.groups(), expected)
+    assert [segment.number for segment in Versions(spark, f"{output}/ledger").live()] == [5]
+
+
+def test_fetching_a_text_reads_only_its_page(spark, tmp_path):
+    source = str(tmp_path / "arrivals")
+    docs = spark.range(0, 200_000, numPartitions=4).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs.write.option("parquet.page.row.count.limit", 1000).parquet(source)
+    locator = "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator"
+    wanted = spark.read.parquet(source).selectExpr("doc_id", locator).where("doc_id IN (7, 45678, 123456)")
+    texts = fetch_texts(source, wanted)
+    assert measured(texts, "Scan", "numOutputRows") <= 3 * 1000 + 3
+    assert sorted(row.text for row in texts.collect()) == ["text 123456", "text 45678", "text 7"]
+
+
+def test_ledger_that_is_behind_its_stream_is_refused(spark, tmp_path, output, monkeypatch):
+    source = str(tmp_path / "arrivals")
+    frame(spark, [(1, "a"), (2, "a")]).repartitionByRange(2, "doc_id").write.parquet(source)
+    monkeypatch.setattr(Versions, "live", lambda _: [])
+    with pytest.raises(StreamingQueryException, match="lacks earlier increments"):
+        DuplicateLedger(spark, source, output).update(files_per_increment=1)
