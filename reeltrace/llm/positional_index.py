@@ -2,7 +2,8 @@
 
 The index is a Parquet table with one row of positions per term and *segment*, a few megabytes of whole documents. So
 the commonest word is spread as evenly as the corpus, building needs no shuffle, and a phrase is settled within one
-segment. The row of the empty term holds where the segment's documents start, and their ids.
+segment. The row of the empty term holds where the segment's documents start, and their ids. A segment's terms are
+stored in order and in small pages, so a search for a few of them reads about a page per term and segment.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.functions.base import any_of
 from reeltrace.llm.batches import bounds_of, owners_of, ranges, regrouped, runs, split_words, word_bytes
 from reeltrace.llm.corpus import ascii_lower, join_side
 from reeltrace.operators.joins import lookup
@@ -33,8 +35,15 @@ _DOCUMENT_TERM = ""
 _IN_WORD = word_bytes(WORD)
 _STARTS_PER_STEP = 1_000_000
 
-# Ascending positions shrink most under Parquet's delta encoding.
-_WRITE_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Beyond this many terms, naming them to the scan costs more than the pages that it could still pass over.
+_MAX_PUSHED_TERMS = 64
+
+# Sorted terms and ascending positions shrink most under Parquet's delta encodings.
+_WRITE_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.row.count.limit": "1000",
+}
 
 
 def terms_of(text: Column) -> Column:
@@ -91,7 +100,7 @@ def find_phrases(
         )
     )
     needed = candidates.select(F.explode(F.array_append("terms", _DOCUMENT_TERM)).alias("term"))
-    postings = _postings_of(index, needed).join(join_side(candidates.select("segment", "block").distinct()), "segment")
+    postings = postings_of(index, needed).join(join_side(candidates.select("segment", "block").distinct()), "segment")
 
     def search(lists: pa.Table, wanted: pa.Table) -> pa.Table:
         return _search_segment(lists, wanted, slop)
@@ -100,14 +109,18 @@ def find_phrases(
     return grouped.applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
 
 
-def _postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
-    return index.join(join_side(terms.distinct()), "term", "left_semi")
+def postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``index`` for ``terms(term)``. A few terms are named to the scan, which reads only their pages."""
+    wanted = join_side(terms.distinct())
+    if len(few := wanted.take(_MAX_PUSHED_TERMS + 1)) <= _MAX_PUSHED_TERMS:
+        index = index.where(any_of([F.lit(False), *(F.col("term") == row.term for row in few)]))
+    return index.join(wanted, "term", "left_semi")
 
 
 def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """The phrases whose terms all occur, with ``terms`` and their ``offsets`` ordered by corpus frequency."""
     words = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    counts = _postings_of(index, words.select("term")).groupBy("term").agg(F.sum("frequency").alias("frequency"))
+    counts = postings_of(index, words.select("term")).groupBy("term").agg(F.sum("frequency").alias("frequency"))
     return (
         lookup(words, counts, "term", "inner")
         .groupBy("phrase_id", "length")
@@ -126,7 +139,7 @@ def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _segments_lining_up(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
     """Each probe with the segments where its ``partner`` follows its ``term`` at ``distance``, give or take slop."""
-    rare = _postings_of(index, probes.select(F.explode(F.array("term", "partner")).alias("term")))
+    rare = postings_of(index, probes.select(F.explode(F.array("term", "partner")).alias("term")))
     rare = materialize(rare.select("segment", "term", "positions"))
     partners = rare.selectExpr("segment", "term AS partner", "positions AS found")
     expected = f"flatten(transform(positions, at -> sequence(at + distance - {slop}, at + distance + {slop})))"
@@ -142,19 +155,21 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     first_segment = TaskContext.get().partitionId() << 32
     for segment, docs in enumerate(regrouped(batches, segment_bytes, SEGMENT_DOCUMENTS), first_segment):
         vocabulary, codes, bounds = split_words(docs["text"], _IN_WORD)
+        order = pc.sort_indices(vocabulary).to_numpy()
+        codes = np.argsort(order)[codes]
         positions = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-        sizes = np.append(np.bincount(codes), len(bounds))
+        sizes = np.append(len(bounds), np.bincount(codes))
         doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"])
-        terms = vocabulary.cast(pa.binary()).view(pa.string())
+        terms = vocabulary.take(order).cast(pa.binary()).view(pa.string())
         yield pa.record_batch(
             {
                 "segment": np.full(len(sizes), segment),
-                "term": pa.concat_arrays([terms, pa.array([_DOCUMENT_TERM])]),
+                "term": pa.concat_arrays([pa.array([_DOCUMENT_TERM]), terms]),
                 "frequency": sizes.astype(np.int32),
                 "positions": pa.ListArray.from_arrays(
-                    bounds_of(sizes).astype(np.int32), np.append(positions, bounds).astype(np.int32)
+                    bounds_of(sizes).astype(np.int32), np.append(bounds, positions).astype(np.int32)
                 ),
-                "doc_ids": pa.concat_arrays([pa.nulls(len(terms), doc_ids.type), doc_ids]),
+                "doc_ids": pa.concat_arrays([doc_ids, pa.nulls(len(terms), doc_ids.type)]),
             }
         )
 

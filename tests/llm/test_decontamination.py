@@ -6,9 +6,9 @@ import pytest
 
 from reeltrace.llm import corpus
 from reeltrace.llm.decontamination import find_contamination
-from reeltrace.llm.positional_index import build_index, find_phrases, read_index
+from reeltrace.llm.positional_index import build_index, find_phrases, postings_of, read_index
 from tests.llm.corpora import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 BENCHMARK = "item_id long, text string"
 ITEM = [f"q{number}" for number in range(15)]
@@ -40,6 +40,16 @@ def test_stored_index_finds_what_a_scan_finds(spark, output, monkeypatch, slop,
     assert_same_rows(found.select("phrase_id", "doc_id", "start", "end"), expected)
 
 
+def test_one_phrase_reads_a_small_part_of_the_index(spark):
+    text = "array_join(transform(sequence(0, 99), at -> concat('é', (id * 100 + at) * 7919 % 200000)), ' ') AS text"
+    index = build_index(spark.range(0, 8000, numPartitions=4).selectExpr("id AS doc_id", text))
+    terms = [f"é{at * 7919}" for at in (3, 4, 5)]
+    scanned = measured(postings_of(index, frame(spark, zip(terms), "term string")), "Scan", "numOutputRows")
+    assert scanned < 0.02 * index.count()
+    found = find_phrases(index, frame(spark, [(0, terms)], "phrase_id long, terms array<string>"))
+    assert_same_rows(found.select("doc_id", "start", "end"), [(doc, 3, 6) for doc in range(0, 8000, 2000)])
+
+
 def test_rule_on_odd_rows(spark):
     window = " ".join(ITEM[:13])
     benchmark = [(9, " ".join(ITEM)), (10, window), (10, window), (2, "Éa, B"), (None, "unnamed"), (3, None), (4, "?!")]
