@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reeltrace.llm.batches import pieces, scramble
 from reeltrace.llm.corpus import join_side, one_row_per_id, only_result, read_table, without_documents
 from reeltrace.llm.setsketch import REGISTER_TYPE, REGISTERS, JointEstimate, band_width, sketch
-from reeltrace.llm.shingles import hashed_shingles, numbered_shingles
+from reeltrace.llm.shingles import hashed_shingles, have_equal_shingles, numbered_shingles
 from reeltrace.operators.components import connected_components
 from reeltrace.operators.joins import lookup
 from reeltrace.operators.rows import first_per_key, spread
@@ -83,7 +83,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id long, weight long, n_shingles long, digest binary, registers binary"
     sketches = materialize(docs.mapInArrow(partial(_sketch_texts, similarity.shingle_words), schema))
     linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct_sets = materialize(first_per_key(sketches.where(linkable), "digest", "doc_id"))
+    confirmed = _with_confirmed_digests(sketches.where(linkable), docs, similarity.shingle_words)
+    distinct_sets = materialize(first_per_key(confirmed, "digest", "doc_id"))
 
     candidates = _with_pivots(_sharing_buckets(distinct_sets, similarity))
     candidates = materialize(_in_cells(candidates, ["pivot"], similarity.cell_bytes))
@@ -102,13 +103,33 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     least = lookup(groups, groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
     by_set = distinct_sets.join(least, "doc_id", "left").selectExpr("digest", "coalesce(least, doc_id) AS component_id")
-    linked = lookup(sketches.where(linkable), by_set, "digest")
+    linked = lookup(confirmed, by_set, "digest")
     alone = sketches.where(~linkable).withColumn("component_id", F.col("doc_id"))
     return linked.unionByName(alone).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
 
 
+def _with_confirmed_digests(sketches: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``sketches`` in which only equal sets share a digest. Each document is compared once, with the first of its own.
+
+    One that differs after all gets a digest to itself, and finds its links through the buckets like any other.
+    """
+
+    def same_sets(texts: pa.Array, originals: pa.Array) -> pa.Array:
+        return pa.array(have_equal_shingles(texts, originals, shingle_words))
+
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = lookup(sketches.select("doc_id", "digest"), firsts.where("copies > 1"), "digest", "inner")
+    texts = materialize(docs.join(join_side(copies.select("doc_id", "first_id")), "doc_id"))
+    originals = texts.where("doc_id = first_id").selectExpr("first_id", "text AS original")
+    reworded = lookup(texts, originals, "first_id").where("text != original")
+    same = F.arrow_udf(same_sets, "boolean")("text", "original")
+    impostors = materialize(reworded.select("doc_id", same.alias("same"))).where("NOT same")
+    own = F.when(~F.col("same"), F.concat("digest", F.expr("binary(string(doc_id))"))).otherwise(F.col("digest"))
+    return sketches.join(join_side(impostors), "doc_id", "left").withColumn("digest", own).drop("same")
+
+
 def _sharing_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share ``buckets`` with others. ``standing`` orders them by the sizes of those buckets."""
     size = similarity.band_width * REGISTER_TYPE.itemsize

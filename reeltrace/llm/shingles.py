@@ -55,6 +55,13 @@ def numbered_shingles(texts: pa.Array, width: int) -> Sets:
     return _distinct(numbers, counts)
 
 
+def have_equal_shingles(texts: pa.Array, others: pa.Array, width: int) -> np.ndarray:
+    """Whether each of ``texts`` has exactly the shingles of the text beside it in ``others``."""
+    sets = numbered_shingles(pa.concat_arrays([texts, others]), width)
+    each = np.split(sets.elements, sets.bounds[1:-1])
+    return np.fromiter(map(np.array_equal, each[: len(texts)], each[len(texts) :]), bool, len(texts))
+
+
 def _shingle_counts(words: Words, width: int) -> np.ndarray:
     lengths = np.diff(words.bounds)
     return np.maximum(lengths - width + 1, np.minimum(lengths, 1))

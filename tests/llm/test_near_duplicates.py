@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reeltrace.llm import near_duplicates
@@ -84,6 +85,19 @@ def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
     assert sum(seats) < 2000
 
 
+def test_colliding_digests_link_nothing_and_lose_no_link(spark, monkeypatch):
+    sketch_texts = near_duplicates._sketch_texts
+
+    def colliding(*arguments):
+        for batch in sketch_texts(*arguments):
+            yield batch.set_column(batch.schema.get_field_index("digest"), "digest", pa.repeat(b"same", len(batch)))
+
+    monkeypatch.setattr(near_duplicates, "_sketch_texts", colliding)
+    texts = ["a b a", "a b a", "B  a b", "c d", "c d", "e f g h i", "e f g h i j", "a b"]
+    found = find_near_duplicates(frame(spark, enumerate(texts)), Similarity(shingle_words=2))
+    assert_same_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 0, 3, 3, 5, 5, 7]))
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
     docs = [
