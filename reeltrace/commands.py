@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.dumps import archives, audit, checks, coverage, discovery, lines, links, loading, restore, schemas
+from reeltrace.errors import ConfigurationError
 from reeltrace.extract import databases, end_to_end, reconciliation, snapshots
 from reeltrace.extract.lines import export_lines, export_losses
 from reeltrace.extract.store import SnapshotStore
@@ -60,16 +61,20 @@ def pack_jdbc_databases(
     output: str,
     connections: int = JdbcDatabase.connections,
     catalog_query: str | None = None,
+    split_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turn the JDBC sources in a CSV list with the header ``server_id,client_name,url,schema`` into one ZIP each.
 
-    A table with a primary key is read over several connections at once. A catalog query is needed only for databases
-    without an INFORMATION_SCHEMA.
+    A table is read over several connections at once if it has a primary key or an index, or if a split column is given
+    for it as ``TABLE=COLUMN``. A catalog query is needed only for databases without an INFORMATION_SCHEMA.
     """
+    splits = {table: column for table, _, column in (given.partition("=") for given in split_columns)}
+    if not all(splits.values()):
+        raise ConfigurationError("give each split column as TABLE=COLUMN")
     schema = "server_id bigint, client_name string, url string, schema string"
     listed = spark.read.csv(server_list, schema, header=True, mode="FAILFAST").fillna("", "schema")
     options = {"connections": connections, "catalog_query": catalog_query or JdbcDatabase.catalog_query}
-    sources = (JdbcDatabase(**row.asDict(), **options) for row in listed.toLocalIterator())
+    sources = (JdbcDatabase(**row.asDict(), **options, split_columns=splits) for row in listed.toLocalIterator())
     dumps = scratch_folder(spark, "dumps")
     while group := list(itertools.islice(sources, _SERVERS_PER_GROUP)):
         databases.extract_databases(spark, group, day, dumps)

@@ -1,4 +1,4 @@
-"""What Spark's JDBC source does not ask a database: a table's primary key, and where to cut its rows evenly."""
+"""What Spark's JDBC source does not ask a database: a table's key and indexes, and where to cut it evenly."""
 
 import logging
 import math
@@ -37,6 +37,17 @@ def primary_key(connection: JavaObject, schema: str, table: str) -> list[str]:
     return [columns[position] for position in sorted(columns)]
 
 
+def indexed_columns(connection: JavaObject, schema: str, table: str) -> list[str]:
+    """What each index of the table starts with, those of unique indexes first and otherwise by name."""
+    with closing(connection.getMetaData().getIndexInfo(None, schema or None, table, False, True)) as found:
+        entries = [
+            (found.getBoolean("NON_UNIQUE"), found.getString("COLUMN_NAME"))
+            for _ in iter(found.next, False)
+            if found.getInt("ORDINAL_POSITION") == 1 and found.getString("COLUMN_NAME")
+        ]
+    return [column for _, column in sorted(entries)]
+
+
 def even_bounds(connection: JavaObject, source: str, column: str, parts: int) -> list[str]:
     """Ascending SQL literals that cut ``source`` into up to ``parts`` ranges of ``column`` with equally many rows.
 

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltrace.commands import pack_jdbc_databases
+from reeltrace.errors import ConfigurationError
 from reeltrace.extract.databases import database_archives, database_extract, extract_databases, extract_embedded
 from reeltrace.extract.reconciliation import source_reconciliation
 from reeltrace.extract.store import SnapshotStore
@@ -159,6 +160,31 @@ def test_jdbc_tables_are_split_and_ordered_by_their_primary_keys(spark, tmp_path
     assert packed.read_text("utf-8-sig").split() == [f"{guid}|" for guid in guids]
 
 
+def test_jdbc_tables_without_a_key_are_split_along_an_index_or_a_given_column(spark, tmp_path, output):
+    url = f"jdbc:derby:memory:server_{uuid.uuid4().hex}"
+    spark.read.jdbc(f"{url};create=true", "SYSIBM.SYSDUMMY1")
+    rows = [(0, None), *((number % 3, number) for number in range(40))]
+    values = ", ".join(map(str, random.Random(0).sample(rows, len(rows)))).replace("None", "NULL")
+    with connect(spark, url, {}) as connection:
+        for table in ("Indexed", "Heap"):
+            connection.createStatement().execute(f'CREATE TABLE "{table}" ("Kind" INT, "No" INT)')
+            connection.createStatement().execute(f'INSERT INTO "{table}" VALUES {values}')
+        connection.createStatement().execute('CREATE INDEX by_kind ON "Indexed" ("Kind")')
+        connection.createStatement().execute('CREATE UNIQUE INDEX by_number ON "Indexed" ("No", "Kind")')
+
+    for connections in (1, 4):
+        table = JdbcDatabase(1, "server", url, connections=connections).rows(spark, "Indexed")
+        assert table.select(F.spark_partition_id()).distinct().count() == connections
+        assert table.collect() == rows
+
+    (listed := tmp_path / "servers.csv").write_text(f"server_id,client_name,url,schema\n1,server,{url},")
+    with pytest.raises(ConfigurationError, match="TABLE=COLUMN"):
+        pack_jdbc_databases(spark, str(listed), DAY, output, split_columns=("No",))
+    pack_jdbc_databases(spark, str(listed), DAY, output, 4, DERBY_CATALOG, split_columns=("Heap=No",))
+    with zipfile.ZipFile(f"{output}/server-{DAY}.zip") as packed:
+        assert packed.read("unl/Heap.unl") == packed.read("unl/Indexed.unl")
+
+
 def test_default_catalog_query_keeps_schemas_apart():
     with duckdb.connect() as connection:
         connection.execute("CREATE SCHEMA old; CREATE TABLE Jobs (Id int); CREATE TABLE old.Jobs (Code text)")
