@@ -9,8 +9,8 @@ which of its groups belong together:
 2. A bucket is settled if it lies in one tile or one group. In the others, each document outside the leading group meets
    all the rest, tile by tile. So every candidate pair is either compared or already connected.
 
-Pages made from one template crowd a bucket without being near duplicates. Counting the shingles that only they have
-proves that in linear time, and spares them the second step.
+Pages made from one template crowd a bucket without being near duplicates. The exact filters of ``crowds`` prove that
+without moving their texts, and spare them the second step.
 """
 
 from collections.abc import Iterator
@@ -20,11 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.llm.batches import pieces, scramble
 from reeltrace.llm.corpus import join_side, one_row_per_id, only_result, read_table, without_documents
+from reeltrace.llm.crowds import BITMAPS_PER_TEXT, screen, split_by_rare_shingles
 from reeltrace.llm.setsketch import REGISTER_TYPE, REGISTERS, JointEstimate, band_width, sketch
 from reeltrace.llm.shingles import hashed_shingles, have_equal_shingles, numbered_shingles
 from reeltrace.operators.components import connected_components
@@ -97,8 +98,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     around_pivots = candidates.selectExpr("cell AS tile", "explode(array(doc_id, pivot)) AS doc_id").distinct()
     merged = _merge_in_tiles(around_pivots.withColumn("group", F.col("doc_id")), contents, similarity)
     candidates = materialize(_regroup(candidates.withColumn("group", F.col("doc_id")), merged))
-    unsettled = _thin_crowds(_unsettled_members(candidates), contents, similarity)
-    merged = _merge_in_tiles(_meetings(unsettled, similarity.cell_bytes), contents, similarity)
+    remaining = _remaining_seats(_unsettled_members(candidates), contents, similarity)
+    merged = _merge_in_tiles(remaining, contents, similarity)
     groups = materialize(_regroup(candidates.select("doc_id", "group"), merged))
 
     least = lookup(groups, groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
@@ -174,39 +175,30 @@ def _unsettled_members(candidates: DataFrame) -> DataFrame:
     return materialize(members.selectExpr("bucket", "doc_id", "weight", "pivot", "group", "group != leading AS active"))
 
 
-def _thin_crowds(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fewer ``members`` and fewer active ones, at the loss of no link. It pays once active ones overfill a cell.
-
-    The private shingles of both documents of a pair lie in their union and not in their intersection. So each must be
-    able to afford its own, and the one with fewer twice its own.
-    """
+def _remaining_seats(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The tiles that settle the buckets of ``members``. Filtering them pays once active members overfill a cell."""
+    words, percent, cell_bytes = similarity.shingle_words, similarity.percent, similarity.cell_bytes
     loads = members.where("active").groupBy("bucket").agg(F.sum("weight").alias("load"))
-    if (loads.agg(F.max("load")).first()[0] or 0) <= similarity.cell_bytes:
-        return members
-
-    def affords(times: int) -> Column:
-        return F.expr(f"{100 - similarity.percent} * (n_shingles - private) >= {times * similarity.percent} * private")
-
-    texts = contents.join(members.select("doc_id", "group").distinct(), "doc_id")
-    hopeful = members.join(_private_shingles(texts, similarity.shingle_words), "doc_id").where(affords(1))
-    hopeful = materialize(hopeful.withColumn("strong", affords(2)))
-    choices = hopeful.groupBy("bucket").agg(F.expr("count_if(strong) < count_if(active) AS few_strong"))
-    thinned = lookup(hopeful, choices, "bucket").withColumn("active", F.expr("if(few_strong, strong, active)"))
-    return thinned.select(*members.columns)
-
-
-def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's ``n_shingles``, and how many of them are ``private``: in no other group among ``texts``."""
-
-    def hashes(batch: pa.Array) -> pa.Array:
-        sets = hashed_shingles(batch, shingle_words)
-        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.elements.view(np.int64))
-
-    sets = materialize(texts.select("doc_id", "group", F.arrow_udf(hashes, "array<long>")("text").alias("shingles")))
-    shingles = sets.select("doc_id", "group", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS shared")).where("shared")
-    counts = F.expr("count(*) AS n_shingles"), F.expr("count(*) - count(shared) AS private")
-    return lookup(shingles, shared, "shingle").groupBy("doc_id").agg(*counts)
+    crowded = materialize(loads.where(F.col("load") > cell_bytes).select("bucket"))
+    if crowded.isEmpty():
+        return _meetings(members, cell_bytes)
+
+    texts = contents.drop("registers")
+    crowd = materialize(lookup(members, crowded, "bucket", "left_semi").drop("bucket", "active").distinct())
+    split = split_by_rare_shingles(crowd.join(texts, "doc_id"), words, percent)
+    members = materialize(_outside(crowd, lookup(members, crowded, "bucket", "left_anti")).unionByName(split))
+    documents = members.select("doc_id", "weight").distinct().join(texts, "doc_id")
+    return screen(_meetings(members, BITMAPS_PER_TEXT * cell_bytes), documents, words, percent, cell_bytes)
+
+
+def _outside(crowd: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` for the pairs that do not lie within ``crowd``. Where outsiders are few, only they are active."""
+    marked = members.join(crowd.selectExpr("doc_id", "false AS outsider"), "doc_id", "left").fillna(True, "outsider")
+    counts = marked.groupBy("bucket").agg(
+        F.count_if("outsider").alias("outsiders"), F.count_if("active").alias("strays")
+    )
+    marked = lookup(marked, counts.where("outsiders > 0"), "bucket", "inner")
+    return marked.withColumn("active", F.expr("if(outsiders < strays, outsider, active)")).select(*members.columns)
 
 
 def _meetings(members: DataFrame, cell_bytes: int) -> DataFrame:
@@ -219,7 +211,7 @@ def _meetings(members: DataFrame, cell_bytes: int) -> DataFrame:
     meetings = placed.where("active").join(partners, "bucket")
     meetings = meetings.unionByName(placed.where("NOT active").join(partners.where("calls"), "bucket"))
     tile = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))
-    return meetings.select(tile.alias("tile"), "doc_id", "group").distinct()
+    return meetings.select(tile.alias("tile"), "cell", "partner", "doc_id", "group").distinct()
 
 
 def _merge_in_tiles(seats: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:

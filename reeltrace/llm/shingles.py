@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from reeltrace.llm.batches import Words, bounds_of, ranges, scramble, split_words, word_bytes
+from reeltrace.llm.batches import Words, bounds_of, owners_of, ranges, scramble, split_words, word_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +26,18 @@ class Sets(NamedTuple):
         """A fingerprint of each whole set."""
         return [hashlib.sha256(self.elements[low:high]).digest()[:16] for low, high in itertools.pairwise(self.bounds)]
 
+    def parities(self) -> list[bytes]:
+        """A bitmap of each set of hashes, in which every element flips one bit.
+
+        Its length is a power of two, of two to four bits per element and at least 64. The exclusive or of its halves
+        is the same set's bitmap of half the length.
+        """
+        widths = 1 << np.ceil(np.log2(np.maximum(2 * np.diff(self.bounds), 64))).astype(np.int64)
+        starts, owners = bounds_of(widths), owners_of(self.bounds)
+        flipped = starts[owners] + (self.elements.view(np.int64) & (widths[owners] - 1))
+        bits = np.packbits(np.bincount(flipped, minlength=starts[-1]) & 1)
+        return [bits[low:high].tobytes() for low, high in itertools.pairwise(starts // 8)]
+
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """How many elements set ``one`` shares with each of ``others``, none of which is empty."""
         sizes = self.bounds[others + 1] - self.bounds[others]
