@@ -14,7 +14,7 @@ from reeltrace.operators.rows import computed_once
 ALLOW, BLOCK = "allow", "block"
 
 GRAM_LENGTHS = (3, 4, 5)
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 MAX_TRAINING_URLS = 20_000
 
 _PENALTY = 1e-4
