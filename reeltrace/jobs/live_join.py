@@ -32,7 +32,8 @@ class LiveJoin:
         sides = [values.selectExpr("*", "true AS is_value"), members.selectExpr("*", "false AS is_value")]
         new = self._table.merge(stack(sides))
         wanted = new.where("key IS NOT NULL").selectExpr("key", "explode(array(true, NOT is_value)) AS is_value")
-        rows = stack([new.selectExpr("*", "true AS is_new"), earlier.matching(wanted).selectExpr("*", "false is_new")])
+        known = earlier.covering(wanted).where("key IS NOT NULL")
+        rows = stack([new.selectExpr("*", "true AS is_new"), known.selectExpr("*", "false AS is_new")])
         current = rows.where("is_value").groupBy("key").agg(F.expr("max(struct(value, is_new)) AS best"))
         paired = lookup(rows.where("NOT is_value"), current, "key", salt_nulls_by="member")
         return paired.where("is_new OR best.is_new").select("key", "member", "detail", "best.value")

@@ -94,7 +94,8 @@ class LiveReport:
     def _refresh(self, touched: DataFrame, earlier: SortedRows, number: int) -> None:
         """Make the rows of the ``touched`` files again, and upsert those that differ from the stored ones."""
         last_reported = ("max_by(reported, changed_in) AS old", "min(added_in) AS added_in")
-        files = _combine_files(stack([touched, earlier.matching(touched.select("file_key"))]), *last_reported)
+        facts = stack([touched.selectExpr("*", "true AS is_touched"), earlier.covering(touched.select("file_key"))])
+        files = _combine_files(facts, *last_reported, "any(is_touched) AS is_touched").where("is_touched")
         # A match counts only if it is that of the file's first row, which may have arrived after later ones.
         files = files.selectExpr("*", "if(match.earliness = ~row_seq, match, NULL) AS task")
         audited = files.where("row_seq IS NOT NULL").withColumns(

@@ -23,8 +23,9 @@ GROUP_ROWS = 8192
 # Parquet tries every wanted hash on a row group's filter, so this must be far below one in the size of a batch.
 _FALSE_POSITIVES = 1e-6
 
-_TYPICAL_ROW_BYTES = 64
+_TYPICAL_ROW_BYTES = 40
 _CELLS_PER_GROUP = 64
+_MASKS_PER_GROUP = 256
 _MAX_CELL_BITS = 20
 _MAX_RANGES = 32
 
@@ -32,6 +33,8 @@ _MAX_RANGES = 32
 def write_sorted(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
     """Write ``rows`` to the new ``folder`` for lookups by ``keys``, with the column ``KEY_HASH`` and no shuffle."""
     layout = {
+        # Keys are mostly hexadecimal text, which Snappy leaves at its full size.
+        "compression": "zstd",
         "parquet.block.row.count.limit": GROUP_ROWS,
         f"parquet.enable.dictionary#{KEY_HASH}": False,
         f"parquet.bloom.filter.enabled#{KEY_HASH}": True,
@@ -64,17 +67,36 @@ class SortedRows:
         rows = having_key_in(self.candidates(keys), keys) if self.row_groups else self.rows
         return rows.drop(KEY_HASH)
 
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``matching``, and those of some other keys, found without a shuffle of the table.
+
+        Use this ahead of a join or a grouping by the key, which would shuffle the rows a second time. Each wanted hash
+        sets one bit in the mask of its cell. There are a few bits to a stored row, so the rows that pass by chance grow
+        with the batch and not with the table. The masks are broadcast: a million at most, however many keys there are.
+        """
+        if not self.row_groups:
+            return self.rows.drop(KEY_HASH)
+        cell = F.shiftright(KEY_HASH, self._shift(_MASKS_PER_GROUP))
+        bit = F.expr(f"shiftleft(1L, int({KEY_HASH} & 63))")
+        wanted = keys.select(F.xxhash64(*keys.columns).alias(KEY_HASH))
+        masks = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_mask"))
+        marked = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+        return self.candidates(keys).join(F.broadcast(masks), marked, "left_semi").drop(KEY_HASH)
+
     def candidates(self, keys: DataFrame) -> DataFrame:
         """The rows that pass the filter which is pushed to the scan: all that match ``keys``, and perhaps others.
 
         The hashes are divided into cells, many to a row group and a million at most, and only one row per cell comes
         back from the tasks, however many keys there are.
         """
-        shift = 64 - min((self.row_groups * _CELLS_PER_GROUP).bit_length(), _MAX_CELL_BITS)
+        shift = self._shift(_CELLS_PER_GROUP)
         cells = keys.select(F.xxhash64(*keys.columns).alias("wanted")).groupBy(F.shiftright("wanted", shift))
         cells = cells.agg(F.expr("if(min(wanted) = max(wanted), min(wanted), NULL)"))
         return self.rows.where(hash_filter(dict(cells.collect()), shift))
 
+    def _shift(self, cells_per_group: int) -> int:
+        return 64 - min((self.row_groups * cells_per_group).bit_length(), _MAX_CELL_BITS)
+
 
 def hash_filter(cells: dict[int, int | None], shift: int) -> str:
     """A condition that every wanted hash meets. ``cells`` maps ``hash >> shift`` to the hash, or to None for several.

@@ -21,6 +21,7 @@ from reeltrace.jobs.upserts import BATCH_STARTS, dump_batches, merge_copies, mer
 from reeltrace.plans.report import HEADERS
 from reeltrace.sources.tables import RECORD_TABLES, Fleet
 from reeltrace.storage import skipping
+from reeltrace.storage.merged import MergedTable
 from reeltrace.storage.skipping import SortedRows
 from reeltrace.storage.versions import read_published
 from tests.support import Stop, assert_same_rows, measured, read_rows, sheet_rows, sql_rows, stop, write_tables
@@ -192,3 +193,30 @@ def test_batch_with_keys_all_over_the_state_reads_a_fraction_of_it(spark, tmp_pa
     changed = report.read().where("changed_in = 2").select("id", "local_alta_qualidade", "status")
     assert_same_rows(changed, [*((name, None, "FINALIZADO") for name in names[:8]), (names[8], "new.mxf", "PENDENTE")])
     assert report.read().count() == len(names)
+
+
+def test_batch_too_dense_to_skip_row_groups_shuffles_a_fraction_of_the_state(
+    spark, tmp_path, output, monkeypatch, many_partitions
+):
+    def batch(name: str, **tables: list[dict]):
+        return Fleet(spark, write_tables(tmp_path / name, dict.fromkeys(RECORD_TABLES.values(), []) | tables)).records
+
+    def watched(table: MergedTable, rows):
+        shuffled.append(measured(rows, "Exchange", "shuffleRecordsWritten"))
+        return merge(table, rows)
+
+    names = [hashlib.sha256(b"%d" % number).hexdigest() for number in range(20_000)]
+    named = ("file_id", "file_name", "title", "job_id")
+    rows = [{"row_seq": seq, "location_path": "old.mp4"} | dict.fromkeys(named, name) for seq, name in enumerate(names)]
+    report = LiveReport(spark, output)
+    report.apply(batch("first", **dict.fromkeys(RECORD_TABLES.values(), rows)), 1)
+
+    shuffled, merge = [], MergedTable.merge
+    monkeypatch.setattr(MergedTable, "merge", watched)
+    finished = [row | {"row_seq": 10**6 + row["row_seq"], "job_status": "Completed"} for row in rows[:1000]]
+    report.apply(batch("second", capture_jobs=finished), 2)
+    assert len(shuffled) == 4 and max(shuffled) < 10 * len(finished)
+
+    changed = report.read().where("changed_in = 2").select("id", "status", "added_in")
+    assert_same_rows(changed, [(name, "FINALIZADO", 1) for name in names[:1000]])
+    assert report.read().count() == len(names)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from reeltrace.errors import ConcurrentWriteError, ConfigurationError, MissingInputError
@@ -90,6 +91,22 @@ def test_after_fifty_increments_a_lookup_reads_only_the_row_groups_of_its_keys(s
     assert_same_rows(found, [(7, 47), *((key, -1) for key in range(2507, 100_000, 2500))])
 
 
+@pytest.mark.parametrize("step", [1, 20, 5000])
+def test_covering_rows_hold_every_wanted_key_and_few_others(spark, output, step):
+    rows = spark.range(20_000).selectExpr("if(id = 0, NULL, md5(string(id))) AS key", "id AS seq")
+    skipping.write_sorted(rows, ["key"], output)
+    stored = skipping.SortedRows.read(spark, "key string, seq bigint", [output])
+    found = [row.seq for row in stored.covering(rows.where(f"seq % {step} = 0").select("key")).collect()]
+    wanted = range(0, 20_000, step)
+    assert set(wanted) <= set(found) and len(found) == len(set(found)) <= 2 * len(wanted)
+
+
+def test_sorted_rows_store_hexadecimal_keys_in_well_under_their_length(spark, output):
+    skipping.write_sorted(spark.range(5000, numPartitions=1).selectExpr("md5(string(id)) AS key"), ["key"], output)
+    (file,) = Path(output).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).total_compressed_size < 0.7 * 32 * 5000
+
+
 @pytest.mark.parametrize("count", [0, 1, 30, 300, 30_000])
 def test_pushed_filter_stays_small_and_passes_every_wanted_hash(count):
     dice = random.Random(count)

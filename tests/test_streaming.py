@@ -12,6 +12,7 @@ import pytest
 from reeltrace import commands
 from reeltrace.sources.tables import RECORD_TABLES
 from reeltrace.storage.versions import read_published
+from reeltrace.streaming import feeds
 from reeltrace.streaming.archives import ingest_store, ingested_rejects, ingested_table, stream_archive_ingest
 from reeltrace.streaming.job_board import JobBoard
 from reeltrace.streaming.monitors import stream_routing_alerts
@@ -51,6 +52,18 @@ def test_restarted_stream(interrupted, odd_data, command, tables, statement):
     assert_same_rows(interrupted(command, tables), sql_rows(odd_data, statement))
 
 
+def test_replay_deals_every_row_once_without_a_shuffle(spark, small_data, output, monkeypatch):
+    plans, increments, writer = [], [], feeds.parquet_writer
+    monkeypatch.setattr(feeds, "parquet_writer", lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    (jobs,) = feeds.replay(spark, small_data, "capture_jobs")
+    collecting = jobs.writeStream.foreachBatch(lambda rows, _: increments.append(rows.collect()))
+    feeds.run_stream(spark, collecting, output, None)
+    assert len(increments) == feeds.REPLAY_INCREMENTS and all(increments)
+    arrived = [row for increment in increments for row in increment]
+    assert_same_rows(arrived, [row.values() for row in read_rows(small_data, "capture_jobs")])
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_tables_that_have_not_begun_to_land_are_no_error(spark, tmp_path, output):
     landing = write_tables(tmp_path / "landing", {"result_files": [{"row_seq": 1, "file_id": "F"}]})
     assert_same_rows(commands.watch_report(spark, landing, output).select("id", "status"), [("f", "DESCONHECIDO")])
